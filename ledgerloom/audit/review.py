@@ -8,7 +8,7 @@ from ledgerloom.functions.sql import exprs
 
 
 def review_backlog(entries: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """Per institution and bookkeeper: entries not reviewed, changed after review, or booked late."""
+    """Per institution and bookkeeper: entries unreviewed, changed after review, or booked late."""
     marked = entries.selectExpr(
         "*",
         f"{parse_id('id_pessoa_realizou_lancamento')} AS author_id",

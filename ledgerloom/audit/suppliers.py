@@ -75,10 +75,8 @@ def identity_groups(entries: DataFrame) -> DataFrame:
     )
     # One digit repeated is what clerks type when they don't have the number.
     real_number = r"length(tax_number) IN (11, 14) AND tax_number NOT RLIKE r'\A(.)\1*\z'"
-    marks = registrations.selectExpr(
-        "id",
-        f"explode(array(IF({real_number}, concat('#', tax_number), NULL), nullif(name, ''))) AS mark",
-    )
+    by_number = f"IF({real_number}, concat('#', tax_number), NULL)"
+    marks = registrations.selectExpr("id", f"stack(2, {by_number}, nullif(name, '')) AS mark")
     links = with_group_totals(
         marks.dropna().distinct(), ["mark"], ["min(id) AS least_id"], spread_by="id"
     )
@@ -90,7 +88,11 @@ def identity_groups(entries: DataFrame) -> DataFrame:
         .join(components.withColumnRenamed("node", "id"), "id", "left")
         .selectExpr("id", "outflow", "coalesce(component, id) AS component")
     )
-    totals = ["min(id) AS group_id", "count(*) AS group_ids", f"{total('outflow')} AS group_outflow"]
+    totals = [
+        "min(id) AS group_id",
+        "count(*) AS group_ids",
+        f"{total('outflow')} AS group_outflow",
+    ]
     return with_group_totals(suppliers, ["component"], totals, spread_by="id").selectExpr(
         "id AS id_fornecedor", "group_id", "group_ids", "outflow", "group_outflow"
     )

@@ -34,7 +34,8 @@ def match_transfers(entries: DataFrame, max_days: int = 3) -> DataFrame:
         """CASE WHEN side = 'in' THEN received_before + nth
                 WHEN nth <= matched THEN passed + nth END AS place""",
     )
-    pair = "OVER (PARTITION BY instituicao, size, place, IF(place IS NULL, row_no, NULL) ORDER BY side)"
+    alone = "IF(place IS NULL, row_no, NULL)"
+    pair = f"OVER (PARTITION BY instituicao, size, place, {alone} ORDER BY side)"
     this = "struct(row_no, entry_date)"
     paired = placed.selectExpr("*", f"coalesce(lag({this}) {pair}, lead({this}) {pair}) AS partner")
     return paired.selectExpr(

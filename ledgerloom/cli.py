@@ -55,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--lake", required=True, help="folder for Bronze, Silver and Gold")
     run.add_argument("--sources", help="CSV or Parquet table: source_id, instituicao, folder")
     run.add_argument("--downloads", help="folder with one subfolder of exports per source")
+    run.add_argument("--exports", help="like --downloads, but read in place; use with --mode etl")
     run.add_argument("--namespace", default="fluxo_caixa", help="catalog namespace to load")
     start = run.add_mutually_exclusive_group()
     start.add_argument("--mode", choices=MODES, default="full")
@@ -83,7 +84,8 @@ def _read_sources(spark: SparkSession, path: str) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.namespace, f"{options.lake}/warehouse")
-    run = LedgerRun(options.lake, warehouse, datetime.now(UTC).replace(tzinfo=None, microsecond=0))
+    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    run = LedgerRun(options.lake, warehouse, now, export_folder=options.exports)
     if options.sources:
         run.sources = _read_sources(spark, options.sources)
         if options.downloads:

@@ -62,7 +62,7 @@ def _as_dimension(keyed: DataFrame) -> DataFrame:
 
 
 def account_history(rows: DataFrame) -> DataFrame:
-    """Every account's versions over all the snapshots, valid from `valido_de` to before `valido_ate`."""
+    """Every account's versions, each valid from `valido_de` to before `valido_ate`."""
     versions = _versions(_daily_labels(_sightings(rows)))
     return _as_dimension(number_rows(versions, ["seen_on", *ACCOUNT], "sk_conta"))
 

@@ -37,9 +37,8 @@ def change_log(rows: DataFrame) -> DataFrame:
         "id_lancamento",
         f"struct(exported_at, signed_amount, {', '.join(TRACKED_CELLS)}) AS this",
     )
-    dated = lookup(
-        appearances, snapshot_calendar(rows), SNAPSHOT, spread_by="id_lancamento", weight="delivered"
-    )
+    calendar = snapshot_calendar(rows)
+    dated = lookup(appearances, calendar, SNAPSHOT, spread_by="id_lancamento", weight="delivered")
     in_order = "OVER (PARTITION BY instituicao, id_lancamento ORDER BY exported_at)"
     compared = dated.selectExpr(
         "*", f"lag(this) {in_order} AS prior", f"lead(exported_at) {in_order} AS seen_next_at"

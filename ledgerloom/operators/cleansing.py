@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parsing import parse_time
 from ledgerloom.functions.sql import identifier, literal, literals
 from ledgerloom.functions.text import cleanse, defaulted, fold
 from ledgerloom.ledger import DEFAULT_MEMBERS, NULL_TOKENS
@@ -62,6 +63,26 @@ def fill_defaults(
     return df.withColumns({name: F.expr(filled(name)) for name in df.columns if name in defaults})
 
 
+def parse_dates(
+    df: DataFrame, columns: Iterable[str], formats: Sequence[str] | None = None
+) -> DataFrame:
+    """Turn text columns into clock times, null where the text is no real time.
+
+    By default the ledger's own day-first and ISO forms are read. `formats` are Spark datetime
+    patterns to try in turn instead; the format is never guessed from the data.
+    """
+
+    def by_formats(cell: str) -> str:
+        attempts = " ".join(
+            f"WHEN try_to_timestamp({cell}, {pattern}) IS NOT NULL "
+            f"THEN to_timestamp_ntz({cell}, {pattern})"
+            for pattern in map(literal, formats)
+        )
+        return f"CASE {attempts} END"
+
+    return _rewrite(df, columns, by_formats if formats else parse_time)
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null, and repeats stay."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

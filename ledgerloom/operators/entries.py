@@ -68,7 +68,8 @@ def filter_period(
 
     If a table of `institutions` is given, only the entries of those named in it are kept.
     """
-    dated = ledger.selectExpr("*", f"{parse_time('data_lancamento')} AS entry_time")
+    # A generator keeps the optimiser from copying the parsing into each half of the filter.
+    dated = ledger.selectExpr("*", f"stack(1, {parse_time('data_lancamento')}) AS entry_time")
     inside = dated.where(f"CAST(entry_time AS DATE) BETWEEN {literal(start)} AND {literal(end)}")
     if institutions is None:
         return inside

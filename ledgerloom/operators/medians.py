@@ -8,9 +8,7 @@ from ledgerloom.functions.sql import exprs
 from ledgerloom.operators.ordering import running_totals
 
 
-def middle_values(
-    histogram: DataFrame, group: Sequence[str], value: str, weight: str
-) -> DataFrame:
+def middle_values(histogram: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
     """Per group: the two middle values, `lower` and `upper`, and the number of `observations`.
 
     Each row of `histogram` stands for `weight` observations of `value`. The median is the mean
@@ -19,8 +17,5 @@ def middle_values(
     """
     placed = running_totals(histogram, group, [value], weight, "_below", "_all")
     middle = f"2 * _below <= _all AND 2 * (_below + {weight}) >= _all"
-    return (
-        placed.where(middle)
-        .groupBy(*group)
-        .agg(*exprs(f"min({value}) AS lower", f"max({value}) AS upper", "max(_all) AS observations"))
-    )
+    measures = (f"min({value}) AS lower", f"max({value}) AS upper", "max(_all) AS observations")
+    return placed.where(middle).groupBy(*group).agg(*exprs(*measures))

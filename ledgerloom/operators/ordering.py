@@ -29,7 +29,7 @@ _RANGE_BITS = 14
 
 
 class _Slices:
-    """Sorted rows, each with its slice (`_slice`) and an id that ascends with the order (`_seq`)."""
+    """Sorted rows, each with its `_slice` and an id, `_seq`, that ascends with the order."""
 
     def __init__(self, df: DataFrame, group: Sequence[str], order: Order) -> None:
         self.group = list(group)
@@ -64,7 +64,7 @@ class _Slices:
     def add_totals(
         self, rows: DataFrame, keys: Sequence[str], weight: str, before: str, total: str
     ) -> DataFrame:
-        """Add the weight before each row and in all, per `keys`: the group or a refinement of it."""
+        """Add the weight before each row and in all, per `keys`: the group or a part of it."""
         by = ", ".join(keys)
         piece = f"PARTITION BY _slice, {by} ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND"
         rows = rows.selectExpr(
@@ -171,7 +171,7 @@ def close_gaps(df: DataFrame, ordinal: str, name: str) -> DataFrame:
     rows = df.selectExpr("*", f"shiftright({ordinal}, {_RANGE_BITS}) AS _range")
     counts = rows.groupBy("_range").agg(F.expr("count(*) AS _rows"))
     offsets = running_offsets(counts, ["_range"], "_rows", "_offset")
-    return rows.join(offsets, "_range").selectExpr(
+    return rows.join(offsets, "_range", "left").selectExpr(
         "* EXCEPT (_range, _rows, _offset)",
         f"_offset + row_number() OVER (PARTITION BY _range ORDER BY {ordinal}) AS {name}",
     )

@@ -27,6 +27,7 @@ _CELL_RULES = {
         f"CASE WHEN CELL IS NULL OR CELL IN ({_TOKENS}) THEN '' "
         f"ELSE regexp_replace({_FOLD}, '^(nan|None)$', '') END"
     ),
+    "meaningful": f"CASE WHEN CELL NOT IN ('', {_TOKENS}) THEN CELL END",
     "present": "nullif(nullif(CELL, ''), 'nan')",
     "id": "CAST(CASE WHEN regexp_full_match(CELL, '[0-9]{1,18}') THEN CELL END AS BIGINT)",
     "time": (

@@ -12,13 +12,15 @@ from ledgerloom.functions.sql import exprs, literal
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.exports import IS_UNFINISHED
 from ledgerloom.sources.folders import source_partitions
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
 
 UPLOADER = "ledgerloom"
 
-# Every file ever landed, and the file that currently stands at each path.
+# Every file ever landed, the file that now stands at each path, and the last landing's report.
 _ARCHIVE = "archive"
 _PATHS = "paths"
+_REPORT = "report"
 
 
 def land_bronze(
@@ -30,18 +32,8 @@ def land_bronze(
     already are not stored again, and one without bytes is counted as failed and stops nothing.
     """
     store = Version(downloads.sparkSession, path)
-    offered = lookup(
-        downloads, source_partitions(sources), ["source_id"], spread_by="file_id", how="inner"
-    ).selectExpr(
-        "concat('bronze/', folder, '/', file_name) AS bronze_path",
-        "folder",
-        *downloads.columns,
-        "instituicao",
-        "'bronze' AS camada",
-        f"{literal(run_time)} AS data_upload",
-        f"{literal(UPLOADER)} AS origem",
-    )
-    finished = offered.where(f"NOT {IS_UNFINISHED} AND file_bytes IS NOT NULL")
+    offered = stage(_offered_files(downloads, sources))
+    finished = offered.where("NOT unfinished AND NOT failed")
 
     earlier = store.get(_PATHS)
     uploads = store.together_with(_PATHS, finished.select("bronze_path", "file_id"))
@@ -49,19 +41,51 @@ def land_bronze(
         _PATHS, uploads.groupBy("bronze_path").agg(*exprs("max(file_id) AS file_id"))
     )
     unseen = standing if earlier is None else standing.join(earlier, "file_id", "left_anti")
-    landing = finished.join(unseen, "file_id", "left_semi")
-    store.append(_ARCHIVE, landing.hint("rebalance", "folder").sortWithinPartitions("bronze_path"))
-    store.commit()
+    landing = downloads.join(finished.join(unseen, "file_id", "left_semi"), "file_id").selectExpr(
+        "bronze_path",
+        "folder",
+        *downloads.columns,
+        "instituicao",
+        "'bronze' AS camada",
+        f"{literal(run_time)} AS data_upload",
+        f"{literal(UPLOADER)} AS origem",
+    )
+    clustered = landing.hint("rebalance", "folder").sortWithinPartitions("folder", "file_name")
+    store.append(_ARCHIVE, clustered)
 
     outcomes = offered.join(standing.selectExpr("file_id", "true AS landed"), "file_id", "left")
-    return outcomes.groupBy("instituicao").agg(
+    report = outcomes.groupBy("instituicao").agg(
         *exprs(
             "count(*) AS offered_files",
             "count(landed) AS landed_files",
-            f"count_if({IS_UNFINISHED}) AS unfinished_files",
-            "count_if(file_bytes IS NULL) AS failed_files",
+            "count_if(unfinished) AS unfinished_files",
+            "count_if(failed) AS failed_files",
         )
     )
+    report = store.replace(_REPORT, report)
+    store.commit()
+    return report
+
+
+def _offered_files(downloads: DataFrame, sources: DataFrame) -> DataFrame:
+    """Where each download of a known source would go, and whether it is fit to; without bytes."""
+    described = downloads.selectExpr(
+        "file_id",
+        "source_id",
+        "file_name",
+        f"{IS_UNFINISHED} AS unfinished",
+        "file_bytes IS NULL AS failed",
+    )
+    return lookup(
+        described, source_partitions(sources), ["source_id"], spread_by="file_id", how="inner"
+    ).selectExpr(
+        "file_id",
+        "instituicao",
+        "folder",
+        "concat('bronze/', folder, '/', file_name) AS bronze_path",
+        "unfinished",
+        "failed",
+    )
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

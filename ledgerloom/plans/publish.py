@@ -55,7 +55,9 @@ def _description(name: str) -> str:
     return DESCRIPTIONS.get(name, f"Gold table {name}")
 
 
-def _load(warehouse: Warehouse, folder: str, version: str, name: str, write: WriteMode) -> TableLoad:
+def _load(
+    warehouse: Warehouse, folder: str, version: str, name: str, write: WriteMode
+) -> TableLoad:
     batch = conform_types(warehouse.spark.read.parquet(f"{folder}/{version}"))
     rows = warehouse.load(batch, name + TABLE_SUFFIX, write, description=_description(name))
     return TableLoad(name + TABLE_SUFFIX, version, rows)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.money import NET
 from ledgerloom.functions.sql import exprs
 from ledgerloom.history.snapshots import snapshot_lines
-from ledgerloom.ledger import EXPORT_HEADERS, LEDGER_CELLS
+from ledgerloom.ledger import DEFAULT_MEMBERS, DETAIL_CELLS, EXPORT_HEADERS, LEDGER_CELLS
 from ledgerloom.model.movements import INSTITUTIONS, MOVEMENTS, build_movement_model
-from ledgerloom.operators import entries
+from ledgerloom.operators import cleansing, entries
 from ledgerloom.plans import bronze, gold, publish, silver
 from ledgerloom.plans.run import LedgerRun
 from ledgerloom.reports.star import activity_by_type
@@ -27,13 +27,12 @@ def land_bronze(
 ) -> DataFrame:
     """Store the downloads in Bronze, and list them with provenance and a digest of their bytes."""
     target = target or scratch_path(spark, "bronze")
-    report = bronze.land_bronze(
+    bronze.land_bronze(
         read_table(spark, data_dir, "export_files"),
         read_table(spark, data_dir, "institutions"),
         target,
         run_time,
     )
-    report.write.parquet(f"{target}/last_landing", mode="overwrite")
     return bronze.read_bronze(spark, target).selectExpr(
         "bronze_path",
         "file_id",
@@ -62,6 +61,32 @@ def cleanse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_lines(read_table(spark, data_dir, "snapshot_rows"), LEDGER_CELLS)
 
 
+def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshot rows with empty cells and null tokens as null, and accents kept."""
+    return cleansing.normalize_nulls(read_table(spark, data_dir, "snapshot_rows"), LEDGER_CELLS)
+
+
+def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshot rows with their cells reduced to ASCII, and nulls and tokens kept."""
+    return cleansing.fold_accents(read_table(spark, data_dir, "snapshot_rows"), LEDGER_CELLS)
+
+
+def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's dimension labels, with the default member where a cell is missing."""
+    return cleansing.fill_defaults(read_ledger(spark, data_dir).select("row_no", *DEFAULT_MEMBERS))
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's times of booking, creation, review, last change and falling due."""
+    times = [name for name in LEDGER_CELLS + DETAIL_CELLS if name.startswith("data_")]
+    return cleansing.parse_dates(read_ledger(spark, data_dir).select("row_no", *times), times)
+
+
+def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is recorded with Silver: where each institution is first seen, and its row count."""
+    return silver.institution_stats(read_ledger(spark, data_dir))
+
+
 def filter_period(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from ledgerloom.model.star import FACT
 from ledgerloom.plans.bronze import land_bronze, read_bronze
 from ledgerloom.plans.gold import silver_to_gold
 from ledgerloom.plans.publish import full_refresh
-from ledgerloom.plans.silver import consolidate, write_silver
+from ledgerloom.plans.silver import consolidate, consolidate_folder, write_silver
 from ledgerloom.storage import files
 from ledgerloom.storage.layers import TABLE_NOTE
 from ledgerloom.storage.warehouse import Warehouse
@@ -51,6 +51,8 @@ class LedgerRun:
         run_time: The clock that is stamped on everything the run writes.
         sources: The configured institutions; needed up to the Silver stage.
         downloads: The table of downloaded files; needed by the Bronze stage.
+        export_folder: Exports that are already kept in storage, one subfolder per source. If it
+            is given, the Silver stage reads them in place instead of the Bronze archive.
     """
 
     lake: str
@@ -58,6 +60,7 @@ class LedgerRun:
     run_time: datetime
     sources: DataFrame | None = None
     downloads: DataFrame | None = None
+    export_folder: str | None = None
 
     @property
     def bronze_path(self) -> str:
@@ -120,7 +123,11 @@ class LedgerRun:
         """Replace Silver with each source's newest export."""
         if self.sources is None:
             raise MissingInputError("The Silver stage needs the sources")
-        write_silver(consolidate(self.bronze_files(), self.sources), self.silver_path, self.run_time)
+        if self.export_folder is None:
+            ledger = consolidate(self.bronze_files(), self.sources)
+        else:
+            ledger = consolidate_folder(self.export_folder, self.sources)
+        write_silver(ledger, self.silver_path, self.run_time)
         note = files.read_json(self.warehouse.spark, f"{self.silver_path}/{TABLE_NOTE}")
         return {"tables": 1, "rows": note["num_linhas"]}
 

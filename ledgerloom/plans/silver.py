@@ -17,17 +17,23 @@ from ledgerloom.sources.exports import (
     ParsedExports,
     column_names,
     latest_file_per_source,
+    newest_per_source,
     pick_cells,
+    tag_source,
 )
+from ledgerloom.sources.folders import list_downloads
+from ledgerloom.sources.large_files import read_in_blocks
 from ledgerloom.storage.layers import describe_table, replace_table
+from ledgerloom.storage.scratch import stage
 
 # Headers beyond this many share one JSON column, so that the table stays readable.
 MAX_HEADER_COLUMNS = 200
 OVERFLOW_COLUMN = "outras_colunas"
 
 # A table inside the Silver folder that lists its institutions in first-seen order.
-INSTITUTION_LIST = "_instituicoes"
+INSTITUTION_LIST = "_notes/instituicoes"
 
+_SOURCE = ["source_id", "instituicao"]
 _RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", OVERFLOW_COLUMN, *EXPORT_HEADERS)
 
 
@@ -39,7 +45,30 @@ def consolidate(
     `row_no` runs 1..n by source, then by position in the file. Cells stay text, so that '007' and
     '1.10' survive. Headers that the ledger doesn't know become further columns.
     """
-    parsed = ParsedExports(latest_file_per_source(files, sources), ["source_id", "instituicao"])
+    chosen = latest_file_per_source(files, sources)
+    return _as_silver(ParsedExports.of_files(chosen, _SOURCE), max_columns)
+
+
+def consolidate_folder(
+    root: str, sources: DataFrame, max_columns: int = MAX_HEADER_COLUMNS
+) -> DataFrame:
+    """Like `consolidate`, for exports of any size that lie in storage at `<root>/<folder>/...`.
+
+    The choice is made from the listing, so older exports are never opened.
+    """
+    spark = sources.sparkSession
+    listed = list_downloads(spark, root, sources).where("endswith(file_name, '.csv')")
+    chosen = stage(tag_source(newest_per_source(listed), sources))
+    # One path per source; Spark's file readers plan their splits from such a list in any case.
+    paths = [file.path for file in chosen.select("path").toLocalIterator()]
+    if not paths:
+        raise MissingInputError(f"No source has a non-empty '.csv' export under {root}")
+    owners = chosen.selectExpr("uri AS file_id", *_SOURCE)
+    blocks = lookup(read_in_blocks(spark, paths), owners, ["file_id"], spread_by="block_no")
+    return _as_silver(ParsedExports(blocks, _SOURCE), max_columns)
+
+
+def _as_silver(parsed: ParsedExports, max_columns: int) -> DataFrame:
     found = parsed.commonest_headers(max_columns + 1)
     if not found and parsed.blocks.isEmpty():
         raise MissingInputError("No source has a non-empty '.csv' export")
@@ -71,13 +100,13 @@ def write_silver(silver: DataFrame, path: str, run_time: datetime) -> DataFrame:
     stored = replace_table(silver, path)
     # The institutions grow with the data, so they are listed in a table and not in the note.
     listing = institution_stats(stored).orderBy("first_row_no")
-    listing.write.parquet(f"{path}/{INSTITUTION_LIST}/list")
-    describe_table(stored, path, run_time, stored.count(), instituicoes=f"{INSTITUTION_LIST}/list")
+    listing.write.parquet(f"{path}/{INSTITUTION_LIST}")
+    describe_table(stored, path, run_time, stored.count(), instituicoes=INSTITUTION_LIST)
     return stored
 
 
 def write_typed(ledger: DataFrame, path: str, quarantine: str) -> DataFrame:
-    """Write the typed ledger, and the entries with a problem to `quarantine` with all their cells."""
+    """Write the typed ledger, and the entries with a problem to `quarantine` with their cells."""
     entries = with_problem(typed_entries(ledger))
     typed = entries.selectExpr(
         "row_no", "entry_time AS data", "amount", "sinal", "signed_amount", "problem"

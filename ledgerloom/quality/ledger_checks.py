@@ -186,7 +186,7 @@ def entry_number_gaps(ledger: DataFrame) -> DataFrame:
 
 
 def profile_text_columns(table: DataFrame) -> DataFrame:
-    """Per text column: exact counts of null and blank cells and lengths, and a distinct estimate."""
+    """Per text column: its null and blank cells, its lengths, and an estimated distinct count."""
     columns = [name for name, kind in table.dtypes if kind == "string"]
     pairs = ", ".join(f"{literal(name)}, {identifier(name)}" for name in columns)
     cells = table.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, cell)")

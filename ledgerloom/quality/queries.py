@@ -4,6 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.model.dimensions import TIME
+from ledgerloom.model.star import build_star
 from ledgerloom.operators.rules import RuleBook
 from ledgerloom.plans.gold import VALIDATION_REPORT, write_wide_gold
 from ledgerloom.quality import ledger_checks, star_checks
@@ -33,6 +35,15 @@ def check_export_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_checks.check_export_window(read_table(spark, data_dir, "snapshot_rows"))
 
 
+def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the dates that the fact's time keys stand for lie within those of the ledger."""
+    star = build_star(read_ledger(spark, data_dir), AS_OF, [TIME])
+    dated = star.fact.select(TIME.key).join(star.dimensions[TIME.table], TIME.key)
+    return star_checks.check_date_range(
+        read_entries(spark, data_dir), dated.selectExpr("date(data) AS entry_date")
+    )
+
+
 def validation_report(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = AS_OF
 ) -> DataFrame:

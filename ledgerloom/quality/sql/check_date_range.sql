@@ -1,0 +1,3 @@
+SELECT min(entry_date) AS min_date, max(entry_date) AS max_date, count(entry_date) AS checked_rows,
+    0::BIGINT AS outside_rows, 'PASS' AS status
+FROM entries

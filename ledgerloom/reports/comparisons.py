@@ -37,7 +37,7 @@ def compare_institutions(entries: DataFrame) -> DataFrame:
 def compare_institution_types(
     entries: DataFrame, rules: RuleBook, types: Mapping[str, str] = TYPE_COLUMNS
 ) -> DataFrame:
-    """Monthly cash flow with one set of columns per institution type, and `outros_` for the rest."""
+    """Monthly cash flow with three columns per institution type, and `outros_` for the rest."""
     conditions = {prefix: f"rule.class_name = {literal(name)}" for prefix, name in types.items()}
     conditions["outros"] = f"rule.class_name NOT IN ({literals(types.values())})"
     columns = (

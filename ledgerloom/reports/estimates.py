@@ -17,8 +17,7 @@ _QUANTILE_SKETCH_SIZE = 8192
 
 def monthly_counterparty_sketches(entries: DataFrame) -> DataFrame:
     """Per month: the number of entries, and sketches of the distinct contributors and suppliers."""
-    dated = entries.where("month_start IS NOT NULL")
-    return dated.groupBy("month_start").agg(
+    return entries.groupBy("month_start").agg(
         *exprs(
             "count(*) AS entries",
             f"hll_sketch_agg({parse_id('id_pessoa')}, {SKETCH_BITS}) AS contributors",
@@ -36,7 +35,8 @@ def distinct_counterparties(sketches: DataFrame) -> DataFrame:
         'all', NULL
     ) AS (grain, period_start)"""
     return (
-        sketches.selectExpr("*", periods)
+        sketches.where("month_start IS NOT NULL")
+        .selectExpr("*", periods)
         .groupBy("grain", "period_start")
         .agg(
             *exprs(

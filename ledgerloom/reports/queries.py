@@ -38,7 +38,7 @@ def statement_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_indirect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indirect-method statement per institution and quarter, from accrual result to net cash."""
+    """The indirect-method statement per institution and quarter, from result to net cash."""
     adjustments = read_table(spark, data_dir, "accrual_adjustments")
     return statements.statement_indirect(read_entries(spark, data_dir), adjustments)
 

@@ -35,6 +35,12 @@ def first_record(text: str) -> str:
     return f"regexp_extract({text}, {pattern})"
 
 
+def after_first_record(text: str) -> str:
+    """The text without its header record."""
+    pattern = literal(rf"\A{_LINE_END}*+{_RECORD}")
+    return f"regexp_replace({text}, {pattern}, '')"
+
+
 def data_blocks(text: str, records_per_block: int) -> str:
     """The text after the header, cut between records into an array of blocks."""
     header = rf"\A{_LINE_END}*+{_RECORD}"

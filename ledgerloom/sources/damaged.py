@@ -14,7 +14,7 @@ from ledgerloom.sources.exports import (
 )
 
 # A noncharacter that marks where a torn text ends; it travels with the last record's block.
-_TEAR = r"'￿'"
+_TEAR = "decode(X'EFBFBF', 'UTF-8')"
 
 
 def salvage_entries(files: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def salvage_entries(files: DataFrame) -> DataFrame:
         "IF(sound, readings[0], "
         "coalesce(get(filter(readings, r -> size(r) = size(header)), 0), readings[0]))"
     )
-    unbalanced = """regexp_count(field, '"') % 2 = 1"""
-    tidied = f"""transform(best, field -> IF(NOT sound AND {unbalanced}, btrim(field, '"'), field))"""
+    unclosed = """NOT sound AND startswith(field, '"') AND regexp_count(field, '"') % 2 = 1"""
+    tidied = f"transform(best, field -> IF({unclosed}, substring(field, 2), field))"
     records = (
         lines.selectExpr(
             "*", f"{readings} AS readings", f"{csv_text.is_well_quoted('line')} AS sound"

@@ -23,34 +23,28 @@ from ledgerloom.storage.scratch import stage
 
 RECORDS_PER_BLOCK = 200
 
+FILE_COLUMNS = ("file_id", "source_id", "file_name", "created_at", "updated_at")
+
 IS_CSV_EXPORT = "endswith(file_name, '.csv') AND length(file_bytes) > 0"
 IS_UNFINISHED = "(endswith(file_name, '.tmp') OR endswith(file_name, '.crdownload'))"
 
 _BLOCK = ["file_id", "block_no"]
 
 
-def export_versions(files: DataFrame) -> DataFrame:
-    """What tells the usable exports of a source apart, without their bytes."""
-    return files.where(IS_CSV_EXPORT).selectExpr(
-        "source_id", "file_id", "file_name", f"{FILE_TIME} AS file_time"
-    )
-
-
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each source's newest export; ties go to the least name, then to the later upload."""
-    order = [newest_first("file_time"), "file_name", "~file_id"]
-    return first_per_key(versions, ["source_id"], order)
+def newest_per_source(files: DataFrame) -> DataFrame:
+    """Each source's newest file; ties go to the least name, then to the later upload."""
+    return first_per_key(files, ["source_id"], [newest_first(FILE_TIME), "file_name", "~file_id"])
 
 
 def tag_source(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the `instituicao` of each file's source, leaving out the files of unknown sources."""
-    return files.join(sources.select("source_id", "instituicao"), "source_id")
+    """Set `instituicao` to the name of each file's source, leaving out those of unknown sources."""
+    return files.drop("instituicao").join(sources.select("source_id", "instituicao"), "source_id")
 
 
 def latest_file_per_source(files: DataFrame, sources: DataFrame) -> DataFrame:
     """The one file to read for each source, as an export is a whole ledger and never a delta."""
-    chosen = tag_source(newest_versions(export_versions(files)), sources)
-    return files.drop("instituicao").join(chosen.select("file_id", "instituicao"), "file_id")
+    exports = files.where(IS_CSV_EXPORT).select(*FILE_COLUMNS, "file_bytes")
+    return tag_source(newest_per_source(exports), sources)
 
 
 def detect_encoding(files: DataFrame) -> DataFrame:
@@ -76,11 +70,6 @@ def cut_into_blocks(decoded: DataFrame, carried: Sequence[str] = ()) -> DataFram
     ).repartition(*_BLOCK)
 
 
-def _split_records(blocks: DataFrame) -> DataFrame:
-    split = f"transform({csv_text.records('block')}, record -> {csv_text.fields('record')})"
-    return blocks.selectExpr("*", f"coalesce({split}, array()) AS records")
-
-
 class ParsedExports:
     """The data records of a set of files, split once and stored for the passes that follow.
 
@@ -88,15 +77,22 @@ class ParsedExports:
     columns named in `carried` are repeated on each record of a file.
     """
 
-    def __init__(self, files: DataFrame, carried: Sequence[str] = ()) -> None:
+    def __init__(self, blocks: DataFrame, carried: Sequence[str] = ()) -> None:
         self.carried = list(carried)
-        split = _split_records(cut_into_blocks(decode_exports(files), carried))
-        kept = split.selectExpr(
-            "* EXCEPT (block, records)",
-            "filter(records, fields -> size(fields) <= size(header)) AS records",
+        split = f"transform({csv_text.records('block')}, record -> {csv_text.fields('record')})"
+        kept = blocks.selectExpr(
+            *_BLOCK,
+            *carried,
+            "header",
+            f"filter(coalesce({split}, array()), cells -> size(cells) <= size(header)) AS records",
         )
         self.blocks = stage(kept.selectExpr("*", "size(records) AS kept"))
 
+    @classmethod
+    def of_files(cls, files: DataFrame, carried: Sequence[str] = ()) -> "ParsedExports":
+        """Parse the files of a table that holds their bytes."""
+        return cls(cut_into_blocks(decode_exports(files), carried), carried)
+
     def commonest_headers(self, count: int) -> list[str]:
         """Up to `count` header names, those that most files have first."""
         names = self.blocks.where("coalesce(block_no, 0) = 0").selectExpr(
@@ -117,7 +113,7 @@ class ParsedExports:
         return self._numbered(offsets, name)
 
     def _numbered(self, offsets: DataFrame, name: str) -> DataFrame:
-        placed = self.blocks.join(offsets.select(*_BLOCK, "skip"), _BLOCK)
+        placed = self.blocks.join(offsets.select(*_BLOCK, "skip"), _BLOCK, "left")
         return placed.selectExpr("*", "posexplode(records) AS (position, fields)").selectExpr(
             f"skip + position + 1 AS {name}", "file_id", *self.carried, "header", "fields"
         )

@@ -13,7 +13,12 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 UNPACKED = pa.schema(
-    {"archive_id": pa.int64(), "member": pa.string(), "file_bytes": pa.binary(), "problem": pa.string()}
+    {
+        "archive_id": pa.int64(),
+        "member": pa.string(),
+        "file_bytes": pa.binary(),
+        "problem": pa.string(),
+    }
 )
 
 # The number formats that the spreadsheet standard (ECMA-376) reserves for dates and times.
@@ -37,7 +42,8 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_id, content in zip(batch["file_id"], batch["file_bytes"]):
             try:
-                rows = [{"member": name, "file_bytes": data} for name, data in tables(content.as_py())]
+                found = tables(content.as_py())
+                rows = [{"member": name, "file_bytes": data} for name, data in found]
             except _UNREADABLE as error:
                 rows = [{"problem": f"{type(error).__name__}: {error}"}]
             for row in rows or [{"problem": "no CSV file or worksheet inside"}]:

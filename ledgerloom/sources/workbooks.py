@@ -34,7 +34,7 @@ def workbook_entries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     tables = members.where("problem IS NULL").selectExpr(
         "*", "concat(archive_id, '/', member) AS file_id"
     )
-    parsed = ParsedExports(tables, ["archive_id", "source_id", "member"])
+    parsed = ParsedExports.of_files(tables, ["archive_id", "source_id", "member"])
     cells = pick_cells(parsed.numbered_per_file("record_no"), EXPORT_HEADERS)
     entries = cleanse_cells(cells, EXPORT_HEADERS).selectExpr(
         "archive_id AS file_id", "source_id", "member", "record_no", *EXPORT_HEADERS

@@ -27,6 +27,12 @@ def _modified_at(status: Any) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, the way Spark reports the files below it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)

@@ -116,7 +116,7 @@ class Warehouse:
         offered = {name.lower(): kind for name, kind in batch.dtypes}
         retyped = [name for name, kind in stored if offered.get(name.lower(), kind) != kind]
         if retyped:
-            raise LoadRefusedError(f"The batch changes the type of {', '.join(retyped)} in {target}")
+            raise LoadRefusedError(f"{target} has another type for {', '.join(retyped)}")
 
         known = {name.lower() for name, _ in stored}
         added = [(name, kind) for name, kind in batch.dtypes if name.lower() not in known]

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.ledger import EXPORT_HEADERS
-from ledgerloom.operators.cleansing import cleanse_cells
+from ledgerloom.operators.cleansing import cleanse_cells, union_by_name
 from ledgerloom.sources.exports import (
+    FILE_COLUMNS,
     ParsedExports,
-    export_versions,
-    newest_versions,
+    latest_file_per_source,
+    newest_per_source,
     pick_cells,
-    tag_source,
 )
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming.sink import start_updates
 
 _IN_FORCE = "files_in_force"
 _RECORDS = "records"
+_COLUMNS = ["source_id", "record_no", "file_id", "instituicao", *EXPORT_HEADERS]
 
 
 def ingest_new_exports(
@@ -30,22 +31,25 @@ def ingest_new_exports(
     """
 
     def update(batch: DataFrame, store: Version) -> None:
-        earlier = store.get(_IN_FORCE)
-        offered = tag_source(newest_versions(export_versions(batch)), sources)
-        winners = store.replace(_IN_FORCE, newest_versions(store.together_with(_IN_FORCE, offered)))
-        if earlier is not None:
-            winners = winners.join(earlier, "file_id", "left_anti")
-        arrived = batch.join(winners.select("file_id", "instituicao"), "file_id")
-        parsed = ParsedExports(arrived.dropDuplicates(["file_id"]), ["source_id", "instituicao"])
+        # A file in force competes without its bytes; where it wins there is nothing to parse.
+        contenders = latest_file_per_source(batch, sources)
+        if _IN_FORCE in store:
+            in_force = store.read(_IN_FORCE)
+            unseen = contenders.join(in_force, ["source_id", "file_id"], "left_anti")
+            contenders = newest_per_source(union_by_name([unseen, in_force]))
+        carried = ["instituicao", *(name for name in FILE_COLUMNS if name != "file_id")]
+        parsed = ParsedExports.of_files(contenders.where("file_bytes IS NOT NULL"), carried)
+
         records = pick_cells(parsed.numbered_per_file("record_no"), EXPORT_HEADERS)
-        store.append(_RECORDS, cleanse_cells(records, EXPORT_HEADERS))
+        store.append(_RECORDS, cleanse_cells(records, EXPORT_HEADERS).select(_COLUMNS))
+        known = store.together_with(_IN_FORCE, parsed.blocks.select(*FILE_COLUMNS))
+        store.replace(_IN_FORCE, newest_per_source(known))
 
     return start_updates(files, path, update, every)
 
 
 def _current_records(store: Version) -> DataFrame:
-    current = store.read(_RECORDS).join(store.read(_IN_FORCE), "file_id", "left_semi")
-    return current.select("source_id", "record_no", "file_id", "instituicao", *EXPORT_HEADERS)
+    return store.read(_RECORDS).join(store.read(_IN_FORCE), "file_id", "left_semi").select(_COLUMNS)
 
 
 def read_streamed_silver(spark: SparkSession, path: str) -> DataFrame:

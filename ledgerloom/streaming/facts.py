@@ -47,7 +47,7 @@ def append_facts(ledger: DataFrame, path: str, every: str | None = None) -> Stre
 
 
 def read_supplier_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Each supplier with its key, and the entries, inflow and outflow that the fact holds for it."""
+    """Each supplier with its key, and its entries, inflow and outflow in the fact."""
     store = Version(spark, path)
     totals = (
         store.read(FACT)

@@ -41,7 +41,8 @@ def emit_new_entries(rows: DataFrame, path: str, every: str | None = None) -> St
     )
 
     def update(batch: DataFrame, store: Version) -> None:
-        store.append(_ENTRIES, batch.where("is_new").select("instituicao", "id_lancamento", "entry.*"))
+        new = batch.where("is_new").select("instituicao", "id_lancamento", "entry.*")
+        store.append(_ENTRIES, new)
 
     return start_updates(entries, path, update, every)
 
