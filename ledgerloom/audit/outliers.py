@@ -1,50 +1,84 @@
-"""Amounts that lie far from what is usual for an item in an institution."""
+"""Amounts that lie far from what is usual for an item in an institution.
+
+Both medians are exact. A median may fall on half a cent and a deviation on a quarter, so the
+arithmetic is done in whole half and quarter cents.
+"""
 
 from pyspark.sql import DataFrame
 
+from ledgerloom import settings
 from ledgerloom.functions.sql import exprs
 from ledgerloom.operators.cleansing import fill_defaults
 from ledgerloom.operators.entries import movements
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.medians import middle_values
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import stage, stage_with_size
 
 _GROUP = ["instituicao", "codigo_item", "side"]
 
 
 def amount_outliers(entries: DataFrame, limit: int = 10, min_entries: int = 8) -> DataFrame:
-    """The entries more than `limit` median absolute deviations from their group's median.
-
-    Both medians are exact. A median may fall on half a cent and a deviation on a quarter, so the
-    arithmetic is done in whole half and quarter cents.
-    """
-    sized = stage(
-        movements(fill_defaults(entries)).selectExpr(
-            "row_no", *_GROUP, "bigint(size * 100) AS cents"
-        )
+    """The entries more than `limit` median absolute deviations from their group's median."""
+    sized = movements(fill_defaults(entries)).selectExpr(
+        "row_no", *_GROUP, "bigint(size * 100) AS cents"
     )
-    histogram = sized.groupBy(*_GROUP, "cents").agg(*exprs("count(*) AS entries"))
-    medians = (
-        middle_values(histogram, _GROUP, "cents", "entries")
-        .where(f"observations >= {min_entries}")
-        .selectExpr(*_GROUP, "lower + upper AS median_halves", "observations")
-    )
-    deviations = lookup(
-        histogram, medians, _GROUP, spread_by="cents", weight="observations", how="inner"
-    ).selectExpr(*_GROUP, "median_halves", "abs(2 * cents - median_halves) AS halves", "entries")
-    usual = (
-        middle_values(deviations, [*_GROUP, "median_halves"], "halves", "entries")
-        .where("upper > 0")
-        .selectExpr("* EXCEPT (lower, upper)", "lower + upper AS deviation_quarters")
+    distance = "(4 * cents - 2 * median_halves)"
+    return (
+        _with_medians(stage(sized))
+        .where(f"group_entries >= {min_entries} AND deviation_quarters > 0")
+        .where(f"abs({distance}) > {limit}BD * deviation_quarters")
+        .selectExpr(
+            "row_no",
+            *_GROUP,
+            "CAST(cents * 0.01 AS DECIMAL(18,2)) AS amount",
+            "group_entries",
+            "median_halves / 200 AS median_amount",
+            "deviation_quarters / 400 AS median_deviation",
+            f"{distance} / deviation_quarters AS score",
+        )
     )
-    judged = lookup(sized, usual, _GROUP, spread_by="row_no", weight="observations", how="inner")
-    distance_quarters = "(4 * cents - 2 * median_halves)"
-    return judged.where(f"abs({distance_quarters}) > {limit}BD * deviation_quarters").selectExpr(
-        "row_no",
-        *_GROUP,
-        "CAST(cents * 0.01 AS DECIMAL(18,2)) AS amount",
-        "observations AS group_entries",
-        "median_halves / 200 AS median_amount",
-        "deviation_quarters / 400 AS median_deviation",
-        f"{distance_quarters} / deviation_quarters AS score",
+
+
+def _with_medians(sized: DataFrame) -> DataFrame:
+    """Add `group_entries`, `median_halves` and `deviation_quarters`, each group in its own way."""
+    counts = sized.groupBy(_GROUP).agg(*exprs("count(*) AS group_entries"))
+    oversized, size = stage_with_size(
+        counts.where(f"group_entries > {settings.rows_per_task(sized.sparkSession)}")
     )
+    if oversized.isEmpty():
+        return _within_tasks(sized)
+    marked = lookup(sized, oversized, _GROUP, spread_by="row_no", weight="group_entries", size=size)
+    ordinary = _within_tasks(marked.where("group_entries IS NULL").drop("group_entries"))
+    return ordinary.unionByName(_across_tasks(stage(marked.where("group_entries IS NOT NULL"))))
+
+
+def _within_tasks(sized: DataFrame) -> DataFrame:
+    """For groups that are known to fit one task: windows, which share a single shuffle."""
+    group = f"PARTITION BY {', '.join(_GROUP)}"
+
+    def add_twice_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        place = f"row_number() OVER ({group} ORDER BY {value})"
+        # The one middle value of an odd count weighs 2, and the two of an even count 1 each.
+        weight = f"greatest(2 - abs(2 * {place} - group_entries - 1), 0) AS weight"
+        return rows.selectExpr("*", weight).selectExpr(
+            "* EXCEPT (weight)", f"sum(weight * {value}) OVER ({group}) AS {name}"
+        )
+
+    counted = sized.selectExpr("*", f"count(*) OVER ({group}) AS group_entries")
+    centred = add_twice_median(counted, "cents", "median_halves")
+    return add_twice_median(centred, "abs(2 * cents - median_halves)", "deviation_quarters")
+
+
+def _across_tasks(sized: DataFrame) -> DataFrame:
+    """For the other groups: histograms that are sorted across the cluster."""
+
+    def add_twice_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        histogram = rows.groupBy(*_GROUP, *exprs(f"{value} AS value")).count()
+        medians = middle_values(histogram, _GROUP, "value", "count").selectExpr(
+            *_GROUP, f"lower + upper AS {name}", "observations"
+        )
+        found = lookup(rows, medians, _GROUP, spread_by="row_no", weight="observations")
+        return found.drop("observations")
+
+    centred = add_twice_median(sized, "cents", "median_halves")
+    return add_twice_median(centred, "abs(2 * cents - median_halves)", "deviation_quarters")

@@ -35,19 +35,16 @@ def similar_names(ledger: DataFrame, min_length: int = 8) -> DataFrame:
         "xxhash64(substring(name, 1, shiftright(slot, 1)), "
         "substring(name, shiftright(slot + 3, 1))) AS pattern",
     )
+    before = "PARTITION BY pattern ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     pairs = (
-        patterns.repartition("pattern")
-        .selectExpr(
-            "id AS id_a",
-            "collect_list(id) OVER (PARTITION BY pattern ORDER BY id "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier",
-        )
+        patterns.selectExpr("id AS id_a", f"collect_list(id) OVER ({before}) AS earlier")
         .selectExpr("id_a", "explode(earlier) AS id_b")
         .distinct()
     )
     for end in ("a", "b"):
         named = names.selectExpr(f"id AS id_{end}", f"struct(name, entries) AS {end}")
         pairs = pairs.join(named, f"id_{end}")
+    # The distance is checked only to rule out two patterns that happen to hash alike.
     return pairs.where("levenshtein(a.name, b.name, 1) = 1").selectExpr(
         "least(a, b).name AS name_a",
         "greatest(a, b).name AS name_b",

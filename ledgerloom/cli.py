@@ -15,7 +15,7 @@ from ledgerloom.plans.run import MODES, STAGES, LedgerRun
 from ledgerloom.session import build_session
 from ledgerloom.sources.folders import read_downloads, watch_downloads
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.storage.scratch import release_scratch
+from ledgerloom.storage.scratch import scratch_scope
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.exports import ingest_new_exports
 
@@ -121,10 +121,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     spark = build_session()
     try:
-        options.action(spark, options)
+        with scratch_scope(spark):
+            options.action(spark, options)
     except LedgerError as error:
         log.error("%s", error)
         return 1
-    finally:
-        release_scratch(spark)
     return 0

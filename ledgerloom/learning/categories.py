@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.sql import literals
-from ledgerloom.functions.text import fold_upper, present_or_null
+from ledgerloom.functions.text import fold, present_or_null
 
 # The model keeps this many of the commonest clues, which bounds its size for any ledger.
 VOCABULARY_SIZE = 2**16
 
 
 def _words(cell: str) -> str:
-    return f"regexp_extract_all(coalesce({fold_upper(cell)}, ''), '[A-Z]{{2,}}', 0)"
+    return f"regexp_extract_all(coalesce(upper({fold(cell)}), ''), '[A-Z]{{2,}}', 0)"
 
 
 def with_clues(entries: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def with_clues(entries: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, model: str) -> None:
-    """Learn `booked_category` from `clues`, and store the model at the path `model`."""
+    """Learn `booked_category` from `clues`, and store the model at the new path `model`."""
     if training.isEmpty():
         raise MissingInputError("There is no categorised entry to learn from")
     stages = [
@@ -52,7 +52,7 @@ def fit(training: DataFrame, model: str) -> None:
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(smoothing=0.1),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(model)
+    Pipeline(stages=stages).fit(training).save(model)
 
 
 def suggest(entries: DataFrame, model: str) -> DataFrame:

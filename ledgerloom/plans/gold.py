@@ -88,12 +88,26 @@ def write_gold(star: Star, folder: str, run_time: datetime, file_name: str = "{}
     return Star(dimensions, fact, star.row_counts, star.null_keys)
 
 
-def read_gold(spark: SparkSession, folder: str) -> Star:
-    """The star that a Gold folder's manifest describes."""
+def complete_manifest(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The manifest's entry for each table, after checking that all tables come from its run.
+
+    A run that died halfway leaves new dimensions beside an old fact, whose keys don't fit them.
+    """
     if not files.exists(spark, f"{folder}/{MANIFEST}"):
         raise MissingInputError(f"{folder} holds no finished star")
     manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
+    run_time = datetime.fromisoformat(manifest["data_processamento"])
     listed = {**manifest["dimensoes"], FACT: manifest["fato"]}
+    for table in listed.values():
+        path = f"{folder}/{table['arquivo']}"
+        if not files.exists(spark, path) or written_at(spark, path) != run_time:
+            raise MissingInputError(f"{path} is not from the manifest's run; build Gold again")
+    return listed
+
+
+def read_gold(spark: SparkSession, folder: str) -> Star:
+    """The star that a Gold folder's manifest describes."""
+    listed = complete_manifest(spark, folder)
     tables = {name: read_layer(spark, f"{folder}/{t['arquivo']}") for name, t in listed.items()}
     fact = tables.pop(FACT)
     return Star(tables, fact, {name: table["num_linhas"] for name, table in listed.items()})

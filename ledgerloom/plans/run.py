@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from ledgerloom.errors import MissingInputError
 from ledgerloom.model.star import FACT
 from ledgerloom.plans.bronze import land_bronze, read_bronze
-from ledgerloom.plans.gold import silver_to_gold
+from ledgerloom.plans.gold import complete_manifest, silver_to_gold
 from ledgerloom.plans.publish import full_refresh
 from ledgerloom.plans.silver import consolidate, consolidate_folder, write_silver
 from ledgerloom.storage import files
 from ledgerloom.storage.layers import TABLE_NOTE
+from ledgerloom.storage.scratch import scratch_scope
 from ledgerloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,8 @@ class LedgerRun:
         began = time.monotonic()
         for name in pending:
             try:
-                report.summaries[name] = actions[name]()
+                with scratch_scope(self.warehouse.spark):
+                    report.summaries[name] = actions[name]()
             except Exception as error:
                 log.error("Stage %s failed: %s", name, error)
                 report.statuses[name], report.error = "failed", error
@@ -142,5 +144,6 @@ class LedgerRun:
         }
 
     def publish(self) -> dict[str, int]:
-        """Replace the warehouse tables with the stored Gold."""
+        """Replace the warehouse tables with the stored Gold, provided that it is whole."""
+        complete_manifest(self.warehouse.spark, self.gold_folder)
         return {"tables": len(full_refresh(self.warehouse, self.gold_folder))}

@@ -28,24 +28,19 @@ def monthly_counterparty_sketches(entries: DataFrame) -> DataFrame:
 
 def distinct_counterparties(sketches: DataFrame) -> DataFrame:
     """Estimates per month, quarter, year and in all, from the monthly sketches alone."""
-    periods = """stack(4,
+    periods = """stack(3,
         'month', month_start,
         'quarter', trunc(month_start, 'quarter'),
-        'year', trunc(month_start, 'year'),
-        'all', NULL
+        'year', trunc(month_start, 'year')
     ) AS (grain, period_start)"""
-    return (
-        sketches.where("month_start IS NOT NULL")
-        .selectExpr("*", periods)
-        .groupBy("grain", "period_start")
-        .agg(
-            *exprs(
-                "sum(entries) AS entries",
-                "hll_sketch_estimate(hll_union_agg(contributors)) AS contributors",
-                "hll_sketch_estimate(hll_union_agg(suppliers)) AS suppliers",
-            )
-        )
+    merged = (
+        "coalesce(sum(entries), 0) AS entries",
+        "hll_sketch_estimate(hll_union_agg(contributors)) AS contributors",
+        "hll_sketch_estimate(hll_union_agg(suppliers)) AS suppliers",
     )
+    dated = sketches.where("month_start IS NOT NULL")
+    by_period = dated.selectExpr("*", periods).groupBy("grain", "period_start").agg(*exprs(*merged))
+    return by_period.union(dated.selectExpr("'all'", "date(NULL)", *merged))
 
 
 def amount_quantiles(entries: DataFrame) -> DataFrame:

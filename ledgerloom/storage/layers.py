@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.errors import MissingInputError
+from ledgerloom.errors import ConfigurationError, MissingInputError
 from ledgerloom.storage import files
 
 # Parquet readers skip names that start with an underscore.
@@ -31,9 +31,17 @@ def read_layer(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at a path and return a reader of what was written."""
+    """Replace the Parquet table at a path and return a reader of what was written.
+
+    A path that holds anything but a table's own files is refused, in case it was mistyped.
+    """
+    spark = df.sparkSession
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        names = (entry.name for entry in files.list_folder(spark, path))
+        if not all(name.startswith(("part-", "_")) for name in names):
+            raise ConfigurationError(f"{path} holds something other than a table")
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def describe_table(

@@ -5,6 +5,9 @@ A written table cuts a long lineage, outlives any executor, and tells the optimi
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,27 +19,40 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Allowance for how much larger rows are in memory than in compressed Parquet.
 PARQUET_EXPANSION = 4
 
-_OWN_FOLDER = f"ledgerloom-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
-    if shared is None:
-        context = spark.sparkContext
-        if context.master.split("[")[0] != "local":
-            raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared}/{_OWN_FOLDER}"
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if not context.master.startswith("local"):
+        raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or f"{_shared_folder(spark)}/ledgerloom"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch tables in a new folder, and remove that folder when the block ends.
+
+    DataFrames that read from those tables stop working then, so write results inside the block.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def memory_size(spark: SparkSession, path: str) -> int:
@@ -59,10 +75,3 @@ def stage_with_size(df: DataFrame) -> tuple[DataFrame, int]:
     """Like `stage`, and also give the result's `memory_size`."""
     staged, path = _write(df)
     return staged, memory_size(df.sparkSession, path)
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that read from it stop working."""
-    if _shared_folder(spark) is not None:
-        file_system, own_folder = files.locate(spark, _scratch_root(spark))
-        file_system.delete(own_folder, True)

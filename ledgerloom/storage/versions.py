@@ -47,11 +47,12 @@ class Version:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Prepare new contents for a table, and return a reader of them."""
-        return self._write(name, rows, kept=[])
+        self._write(name, rows, kept=[])
+        return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Prepare further rows for a table, and return a reader of the whole table."""
-        return self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Prepare further rows for a table. Replacing it by itself gathers its folders in one."""
+        self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []))
 
     def commit(self, batch_id: int | None = None) -> None:
         """Publish all prepared changes at once, noting the stream batch that made them."""
@@ -63,11 +64,20 @@ class Version:
             raise ConcurrentUpdateError(f"{self.root} was changed by another run; run again")
         self.number += 1
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only older versions use, for a retention job to expire."""
+        return [
+            f"{self.root}/{name}/{entry.name}"
+            for name, table in self._tables.items()
+            for entry in files.list_folder(self.spark, f"{self.root}/{name}")
+            if f"{name}/{entry.name}" not in table["folders"]
+            and int(entry.name.partition("-")[0]) <= self.number
+        ]
+
+    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
         folder = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        return self.read(name)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:08d}.json"

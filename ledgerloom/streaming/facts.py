@@ -35,8 +35,9 @@ def append_facts(ledger: DataFrame, path: str, every: str | None = None) -> Stre
             unseen = unseen.join(store.read(SUPPLIERS), "fornecedor", "left_anti")
             keys_given = store.read(SUPPLIERS).count()
         added = number_rows(unseen, ["fornecedor"], "sk_fornecedor", after=keys_given)
-        keys = named.join(store.append(SUPPLIERS, added), "fornecedor")
+        store.append(SUPPLIERS, added)
 
+        keys = named.join(store.read(SUPPLIERS), "fornecedor")
         keyed = lookup(batch, keys, ["fornecedor"], spread_by="row_no", weight="entries")
         facts = typed_entries(keyed).selectExpr(
             "row_no", "instituicao", "sk_fornecedor", "entry_date AS data", "signed_amount"

@@ -10,8 +10,8 @@ from ledgerloom.functions.money import INFLOW, OUTFLOW
 from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.times import whole_days
 from ledgerloom.operators.entries import typed_entries
-from ledgerloom.operators.selection import first_per_key
 from ledgerloom.sources.inventory import STALE_AFTER_DAYS, bronze_exports
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming.sink import start_updates
 
@@ -19,6 +19,7 @@ OUTFLOW_LIMIT = Decimal("10000.00")
 
 _PERIODS = "periods"
 _ALERTS = "alerts"
+_WINDOW = ["instituicao", "window_start"]
 
 
 def _spans(parts: DataFrame, *keys: str) -> DataFrame:
@@ -102,15 +103,15 @@ def track_outflow_alerts(
             "* EXCEPT (instituicao, window)",
         )
     )
+    alerting = f"outflow - inflow > {limit}"
 
     def update(changed: DataFrame, store: Version) -> None:
-        current = changed
         if _ALERTS in store:
-            known = changed.selectExpr("*", "0 AS age").union(
-                store.read(_ALERTS).selectExpr("*", "1 AS age")
-            )
-            current = first_per_key(known, ["instituicao", "window_start"], ["age"]).drop("age")
-        store.replace(_ALERTS, current.where(f"outflow - inflow > {limit}"))
+            standing = store.read(_ALERTS)
+            known = changed.join(standing.selectExpr(*_WINDOW, "true AS stood"), _WINDOW, "left")
+            news = stage(known.where(f"stood OR {alerting}").drop("stood"))
+            changed = standing.join(news, _WINDOW, "left_anti").unionByName(news)
+        store.replace(_ALERTS, changed.where(alerting))
 
     return start_updates(windows, path, update, every)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.storage.scratch import scratch_scope
 from ledgerloom.storage.versions import Version
 
 
@@ -27,7 +28,8 @@ def start_updates(
             # Stateful operators upstream only save their state if the batch is computed.
             batch.write.save(format="noop", mode="append")
             return
-        update(batch, store)
+        with scratch_scope(batch.sparkSession):
+            update(batch, store)
         store.commit(batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

@@ -4,10 +4,13 @@ import random
 from datetime import date, timedelta
 from itertools import combinations
 
+from ledgerloom import settings
+from ledgerloom.audit.queries import amount_outliers
 from ledgerloom.audit.suppliers import identity_groups, similar_names
 from ledgerloom.audit.transfers import match_transfers
 from ledgerloom.operators.entries import typed_entries
-from tests.support import ledger, rows
+from ledgerloom.plain_sql import plain_sql
+from tests.support import assert_same_rows, ledger, rows, run_sql
 
 
 def test_transfers_pair_as_if_taken_one_by_one(spark, any_size):
@@ -37,6 +40,13 @@ def test_transfers_pair_as_if_taken_one_by_one(spark, any_size):
     assert found == [(row_no, *partner) for row_no, partner in expected.items()]
 
 
+def test_outliers_are_the_same_when_groups_are_split(spark, awkward_dir, as_if_large):
+    expected = run_sql(awkward_dir, plain_sql(amount_outliers))
+    sizes = [group_entries for *_, group_entries, _, _, _ in expected]
+    assert min(sizes) <= settings.rows_per_task(spark) < max(sizes)
+    assert_same_rows(rows(amount_outliers(spark, awkward_dir)), expected)
+
+
 def one_edit_apart(a, b):
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):

@@ -2,11 +2,13 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerloom import cli
 from ledgerloom.errors import LoadRefusedError, MissingInputError
@@ -136,6 +138,16 @@ def test_old_silver_and_null_keys_only_warn(spark, finished, tmp_path, caplog):
     assert newest.name == gold.MANIFEST
 
 
+def test_a_star_whose_rebuild_died_halfway_is_not_read(spark, tmp_path):
+    star = build_star(ledger(spark, {}), RUN_TIME, [SUPPLIER])
+    gold.write_gold(star, str(tmp_path), RUN_TIME)
+    doomed = replace(star, fact=star.fact.selectExpr("string(raise_error('lost')) AS row_no"))
+    with pytest.raises(PySparkException):
+        gold.write_gold(doomed, str(tmp_path), RUN_TIME + timedelta(days=1))
+    with pytest.raises(MissingInputError, match="build Gold again"):
+        gold.read_gold(spark, str(tmp_path))
+
+
 def test_the_newest_finished_version_is_loaded_and_failures_are_passed(spark, tmp_path):
     for name, count in (("20270101_000000_t", 1), ("20260101000000_t_rpa", 2), ("20280101_t", 3)):
         spark.range(count).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -189,9 +201,7 @@ def test_run_dates_have_one_form(text):
 def test_the_command_line_lists_queries_writes_results_and_reports_failure(
     spark, awkward_dir, tmp_path, capsys, monkeypatch
 ):
-    # The session and its scratch folder are shared with the other tests.
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    monkeypatch.setattr(cli, "release_scratch", lambda session: None)
     assert cli.main(["list"]) == 0
     assert "top_suppliers" in capsys.readouterr().out
     output = str(tmp_path / "result")

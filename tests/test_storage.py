@@ -1,6 +1,5 @@
 """The warehouse's load modes, the versioned store and the scratch folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,9 @@ from ledgerloom.errors import (
     LoadRefusedError,
     MissingInputError,
 )
-from ledgerloom.storage import scratch
+from ledgerloom.session import concurrently
+from ledgerloom.storage import files, scratch
+from ledgerloom.storage.layers import replace_table
 from ledgerloom.storage.versions import Version
 from ledgerloom.storage.warehouse import Warehouse, conform_types
 from tests.support import frame, rows
@@ -81,6 +82,8 @@ def test_changes_are_invisible_until_committed(spark, tmp_path):
     with pytest.raises(ConcurrentUpdateError):
         abandoned.commit()
     assert rows(Version(spark, path).read("t")) == [(0,), (7,)]
+    unused = Version(spark, path).superseded_folders()
+    assert sorted(spark.read.parquet(folder).count() for folder in unused) == [1, 5]
 
 
 def test_the_newest_commit_is_found(spark, tmp_path):
@@ -100,10 +103,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
-def test_releasing_scratch_spares_what_others_keep_in_the_shared_folder(spark, monkeypatch):
-    theirs = scratch.stage(spark.range(1))
-    monkeypatch.setattr(scratch, "_OWN_FOLDER", "another-process")
-    scratch.stage(spark.range(2))
-    scratch.release_scratch(spark)
-    assert not Path(spark.conf.get("spark.checkpoint.dir"), "another-process").exists()
-    assert rows(theirs) == [(0,)]
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
+    outside = scratch.stage(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = concurrently(spark, {"t": lambda: scratch.stage(spark.range(2))})["t"]
+        written = inside.inputFiles()
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert rows(outside) == [(0,)]
+
+
+def test_only_tables_are_replaced(spark, tmp_path):
+    table = str(tmp_path / "table")
+    replace_table(spark.range(5), table)
+    assert rows(replace_table(spark.range(1), table)) == [(0,)]
+    with pytest.raises(ConfigurationError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert rows(spark.read.parquet(table)) == [(0,)]
