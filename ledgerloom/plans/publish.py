@@ -79,7 +79,6 @@ def load_latest(
             log.error("Could not load %s: %s", version, reason)
             return TableLoad(name + TABLE_SUFFIX, version, error=reason)
 
-    warehouse.create_namespace()
     chosen = latest_versions(list_gold(warehouse.spark, folder)).collect()
     if not chosen:
         log.warning("There is nothing to load in %s", folder)

@@ -12,7 +12,12 @@ from ledgerloom.model.star import FACT
 from ledgerloom.plans.bronze import land_bronze, read_bronze
 from ledgerloom.plans.gold import complete_manifest, silver_to_gold
 from ledgerloom.plans.publish import full_refresh
-from ledgerloom.plans.silver import consolidate, consolidate_folder, write_silver
+from ledgerloom.plans.silver import (
+    consolidate,
+    consolidate_folder,
+    sources_without_entries,
+    write_silver,
+)
 from ledgerloom.storage import files
 from ledgerloom.storage.layers import TABLE_NOTE
 from ledgerloom.storage.scratch import scratch_scope
@@ -131,7 +136,10 @@ class LedgerRun:
             ledger = consolidate_folder(self.export_folder, self.sources)
         write_silver(ledger, self.silver_path, self.run_time)
         note = files.read_json(self.warehouse.spark, f"{self.silver_path}/{TABLE_NOTE}")
-        return {"tables": 1, "rows": note["num_linhas"]}
+        silent = sources_without_entries(self.sources, self.silver_path).count()
+        if silent:
+            log.warning("%d sources have no usable export, or an empty one", silent)
+        return {"tables": 1, "rows": note["num_linhas"], "sources_without_entries": silent}
 
     def model(self) -> dict[str, int]:
         """Replace Gold with the star of the stored Silver."""

@@ -105,6 +105,12 @@ def write_silver(silver: DataFrame, path: str, run_time: datetime) -> DataFrame:
     return stored
 
 
+def sources_without_entries(sources: DataFrame, path: str) -> DataFrame:
+    """The sources whose institution is absent from the Silver table at `path`."""
+    reader = sources.sparkSession.read.schema("instituicao string")
+    return sources.join(reader.parquet(f"{path}/{INSTITUTION_LIST}"), "instituicao", "left_anti")
+
+
 def write_typed(ledger: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write the typed ledger, and the entries with a problem to `quarantine` with their cells."""
     entries = with_problem(typed_entries(ledger))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.errors import LoadRefusedError
 from ledgerloom.functions.sql import identifier, literal
+from ledgerloom.storage import files
 from ledgerloom.storage.scratch import scratch_path
 
 
@@ -52,12 +53,13 @@ def conform_types(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """A namespace of the session's catalog, created on the first load."""
+    """A namespace of the session's catalog, created if it is absent."""
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
         self.namespace = namespace
-        self.location = location
+        self.location = location and files.qualified(spark, location)
+        self._open()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -76,11 +78,6 @@ class Warehouse:
         """The description stored with a table."""
         return self.spark.catalog.getTable(self._qualified(table)).description
 
-    def create_namespace(self) -> None:
-        """Create the namespace unless it exists."""
-        location = f" LOCATION {literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespace)}{location}")
-
     def load(
         self,
         batch: DataFrame,
@@ -104,12 +101,26 @@ class Warehouse:
         elif create is CreateMode.NEVER:
             raise LoadRefusedError(f"{target} does not exist and may not be created")
         else:
-            self.create_namespace()
             batch.write.saveAsTable(target, format="parquet")
         if description:
             self.spark.sql(f"COMMENT ON TABLE {target} IS {literal(description)}")
         return self.read(table).count()
 
+    def _open(self) -> None:
+        """Create the namespace if the catalog lacks it, with the tables found at its location.
+
+        A catalog without a metastore forgets its tables with the session, but their files stay.
+        """
+        if self.spark.catalog.databaseExists(identifier(self.namespace)):
+            return
+        location = f" LOCATION {literal(self.location)}" if self.location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespace)}{location}")
+        for entry in files.list_folder(self.spark, self.location) if self.location else ():
+            path = f"{self.location}/{entry.name}"
+            if files.exists(self.spark, f"{path}/_SUCCESS"):
+                table = self._qualified(entry.name)
+                self.spark.catalog.createTable(table, path, "parquet", mergeSchema="true")
+
     def _fit_columns(self, batch: DataFrame, table: str) -> DataFrame:
         """Widen the table by the batch's new columns and put the batch in the table's order."""
         target, stored = self._qualified(table), self.read(table).dtypes

@@ -44,7 +44,8 @@ def finished(spark, tmp_path_factory):
     for folder, content in (("junta", FIRST_EXPORT), ("igreja_da_fe", SECOND_EXPORT)):
         (home / "downloads" / folder).mkdir(parents=True)
         (home / "downloads" / folder / "export.csv").write_bytes(content)
-    sources = frame(spark, "institutions", [(2, "IGREJA DA FÉ", None), (1, "JUNTA", "junta")])
+    configured = [(2, "IGREJA DA FÉ", None), (1, "JUNTA", "junta"), (3, "SEM ARQUIVOS", None)]
+    sources = frame(spark, "institutions", configured)
     downloads = read_downloads(spark, str(home / "downloads"), sources)
     run = LedgerRun(str(home / "lake"), Warehouse.in_scratch(spark), RUN_TIME, sources, downloads)
     return run, run.run("full")
@@ -71,7 +72,7 @@ def test_every_layer_describes_itself(spark, finished):
     run, report = finished
     assert report.summaries == {
         "bronze": {"offered_files": 2, "landed_files": 2, "institutions": 2, "files": 2},
-        "silver": {"tables": 1, "rows": 5},
+        "silver": {"tables": 1, "rows": 5, "sources_without_entries": 1},
         "gold": {"tables": 9, "institutions": 2, "rows": 5},
         "load": {"tables": 9},
     }

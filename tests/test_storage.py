@@ -55,6 +55,14 @@ def test_drifted_columns_match_by_name(spark, warehouse):
     assert warehouse.description("t") == "it's a table"
 
 
+def test_a_catalog_that_forgot_the_tables_finds_them_again(spark, warehouse):
+    warehouse.load(frame(spark, "a int", [(1,)]), "t")
+    warehouse.load(frame(spark, "b int", [(2,)]), "t")
+    reopened = Warehouse(spark, warehouse.namespace + "_again", warehouse.location)
+    assert reopened.load(frame(spark, "b int, a int", [(4, 3)]), "t") == 3
+    assert rows(reopened.read("t"), "a", "b") == [(1, None), (3, 4), (None, 2)]
+
+
 def test_any_schema_conforms_to_five_types_once(spark):
     values = "1Y, float(0.5), true, DATE '2025-01-02', -1234.50, array('1', NULL), map('k', 1)"
     conformed = conform_types(spark.sql(f"SELECT {values}").toDF(*"abcdefg"))
