@@ -6,10 +6,11 @@ All windows here run over one account's days, which the calendar bounds, and nev
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.labels import account_key, account_part
-from ledgerloom.functions.sql import exprs
+from ledgerloom.functions.sql import exprs, literal
 from ledgerloom.functions.text import defaulted
 from ledgerloom.functions.times import newest_first
 from ledgerloom.history.snapshots import SNAPSHOT, cleansed_rows
+from ledgerloom.ledger import BEGINNING
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.selection import first_per_key
@@ -17,9 +18,6 @@ from ledgerloom.storage.versions import Version
 
 ACCOUNT = ["instituicao", "account_key"]
 
-# First versions reach back this far, so that back-dated entries find one.
-BEGINNING = "DATE '1900-01-01'"
-
 _LABELS = "daily_labels"
 _VERSIONS = "versions"
 
@@ -50,7 +48,7 @@ def _versions(labels: DataFrame) -> DataFrame:
         *ACCOUNT,
         "nome_conta",
         f"{account_part('nome_conta', 'bank')} AS banco",
-        f"IF(label_before IS NULL, {BEGINNING}, seen_on) AS valido_de",
+        f"IF(label_before IS NULL, {literal(BEGINNING)}, seen_on) AS valido_de",
         f"lead(seen_on) {by_day} AS valido_ate",
         f"lead(seen_on) {by_day} IS NULL AS ativo",
         "seen_on",

@@ -1,5 +1,7 @@
 """The vocabulary of a cash ledger: its cells, their export headers and their default members."""
 
+from datetime import date
+
 # The export headers that the star needs, by ledger cell. Exports do spell it "Classficação".
 REQUIRED_HEADERS = {
     "data_lancamento": "Data",
@@ -66,6 +68,9 @@ DEFAULT_MEMBERS = {
     "origem": ONE_OFF_ENTRY,
 }
 
+# An account's first version reaches back this far, so that back-dated entries find one.
+BEGINNING = date(1900, 1, 1)
+
 # Whole-cell spellings of "no value" that spreadsheets and data tools leave in exports.
 NULL_TOKENS = (
     "#N/A",

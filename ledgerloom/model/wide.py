@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.parsing import parse_date, parse_id, parse_time
+from ledgerloom.functions.sql import literal
 from ledgerloom.functions.text import present_or_null
-from ledgerloom.ledger import DETAIL_CELLS, LEDGER_CELLS
+from ledgerloom.ledger import BEGINNING, DETAIL_CELLS, LEDGER_CELLS
 from ledgerloom.model import dimensions as dims
 from ledgerloom.model import enrichment
 from ledgerloom.model.members import Members
@@ -36,6 +37,17 @@ _DETAIL_READERS = {
     "conta_cheque": present_or_null,
 }
 
+# History columns of the model. One ledger shows only the present, so every member is active and
+# every account is in its first version; `ledgerloom.history` keeps them across exports.
+_PRESENT_STATE = {
+    dims.CATEGORY: ("true AS ativo",),
+    dims.ACCOUNT: (
+        f"{literal(BEGINNING)} AS valido_de",
+        "date(NULL) AS valido_ate",
+        "true AS ativo",
+    ),
+}
+
 
 def build_wide_star(silver: DataFrame, rules: RuleBook, run_time: datetime) -> Star:
     """Model Silver as the wide star. Cells that an export doesn't have count as missing."""
@@ -55,7 +67,8 @@ def build_wide_star(silver: DataFrame, rules: RuleBook, run_time: datetime) -> S
     }
     tables = {dimension.table: members.table(dimension) for dimension in dims.WIDE_DIMENSIONS}
     for dimension, enrich in enrichers.items():
-        tables[dimension.table] = enrich(tables[dimension.table])
+        enriched = enrich(tables[dimension.table])
+        tables[dimension.table] = enriched.selectExpr("*", *_PRESENT_STATE.get(dimension, ()))
 
     fact = typed_entries(members.lookup_keys(ledger)).selectExpr(
         "row_no",

@@ -9,7 +9,7 @@ every later pass, or a retried task, must see the same ones.
 The order given must be total within a group, or the result would depend on chance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate, pairwise
 
@@ -61,38 +61,39 @@ class _Slices:
         shared = {a.tail for a, b in pairwise(sorted(ends.collect())) if a.tail == b.head}
         return self.rows.where(f"{mark} IN ({literals(sorted(shared))})") if shared else None
 
-    def add_totals(
-        self, rows: DataFrame, keys: Sequence[str], weight: str, before: str, total: str
+    def add_sums(
+        self, rows: DataFrame, keys: Sequence[str], weights: Mapping[str, str]
     ) -> DataFrame:
-        """Add the weight before each row and in all, per `keys`: the group or a part of it."""
+        """Add each weight's sums `<name>` and `<name>_before`; `keys` begin with the group."""
         by = ", ".join(keys)
         piece = f"PARTITION BY _slice, {by} ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        rows = rows.selectExpr(
-            "*",
-            f"sum({weight}) OVER ({piece} CURRENT ROW) - {weight} AS {before}",
-            f"sum({weight}) OVER ({piece} UNBOUNDED FOLLOWING) AS {total}",
-            f"first(_seq) OVER ({piece} CURRENT ROW) AS _piece",
-        )
+        local, elsewhere = {}, {}
+        for name, weight in weights.items():
+            before = f"{name}_before"
+            local[before] = f"sum({weight}) OVER ({piece} CURRENT ROW) - {weight}"
+            local[name] = f"sum({weight}) OVER ({piece} UNBOUNDED FOLLOWING)"
+            elsewhere[name] = f"sum({name}) OVER (PARTITION BY {by}) - {name}"
+            elsewhere[before] = f"sum({name}) OVER (PARTITION BY {by} ORDER BY _slice) - {name}"
+        summed = [f"{sql} AS {name}" for name, sql in local.items()]
         if self.crossing is None:
-            return rows.drop("_piece")
+            return rows.selectExpr("*", *summed)
+
+        own = (f"sum({weight}) AS {name}" for name, weight in weights.items())
         corrections = (
             self.crossing.groupBy("_slice", *keys)
-            .agg(*exprs("min(_seq) AS _piece", f"sum({weight}) AS _own"))
+            .agg(*exprs("min(_seq) AS _piece", *own))
             .selectExpr(
                 "_piece",
-                f"sum(_own) OVER (PARTITION BY {by} ORDER BY _slice) - _own AS _earlier",
-                f"sum(_own) OVER (PARTITION BY {by}) - _own AS _elsewhere",
+                f"struct({', '.join(f'{sql} AS {name}' for name, sql in elsewhere.items())}) _rest",
+                f"count(*) OVER (PARTITION BY {by}) AS _pieces",
             )
-            .where("_earlier <> 0 OR _elsewhere <> 0")
+            .where("_pieces > 1")
         )
-        corrected = {
-            before: F.expr(f"{before} + coalesce(_earlier, 0)"),
-            total: F.expr(f"{total} + coalesce(_elsewhere, 0)"),
-        }
         return (
-            rows.join(F.broadcast(corrections), "_piece", "left")
-            .withColumns(corrected)
-            .drop("_piece", "_earlier", "_elsewhere")
+            rows.selectExpr("*", *summed, f"first(_seq) OVER ({piece} CURRENT ROW) AS _piece")
+            .join(F.broadcast(corrections), "_piece", "left")
+            .withColumns({name: F.expr(f"{name} + coalesce(_rest.{name}, 0)") for name in local})
+            .drop("_piece", "_rest", "_pieces")
         )
 
 
@@ -116,7 +117,8 @@ def running_totals(
 ) -> DataFrame:
     """Add the sum of the non-null `weight` over the group's earlier rows, and over all of them."""
     slices = _Slices(df, group, order)
-    return slices.add_totals(slices.rows, group, weight, before, total).drop("_slice", "_seq")
+    summed = slices.add_sums(slices.rows, group, {total: weight})
+    return summed.withColumnRenamed(f"{total}_before", before).drop("_slice", "_seq")
 
 
 def number_within(
@@ -128,16 +130,23 @@ def number_within(
 
 
 def rank_within(
-    df: DataFrame, group: Sequence[str], measure: str, unique: str, name: str
+    df: DataFrame,
+    group: Sequence[str],
+    measure: str,
+    unique: str,
+    name: str,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater `measure`.
 
-    `unique` tells tied rows apart, so that even a very large tie is spread over slices.
+    `unique` tells tied rows apart, so that even a very large tie is spread over slices. `totals`
+    names further columns to add, each the group's sum of a non-null column.
     """
-    slices = _Slices(df, group, [F.desc(measure), unique])
-    rows = slices.add_totals(slices.rows, group, "1", "_ahead", "_in_group")
-    rows = slices.add_totals(rows, [*group, measure], "1", "_tied_ahead", "_in_tie")
-    return rows.withColumn(name, F.expr("_ahead - _tied_ahead + 1")).select(*df.columns, name)
+    slices, totals = _Slices(df, group, [F.desc(measure), unique]), dict(totals or {})
+    rows = slices.add_sums(slices.rows, group, {"_rivals": "1", **totals})
+    rows = slices.add_sums(rows, [*group, measure], {"_tied": "1"})
+    ranked = rows.withColumn(name, F.expr("_rivals_before - _tied_before + 1"))
+    return ranked.select(*df.columns, name, *totals)
 
 
 def with_previous(

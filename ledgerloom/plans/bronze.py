@@ -92,3 +92,8 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The files that stand in Bronze: one per `bronze_path`, with ids, times and bytes."""
     store = Version(spark, path)
     return store.read(_ARCHIVE).join(store.read(_PATHS), "file_id", "left_semi")
+
+
+def read_landing_report(spark: SparkSession, path: str) -> DataFrame:
+    """The last landing's offered, landed, unfinished and failed files per institution."""
+    return Version(spark, path).read(_REPORT)

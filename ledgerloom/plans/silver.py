@@ -33,6 +33,9 @@ OVERFLOW_COLUMN = "outras_colunas"
 # A table inside the Silver folder that lists its institutions in first-seen order.
 INSTITUTION_LIST = "_notes/instituicoes"
 
+# A longer snapshot is written by several tasks.
+_LINES_PER_FILE = 50_000
+
 _SOURCE = ["source_id", "instituicao"]
 _RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", OVERFLOW_COLUMN, *EXPORT_HEADERS)
 
@@ -156,8 +159,9 @@ def write_dated(snapshots: DataFrame, path: str, only_date: str | None = None) -
         how="inner",
     )
     (
-        kept.drop("delivered")
-        .hint("rebalance", "export_date")
+        kept.selectExpr("*", f"line_no DIV {_LINES_PER_FILE} AS part")
+        .hint("rebalance", "export_date", "part")
+        .drop("delivered", "part")
         .sortWithinPartitions("export_date", "instituicao", "line_no")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy="export_date")

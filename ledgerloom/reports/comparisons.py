@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import CASH_FLOW, ratio, total
 from ledgerloom.functions.sql import exprs, literal, literals
@@ -21,12 +20,11 @@ def _monthly(entries: DataFrame) -> DataFrame:
 def compare_institutions(entries: DataFrame) -> DataFrame:
     """Each institution's monthly cash flow, its share of the network's, and its rank by net."""
     monthly = _monthly(entries)
-    ranked = rank_within(monthly, ["month_start"], "net", unique="instituicao", name="net_rank")
-    # Dates lie within two centuries, so there are at most 2,401 months to broadcast.
-    network = ranked.groupBy(F.expr("month_start AS month")).agg(
-        *exprs("sum(inflow) AS all_inflow", "sum(outflow) AS all_outflow")
+    network = {"all_inflow": "inflow", "all_outflow": "outflow"}
+    ranked = rank_within(
+        monthly, ["month_start"], "net", unique="instituicao", name="net_rank", totals=network
     )
-    return ranked.join(F.broadcast(network), F.expr("month_start <=> month")).selectExpr(
+    return ranked.selectExpr(
         *monthly.columns,
         f"{ratio('inflow', 'all_inflow')} AS inflow_share",
         f"{ratio('outflow', 'all_outflow')} AS outflow_share",

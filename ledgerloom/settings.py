@@ -1,5 +1,6 @@
 """Session settings that tune the library, and the default clock of the ready-made queries."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,21 @@ AS_OF = datetime(2027, 1, 1)
 # Sketches of 2 ** 14 buckets estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
 
-BROADCAST_BYTES = "spark.ledgerloom.broadcastBytes"
+# Allowance for how much larger rows are in memory than in compressed Parquet.
+PARQUET_EXPANSION = 4
+
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_TASK = "spark.ledgerloom.rowsPerTask"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The greatest measured size of a lookup table that is still sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    """The most memory that a broadcast lookup table may take; negative if none is allowed.
+
+    It follows the session's own threshold, which Spark applies to the compressed size.
+    """
+    threshold = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit) * PARQUET_EXPANSION
 
 
 def rows_per_task(spark: SparkSession) -> int:

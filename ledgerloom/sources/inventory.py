@@ -58,7 +58,7 @@ def file_inventory(listing: DataFrame, sources: DataFrame) -> DataFrame:
     )
     order = [F.desc("file_time"), "object_path"]
     numbered = number_within(described, ["folder"], order, "recency", size="folder_files")
-    return numbered.withColumn("total_files", numbered.selectExpr("count(*)").scalar())
+    return numbered.withColumn("total_files", objects.selectExpr("count(*)").scalar())
 
 
 def selection_audit(listing: DataFrame, sources: DataFrame, shown: int = 3) -> DataFrame:

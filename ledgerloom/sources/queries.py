@@ -1,5 +1,6 @@
 """Ready-made queries about files and listings, each over a folder of input tables."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,9 @@ from ledgerloom.settings import AS_OF
 from ledgerloom.sources import damaged, exports, folders, inventory
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.layers import replace_table
-from ledgerloom.storage.scratch import scratch_path
+from ledgerloom.storage.scratch import scratch_path, stage
+
+log = logging.getLogger(__name__)
 
 
 def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,10 @@ def latest_version_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The folders of every layer, flagged when their newest data is over seven days old."""
-    return inventory.freshness(read_table(spark, data_dir, "bucket_objects"), as_of)
+    ages = stage(inventory.freshness(read_table(spark, data_dir, "bucket_objects"), as_of))
+    if stale := ages.where("stale").count():
+        log.warning("The newest data of %d folders is stale", stale)
+    return ages
 
 
 def export_parse_audit(

@@ -12,13 +12,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import ConfigurationError
+from ledgerloom.settings import PARQUET_EXPANSION
 from ledgerloom.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Allowance for how much larger rows are in memory than in compressed Parquet.
-PARQUET_EXPANSION = 4
-
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 

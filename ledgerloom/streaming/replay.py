@@ -1,14 +1,18 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom import settings
 from ledgerloom.functions.sql import literal, literals
 from ledgerloom.storage.scratch import scratch_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     table: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
@@ -18,12 +22,31 @@ def replay(
     The job is started anew for each delivery and finds its place through its checkpoint, as it
     does when a schedule starts it every hour.
     """
-    spark, inbox = table.sparkSession, scratch_path(table.sparkSession, "inbox")
     shares = literals(number / deliveries for number in range(1, deliveries + 1))
-    (marks,) = table.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()
+    rows, marks = table.selectExpr(
+        "count(*)", f"percentile_approx({arrival}, array({shares}), 100)"
+    ).first()
+    spark, inbox = _sized_for(table.sparkSession, rows), scratch_path(table.sparkSession, "inbox")
     for start, end in pairwise([None, *sorted(set(marks or ()))[:-1], None]):
         delivery = table if start is None else table.where(f"{arrival} > {literal(start)}")
         if end is not None:
             delivery = delivery.where(f"{arrival} IS NULL OR {arrival} <= {literal(end)}")
         delivery.write.parquet(inbox, mode="append")
         job(spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+
+
+def _sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session like this one, with no more shuffle partitions than the rows call for.
+
+    Adaptive execution can't merge the partitions of a stream's state, and every one of them
+    writes files in every batch, even if it is empty.
+    """
+    needed = math.ceil(rows / settings.rows_per_task(spark))
+    needed = max(needed, spark.sparkContext.defaultParallelism)
+    if int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= needed:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, needed)
+    return session

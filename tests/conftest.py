@@ -12,9 +12,8 @@ from tests.support import session_settings
 
 # Makes a few hundred rows take the paths that are meant for billions.
 AS_IF_LARGE = {
-    settings.BROADCAST_BYTES: "0",
+    settings.BROADCAST_THRESHOLD: "-1",
     settings.ROWS_PER_TASK: "25",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
 }

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -63,6 +64,12 @@ def rows(df, *columns):
     return in_order(map(tuple, (df.selectExpr(*columns) if columns else df).collect()))
 
 
+def plan_of(df):
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, statement):
     """The sorted rows that DuckDB gives for a statement over a folder of input tables."""
     with duckdb.connect() as connection:

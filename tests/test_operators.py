@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import settings
 from ledgerloom.errors import ConfigurationError
 from ledgerloom.operators import ordering, rules
 from ledgerloom.operators.components import connected_components
@@ -15,7 +16,7 @@ from ledgerloom.operators.hierarchy import node_levels, subtree_sums
 from ledgerloom.operators.joins import lookup, with_group_totals
 from ledgerloom.operators.medians import middle_values
 from ledgerloom.operators.selection import fingerprint, first_per_key
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows, session_settings
 
 _rng = random.Random(1)
 _TEAMS = ["hot"] * 6 + ["a", "z", None]
@@ -36,10 +37,6 @@ def records(spark):
     return frame(spark, "id bigint, team string, value bigint", RECORDS[::-1])
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_rows_are_numbered_without_gaps(records, any_size):
     numbered = ordering.number_rows(records, [F.desc("value"), "id"], "n", after=10)
     expected = sorted(RECORDS, key=lambda record: (-record[2], record[0]))
@@ -111,6 +108,12 @@ def test_a_large_lookup_spreads_the_hot_key_and_broadcasts_nothing(spark, record
     assert "Broadcast" not in plan_of(found)
 
 
+@pytest.mark.parametrize(("threshold", "size"), [("-1", -1), ("7", 7), ("7b", 7), ("2MB", 2**21)])
+def test_the_broadcast_limit_follows_the_session(spark, threshold, size):
+    with session_settings(spark, {settings.BROADCAST_THRESHOLD: threshold}):
+        assert settings.broadcast_bytes(spark) == size * settings.PARQUET_EXPANSION
+
+
 def test_group_totals_reach_every_row(records, any_size):
     named = records.dropna()
     totals = with_group_totals(named, ["team"], ["sum(value) AS total"], spread_by="id")

@@ -112,7 +112,7 @@ def test_landing_again_changes_nothing_and_a_failed_file_stops_no_other(spark, t
     bronze.land_bronze(first, sources, path, datetime(2026, 1, 1))
     bronze.land_bronze(second, sources, path, datetime(2026, 1, 2))
     report = bronze.land_bronze(second, sources, path, datetime(2026, 1, 3))
-    assert rows(report) == [("A", 4, 1, 1, 1)]
+    assert rows(report) == rows(bronze.read_landing_report(spark, path)) == [("A", 4, 1, 1, 1)]
     assert rows(bronze.read_bronze(spark, path), "bronze_path", "file_bytes", "data_upload") == [
         ("bronze/a/export.csv", b"\xff\x00new", datetime(2026, 1, 2))
     ]

@@ -90,8 +90,13 @@ def test_changes_are_invisible_until_committed(spark, tmp_path):
     with pytest.raises(ConcurrentUpdateError):
         abandoned.commit()
     assert rows(Version(spark, path).read("t")) == [(0,), (7,)]
-    unused = Version(spark, path).superseded_folders()
-    assert sorted(spark.read.parquet(folder).count() for folder in unused) == [1, 5]
+    (unused,) = Version(spark, path).superseded_folders()
+    assert spark.read.parquet(unused).count() == 5
+
+    second.replace("t", second.read("t"))
+    assert len(Version(spark, path).superseded_folders()) == 1
+    second.commit()
+    assert len(Version(spark, path).superseded_folders()) == 3
 
 
 def test_the_newest_commit_is_found(spark, tmp_path):
