@@ -1,10 +1,10 @@
-"""Safe quoting of names and values in Spark SQL text."""
+"""Safe quoting of names and values in Spark SQL text, and its use on DataFrames."""
 
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Value = str | bool | int | float | Decimal | date | datetime | None
@@ -40,3 +40,8 @@ def literals(values: Iterable[Value]) -> str:
 def exprs(*sql: str) -> list[Column]:
     """Turn SQL expressions into columns, for the methods that don't take text."""
     return [F.expr(text) for text in sql]
+
+
+def with_sql_columns(df: DataFrame, /, **columns: str) -> DataFrame:
+    """Add columns given as SQL, replacing any of the same name."""
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})

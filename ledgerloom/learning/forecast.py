@@ -100,9 +100,11 @@ def _seasonal_factors(series: DataFrame, known: int) -> dict[str, str]:
     def factors(flow: str) -> str:
         by_season = [1.0] * 12
         overall = sum(row[flow] / len(calendar) for row in calendar)
-        for row in calendar if overall else ():
+        for row in calendar:
             trust = row.institutions / (row.institutions + _HALF_TRUST_INSTITUTIONS)
-            by_season[row.season] = round(1 + trust * (row[flow] / overall - 1), 6) or 1e-6
+            swing = row[flow] / overall - 1 if overall else 0
+            # Six digits, so that the order in which tasks were summed can't change a forecast.
+            by_season[row.season] = max(round(1 + trust * swing, 6), 1e-6)
         return f"array({literals(by_season)})"
 
     return {flow: factors(flow) for flow in _FLOWS}

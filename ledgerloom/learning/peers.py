@@ -83,6 +83,7 @@ def _use_every_group(assigned: DataFrame, groups: int) -> DataFrame:
 
 def _distances(shares: DataFrame, assigned: DataFrame) -> DataFrame:
     """Distances on sparse mixes, by |x - m|² = |m|² + Σ x (x - 2m) over the codes that x has."""
+    # The two broadcast tables have one row per peer group.
     sizes = F.broadcast(assigned.groupBy("peer_group").agg(F.expr("count(*) AS peers")))
     means = stage(
         shares.groupBy("peer_group", "code")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.parsing import parse_amount
 from ledgerloom.functions.sql import literal
+from ledgerloom.ledger import DEFAULT_MEMBERS
 from ledgerloom.model.dimensions import CATEGORY, STAR_DIMENSIONS, TIME
 from ledgerloom.model.members import Dimension, Members
 from ledgerloom.operators.entries import with_periods_and_signs
@@ -17,12 +18,15 @@ FACT = "fato_fluxo_caixa"
 
 _FACT_CELLS = ("row_no", "valor", "historico", "numero_documento")
 
-# Star columns that go by another name in a typed ledger.
+# Columns of either star that go by another name in a typed ledger.
 _LEDGER_NAMES = {
     "data": "entry_time",
     "tipo_lancamento": "tipo",
     "descricao_categoria": "categoria",
     "descricao_item": "item",
+    "classificacao_categoria": "codigo_categoria",
+    "classificacao_item": "codigo_item",
+    **{f"nome_{cell}": cell for cell in ("instituicao", *DEFAULT_MEMBERS)},
 }
 
 
@@ -63,7 +67,7 @@ class Star:
         """
         labelled = self.fact.drop("fk_categoria")
         for table in dict.fromkeys(("dim_tipo_lancamento", "dim_instituicao", *tables)):
-            labelled = labelled.join(self.dimensions[table], key_of(table), "left")
+            labelled = labelled.join(self.dimensions[table].drop("data"), key_of(table), "left")
         parsed = labelled.selectExpr("* EXCEPT (valor)", "CAST(valor AS DECIMAL(18,2)) AS amount")
         return with_periods_and_signs(parsed.withColumnsRenamed(_LEDGER_NAMES))
 

@@ -4,10 +4,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_time
-from ledgerloom.functions.sql import identifier, literal, literals
+from ledgerloom.functions.sql import identifier, literal, literals, with_sql_columns
 from ledgerloom.functions.text import cleanse, defaulted, fold
 from ledgerloom.ledger import DEFAULT_MEMBERS, NULL_TOKENS
 
@@ -16,7 +15,7 @@ def _rewrite(df: DataFrame, columns: Iterable[str] | None, rule: Callable[[str],
     """Apply a cell rule to the given columns, by default to all text columns."""
     if columns is None:
         columns = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: F.expr(rule(identifier(name))) for name in columns})
+    return with_sql_columns(df, **{name: rule(identifier(name)) for name in columns})
 
 
 def normalize_nulls(
@@ -60,7 +59,7 @@ def fill_defaults(
             return defaulted(identifier(name), defaults[name])
         return f"coalesce({identifier(name)}, {literal(defaults[name])})"
 
-    return df.withColumns({name: F.expr(filled(name)) for name in df.columns if name in defaults})
+    return with_sql_columns(df, **{name: filled(name) for name in df.columns if name in defaults})
 
 
 def parse_dates(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.parsing import apply_sign, entry_sign, parse_amount, parse_time
-from ledgerloom.functions.sql import literal
+from ledgerloom.functions.sql import literal, with_sql_columns
 from ledgerloom.functions.text import is_present, present_or_null
 from ledgerloom.operators.selection import fingerprint, first_per_key
 
@@ -17,23 +17,17 @@ def typed_entries(ledger: DataFrame, decimal_mark: str = ",") -> DataFrame:
     `sinal` and `signed_amount`, each null where its cell can't be read. Columns that a job leaves
     unused are never computed. To have a filter on text cells reach the scan, apply it first.
     """
-    parsed = ledger.selectExpr(
-        "*",
-        f"{parse_time('data_lancamento')} AS entry_time",
-        f"{parse_amount('valor', decimal_mark)} AS amount",
+    parsed = with_sql_columns(
+        ledger, entry_time=parse_time("data_lancamento"), amount=parse_amount("valor", decimal_mark)
     )
     return with_periods_and_signs(parsed)
 
 
 def with_periods_and_signs(parsed: DataFrame) -> DataFrame:
     """Complete the typed columns of entries that have `entry_time`, `amount` and `tipo`."""
-    dated = parsed.selectExpr(
-        "*", "CAST(entry_time AS DATE) AS entry_date", f"{entry_sign('tipo')} AS sinal"
-    )
-    return dated.selectExpr(
-        "*",
-        "trunc(entry_date, 'month') AS month_start",
-        f"{apply_sign('amount', 'sinal')} AS signed_amount",
+    dated = with_sql_columns(parsed, entry_date="date(entry_time)", sinal=entry_sign("tipo"))
+    return with_sql_columns(
+        dated, month_start="trunc(entry_date, 'month')", signed_amount=apply_sign("amount", "sinal")
     )
 
 

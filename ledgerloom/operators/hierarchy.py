@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import exprs
+from ledgerloom.functions.sql import exprs, with_sql_columns
 from ledgerloom.operators.cleansing import union_by_name
 from ledgerloom.operators.joins import lookup, with_group_totals
 from ledgerloom.storage.scratch import stage, stage_with_size
@@ -57,6 +57,8 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     The members of a cycle lie below one another, so they share one subtree.
     """
     sums = [f"subtree_{name}" for name in measures]
+    # After pass k a node's sums cover 2 ** k levels, and `jump` lies that many levels above it.
+    # It is `reached` if some node still pointed at it; `least_passed` is the least id on its way.
     state, size = stage_with_size(
         nodes.selectExpr(
             "*",
@@ -96,18 +98,15 @@ def _push_and_jump(state: DataFrame, sums: list[str], size: int) -> DataFrame:
         .agg(F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in sums)}) AS pushed"))
     )
     above = state.selectExpr("id AS jump", "struct(jump, least_passed) AS above")
-    updates = {name: f"{name} + coalesce(pushed.{name}, 0)" for name in sums} | {
-        "jump": "above.jump",
-        "lowered": "above.least_passed < least_passed",
-        "least_passed": "least(least_passed, above.least_passed)",
-        "reached": "pushed IS NOT NULL",
-    }
-    return (
-        lookup(state, above, ["jump"], spread_by="id", size=size)
-        .join(pushed, "id", "left")
-        .withColumns({name: F.expr(sql) for name, sql in updates.items()})
-        .drop("above", "pushed")
-    )
+    joined = lookup(state, above, ["jump"], spread_by="id", size=size).join(pushed, "id", "left")
+    return with_sql_columns(
+        joined,
+        **{name: f"{name} + coalesce(pushed.{name}, 0)" for name in sums},
+        jump="above.jump",
+        lowered="above.least_passed < least_passed",
+        least_passed="least(least_passed, above.least_passed)",
+        reached="pushed IS NOT NULL",
+    ).drop("above", "pushed")
 
 
 def _share_within_cycles(nodes: DataFrame, cycles: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -52,8 +52,8 @@ _CELL_RULES = {
 _TERM_CALL = re.compile(r"\$(\w+)\(((?:[^()]|\((?:[^()]|\([^()]*\))*\))+)\)")
 
 
-def _sql_file(query: Callable) -> Path:
-    return Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
+def _sql_file(query: Callable, name: str | None = None) -> Path:
+    return Path(inspect.getfile(query)).with_name("sql") / f"{name or query.__name__}.sql"
 
 
 def has_plain_sql(query: Callable) -> bool:
@@ -61,15 +61,15 @@ def has_plain_sql(query: Callable) -> bool:
     return _sql_file(query).exists()
 
 
-def with_terms(select: str) -> str:
-    """Complete a SELECT that uses the shared tables and cell rules to one runnable statement."""
+def plain_sql(query: Callable, name: str | None = None) -> str:
+    """The statement that gives the same rows as a ready-made query.
+
+    With a `name`, another statement from the query's package: the exact figures by which a result
+    that SQL can't state is judged.
+    """
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
+    select = _sql_file(query, name).read_text(encoding="utf-8")
     return _TERM_CALL.sub(
         lambda call: "(" + _CELL_RULES[call[1]].replace("CELL", call[2]) + ")",
-        f"{terms}SELECT * FROM (\n{select}\n)",
+        f"{terms}SELECT * FROM (\n{select})",
     )
-
-
-def plain_sql(query: Callable) -> str:
-    """The statement that gives the same rows as a ready-made query."""
-    return with_terms(_sql_file(query).read_text(encoding="utf-8"))

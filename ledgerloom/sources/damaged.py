@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.sql import literals
 from ledgerloom.ledger import EXPORT_HEADERS
 from ledgerloom.operators.cleansing import cleanse_cells
 from ledgerloom.sources import csv_text
@@ -67,7 +68,7 @@ def salvage_entries(files: DataFrame) -> DataFrame:
 
 
 def _damaged_texts(files: DataFrame) -> DataFrame:
-    """Decode the damaged files, and mark the end of those that stop in mid-record."""
+    """Decode the damaged ledger exports, and mark the end of those that stop in mid-record."""
     # A tear inside a multi-byte character must not make a UTF-8 file look like Latin-1.
     shortened = (f"substring(file_bytes, 1, length(file_bytes) - {cut})" for cut in range(4))
     valid = (f"IF({csv_text.encoding(part)} = 'UTF-8', {part}, NULL)" for part in shortened)
@@ -81,6 +82,7 @@ def _damaged_texts(files: DataFrame) -> DataFrame:
     torn = rf"NOT endswith(text, '\n') AND (unfinished OR {open_quote})"
     return (
         decode_exports(candidates)
+        .where(f"arrays_overlap(header, array({literals(EXPORT_HEADERS.values())}))")
         .where(f"unfinished OR NOT {csv_text.is_well_quoted('text')}")
         .selectExpr("* EXCEPT (text)", f"IF({torn}, concat(text, {_TEAR}), text) AS text")
     )

@@ -3,6 +3,8 @@
 A written table cuts a long lineage, outlives any executor, and tells the optimiser its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    own_folder = tempfile.mkdtemp(prefix="ledgerloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 
-from ledgerloom.plain_sql import with_terms
+from ledgerloom.plain_sql import plain_sql
 from ledgerloom.sources.tables import SCHEMAS
 
 RUN_TIME = datetime(2027, 1, 1)
@@ -70,17 +70,12 @@ def plan_of(df):
     return printed.getvalue()
 
 
-def run_sql(data_dir, statement):
-    """The sorted rows that DuckDB gives for a statement over a folder of input tables."""
+def sql_rows(data_dir, query, name=None):
+    """The sorted rows that DuckDB gives for a query's plain SQL over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return in_order(connection.sql(statement).fetchall())
-
-
-def select(data_dir, statement):
-    """Like `run_sql`, for a statement that uses the shared terms."""
-    return run_sql(data_dir, with_terms(statement))
+        for table in SCHEMAS:
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return in_order(connection.sql(plain_sql(query, name)).fetchall())
 
 
 def assert_same_rows(actual, expected):

@@ -5,43 +5,52 @@ from datetime import date, timedelta
 from itertools import combinations
 
 from ledgerloom import settings
-from ledgerloom.audit.queries import amount_outliers
+from ledgerloom.audit.queries import amount_outliers, match_internal_transfers
 from ledgerloom.audit.suppliers import identity_groups, similar_names
 from ledgerloom.audit.transfers import match_transfers
 from ledgerloom.operators.entries import typed_entries
-from ledgerloom.plain_sql import plain_sql
-from tests.support import assert_same_rows, ledger, rows, run_sql
+from tests.support import assert_same_rows, ledger, rows, sql_rows
 
+PAIRING = ("row_no", "partner_row_no", "days_in_transit")
 
-def test_transfers_pair_as_if_taken_one_by_one(spark, any_size):
+
+def pair_one_by_one(transfers):
+    """Partners and days in transit, from (day, row_no, institution, size, is_receipt)."""
+    partners = {row_no: (None, None) for _, row_no, *_ in transfers}
+    free = sorted(t for t in transfers if t[4])
+    for day, row_no, *queue, _ in sorted(t for t in transfers if not t[4]):
+        fitting = [t for t in free if list(t[2:4]) == queue and 0 <= (t[0] - day).days <= 3]
+        if fitting:
+            free.remove(receipt := fitting[0])
+            partners[row_no] = (receipt[1], (receipt[0] - day).days)
+            partners[receipt[1]] = (row_no, (receipt[0] - day).days)
+    return sorted((row_no, *partner) for row_no, partner in partners.items())
+
+
+def test_crowded_transfers_pair_as_if_taken_one_by_one(spark, as_if_large):
     rng = random.Random(3)
     transfers = [
         (date(2025, 1, 1) + timedelta(rng.randrange(40)), row_no, rng.choice("AAAB"))
-        + (rng.choice([5, 5, 5, 7]), rng.choice(["Entrada", "Saida"]))
+        + (rng.choice([5, 5, 5, 7]), rng.choice([True, False]))
         for row_no in range(1, 401)
     ]
-    expected = {row_no: (None, None) for _, row_no, *_ in transfers}
-    free = sorted(t for t in transfers if t[4] == "Entrada")
-    for day, row_no, *queue, _ in sorted(t for t in transfers if t[4] == "Saida"):
-        fitting = [t for t in free if list(t[2:4]) == queue and 0 <= (t[0] - day).days <= 3]
-        if fitting:
-            free.remove(receipt := fitting[0])
-            expected[row_no] = (receipt[1], (receipt[0] - day).days)
-            expected[receipt[1]] = (row_no, (receipt[0] - day).days)
-
     cells = [
         {"instituicao": institution, "codigo_categoria": "4.1", "data_lancamento": str(day)}
-        | {"valor": str(size), "tipo": kind}
-        for day, _, institution, size, kind in transfers
+        | {"valor": str(size), "tipo": "Entrada" if is_receipt else "Saida"}
+        for day, _, institution, size, is_receipt in transfers
     ]
     ignored = ({"codigo_categoria": "41"}, {"data_lancamento": ""}, {"valor": "0"}, {"valor": "x"})
     entries = typed_entries(ledger(spark, *cells, *(cells[0] | change for change in ignored)))
-    found = rows(match_transfers(entries), "row_no", "partner_row_no", "days_in_transit")
-    assert found == [(row_no, *partner) for row_no, partner in expected.items()]
+    assert rows(match_transfers(entries), *PAIRING) == pair_one_by_one(transfers)
+
+
+def test_the_transfers_of_a_whole_ledger(spark, data_dir):
+    transfers = sql_rows(data_dir, match_internal_transfers, "transfer_entries")
+    assert rows(match_internal_transfers(spark, data_dir), *PAIRING) == pair_one_by_one(transfers)
 
 
 def test_outliers_are_the_same_when_groups_are_split(spark, awkward_dir, as_if_large):
-    expected = run_sql(awkward_dir, plain_sql(amount_outliers))
+    expected = sql_rows(awkward_dir, amount_outliers)
     sizes = [group_entries for *_, group_entries, _, _, _ in expected]
     assert min(sizes) <= settings.rows_per_task(spark) < max(sizes)
     assert_same_rows(rows(amount_outliers(spark, awkward_dir)), expected)

@@ -2,17 +2,10 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
-
 from ledgerloom.quality.queries import profile_ledger_columns
-from ledgerloom.reports import queries
 from ledgerloom.reports.estimates import QUANTILES
-from tests.support import rows, select
-
-
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from ledgerloom.reports.queries import approx_amount_quantiles, approx_distinct_counterparties
+from tests.support import rows, sql_rows
 
 
 def assert_close(estimate, truth):
@@ -20,14 +13,8 @@ def assert_close(estimate, truth):
 
 
 def test_distinct_counterparties(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT grain, date_trunc(nullif(grain, 'all'), entry_date)::DATE, count(*),
-               count(DISTINCT $id(id_pessoa)), count(DISTINCT named_supplier)
-           FROM (SELECT *, unnest(['month', 'quarter', 'year', 'all']) AS grain FROM entries)
-           WHERE entry_date IS NOT NULL GROUP BY ALL""",
-    )
-    found = rows(queries.approx_distinct_counterparties(spark, data_dir))
+    exact = sql_rows(data_dir, approx_distinct_counterparties, "exact_distinct_counterparties")
+    found = rows(approx_distinct_counterparties(spark, data_dir))
     for estimate, truth in zip(found, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert_close(estimate[3], truth[3])
@@ -35,12 +22,8 @@ def test_distinct_counterparties(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT codigo_categoria, if(signed > 0, 'in', 'out'), list_sort(list(abs(signed)))
-           FROM entries WHERE signed <> 0 GROUP BY ALL""",
-    )
-    found = rows(queries.approx_amount_quantiles(spark, data_dir))
+    exact = sql_rows(data_dir, approx_amount_quantiles, "sorted_sizes_per_category")
+    found = rows(approx_amount_quantiles(spark, data_dir))
     for row, (*key, sizes) in zip(found, exact, strict=True):
         *group, count, least, p50, p90, p99, most = row
         assert (group, count, least, most) == (key, len(sizes), sizes[0], sizes[-1])
@@ -51,14 +34,7 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_column_profile(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT name, count(*) - count(cell), count(cell) - count($present(cell)),
-               count($present(cell)), min(len($present(cell))), max(len($present(cell))),
-               count(DISTINCT $present(cell))
-           FROM ledger_entries
-           UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (row_no)))) GROUP BY name""",
-    )
+    exact = sql_rows(data_dir, profile_ledger_columns, "exact_column_profile")
     for estimate, truth in zip(rows(profile_ledger_columns(spark, data_dir)), exact, strict=True):
         assert estimate[:-1] == truth[:-1]
         assert_close(estimate[-1], truth[-1])

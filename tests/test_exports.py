@@ -7,6 +7,7 @@ import os
 import random
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.errors import MissingInputError
@@ -15,7 +16,7 @@ from ledgerloom.sources import exports, folders, inventory, queries
 from ledgerloom.sources.damaged import salvage_entries
 from ledgerloom.sources.large_files import read_in_blocks
 from ledgerloom.sources.workbooks import workbook_entries
-from tests.support import export_files, frame, rows, run_sql, session_settings
+from tests.support import export_files, frame, rows, session_settings
 
 
 def sources(spark, count=2):
@@ -133,6 +134,7 @@ def test_damaged_exports_are_salvaged(spark):
         {"file_name": "a.crdownload", "file_bytes": (header + "H;pão;7\nI;pã").encode()[:-1]},
         (header + 'J;"cortado; aqui').encode(),
         (header + 'sound;"not; touched";8').encode(),
+        {"file_name": "a.zip.tmp", "file_bytes": b"PK\x03\x04\n\xff;no ledger"},
     )
     assert rows(salvage_entries(files), "tipo", "historico", "valor", "damage") == [
         ("A", 'tubo de 5" novo', "1", "quotes"),
@@ -157,12 +159,12 @@ def test_a_tear_at_any_byte_never_yields_a_wrong_amount(spark):
 
 
 def test_every_record_of_the_torn_sample_downloads_is_salvaged(spark, sample_dir):
-    torn = "SELECT file_id, file_bytes FROM export_files WHERE file_name ~ '.*[.](tmp|crdownload)'"
     expected = []
-    for file_id, content in run_sql(sample_dir, torn):
-        text = content.removeprefix(b"\xef\xbb\xbf").decode("latin-1")
-        records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
-        expected += [(file_id, number) for number in range(1, len(records))]
+    for file in pq.read_table(f"{sample_dir}/export_files.parquet").sort_by("file_id").to_pylist():
+        if file["file_name"].endswith((".tmp", ".crdownload")):
+            text = file["file_bytes"].removeprefix(b"\xef\xbb\xbf").decode("latin-1")
+            records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
+            expected += [(file["file_id"], number) for number in range(1, len(records))]
     assert rows(queries.read_damaged_exports(spark, sample_dir), "file_id", "record_no") == expected
 
 

@@ -12,7 +12,7 @@ import pytest
 from ledgerloom.errors import MissingInputError
 from ledgerloom.learning import anomalies, categories, forecast, peers, queries
 from ledgerloom.operators.entries import typed_entries
-from tests.support import frame, ledger, rows, select
+from tests.support import frame, ledger, rows, sql_rows
 
 
 def test_the_flagged_hundredth_holds_the_extreme_entries(spark, sample_dir):
@@ -22,16 +22,27 @@ def test_the_flagged_hundredth_holds_the_extreme_entries(spark, sample_dir):
     assert flagged == {entry.row_no for entry in ranked[: math.ceil(len(scores) / 100)]}
     assert all(math.isfinite(entry.score) for entry in scores)
 
-    judged = select(
-        sample_dir,
-        """SELECT row_no, abs(signed) >= 30 * median(abs(signed)) OVER (PARTITION BY codigo_item)
-           FROM entries WHERE signed <> 0""",
-    )
-    extreme = {row_no for row_no, is_extreme in judged if is_extreme}
+    judged = sql_rows(sample_dir, queries.entry_anomaly_scores, "sizes_against_item_median")
+    extreme = {row_no for row_no, times_median in judged if times_median >= 30}
     assert len(scores) == len(judged)
     assert extreme and len(extreme & flagged) >= 0.8 * len(extreme)
 
 
+def test_size_is_weighed_against_item_and_institution(spark, tmp_path, as_if_large):
+    def entry(institution, item, valor):
+        return {"instituicao": institution, "codigo_item": item, "valor": valor}
+
+    probes = [entry("small", "", "-200"), entry("large", "", "200"), entry("small", "rent", "900")]
+    usual = [entry("small", "nan", "10"), entry("small", "rent", "900")] * 60
+    usual += [entry("large", None, "20")] * 40
+    unsized = [entry("small", "rent", valor) for valor in (None, "0", "R$ 5")]
+    sized = anomalies.sized_entries(typed_entries(ledger(spark, *probes, *usual, *unsized)))
+    anomalies.fit(sized, str(tmp_path))
+    scores = dict(rows(anomalies.score(sized, str(tmp_path)), "row_no", "score"))
+    assert len(scores) == len(probes) + len(usual)
+    assert scores.pop(1) > scores.pop(2) > max(scores.values()) > scores[3] == 0
+
+
 def test_tied_scores_are_flagged_in_row_order(spark, as_if_large):
     scored = frame(spark, "row_no bigint, score double", [(n, float(n == 7)) for n in range(21)])
     flagged = anomalies.flag_highest(scored, Fraction(1, 10)).where("flagged")
@@ -40,12 +51,7 @@ def test_tied_scores_are_flagged_in_row_order(spark, as_if_large):
 
 def test_suggestions_beat_the_commonest_category_on_held_out_entries(spark, sample_dir, tmp_path):
     suggestions = queries.suggest_category(spark, sample_dir, str(tmp_path / "model")).collect()
-    entries = select(
-        sample_dir,
-        """SELECT row_no, $present(codigo_categoria) AS label,
-               (label IS NOT NULL AND $time(data_lancamento) < DATE '2026-07-01') IS TRUE
-           FROM ledger_entries""",
-    )
+    entries = sql_rows(sample_dir, queries.suggest_category, "training_split")
     labels = Counter(label for _, label, is_training in entries if is_training)
     held_out = [(row_no, label) for row_no, label, is_training in entries if not is_training]
     assert sorted((s.row_no, s.booked_category) for s in suggestions) == held_out
@@ -58,10 +64,24 @@ def test_suggestions_beat_the_commonest_category_on_held_out_entries(spark, samp
     reported = json.loads((tmp_path / "model" / "accuracy.json").read_text())
     assert reported == {"checked": len(booked), "accuracy": pytest.approx(accuracy)}
 
-    alike = ({"codigo_categoria": code, "codigo_item": code, "item": code} for code in labels)
-    unseen = categories.with_clues(typed_entries(ledger(spark, *alike)))
-    answers = categories.suggest(unseen, str(tmp_path / "model"))
-    assert len(set(rows(answers, "suggested_category", "confidence"))) == 1
+
+def test_suggestions_follow_the_memo_and_never_the_booking(spark, tmp_path):
+    def clued(*entries):
+        return categories.with_clues(typed_entries(ledger(spark, *entries)))
+
+    model = str(tmp_path / "model")
+    taught = [("Dízimo do mês", "1.1"), ("Conta de luz", "2.2"), (None, "2.2"), ("感謝", "2.2")]
+    categories.fit(clued(*({"historico": m, "codigo_categoria": c} for m, c in taught)), model)
+    asked = clued(
+        *(
+            {"historico": memo, "codigo_categoria": code, "codigo_item": code, "item": code}
+            for memo in ("DIZIMO", "x " * 5000 + "luz", None)
+            for code in ("1.1", "2.2", "nan")
+        )
+    )
+    answers = categories.suggest(asked, model).orderBy("row_no").collect()
+    assert [answer.suggested_category for answer in answers] == ["1.1"] * 3 + ["2.2"] * 6
+    assert len({answer.confidence for answer in answers}) == 3
 
 
 def test_learning_categories_needs_examples(spark, tmp_path):
@@ -70,18 +90,15 @@ def test_learning_categories_needs_examples(spark, tmp_path):
 
 
 def test_the_forecast_beats_repeating_the_last_month_and_forecasting_zero(spark, sample_dir):
-    september = select(
-        sample_dir,
-        """SELECT instituicao, sum(received)::DOUBLE, sum(paid)::DOUBLE
-           FROM entries WHERE month_start = DATE '2026-09-01' GROUP BY ALL""",
-    )
-    last = defaultdict(lambda: (0, 0), {name: flows for name, *flows in september})
+    monthly = sql_rows(sample_dir, queries.cash_forecast, "monthly_flows")
+    booked = defaultdict(lambda: (0, 0), {(name, month): flows for name, month, *flows in monthly})
     errors = Counter()
     for row in queries.cash_forecast(spark, sample_dir).collect():
         for side, flow in enumerate(("inflow", "outflow")):
-            actual = float(row[f"actual_{flow}"])
-            errors["model"] += abs(row[f"forecast_{flow}"] - actual)
-            errors["repeat"] += abs(last[row.instituicao][side] - actual)
+            actual = booked[row.instituicao, row.month_start][side]
+            assert row[f"actual_{flow}"] == actual
+            errors["model"] += abs(row[f"forecast_{flow}"] - float(actual))
+            errors["repeat"] += abs(booked[row.instituicao, date(2026, 9, 1)][side] - actual)
             errors["zero"] += actual
     assert errors["model"] < min(errors["repeat"], errors["zero"])
 
@@ -102,18 +119,15 @@ def test_the_forecast_ignores_entries_outside_its_history(spark):
     assert forecasts(*history) == forecasts(*history, *outside) == expected
 
 
-def test_institutions_lie_nearest_to_their_own_group(spark, sample_dir):
-    counts = defaultdict(Counter)
-    sql = """SELECT e.instituicao, $present(raw.codigo_categoria) AS code, count(*)
-              FROM entries e JOIN ledger_entries raw USING (row_no)
-              WHERE paid > 0 AND code IS NOT NULL GROUP BY ALL"""
-    for name, code, count in select(sample_dir, sql):
+def test_institutions_lie_nearest_to_their_own_group(spark, data_dir):
+    counts, query = defaultdict(Counter), queries.institution_peer_groups
+    for name, code, count in sql_rows(data_dir, query, "payments_per_category"):
         counts[name][code] = count
     codes = sorted(set().union(*counts.values()))
     counts = {name: paid for name, paid in counts.items() if paid.total() >= 20}
     mixes = {name: [paid[code] / paid.total() for code in codes] for name, paid in counts.items()}
 
-    found = queries.institution_peer_groups(spark, sample_dir).collect()
+    found = query(spark, data_dir).collect()
     assert {r.instituicao: r.payments for r in found} == {n: counts[n].total() for n in mixes}
     members = {g: [mixes[r.instituicao] for r in found if r.peer_group == g] for g in range(1, 6)}
     assert all(members.values())

@@ -5,11 +5,15 @@ from dataclasses import replace
 import pytest
 
 from ledgerloom.errors import MissingInputError
+from ledgerloom.ledger import REQUIRED_HEADERS
 from ledgerloom.model import dimensions as dims
 from ledgerloom.model.star import Star, build_star
+from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.entries import typed_entries
+from ledgerloom.operators.rules import RuleBook
 from ledgerloom.quality import star_checks
 from ledgerloom.quality.validation import validate_wide_star
+from ledgerloom.reports.breakdowns import by_cost_center
 from ledgerloom.reports.statements import monthly_cash_flow
 from ledgerloom.sources.tables import read_ledger
 from ledgerloom.storage.scratch import stage
@@ -35,6 +39,13 @@ def test_a_report_from_the_star_equals_the_one_from_the_ledger(silver, star):
     assert rows(from_star) == rows(monthly_cash_flow(typed_entries(silver)))
 
 
+def test_reports_also_run_on_the_wide_star_of_a_narrow_silver(silver):
+    narrow = silver.selectExpr("row_no", "instituicao", *REQUIRED_HEADERS, "'+' AS sinal")
+    wide = build_wide_star(narrow, RuleBook(), RUN_TIME)
+    from_star = by_cost_center(wide.entries("dim_centro_custo"))
+    assert rows(from_star) == rows(by_cost_center(typed_entries(narrow)))
+
+
 def test_reconciling_locates_lost_rows(silver, star):
     damaged = replace(star, fact=star.fact.where("NOT year(data) <=> 2026"))
     outcome = star_checks.reconcile_totals(typed_entries(silver), damaged.entries())

@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerloom.cli import ready_made_queries
-from ledgerloom.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, rows, run_sql
+from ledgerloom.plain_sql import has_plain_sql
+from tests.support import assert_same_rows, rows, sql_rows
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_plain_sql(query)}
 
@@ -22,7 +22,7 @@ def results(request, spark):
     )
 
     def run(name):
-        return rows(QUERIES[name](spark, data_dir)), run_sql(data_dir, plain_sql(QUERIES[name]))
+        return rows(QUERIES[name](spark, data_dir)), sql_rows(data_dir, QUERIES[name])
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in selected}

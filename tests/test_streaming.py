@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.sources.folders import watch_downloads
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming import exports, facts, monitors, queries, snapshots
-from tests.support import frame, ledger, rows, select
+from tests.support import frame, ledger, rows, sql_rows
 
 
 @pytest.fixture
@@ -32,19 +32,15 @@ def deliver(spark, tmp_path, path):
 
 def test_each_entry_is_emitted_once_from_one_of_its_rows(spark, awkward_dir):
     emitted = rows(queries.stream_new_entries(spark, awkward_dir))
-    possible = select(
-        awkward_dir,
-        """SELECT instituicao, id_lancamento, exported_at, line_no, entry_date, signed
-           FROM snapshot_lines WHERE id_lancamento <> ''""",
-    )
+    possible = sql_rows(awkward_dir, queries.stream_new_entries, "rows_with_an_entry_id")
     assert [row[:2] for row in emitted] == sorted({row[:2] for row in possible})
     assert set(emitted) <= set(possible)
 
 
 def test_the_streamed_fact_adds_up_and_its_keys_are_dense(spark, awkward_dir, as_if_large):
     totals = rows(queries.stream_fact_append(spark, awkward_dir))
-    expected = "SELECT fornecedor, count(*), sum(received), sum(paid) FROM entries GROUP BY ALL"
-    assert [(name, *measures) for name, _, *measures in totals] == select(awkward_dir, expected)
+    expected = sql_rows(awkward_dir, queries.stream_fact_append, "totals_per_supplier")
+    assert [(name, *measures) for name, _, *measures in totals] == expected
     assert sorted(row[1] for row in totals) == list(range(1, len(totals) + 1))
 
 
