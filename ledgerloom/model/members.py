@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
+from ledgerloom import settings
 from ledgerloom.functions.sql import exprs
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
@@ -12,6 +14,9 @@ from ledgerloom.operators.ordering import number_rows
 # What a member takes in a hash table besides its text: key, count, offsets and the table's slot.
 _MEMBER_OVERHEAD = 56
 
+# From this many dimensions that are too large to broadcast, their keys are looked up on the side.
+_SHUFFLES_WORTH_A_DETOUR = 3
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -119,21 +124,24 @@ class Members:
 
     def lookup_keys(self, ledger: DataFrame) -> DataFrame:
         """Add every dimension's key and member column to the entries; no row is lost or added."""
-        keyed = ledger.selectExpr(
+        entries = ledger.selectExpr(
             "*", *(f"{d.member} AS {d.member_column}" for d in self.dimensions)
         )
-        # Small dimensions first: their labels are gone from the rows before any shuffle.
-        for dimension in sorted(self.dimensions, key=lambda d: self._summary[d.name].size):
-            keys = self._keyed(dimension).select(dimension.member_column, dimension.key, "entries")
-            keyed = lookup(
-                keyed,
-                keys.withColumnRenamed("entries", "_entries"),
-                [dimension.member_column],
-                spread_by="row_no",
-                weight="_entries",
-                size=self._summary[dimension.name].size,
-            ).drop("_entries")
-        return keyed
+        limit = settings.broadcast_bytes(ledger.sparkSession)
+        small = [d for d in self.dimensions if self._summary[d.name].size <= limit]
+        large = [d for d in self.dimensions if d not in small]
+        if len(large) < _SHUFFLES_WORTH_A_DETOUR:
+            # Small dimensions first: their labels are gone from the rows before any shuffle.
+            return reduce(self._add_key, small + large, entries)
+        # Only row numbers and labels go from shuffle to shuffle; the wide rows move just once.
+        keys = reduce(self._add_key, large, entries).select("row_no", *(d.key for d in large))
+        return reduce(self._add_key, small, entries).join(keys.hint("merge"), "row_no")
+
+    def _add_key(self, entries: DataFrame, dimension: Dimension) -> DataFrame:
+        member, size = dimension.member_column, self._summary[dimension.name].size
+        keys = self._keyed(dimension).selectExpr(member, dimension.key, "entries AS _entries")
+        keyed = lookup(entries, keys, [member], spread_by="row_no", weight="_entries", size=size)
+        return keyed.drop("_entries")
 
     def _keyed(self, dimension: Dimension) -> DataFrame:
         members = self._numbered.where(f"dimension = '{dimension.name}' AND NOT keyless")

@@ -22,6 +22,7 @@ def lookup(
     *,
     spread_by: str,
     weight: str | None = None,
+    counted_in: DataFrame | None = None,
     size: int | None = None,
     how: str = "left",
 ) -> DataFrame:
@@ -36,6 +37,7 @@ def lookup(
             are dealt out by its hash, so a retried task sends them to the same place.
         weight: The column of `table` that says how many rows have the key. Without it, finding
             the hot keys takes a pass over the key columns of `rows`.
+        counted_in: Rows with the same keys that are cheaper to read, to make that pass over.
         size: The bytes of a table that is already stored. Without it the table is stored and
             measured here.
         how: 'left' or 'inner'.
@@ -47,7 +49,8 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     if weight is None:
-        usage = rows.groupBy(keys).agg(F.expr("count(*) AS _weight"))
+        counted = rows if counted_in is None else counted_in
+        usage = counted.groupBy(keys).agg(F.expr("count(*) AS _weight"))
     else:
         usage = table.selectExpr(*keys, f"{weight} AS _weight")
     salts = _salts_per_key(usage, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.sql import exprs, literal, literals
-from ledgerloom.history.snapshots import snapshot_lines
+from ledgerloom.history.snapshots import SNAPSHOT, snapshot_calendar, snapshot_lines
 from ledgerloom.ledger import EXPORT_HEADERS, LEDGER_CELLS
 from ledgerloom.operators.cleansing import cleanse_cells
 from ledgerloom.operators.entries import typed_entries, with_problem
@@ -34,7 +34,7 @@ OVERFLOW_COLUMN = "outras_colunas"
 INSTITUTION_LIST = "_notes/instituicoes"
 
 # A longer snapshot is written by several tasks.
-_LINES_PER_FILE = 50_000
+_PART_LINES = 50_000
 
 _SOURCE = ["source_id", "instituicao"]
 _RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", OVERFLOW_COLUMN, *EXPORT_HEADERS)
@@ -144,24 +144,21 @@ def write_dated(snapshots: DataFrame, path: str, only_date: str | None = None) -
     Only the dates written are replaced; with `only_date` that is just one. Within a date the rows
     are sorted by institution, which lets a reader skip to one without a folder for each.
     """
-    rows = snapshots.selectExpr("*", "CAST(exported_at AS DATE) AS export_date")
     if only_date is not None:
-        rows = rows.where(f"export_date = {literal(parse_run_date(only_date))}")
-    last_of_day = rows.groupBy("instituicao", "export_date").agg(
-        *exprs("max(exported_at) AS exported_at", "count(*) AS delivered")
-    )
-    kept = lookup(
-        snapshot_lines(rows, LEDGER_CELLS),
-        last_of_day,
-        ["instituicao", "exported_at"],
-        spread_by="line_no",
-        weight="delivered",
-        how="inner",
+        snapshots = snapshots.where(f"date(exported_at) = {literal(parse_run_date(only_date))}")
+    # Few snapshots share a day, so naming those to leave out takes a far smaller table.
+    superseded = (
+        snapshot_calendar(snapshots)
+        .where("date(next_exported_at) = date(exported_at)")
+        .selectExpr(*SNAPSHOT, "true AS superseded")
     )
+    lines = snapshot_lines(snapshots, LEDGER_CELLS)
     (
-        kept.selectExpr("*", f"line_no DIV {_LINES_PER_FILE} AS part")
+        lookup(lines, superseded, SNAPSHOT, spread_by="line_no", counted_in=snapshots)
+        .where("superseded IS NULL")
+        .selectExpr("*", "date(exported_at) AS export_date", f"line_no DIV {_PART_LINES} AS part")
         .hint("rebalance", "export_date", "part")
-        .drop("delivered", "part")
+        .drop("superseded", "part")
         .sortWithinPartitions("export_date", "instituicao", "line_no")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy="export_date")

@@ -1,15 +1,23 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
+from datetime import date
 
 import pytest
 
-from ledgerloom.model.star import build_star
+from ledgerloom.model.star import Star, build_star
+from ledgerloom.operators.entries import filter_period
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
 from ledgerloom.sources import queries as sources
 from ledgerloom.sources.tables import read_ledger
-from tests.support import RUN_TIME, plan_of
+from tests.support import RUN_TIME, plan_of, session_settings
+
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def operators(df):
@@ -44,3 +52,26 @@ def test_cleansing_stays_in_the_jvm(spark, sample_dir):
 def test_a_fact_with_small_dimensions_is_never_shuffled(spark, sample_dir):
     used = operators(build_star(read_ledger(spark, sample_dir), RUN_TIME).fact)
     assert used.count("BroadcastHashJoin") == 8 and "Exchange" not in used
+
+
+@pytest.mark.parametrize("join", ["period_filter", "star_labels"])
+def test_adaptive_execution_can_split_the_hot_key_of_a_plain_join(spark, as_if_large, join):
+    entries = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "id AS row_no",
+        "IF(id % 10 = 0, id % 100, 0) AS sk_instituicao",
+        "string(sk_instituicao) AS instituicao",
+        "'1/1/2025' AS data_lancamento",
+    )
+    institutions = spark.range(100).selectExpr("id AS sk_instituicao", "string(id) AS instituicao")
+    if join == "period_filter":
+        joined = filter_period(entries, date(2025, 1, 1), date(2025, 1, 1), institutions)
+    else:
+        types = spark.range(100).selectExpr("id AS sk_tipo_lancamento", "'' AS tipo_lancamento")
+        fact = entries.selectExpr(
+            "row_no", "sk_instituicao", "row_no % 100 sk_tipo_lancamento", "now() data", "1 valor"
+        )
+        star = Star({"dim_instituicao": institutions, "dim_tipo_lancamento": types}, fact)
+        joined = star.entries()
+    with session_settings(spark, EAGER_SKEW_HANDLING):
+        assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined)
