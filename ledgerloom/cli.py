@@ -1,4 +1,4 @@
-"""The command line: run the stages, watch for exports, or run a ready-made query."""
+"""The command line: run the stages, load Gold, watch for exports, or run a ready-made query."""
 
 import argparse
 import importlib
@@ -6,21 +6,25 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import LedgerError
+from ledgerloom.plans.publish import load_latest
 from ledgerloom.plans.run import MODES, STAGES, LedgerRun
 from ledgerloom.session import build_session
 from ledgerloom.sources.folders import read_downloads, watch_downloads
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage.scratch import scratch_scope
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Warehouse, WriteMode
 from ledgerloom.streaming.exports import ingest_new_exports
 
 log = logging.getLogger(__name__)
 
+NAMESPACE = "fluxo_caixa"
+
 QUERY_PACKAGES = (
     "sources",
     "plans",
@@ -56,12 +60,19 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--sources", help="CSV or Parquet table: source_id, instituicao, folder")
     run.add_argument("--downloads", help="folder with one subfolder of exports per source")
     run.add_argument("--exports", help="like --downloads, but read in place; use with --mode etl")
-    run.add_argument("--namespace", default="fluxo_caixa", help="catalog namespace to load")
+    run.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to load")
     start = run.add_mutually_exclusive_group()
     start.add_argument("--mode", choices=MODES, default="full")
     start.add_argument("--from-stage", choices=STAGES, help="resume a stopped run at this stage")
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", help="load the newest version of each table of a folder")
+    load.add_argument("--gold", required=True, help="folder of [<time stamp>_]<table>.parquet")
+    load.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to load")
+    load.add_argument("--location", help="where the namespace keeps its tables")
+    load.add_argument("--write", type=WriteMode, choices=WriteMode, default=WriteMode.TRUNCATE)
+    load.set_defaults(action=_load)
+
     watch = commands.add_parser("watch", help="keep Silver current as exports arrive in a folder")
     watch.add_argument("--downloads", required=True)
     watch.add_argument("--sources", required=True)
@@ -95,6 +106,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     report.raise_on_failure()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.namespace, options.location)
+    loads = load_latest(warehouse, options.gold, options.write)
+    print(json.dumps([asdict(load) for load in loads], indent=2))
+    if failed := [load.table for load in loads if load.error]:
+        raise LedgerError(f"Could not load {', '.join(failed)}")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = _read_sources(spark, options.sources)
     arrivals = watch_downloads(spark, options.downloads, sources)

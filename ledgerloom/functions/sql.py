@@ -1,6 +1,6 @@
 """Safe quoting of names and values in Spark SQL text, and its use on DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -37,6 +37,12 @@ def literals(values: Iterable[Value]) -> str:
     return ", ".join(map(literal, values))
 
 
+def struct_of(fields: Mapping[str, str]) -> str:
+    """A struct of SQL expressions by field name."""
+    named = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
+    return f"struct({named})"
+
+
 def exprs(*sql: str) -> list[Column]:
     """Turn SQL expressions into columns, for the methods that don't take text."""
     return [F.expr(text) for text in sql]

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.parsing import parse_date, parse_id, parse_time
-from ledgerloom.functions.sql import literal
+from ledgerloom.functions.sql import literal, with_sql_columns
 from ledgerloom.functions.text import present_or_null
 from ledgerloom.ledger import BEGINNING, DETAIL_CELLS, LEDGER_CELLS
 from ledgerloom.model import dimensions as dims
@@ -15,7 +15,8 @@ from ledgerloom.model.star import Star
 from ledgerloom.operators.entries import typed_entries
 from ledgerloom.operators.rules import RuleBook
 
-# How the fact reads its memo, review, audit, payment-slip and cheque cells.
+# How the fact reads its entry numbers and its memo, review, audit, payment-slip and cheque cells.
+_NUMBER_READERS = {"numero_lancamento": parse_id, "id_lancamento": parse_id}
 _DETAIL_READERS = {
     "numero_documento": present_or_null,
     "historico": present_or_null,
@@ -70,15 +71,18 @@ def build_wide_star(silver: DataFrame, rules: RuleBook, run_time: datetime) -> S
         enriched = enrich(tables[dimension.table])
         tables[dimension.table] = enriched.selectExpr("*", *_PRESENT_STATE.get(dimension, ()))
 
-    fact = typed_entries(members.lookup_keys(ledger)).selectExpr(
+    # Parsing first keeps it out of the generated method that holds the nine joins, which would
+    # otherwise grow too large for the JVM to compile and run at half the speed.
+    readers = _NUMBER_READERS | _DETAIL_READERS
+    parsed = with_sql_columns(ledger, **{cell: read(cell) for cell, read in readers.items()})
+    fact = members.lookup_keys(typed_entries(parsed)).selectExpr(
         "row_no",
         *(dimension.key for dimension in dims.WIDE_DIMENSIONS),
-        f"{parse_id('numero_lancamento')} AS numero_lancamento",
-        f"{parse_id('id_lancamento')} AS id_lancamento",
+        *_NUMBER_READERS,
         "entry_date AS data",
         "year(entry_date) AS ano",
         "quarter(entry_date) AS trimestre",
         "signed_amount AS valor",
-        *(f"{read(cell)} AS {cell}" for cell, read in _DETAIL_READERS.items()),
+        *_DETAIL_READERS,
     )
     return Star.of(members, tables, fact)

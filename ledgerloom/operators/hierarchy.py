@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import exprs, with_sql_columns
+from ledgerloom.functions.sql import exprs, struct_of, with_sql_columns
 from ledgerloom.operators.cleansing import union_by_name
 from ledgerloom.operators.joins import lookup, with_group_totals
 from ledgerloom.storage.scratch import stage, stage_with_size
@@ -23,7 +23,7 @@ def node_levels(nodes: DataFrame) -> DataFrame:
 
     A node whose parent is null or unknown is a top. Nodes in or below a cycle have neither value.
     """
-    # Level and top count from `top`, the highest known ancestor so far; `jump` is its parent.
+    # `top` is the highest ancestor found so far, `level` counts from it, and `jump` is its parent.
     state, size = stage_with_size(
         nodes.selectExpr("id", "parent AS jump", "id AS top", "1L AS level")
     )
@@ -92,11 +92,8 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _push_and_jump(state: DataFrame, sums: list[str], size: int) -> DataFrame:
     """Hand every node's sums to the ancestor that it points at, and double its pointer."""
-    pushed = (
-        state.where("jump IS NOT NULL")
-        .groupBy(F.expr("jump AS id"))
-        .agg(F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in sums)}) AS pushed"))
-    )
+    received = F.expr(struct_of({name: f"sum({name})" for name in sums})).alias("pushed")
+    pushed = state.where("jump IS NOT NULL").groupBy(F.expr("jump AS id")).agg(received)
     above = state.selectExpr("id AS jump", "struct(jump, least_passed) AS above")
     joined = lookup(state, above, ["jump"], spread_by="id", size=size).join(pushed, "id", "left")
     return with_sql_columns(

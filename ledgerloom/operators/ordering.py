@@ -16,7 +16,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import exprs, literals
+from ledgerloom.functions.sql import exprs, literals, struct_of
 from ledgerloom.storage.scratch import stage
 
 Order = Sequence[str | Column]
@@ -64,7 +64,10 @@ class _Slices:
     def add_sums(
         self, rows: DataFrame, keys: Sequence[str], weights: Mapping[str, str]
     ) -> DataFrame:
-        """Add each weight's sums `<name>` and `<name>_before`; `keys` begin with the group."""
+        """Add each weight's sums `<name>` and `<name>_before`; `keys` begin with the group.
+
+        A piece is the part of a group that lies in one slice, and is known by its first `_seq`.
+        """
         by = ", ".join(keys)
         piece = f"PARTITION BY _slice, {by} ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND"
         local, elsewhere = {}, {}
@@ -84,7 +87,7 @@ class _Slices:
             .agg(*exprs("min(_seq) AS _piece", *own))
             .selectExpr(
                 "_piece",
-                f"struct({', '.join(f'{sql} AS {name}' for name, sql in elsewhere.items())}) _rest",
+                f"{struct_of(elsewhere)} AS _rest",
                 f"count(*) OVER (PARTITION BY {by}) AS _pieces",
             )
             .where("_pieces > 1")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.money import CASH_FLOW, CASH_FLOW_TOTALS, NET, money, ratio, total
-from ledgerloom.functions.sql import exprs
-from ledgerloom.functions.text import defaulted, is_present, present_or_null
+from ledgerloom.functions.sql import exprs, with_sql_columns
+from ledgerloom.functions.text import defaulted, is_present
 from ledgerloom.operators.cleansing import fill_defaults
 from ledgerloom.operators.entries import payments
 from ledgerloom.operators.hierarchy import subtree_sums
@@ -99,21 +99,23 @@ def dashboard_cube(entries: DataFrame) -> DataFrame:
     `rolled_up` adds 4 if the institution is left out, 2 for the month and 1 for the method.
     """
     axes = ["instituicao", "month_start", "forma_pagamento"]
-    # Reducing to the finest grain first keeps the cube from multiplying the entries by eight.
-    finest = entries.groupBy(
-        "instituicao",
-        "month_start",
-        *exprs(
-            f"{defaulted('forma_pagamento')} AS forma_pagamento",
-            f"{present_or_null('fornecedor')} AS fornecedor",
-        ),
-    ).agg(*exprs("count(*) AS entries", *CASH_FLOW))
-    cube = finest.cube(*axes).agg(
+    rolled_up = "int(grouping_id()) AS rolled_up"
+    labelled = with_sql_columns(entries, forma_pagamento=defaulted("forma_pagamento"))
+    # Two cubes: in one, the distinct count would drag the amounts along once per supplier.
+    flows = (
+        labelled.groupBy(axes)
+        .agg(*exprs("count(*) AS entries", *CASH_FLOW))
+        .cube(*axes)
+        .agg(*exprs(rolled_up, "sum(entries) AS entries", *CASH_FLOW_TOTALS))
+    )
+    suppliers = (
+        labelled.where(is_present("fornecedor"))
+        .cube(*axes)
+        .agg(*exprs(rolled_up, "count(DISTINCT fornecedor) AS suppliers"))
+    )
+    both = flows.unionByName(suppliers, allowMissingColumns=True)
+    return both.groupBy("rolled_up", *axes).agg(
         *exprs(
-            "int(grouping_id()) AS rolled_up",
-            "sum(entries) AS entries",
-            *CASH_FLOW_TOTALS,
-            "count(DISTINCT fornecedor) AS suppliers",
+            "sum(entries) AS entries", *CASH_FLOW_TOTALS, "coalesce(sum(suppliers), 0) AS suppliers"
         )
     )
-    return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)")

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from ledgerloom.model.star import Star, build_star
+from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.entries import filter_period
+from ledgerloom.operators.rules import RuleBook
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
 from ledgerloom.sources import queries as sources
@@ -54,6 +56,13 @@ def test_a_fact_with_small_dimensions_is_never_shuffled(spark, sample_dir):
     assert used.count("BroadcastHashJoin") == 8 and "Exchange" not in used
 
 
+def test_the_wide_fact_generates_no_method_too_large_to_compile(spark, sample_dir, capsys):
+    fact = build_wide_star(read_ledger(spark, sample_dir), RuleBook(), RUN_TIME).fact
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fact.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("join", ["period_filter", "star_labels"])
 def test_adaptive_execution_can_split_the_hot_key_of_a_plain_join(spark, as_if_large, join):
     entries = spark.range(0, 40_000, numPartitions=8).selectExpr(

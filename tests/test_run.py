@@ -210,3 +210,12 @@ def test_the_command_line_lists_queries_writes_results_and_reports_failure(
     assert spark.read.parquet(output).count() == 10
     assert cli.main(["run", "--lake", str(tmp_path / "lake"), "--from-stage", "gold"]) == 1
     assert json.loads(capsys.readouterr().out)["stages"]["gold"] == "failed"
+
+
+def test_the_command_line_loads_a_gold_folder(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    spark.range(3).write.parquet(str(tmp_path / "20270101_t.parquet"))
+    command = ["load", "--gold", str(tmp_path), "--namespace", "from_the_command_line"]
+    for options, stored in (([], 3), ([], 3), (["--write", "append"], 6)):
+        assert cli.main(command + options) == 0
+        assert json.loads(capsys.readouterr().out)[0]["rows"] == stored
