@@ -12,6 +12,7 @@ from ledgerloom.functions.sql import exprs
 from ledgerloom.operators.entries import movements
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_within
+from ledgerloom.storage.scratch import stage
 
 IS_TRANSFER = "startswith(codigo_categoria, '4.')"
 
@@ -22,9 +23,9 @@ _DAY = [*_QUEUE, "entry_date"]
 def match_transfers(entries: DataFrame, max_days: int = 3) -> DataFrame:
     """Every dated transfer entry with its partner and the days in transit, null if left open."""
     transfers = movements(entries).where(f"entry_date IS NOT NULL AND {IS_TRANSFER}")
-    numbered = number_within(
-        transfers.select("row_no", "side", *_DAY), [*_DAY, "side"], ["row_no"], "nth", size="of_day"
-    )
+    # Stored first, or the sort's sampling would scan and parse the ledger again.
+    transfers = stage(transfers.select("row_no", "side", *_DAY))
+    numbered = number_within(transfers, [*_DAY, "side"], ["row_no"], "nth", size="of_day")
     planned = lookup(
         numbered, _plan_days(numbered, max_days), _DAY, spread_by="row_no", weight="entries"
     )

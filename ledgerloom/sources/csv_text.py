@@ -14,7 +14,11 @@ from ledgerloom.functions.sql import literal
 _LINE_END = r"(?:\r?\n)"
 _QUOTED = rf'"(?:[^"]++|"")*+"(?=;|{_LINE_END}|\z)'
 _FIELD = rf"(?:{_QUOTED}|(?:[^;\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"(?!\z){_FIELD}(?:;{_FIELD})*+"
+
+# The same as fields joined by ';', but several times faster, as it only stops at quotes.
+_PLAIN_RUN = r'[^"\r\n]*+'
+_RECORD = rf'(?!\z){_PLAIN_RUN}(?:(?:(?<![^;\n]){_QUOTED}|"|\r(?!\n)){_PLAIN_RUN})*+'
+
 _WELL_QUOTED = rf'\A(?:(?:{_QUOTED}|[^";\n]*+)(?:;|{_LINE_END}|\z))*+\z'
 
 
