@@ -45,8 +45,7 @@ def _sized_for(spark: SparkSession, rows: int) -> SparkSession:
     needed = max(needed, spark.sparkContext.defaultParallelism)
     if int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= needed:
         return spark
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    # `newSession` would lose the settings made since start-up, and not all can be set again.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set(_SHUFFLE_PARTITIONS, needed)
     return session

@@ -7,10 +7,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom import settings
 from ledgerloom.sources.folders import watch_downloads
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming import exports, facts, monitors, queries, snapshots
-from tests.support import frame, ledger, rows, sql_rows
+from ledgerloom.streaming.replay import replay
+from ledgerloom.streaming.sink import start_updates
+from tests.support import frame, ledger, rows, session_settings, sql_rows
+
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture
@@ -44,6 +49,22 @@ def test_the_streamed_fact_adds_up_and_its_keys_are_dense(spark, awkward_dir, as
     assert sorted(row[1] for row in totals) == list(range(1, len(totals) + 1))
 
 
+def test_a_backfill_delivers_every_row_once_on_a_session_of_its_size(spark, path):
+    seen = []
+
+    def job(stream):
+        conf = stream.sparkSession.conf
+        seen.append((int(conf.get(PARTITIONS)), conf.get(settings.ROWS_PER_TASK)))
+        return start_updates(stream, path, lambda batch, store: store.append("rows", batch))
+
+    table = frame(spark, "arrival bigint", [(n,) for n in (*range(9), 4, None)])
+    with session_settings(spark, {PARTITIONS: "5000", settings.ROWS_PER_TASK: "77"}):
+        replay(table, "arrival", job)
+        assert spark.conf.get(PARTITIONS) == "5000"
+    assert seen == [(spark.sparkContext.defaultParallelism, "77")] * 3
+    assert rows(Version(spark, path).read("rows")) == rows(table)
+
+
 def test_a_supplier_keeps_its_key(spark, path, deliver):
     deliver(facts.append_facts, ledger(spark, {"fornecedor": "Zeta"}))
     deliver(facts.append_facts, ledger(spark, {"fornecedor": "Alfa"}, {"fornecedor": "Zeta"}))
