@@ -63,17 +63,22 @@ def list_folder(spark: SparkSession, path: str) -> list[FolderEntry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON file. Times and decimals become text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, location = locate(spark, path)
-    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON file. Times and decimals become text."""
+    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON file."""
     file_system, location = locate(spark, path)

@@ -22,7 +22,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors see. Only a local session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if shared:
@@ -37,7 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    parent = _scope_folder.get() or f"{_shared_folder(spark)}/ledgerloom"
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/ledgerloom"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 

@@ -5,6 +5,7 @@ new folders, and one small commit file, written last, names the folders that mak
 Until then readers see the previous version. Nothing is overwritten or removed.
 """
 
+import re
 import uuid
 from typing import Any
 
@@ -14,9 +15,14 @@ from pyspark.sql.types import StructType
 from ledgerloom.errors import ConcurrentUpdateError, MissingInputError
 from ledgerloom.storage import files
 
+_DATA_FOLDER = re.compile(r"\d{8}-[0-9a-f]{32}")
+
 
 class Version:
-    """The newest committed state of the tables under `root`, and the changes prepared on it."""
+    """The newest committed state of the tables under `root`, and the changes prepared on it.
+
+    `notes` holds a few JSON values that are committed together with the tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -24,6 +30,7 @@ class Version:
         self.number = self._newest_number()
         commit = files.read_json(spark, self._commit_path(self.number)) if self.number else {}
         self.batch_id: int | None = commit.get("batch_id")
+        self.notes: dict[str, Any] = commit.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = commit.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
@@ -47,37 +54,47 @@ class Version:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Prepare new contents for a table, and return a reader of them."""
-        self._write(name, rows, kept=[])
-        return self.read(name)
+        return self._write(name, rows, kept=[])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Prepare further rows for a table, and return a reader of just those.
+
+        Replacing a table by itself gathers its folders in one.
+        """
+        return self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Prepare further rows for a table. Replacing it by itself gathers its folders in one."""
-        self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []))
+    def drop(self, name: str) -> None:
+        """Leave a table out of the next version. Its folders stay for readers of older ones."""
+        del self._tables[name]
 
     def commit(self, batch_id: int | None = None) -> None:
         """Publish all prepared changes at once, noting the stream batch that made them."""
         if batch_id is not None:
             self.batch_id = batch_id
         draft = f"{self.root}/_commits/draft-{uuid.uuid4().hex}.json"
-        files.write_json(self.spark, draft, {"batch_id": self.batch_id, "tables": self._tables})
+        commit = {"batch_id": self.batch_id, "notes": self.notes, "tables": self._tables}
+        files.write_json(self.spark, draft, commit)
         if not files.rename_if_absent(self.spark, draft, self._commit_path(self.number + 1)):
             raise ConcurrentUpdateError(f"{self.root} was changed by another run; run again")
         self.number += 1
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only older versions use, for a retention job to expire."""
+        in_use = {folder for table in self._tables.values() for folder in table["folders"]}
         return [
-            f"{self.root}/{name}/{entry.name}"
-            for name, table in self._tables.items()
-            for entry in files.list_folder(self.spark, f"{self.root}/{name}")
-            if f"{name}/{entry.name}" not in table["folders"]
+            f"{self.root}/{table.name}/{entry.name}"
+            for table in files.list_folder(self.spark, self.root)
+            for entry in files.list_folder(self.spark, f"{self.root}/{table.name}")
+            if _DATA_FOLDER.fullmatch(entry.name)
+            and f"{table.name}/{entry.name}" not in in_use
             and int(entry.name.partition("-")[0]) <= self.number
         ]
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:08d}.json"
