@@ -43,6 +43,13 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return f"struct({named})"
 
 
+def let(body: str, /, **values: str) -> str:
+    """SQL for `body` with each value computed once, under its name. Later ones may use earlier."""
+    for name, sql in reversed(values.items()):
+        body = f"transform(array({sql}), {name} -> {body})[0]"
+    return body
+
+
 def exprs(*sql: str) -> list[Column]:
     """Turn SQL expressions into columns, for the methods that don't take text."""
     return [F.expr(text) for text in sql]
