@@ -1,11 +1,19 @@
 """Array views of a batch of texts, so that tasks needn't loop over bytes or words."""
 
+import copy
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+SYMBOLS = b"#*$%&|<>"
+CAPITALS = string.ascii_uppercase.encode()
+DIGITS = string.digits.encode()
+
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,34 +112,29 @@ class Words:
     Attributes:
         data, byte_offsets: The texts' bytes, and where each text starts in them.
         starts, ends: The bytes of each word.
-        offsets: Where each text starts among the words.
+        offsets, counts: Where each text starts among the words, and how many it has.
+        owners: The number of each word's text.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        self.data, self.byte_offsets = flatten(texts)
+        self.data, byte_offsets = flatten(texts)
         self.in_word = ~is_space(self.data)
         border = np.zeros(len(self.data) + 1, dtype=bool)
         border[1:-1] = self.in_word[1:] != self.in_word[:-1]
-        border[self.byte_offsets] = True
+        border[byte_offsets] = True
         self.starts = np.flatnonzero(border[:-1] & self.in_word)
         self.ends = np.flatnonzero(border[1:] & self.in_word) + 1
-        self.offsets = np.searchsorted(self.starts, self.byte_offsets)
-        self.counts = np.diff(self.offsets)
-
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return owners_of(self.offsets)
+        self._group(byte_offsets)
 
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each word that is the same in every batch."""
         return hash_values(binaries(self.data[self.in_word], offsets_of(self.ends - self.starts)))
 
-    @cached_property
-    def characters(self) -> np.ndarray:
-        """The number of code points in each text's words."""
-        return segment_sums(self.in_word & (self.data & 0xC0 != 0x80), self.byte_offsets)
+    def count_characters(self) -> np.ndarray:
+        """How many code points each text's words have."""
+        word_bytes = segment_sums(self.ends - self.starts, self.offsets)
+        return word_bytes - self.count_bytes(_CONTINUATION_BYTES)
 
     def count_bytes(self, members: bytes) -> np.ndarray:
         """How many bytes of each text are among `members`."""
@@ -157,3 +160,38 @@ class Words:
         """How many words of each text equal the word before them."""
         echo = (self.hashes[1:] == self.hashes[:-1]) & (self.owners[1:] == self.owners[:-1])
         return np.bincount(self.owners[1:][echo], minlength=len(self.counts))
+
+    def regrouped(self, byte_offsets: np.ndarray) -> "Words":
+        """The same words as those of other texts, whose borders must not lie inside a word."""
+        other = copy.copy(self)
+        other.hashes = self.hashes
+        other._group(byte_offsets)
+        return other
+
+    def _group(self, byte_offsets: np.ndarray) -> None:
+        self.byte_offsets = byte_offsets
+        self.offsets = np.searchsorted(self.starts, byte_offsets)
+        self.counts = np.diff(self.offsets)
+        self.owners = owners_of(self.offsets)
+
+
+class Lines:
+    """The lines of a batch of texts, split at line feeds. An empty text is one empty line.
+
+    Attributes:
+        texts, words: The lines as strings, and their words.
+        offsets: Where each text starts among the lines.
+        repeated: Which lines have a word and equal an earlier line of their text.
+    """
+
+    def __init__(self, texts: pa.Array, words: Words) -> None:
+        split = pc.split_pattern(texts, "\n")
+        self.texts = split.flatten()
+        self.offsets = offsets_of(pc.list_value_length(split).to_numpy())
+        after_feeds = np.flatnonzero(words.data == ord("\n")) + 1
+        self.words = words.regrouped(np.sort(np.concatenate([words.byte_offsets, after_feeds])))
+
+        spelling = self.texts.dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(owners_of(self.offsets) * len(spelling) + spelling, return_index=True)
+        self.repeated = self.words.counts > 0
+        self.repeated[firsts] = False

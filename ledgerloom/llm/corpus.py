@@ -48,6 +48,15 @@ def other_columns(docs: DataFrame, replaced: Iterable[str]) -> list[str]:
     return [identifier(name) for name in docs.columns if name.lower() not in taken]
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator and return just the given columns, even those named like its results."""
+    safe = [
+        name if name.lower() in ("doc_id", "text") else f"carried_{place}"
+        for place, name in enumerate(docs.columns)
+    ]
+    return operator(docs.toDF(*safe)).select(safe).toDF(*docs.columns)
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings, at most one per `ROW_KEY`, to documents; they replace columns of their name.
 
@@ -60,6 +69,20 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return joined.select("document.*", *(f"finding.{name}" for name in added))
 
 
+def fetch_texts(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add `doc_id` and `text` to requests, at most one per `ROW_KEY`; repeated rows answer once."""
+    answered = keyed_texts(docs).join(requests.hint("shuffle_hash"), ROW_KEY)
+    return answered.dropDuplicates([*ROW_KEY, "doc_id"])
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash of their content, so always the same ones."""
+    draw = F.xxhash64(*map(identifier, rows.columns))
+    # Thinning first keeps the final selection from gathering `size` rows of every partition.
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
+    return thinned.orderBy(draw).limit(size)
+
+
 def rebatch(
     batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

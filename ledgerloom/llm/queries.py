@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.sql import literals
+from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.line_dedup import deduplicate_lines
+from ledgerloom.llm.line_quality import judge_documents
+from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.pii import find_personal_data
+from ledgerloom.llm.pii_candidates import FIXED_RULES, KINDS
+from ledgerloom.llm.quality_scores import score_quality
+from ledgerloom.llm.suffix_dedup import remove_repeated_passages
 from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.token_store import read_token_store, write_token_store
 from ledgerloom.llm.tokenizing import tokenizer_file
@@ -13,6 +22,10 @@ TOKENIZER = "byte_bpe_50k.json"
 STORE_END_ID = 0
 PACKING_END_ID = 1
 TOKEN_LIMIT = 1024
+QUALITY_THRESHOLD = 0.3
+
+# The fifth of the documents whose labels are kept back for judging the classifier.
+HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
 
 PIECE_COLUMNS = (
     "doc_id",
@@ -39,6 +52,47 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned without the held-out labels."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return score_quality(read_corpus_table(spark, data_dir), labels).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {QUALITY_THRESHOLD}D) AS predicted",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it is content enough to keep."""
+    return judge_documents(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop(
+        "text", "line_is_content"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(remainder, 256) AS kept_sha256",
+    )
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to one with a smaller id, and a digest of the rest."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer_file(TOKENIZER))
@@ -51,3 +105,37 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), end_id=PACKING_END_ID)
     return pieces.selectExpr(*PIECE_COLUMNS)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, and from which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus_table(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+    found = find_personal_data(read_corpus_table(spark, data_dir))
+    counts = (
+        f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{rule.kind}'))) AS n_{rule.kind}"
+        for rule in FIXED_RULES
+    )
+    return found.selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({_listed_spans('s.by_rule')}, 256) AS base_sha256",
+        f"{_listed_spans('true')} AS spans",
+    )
+
+
+def _listed_spans(condition: str) -> str:
+    of_kind = f"filter(spans, s -> s.kind = listed AND {condition})"
+    by_kind = f"flatten(transform(array({literals(KINDS)}), listed -> {of_kind}))"
+    return f"array_join(transform({by_kind}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
