@@ -48,13 +48,15 @@ def other_columns(docs: DataFrame, replaced: Iterable[str]) -> list[str]:
     return [identifier(name) for name in docs.columns if name.lower() not in taken]
 
 
+def _with_plain_names(docs: DataFrame) -> DataFrame:
+    names = enumerate(map(str.lower, docs.columns))
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"carried_{n}" for n, name in names))
+
+
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator and return just the given columns, even those named like its results."""
-    safe = [
-        name if name.lower() in ("doc_id", "text") else f"carried_{place}"
-        for place, name in enumerate(docs.columns)
-    ]
-    return operator(docs.toDF(*safe)).select(safe).toDF(*docs.columns)
+    renamed = _with_plain_names(docs)
+    return operator(renamed).select(renamed.columns).toDF(*docs.columns)
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -150,14 +152,16 @@ def with_text_columns(
     ship_library(docs.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
-    rows = docs.select(other_columns(docs, added.names))
+    carried = docs.select(other_columns(docs, added.names))
+    rows = _with_plain_names(carried)
 
     def measure_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
             new = pa.RecordBatch.from_pydict(measure(batch["text"].fill_null("")), arrow_schema)
             yield pa.record_batch(batch.columns + new.columns, batch.schema.names + added.names)
 
-    return rows.mapInArrow(measure_texts, StructType(rows.schema.fields + added.fields))
+    measured = rows.mapInArrow(measure_texts, StructType(rows.schema.fields + added.fields))
+    return measured.toDF(*carried.columns, *added.names)
 
 
 def ordered_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:

@@ -166,8 +166,10 @@ class PieceTokenizer:
         return encoding["ids"], encoding["offsets"]
 
     def spellings(self) -> list[str]:
-        """The text of every id."""
-        return self._library.decode([[n] for n in range(self._library.vocab_size())], num_threads=1)
+        """The text of every id; the unknown piece has none."""
+        library = self._library
+        ids = [[] if library.is_unknown(n) else [n] for n in range(library.vocab_size())]
+        return [library.decode(one) if one else "" for one in ids]
 
 
 @cache
