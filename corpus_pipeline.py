@@ -2,9 +2,9 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 
-`DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Each stage works on all that the one before
-it kept, and all but the last return the columns that they were given. Every stage takes null and
-repeated ids, null texts, further columns and empty tables; its operator's docstring says how.
+`DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Each stage works on all that the one
+before it kept, and all but the last return the columns that they were given. Every stage takes null
+and repeated ids, null texts, further columns and empty tables; its operator's docstring says how.
 """
 
 import argparse
@@ -30,7 +30,7 @@ def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to its smallest id. Every row stays, and `n_chars` follows its text."""
+    """Leave each shared line to its smallest id. Every row stays; `n_chars` follows its text."""
     shortened = keeping_columns(docs, deduplicate_lines)
     if "n_chars" not in docs.columns:
         return shortened

@@ -13,7 +13,7 @@ _MIN_GAIN = 1.0
 
 @dataclass(frozen=True)
 class Split:
-    """A node that sends rows `below` if their feature is at most `threshold`. A leaf is a number."""
+    """Sends rows `below` if their feature is at most `threshold`. A leaf is a number."""
 
     feature: int
     threshold: float

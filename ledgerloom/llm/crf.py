@@ -42,8 +42,8 @@ def fit_crf(
 ) -> ChainCrf:
     """Maximise the likelihood of the known labels, under a Gaussian prior around `prior`.
 
-    Each chain is its features and labels. `UNKNOWN` labels are summed over. Chains are padded to the
-    longest, so keep them short. Without chains the result is the prior.
+    Each chain is its features and labels. `UNKNOWN` labels are summed over. Chains are padded to
+    the longest, so keep them short. Without chains the result is the prior.
     """
     if not chains:
         return prior
@@ -100,7 +100,7 @@ class _TrainingChains:
     def _forward_backward(
         self, factors: np.ndarray, model: ChainCrf
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log of the sum over all labellings, each position's chance of 1, and expected steps."""
+        """The log of the sum over labellings, each position's chance of 1, and expected steps."""
         moves = np.exp(model.transitions)
         forward, scale = np.empty_like(factors), np.empty((*factors.shape[:2], 1))
         for n, factor in enumerate(factors):

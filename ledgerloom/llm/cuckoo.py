@@ -1,7 +1,8 @@
 """Cuckoo filters (Fan, Andersen, Kaminsky and Mitzenmacher, 2014), alone and sharded over a table.
 
-A filter holds a 16-bit fingerprint of each 64-bit item in one of two buckets. It never denies an item
-that it holds, wrongly affirms about one in 10,000 others, and unlike a Bloom filter it can forget.
+A filter holds a 16-bit fingerprint of each 64-bit item in one of two buckets. It never denies an
+item that it holds, wrongly affirms about one in 10,000 others, and unlike a Bloom filter it can
+forget.
 """
 
 from collections.abc import Callable
@@ -22,7 +23,7 @@ _SHARDS = "shard int, n_buckets int, cells binary"
 
 
 class CuckooFilter:
-    """`cells` has a row of slots per bucket, with 0 for a free slot. Methods take arrays of items."""
+    """`cells` has a row of slots per bucket, 0 where free. The methods take arrays of items."""
 
     def __init__(self, cells: np.ndarray) -> None:
         self.cells = cells
@@ -74,7 +75,7 @@ class CuckooFilter:
 
 @dataclass(frozen=True)
 class ShardedFilter:
-    """A table with one cuckoo filter per shard. Items travel to their shard; no filter is broadcast."""
+    """A table with one cuckoo filter per shard. Items travel to their shard."""
 
     shards: DataFrame
     n_shards: int

@@ -1,9 +1,9 @@
 """Finds benchmark passages in a corpus by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Of the k-grams in each run of `reach` words, the one with the lowest hash is a fingerprint. The choice
-depends on the run alone, so texts that share `reach` words share a fingerprint. Documents' fingerprints
-are joined with the benchmark's, and each hit is extended to the windows around it, which are compared
-word for word. Items shorter than a window are winnowed with a shorter reach.
+Of the k-grams in each run of `reach` words, the one with the lowest hash is a fingerprint. The
+choice depends on the run alone, so texts that share `reach` words share a fingerprint. Documents'
+fingerprints are joined with the benchmark's, and each hit is extended to the windows around it,
+which are compared word for word. Items shorter than a window are winnowed with a shorter reach.
 
 A bitmap of fixed size discards most fingerprints before the join, so texts are never shuffled.
 Everything is Spark SQL.
@@ -37,14 +37,14 @@ _WORDS = f"regexp_extract_all({_LOWER_CASED}, {_WORD}, 0) AS words"
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """`doc_id`, `n_words`, `n_hit`, `hits` and `item_ids` for every row.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Any `window`
-    consecutive words of an item are a window, and so is a whole item with fewer. `hits` are the word
-    ranges (`end` exclusive) at which windows occur, `n_hit` counts the words in them, and `item_ids`
-    are those windows' items as sorted strings.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Any
+    `window` consecutive words of an item are a window, and so is a whole item with fewer. `hits`
+    are the word ranges (`end` exclusive) at which windows occur, `n_hit` counts the words in them,
+    and `item_ids` are those windows' items as sorted strings.
 
-    A null or empty text has no words, on either side. Rows with null or repeated ids are searched like
-    any other. Benchmark rows with one `item_id` are one item, and a null one is named ''. An empty
-    corpus gives no rows, an empty benchmark no hits, and further columns are ignored.
+    A null or empty text has no words, on either side. Rows with null or repeated ids are searched
+    like any other. Benchmark rows with one `item_id` are one item, and a null one is named ''. An
+    empty corpus gives no rows, an empty benchmark no hits, and further columns are ignored.
     """
     rows, findings = _search(docs, benchmark, window)
     words_covered = (

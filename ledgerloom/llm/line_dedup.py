@@ -6,8 +6,9 @@ A line's key is the line without outer ASCII white space and with A-Z lower-case
 - `references` counts exactly how often each document refers to each key. A deletion adds negative
   counts, so a change writes only its own rows.
 - `shared` has the keys of two or more documents, each with its owner, the smallest id.
-- `filters` are sharded cuckoo filters of the keys that are held at all and of those that are shared.
-  Only keys that they affirm are looked up in the exact tables, which always have the last word.
+- `filters` are sharded cuckoo filters of the keys that are held at all and of those that are
+  shared. Only keys that they affirm are looked up in the exact tables, which always have the last
+  word.
 """
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ class LineIndex:
     """The lines of a changing corpus, stored under `root`. It takes one writer at a time.
 
     Rows with one id count as one document. So do all rows with a null id, which ranks after every
-    other. Keys of under `min_chars` code points are left alone; an existing index keeps its own limit.
+    other. Keys of under `min_chars` code points are left alone; an existing index keeps its own
+    limit.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_chars: int = 10) -> None:
@@ -41,7 +43,8 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> None:
         """Add documents. To replace one, delete its id first."""
         lines = _line_keys(docs, self._min_chars)
-        self._apply(Version(self._spark, self._root), lines.selectExpr("key", "doc_id", "1L AS uses"))
+        references = lines.selectExpr("key", "doc_id", "1L AS uses")
+        self._apply(Version(self._spark, self._root), references)
 
     def delete(self, ids: DataFrame) -> None:
         """Take out each `doc_id`, as if it had never been inserted. Unknown ids are ignored."""
@@ -54,10 +57,10 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows without the shared lines that another document owns as the index stands.
 
-        The originals are never changed, so after a deletion a line reappears in its next owner. `text`
-        is replaced, and `n_lines`, `n_dropped` and `dropped_lines` (numbered from 0) are added. A null
-        text is one empty line and stays null. Further columns pass through, unless they are named like
-        a result.
+        The originals are never changed, so after a deletion a line reappears in its next owner.
+        `text` is replaced, and `n_lines`, `n_dropped` and `dropped_lines` (numbered from 0) are
+        added. A null text is one empty line and stays null. Further columns pass through, unless
+        they are named like a result.
         """
         version = Version(self._spark, self._root)
         shared = version.read("shared")

@@ -2,10 +2,12 @@
 
 A conditional random field labels every line as content or boilerplate. It is trained on the corpus:
 rules label the lines that leave no doubt, and the field learns from them how to weigh the features
-and how strongly a label carries over to the next line. Lines labelled by hand can replace the rules.
+and how strongly a label carries over to the next line. Lines labelled by hand can replace the
+rules.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +62,12 @@ def judge_documents(
 
     A text fails outright, as `base_failed`, if it has under 20 words or if over 30% of them lie in
     8-word windows that it holds twice. Any other is kept if its `content_share`, the share of its
-    words in content lines, is at least `min_content_share`. The measures are `n_words`, `word_chars`,
-    `n_symbols`, `n_dup_lines` and `n_repeat_words`; the labels are `line_is_content`.
+    words in content lines, is at least `min_content_share`. The measures are `n_words`,
+    `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`; the labels are `line_is_content`.
 
-    Without a `model`, one is fitted to the documents. Rows are judged one by one and not shuffled, so
-    null and repeated ids don't matter. A null or empty text has no words and fails, and an empty table
-    gives no rows. Further columns pass through, unless they are named like a result.
+    Without a `model`, one is fitted to the documents. Rows are judged one by one and not shuffled,
+    so null and repeated ids don't matter. A null or empty text has no words and fails, and an empty
+    table gives no rows. Further columns pass through, unless they are named like a result.
     """
     model = model or fit_line_model(docs)
 
@@ -108,7 +110,7 @@ def fit_line_model(
         features = _line_features(lines)
         labels = _label_by_rule(features)
         borders = [0]
-        for first, end, by_hand in zip(lines.offsets, lines.offsets[1:], batch["given"].to_pylist()):
+        for (first, end), by_hand in zip(pairwise(lines.offsets), batch["given"].to_pylist()):
             borders += [*range(first + _CHAIN_LINES, end, _CHAIN_LINES), end]
             if by_hand is not None:
                 labels[first:end] = list(_one_per_line(by_hand, end - first))
@@ -161,7 +163,8 @@ def _line_features(lines: Lines) -> dict[str, np.ndarray]:
 
 def _label_by_rule(line: dict[str, np.ndarray]) -> np.ndarray:
     """1 for lines of plain running text, 0 for plain boilerplate, `UNKNOWN` for those between."""
-    oddity = np.max([1.5 * line["symbols"], line["capitals"], line["digits"], line["echoes"]], axis=0)
+    oddities = [1.5 * line["symbols"], line["capitals"], line["digits"], line["echoes"]]
+    oddity = np.max(oddities, axis=0)
     boilerplate = (oddity >= 0.55) | line["repeated"] | line["notice"] | line["fragment"]
     content = (oddity <= 0.2) & (line["length"] >= 0.4)
     return np.select([boilerplate, content], [0, 1], UNKNOWN).astype(np.int8)

@@ -1,13 +1,14 @@
 """Groups near copies with a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
 
 Each tree is the documents sorted by another rotation of their signature, so neighbours share the
-longest prefix. A region is the subtree under a prefix of `min_depth` hashes, and the depth adapts to
-it: a sparse region is one leaf, while a crowded one is sorted by its deeper hashes and cut into
+longest prefix. A region is the subtree under a prefix of `min_depth` hashes, and the depth adapts
+to it: a sparse region is one leaf, while a crowded one is sorted by its deeper hashes and cut into
 overlapping leaves. A task confirms the links inside a leaf on the full shingle sets and returns a
 spanning forest, so pairs are never listed and the work per document is bounded.
 
 Cutting a crowded region loses no link. Its documents that end up outside its largest group are
-afterwards compared with the whole region, in tiles, unless too many of their shingles are theirs alone.
+afterwards compared with the whole region, in tiles, unless too many of their shingles are theirs
+alone.
 """
 
 from collections.abc import Iterator
@@ -74,10 +75,11 @@ class Forest:
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id`, `kept` and `group_size` for every row.
 
-    `component_id` is the smallest id that a document reaches over links, and that document is `kept`.
-    A null, empty or blank text has no shingles and is linked with nothing. Every row is a document, so
-    repeated rows are copies of each other and get the same result. A null id never names a group that
-    has another id. An empty table gives no rows, and further columns are ignored.
+    `component_id` is the smallest id that a document reaches over links, and that document is
+    `kept`. A null, empty or blank text has no shingles and is linked with nothing. Every row is a
+    document, so repeated rows are copies of each other and get the same result. A null id never
+    names a group that has another id. An empty table gives no rows, and further columns are
+    ignored.
     """
     return _group_rows(docs, forest).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "group_size"
@@ -137,7 +139,7 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
             **{name: batch[name] for name in ("doc_id", *ROW_KEY)},
             "n_shingles": list(map(len, sets)),
             "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-            "signature": [row.tobytes() for row in min_hashes(sets, forest.trees * forest.min_depth)],
+            "signature": list(map(bytes, min_hashes(sets, forest.trees * forest.min_depth))),
         }
 
     schema = (
@@ -185,7 +187,9 @@ class _Search:
             *exprs("count(*) AS size", f"sum(weight) > {forest.leaf_shingles} AS crowded")
         )
         shared = regions.where("size > 1")
-        return stage(lookup(members, shared, ["region"], spread_by="node", weight="size", how="inner"))
+        return stage(
+            lookup(members, shared, ["region"], spread_by="node", weight="size", how="inner")
+        )
 
     def _descend(self, members: DataFrame) -> DataFrame:
         """Sort regions by the rest of their tree's rotation, and cut them into blocks."""
@@ -228,7 +232,7 @@ class _Search:
         return meet(outsiders, crowd, "block, other").union(meet(crowd, outsiders, "other, block"))
 
     def _too_individual(self, crowd: DataFrame) -> DataFrame:
-        """The nodes that share too few shingles with the whole crowd to be linked with any of it."""
+        """The nodes that share too few shingles with the whole crowd to be linked in it."""
         words = self.forest.shingle_words
 
         def list_shingles(batch: pa.RecordBatch) -> Columns:
@@ -282,6 +286,7 @@ class _Search:
             .agg(F.collect_set("leaf").alias("leaves"))
             .join(self.nodes.select("node", *ROW_KEY), "node")
         )
-        texts = fetch_texts(self.docs, requests).selectExpr("explode(leaves) AS leaf", "node", "text")
+        fetched = fetch_texts(self.docs, requests)
+        texts = fetched.selectExpr("explode(leaves) AS leaf", "node", "text")
         by_leaf = texts.repartition("leaf").sortWithinPartitions("leaf", "node")
         return map_partitions(by_leaf, link_members, "a bigint, b bigint").where("a <> b")

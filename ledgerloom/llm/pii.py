@@ -1,8 +1,8 @@
 """Finds and redacts personal data with fixed rules and a boosted classifier of candidate spans.
 
-Generous patterns propose spans, trees score each by its format and context, and a calibrated threshold
-per kind selects them. The trees are compiled into the query, so the whole search is one projection in
-Spark SQL: no Python runs on the executors and nothing is shuffled.
+Generous patterns propose spans, trees score each by its format and context, and a calibrated
+threshold per kind selects them. The trees are compiled into the query, so the whole search is one
+projection in Spark SQL: no Python runs on the executors and nothing is shuffled.
 """
 
 from dataclasses import dataclass
@@ -40,8 +40,8 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows of `text` and their true `spans` (`kind`, `start`, `end`).
 
-    Of at most `training_spans` candidates, two thirds grow the trees. The rest calibrate them and set
-    each kind's threshold: the lowest, but not under one half, that reaches `precision` on them.
+    Of at most `training_spans` candidates, two thirds grow the trees. The rest calibrate them and
+    set each kind's threshold: the lowest, but not under one half, that reaches `precision` on them.
     """
     is_true = "t.kind = span.kind AND t.start = span.start AND t.end = span.end"
     candidates = examples.selectExpr("spans", f"explode({matches(PROPOSERS)}) AS span").selectExpr(
@@ -76,13 +76,13 @@ def default_span_model(spark: SparkSession) -> SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add to each row its `spans` and its `redacted` text, with `<kind>` in place of each span.
 
-    A span has `start` and `end` in code points (`end` exclusive), `kind`, `by_rule` and `score`, and
-    spans are in order of `start`. Those of the fixed rules all stay, even if they overlap. Another
-    gives way to an overlapping neighbour that is by rule or scores higher.
+    A span has `start` and `end` in code points (`end` exclusive), `kind`, `by_rule` and `score`,
+    and spans are in order of `start`. Those of the fixed rules all stay, even if they overlap.
+    Another gives way to an overlapping neighbour that is by rule or scores higher.
 
-    Rows are searched one by one, so null and repeated ids don't matter. A null text has no spans and
-    stays null, and an empty table gives no rows. Further columns pass through, unless they are named
-    like a result.
+    Rows are searched one by one, so null and repeated ids don't matter. A null text has no spans
+    and stays null, and an empty table gives no rows. Further columns pass through, unless they are
+    named like a result.
     """
     model = model or default_span_model(docs.sparkSession)
     found = f"sort_array(concat({_spans_by_rule()}, {_spans_by_model(model)}))"
@@ -126,12 +126,13 @@ def _spans_by_model(model: SpanModel) -> str:
 
 
 def _redacted() -> str:
-    """SQL for `text` without `spans`; overlapping ones are replaced together, under the first's kind.
+    """SQL for `text` without `spans`; overlapping ones go together, under the first's kind.
 
     With starts and ends each sorted, text is uncovered exactly from the n-th end to the next start.
     """
     piece = (
-        "IF(span.start < ends[n], '', array_join(slice(signs, ends[n] + 1, span.start - ends[n]), '')"
+        "IF(span.start < ends[n], '', "
+        "array_join(slice(signs, ends[n] + 1, span.start - ends[n]), '')"
         " || '<' || span.kind || '>')"
     )
     return let(

@@ -1,7 +1,7 @@
 """SQL that proposes spans of personal data in a `text`, and describes them for a classifier.
 
-The patterns are possessive or bounded and start only where a match can, so that their time is linear
-and they don't overflow the stack on long runs of digits or letters.
+The patterns are possessive or bounded and start only where a match can, so that their time is
+linear and they don't overflow the stack on long runs of digits or letters.
 """
 
 from collections.abc import Sequence
@@ -153,16 +153,18 @@ def feature_array() -> str:
 
 
 def matches(generators: Sequence[Generator]) -> str:
-    """SQL for the generators' matches in `text`: `kind`, `start`, `end`, `value`, `before`, `after`.
+    """SQL for all matches in `text`: `kind`, `start`, `end`, `value`, `before` and `after`.
 
-    Spark's functions give the matches and the gaps between them, so places are sums of their lengths.
+    Spark's functions give the matches and the gaps between them, so places are sums of their
+    lengths.
     """
     searches = []
     for generator in generators:
         pattern = literal(generator.pattern)
         searches.append(
             f"IF(({generator.needs}) AND text RLIKE {pattern}, struct('{generator.kind}' AS kind, "
-            f"regexp_extract_all(text, {pattern}, 0) AS found, split(text, {pattern}) AS gaps), NULL)"
+            f"regexp_extract_all(text, {pattern}, 0) AS found, "
+            f"split(text, {pattern}) AS gaps), NULL)"
         )
     spans = let(
         "transform(search.found, (value, n) -> struct(search.kind AS kind, "
@@ -187,7 +189,8 @@ def _running_sums(numbers: str) -> str:
         return f"aggregate({values}, array({first}), (sums, term) -> {append})"
 
     return let(
-        f"flatten(transform(blocks, (block, n) -> slice({scan('block', 'bases[n]')}, 2, {_SUM_BLOCK})))",
+        "flatten(transform(blocks, "
+        f"(block, n) -> slice({scan('block', 'bases[n]')}, 2, {_SUM_BLOCK})))",
         blocks=(
             f"transform(sequence(1, size({numbers}), {_SUM_BLOCK}), "
             f"place -> slice({numbers}, place, {_SUM_BLOCK}))"

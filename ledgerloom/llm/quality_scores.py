@@ -72,8 +72,8 @@ def score_quality(
     """Fit a model to at most `training_rows` of the labels, and give every row its `score`.
 
     The texts are read once and not shuffled. A null text is scored as an empty one, and rows with
-    null or repeated ids like any other. Without labels every score is one half. An empty table gives
-    no rows, and further columns are ignored.
+    null or repeated ids like any other. Without labels every score is one half. An empty table
+    gives no rows, and further columns are ignored.
     """
     features = stage(text_features(docs))
     return apply_quality_model(features, fit_quality_model(features, labels, training_rows))

@@ -69,7 +69,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word, symbol and repetition counts, and whether it is content enough to keep."""
+    """Each document's word, symbol and repetition counts, and whether it is kept as content."""
     return judge_documents(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop(
         "text", "line_is_content"
     )

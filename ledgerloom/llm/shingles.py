@@ -32,7 +32,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def min_hashes(sets: list[np.ndarray], length: int) -> np.ndarray:
-    """For each set its least member under `length` fixed permutations of 32 bits; zeros if empty."""
+    """Each set's least member under `length` fixed permutations of 32 bits; zeros if empty."""
     offsets = offsets_of(list(map(len, sets)))
     filled = np.flatnonzero(np.diff(offsets))
     members = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)

@@ -1,10 +1,10 @@
 """Removes long repeated passages, with a family of suffix arrays that grows batch by batch.
 
-Each batch gets a sparse suffix array (see `suffixes`), a table in order of the suffixes' first eight
-bytes and then of a fingerprint of their first `depth`, so that long matches are neighbours. It is
-merge-scanned against the existing levels, and then merges with any level of its own size class, as in
-Bentley and Saxe's logarithmic method. So n suffixes lie in at most log2(n) + 1 levels, and each is
-rewritten at most that often.
+Each batch gets a sparse suffix array (see `suffixes`), a table in order of the suffixes' first
+eight bytes and then of a fingerprint of their first `depth`, so that long matches are neighbours.
+It is merge-scanned against the existing levels, and then merges with any level of its own size
+class, as in Bentley and Saxe's logarithmic method. So n suffixes lie in at most log2(n) + 1 levels,
+and each is rewritten at most that often.
 
 Suffixes with the same context, as in copies of a document, are settled by its hash. Text is fetched
 only for matches whose contexts differ, to find the byte at which they part.
@@ -54,8 +54,8 @@ class SuffixIndex:
 
     Args:
         min_bytes: The shortest repeat. An existing index keeps its own.
-        contexts_per_task: The most contexts of one prefix that a task compares. The windows of a prefix
-            with more are counted one by one across the cluster.
+        contexts_per_task: The most contexts of one prefix that a task compares. The windows of a
+            prefix with more are counted one by one across the cluster.
     """
 
     def __init__(
@@ -92,8 +92,9 @@ class SuffixIndex:
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Cut from the indexed documents, all of which `docs` must hold, every repeated window.
 
-        Every occurrence goes, the first too. Returns per row `doc_id`, `n_bytes`, `removed` (maximal
-        byte ranges, `end` exclusive) and `remainder` (binary, as a cut may split a character).
+        Every occurrence goes, the first too. Returns per row `doc_id`, `n_bytes`, `removed`
+        (maximal byte ranges, `end` exclusive) and `remainder` (binary, as a cut may split a
+        character).
         """
         version = Version(self._spark, self._root)
         matches = version.read("matches").distinct()
@@ -150,10 +151,10 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def _sample(docs: DataFrame, shape: WindowShape) -> DataFrame:
-    """The sampled suffixes, and with a null `fingerprint` the runs that are already known to repeat.
+    """The sampled suffixes and, with a null `fingerprint`, the runs already known to repeat.
 
-    A context that a task meets several times is indexed once, as `repeated`. Periodic text, which has
-    an anchor in every period, thus adds only a few rows.
+    A context that a task meets several times is indexed once, as `repeated`. Periodic text, which
+    has an anchor in every period, thus adds only a few rows.
     """
 
     def sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -211,7 +212,8 @@ def _compare_in_tasks(contexts: DataFrame, shape: WindowShape) -> DataFrame:
         for batch in whole_groups(batches, "fingerprint"):
             which, skipped, windows = lone_windows(batch["bytes"], batch["lead"].to_numpy(), shape)
             owners = {name: batch[name].take(which) for name in (*ROW_KEY, "single")}
-            yield {**owners, "start": batch["start"].to_numpy()[which] + skipped, "windows": windows}
+            starts = batch["start"].to_numpy()[which] + skipped
+            yield {**owners, "start": starts, "windows": windows}
 
     by_prefix = contexts.repartition("fingerprint").sortWithinPartitions("fingerprint")
     runs = map_partitions(by_prefix, compare_contexts, f"{_RUN_SCHEMA}, single boolean")

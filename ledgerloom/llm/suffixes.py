@@ -2,9 +2,9 @@
 
 A window is a run of `length` bytes. Its anchor is the position, among its first `reach`, whose next
 eight bytes hash lowest. That depends on the window's content alone, so equal windows have their
-anchors at the same offset, and the suffixes there agree in at least `depth` bytes. Indexing only the
-anchors' suffixes therefore misses no repeat. Consecutive windows mostly share an anchor, and together
-they are that suffix's context.
+anchors at the same offset, and the suffixes there agree in at least `depth` bytes. Indexing only
+the anchors' suffixes therefore misses no repeat. Consecutive windows mostly share an anchor, and
+together they are that suffix's context.
 """
 
 from dataclasses import dataclass
@@ -51,7 +51,7 @@ def eight_bytes(data: np.ndarray, dtype: str) -> np.ndarray:
 def sample_suffixes(
     data: np.ndarray, offsets: np.ndarray, shape: WindowShape
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Share out all windows of the texts: each anchor, its first window and its number of windows."""
+    """Share out the texts' windows: each anchor, its first window and its number of windows."""
     n_windows = len(data) - shape.length + 1
     changes, anchors, previous = [np.empty(0, int)], [np.empty(0, int)], -1
     for first in range(0, n_windows, _WINDOWS_AT_ONCE):
@@ -69,7 +69,8 @@ def sample_suffixes(
     borders = np.unique(np.concatenate([changes, offsets, limits]))
     inside = borders[:-1] < limits[np.searchsorted(offsets, borders[:-1], side="right") - 1]
     starts = borders[:-1][inside]
-    return anchors[np.searchsorted(changes, starts, side="right") - 1], starts, np.diff(borders)[inside]
+    own_anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
+    return own_anchors, starts, np.diff(borders)[inside]
 
 
 def lone_windows(
@@ -79,8 +80,8 @@ def lone_windows(
 
     `leads` are the bytes of each context before its anchor. The contexts are sorted by what follows
     the anchor, and again by what precedes it, read backwards. Two windows that start `lead` bytes
-    before their anchors are equal if neither order has a shorter common prefix between them than the
-    window has bytes on that side.
+    before their anchors are equal if neither order has a shorter common prefix between them than
+    the window has bytes on that side.
     """
     data, offsets = flatten(contexts)
     n, sizes, middle = len(leads), np.diff(offsets), shape.reach - 1

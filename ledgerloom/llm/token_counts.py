@@ -4,7 +4,8 @@ A huge text is cut into overlapping chunks, which are encoded apart and with off
 a chunk's tokens may be wrong, so neighbours are spliced at a stable boundary that both have: the
 place between a word and a following space or line feed. If no token of the vocabulary spans such a
 place, which is checked, then the tokens on either side don't depend on the other side. A text with
-an overlap that has no such boundary is cut again with wider overlaps, until at worst it is one chunk.
+an overlap that has no such boundary is cut again with wider overlaps, until at worst it is one
+chunk.
 """
 
 import re
@@ -37,9 +38,9 @@ def count_tokens(
 ) -> DataFrame:
     """`doc_id`, `n_bytes`, `n_tokens` and `n_chunks` for every row.
 
-    The counts are those that the tokenizer's library gives for the whole text. A null text counts as
-    empty, rows with null or repeated ids are counted like any other, an empty table gives no rows,
-    and further columns are ignored.
+    The counts are those that the tokenizer's library gives for the whole text. A null text counts
+    as empty, rows with null or repeated ids are counted like any other, an empty table gives no
+    rows, and further columns are ignored.
 
     Args:
         tokenizer: The path of a tokenizer file.
@@ -92,7 +93,8 @@ def _encode_chunks(texts: DataFrame, tokenizer: str, step: int, overlap: int) ->
                 found[end].append([(chunk * step + place, before) for place, before in stable])
         return {"row": batch["row"], "chunk": batch["chunk"], **found}
 
-    chunks = map_texts(texts.select("row", "text"), cut_chunks, "row bigint, chunk int, text string")
+    schema = "row bigint, chunk int, text string"
+    chunks = map_texts(texts.select("row", "text"), cut_chunks, schema)
     return map_texts(chunks.repartition("row", "chunk"), encode_chunks, _ENCODED_CHUNKS)
 
 

@@ -1,10 +1,10 @@
 """A corpus as one entropy-coded stream of token ids, in order of `doc_id`.
 
-The stream is cut into segments of whole documents. A segment has one static frequency table, counted
-over all of its ids and shared by its blocks, each of which decodes without the others (see `rans`).
-Segments are the rows of uncompressed Parquet files, so that Spark commits them safely on any file
-system and readers skip those outside a range of ids. `_store.json` is written last and says where
-each shard starts in the stream.
+The stream is cut into segments of whole documents. A segment has one static frequency table,
+counted over all of its ids and shared by its blocks, each of which decodes without the others (see
+`rans`). Segments are the rows of uncompressed Parquet files, so that Spark commits them safely on
+any file system and readers skip those outside a range of ids. `_store.json` is written last and
+says where each shard starts in the stream.
 """
 
 from collections.abc import Iterator
@@ -52,8 +52,8 @@ def write_token_store(
     """Tokenize every text, append `end_id`, and store the ids at a path that is not yet taken.
 
     The texts are shuffled and tokenized once. A null or empty text is just the end id. Every row is
-    a document: null ids come last, and rows with one id follow each other in a fixed order. An empty
-    table gives an empty store, and further columns are ignored.
+    a document: null ids come last, and rows with one id follow each other in a fixed order. An
+    empty table gives an empty store, and further columns are ignored.
 
     Args:
         tokenizer: The path of a tokenizer file.

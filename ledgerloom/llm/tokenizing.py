@@ -102,7 +102,8 @@ class _WordMemo:
             for _ in range(min(len(learned), len(self._known))):
                 self._known.popitem()
         self._known.update(learned)
-        return pa.array([ids or learned[word] for word, ids in zip(words, found)], pa.large_binary())
+        encoded = [ids or learned[word] for word, ids in zip(words, found)]
+        return pa.array(encoded, pa.large_binary())
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Words with a border in front of their space are encoded many to a text, to save calls."""

@@ -1,4 +1,4 @@
-"""What the corpus queries must return, computed in the most direct way from `(doc_id, text)` records."""
+"""What the corpus queries must return, computed directly from `(doc_id, text)` records."""
 
 import hashlib
 import re
@@ -90,7 +90,9 @@ def quality_verdicts(records):
 def removed_bytes(records, length):
     """Each text's bytes, and for each of them whether a repeated window covers it."""
     texts = [(text or "").encode() for _, text in records]
-    windows = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts
+    ]
     seen = Counter(window for own in windows for window in own)
     for text, own in zip(texts, windows):
         gone = bytearray(len(text))
@@ -165,7 +167,11 @@ _RULES = {
 def personal_data(records):
     for doc_id, text in records:
         found = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+            [
+                f"{kind}:{match.start()}:{match.end()}"
+                for match in re.finditer(pattern, text or "")
+                if valid(match[0])
+            ]
             for kind, (pattern, valid) in _RULES.items()
         ]
         yield doc_id, *map(len, found), sha256(",".join(sum(found, [])))

@@ -81,7 +81,7 @@ def corpus(spark, records):
 
 
 def write_tables(folder, documents, benchmark=(), labels=()):
-    """A data folder, with `(item_id, text)` records as the benchmark and `(doc_id, quality)` labels."""
+    """A data folder; benchmark records are `(item_id, text)` and labels `(doc_id, quality)`."""
     pq.write_table(with_clashing_columns(table(documents)), folder / "documents.parquet")
     items = table(benchmark).rename_columns(["item_id", "text"])
     pq.write_table(items, folder / "benchmark.parquet")

@@ -1,4 +1,4 @@
-"""Near copies, shared lines and repeated passages, on the paths that large or changing corpora take."""
+"""Near copies, shared lines and repeated passages, as in large or changing corpora."""
 
 import random
 
@@ -87,7 +87,8 @@ def test_deleting_documents_gives_their_lines_back(spark, as_if_large, tmp_path,
 
     def check():
         expected = ((n, "\n".join(kept)) for n, _, kept in brute_force.kept_lines(present))
-        assert rows(index.deduplicate(corpus(spark, present)), "doc_id", "text") == in_order(expected)
+        found = index.deduplicate(corpus(spark, present))
+        assert rows(found, "doc_id", "text") == in_order(expected)
 
     insert(documents([*range(10, 50), None]))
     insert(documents([1, 2, 60]))

@@ -20,10 +20,12 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus_dir, t
         kept.append(rows(docs, "doc_id", "text"))
     raw, content, shortened, distinct, clean = kept
 
-    passing = [row for row, measures in zip(raw, brute_force.quality_verdicts(raw)) if not measures[-1]]
+    verdicts = zip(raw, brute_force.quality_verdicts(raw))
+    passing = [row for row, (*_, failed) in verdicts if not failed]
     assert Counter(content) <= Counter(passing) and len(content) >= 0.85 * len(passing)
 
-    assert shortened == in_order((n, "\n".join(rest)) for n, _, rest in brute_force.kept_lines(content))
+    remainders = brute_force.kept_lines(content)
+    assert shortened == in_order((n, "\n".join(rest)) for n, _, rest in remainders)
 
     groups = list(brute_force.near_duplicates(shortened))
     assert len(distinct) == round(sum(1 / size for *_, size in groups))

@@ -70,7 +70,8 @@ def test_training_learns_from_partial_labels_that_neighbours_agree():
     model = fit_crf(list(zip(features, shown))[:200], ChainCrf(np.zeros(1), np.zeros((2, 2))))
     decoded = model.viterbi(features[200:].reshape(-1, 1), np.arange(0, 2001, 20))
     one_by_one = features[200:].ravel() > 0
-    assert (decoded == truth[200:].ravel()).mean() > 0.9 > (one_by_one == truth[200:].ravel()).mean()
+    held_out = truth[200:].ravel()
+    assert (decoded == held_out).mean() > 0.9 > (one_by_one == held_out).mean()
 
 
 def test_the_share_of_content_decides(spark):
@@ -104,4 +105,5 @@ def test_lines_labelled_by_hand_replace_the_rules(spark):
 def test_verdicts_agree_with_the_quality_labels(spark, sample_dir):
     labels = dict(read_records(sample_dir, "labels"))
     judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").collect()
-    assert np.mean([row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]) > 0.98
+    agreed = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
+    assert np.mean(agreed) > 0.98

@@ -35,7 +35,8 @@ def test_windows_of_every_length_are_found_among_tied_fingerprints(spark, any_si
     chance = random.Random(8)
 
     def text(count):
-        return "".join(chance.choice("aAbÉ") + chance.choice([" ", ", ", "_\n"]) for _ in range(count))
+        letters, gaps = chance.choices("aAbÉ", k=count), chance.choices([" ", ", ", "_\n"], k=count)
+        return "".join(letter + gap for letter, gap in zip(letters, gaps))
 
     benchmark = [(size, text(size)) for size in [*range(2, 14), 300]] + [(1, "É"), (0, "é")]
     records = [(n, text(chance.randint(0, 120))) for n in range(50)]
@@ -97,4 +98,5 @@ def test_fixed_rules_match_their_plain_patterns(spark, tmp_path):
 @pytest.mark.parametrize("unit", ["7", "7 ", "a", "a.", "+1("])
 def test_long_runs_neither_overflow_nor_stall(spark, unit):
     text = unit * 100_000 + " x@example.org"
-    assert rows(find_personal_data(corpus(spark, [(1, text)])), "right(redacted, 8)") == [(" <email>",)]
+    found = find_personal_data(corpus(spark, [(1, text)]))
+    assert rows(found, "right(redacted, 8)") == [(" <email>",)]

@@ -91,7 +91,8 @@ def test_a_store_of_many_shards_segments_and_blocks(spark, tmp_path):
     sizes = {"shard_bytes": 15_000, "segment_bytes": 4000, "block_tokens": 300}
     with pytest.raises(MissingInputError):
         read_token_store(spark, str(path))
-    write_token_store(corpus(spark, records), str(path), tokenizer_file(TOKENIZER), end_id=0, **sizes)
+    docs = corpus(spark, records)
+    write_token_store(docs, str(path), tokenizer_file(TOKENIZER), end_id=0, **sizes)
 
     expected, start = [], 0
     for doc_id, text in sorted(records):
