@@ -1,18 +1,24 @@
-"""Suggesting an entry's category from its memo, supplier, type and size, by naive Bayes."""
+"""Suggesting an entry's category from its memo, supplier, type and size, by naive Bayes.
+
+The model is two tables of counts, per clue and label and per label. Entries are scored by joining
+them, so there is no limit on the number of clues or labels.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.errors import MissingInputError
-from ledgerloom.functions.sql import literals
+from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.text import fold, present_or_null
+from ledgerloom.operators.joins import lookup
+from ledgerloom.storage.versions import Version
+
+SMOOTHING = 0.1
 
-# The model keeps this many of the commonest clues, which bounds its size for any ledger.
-VOCABULARY_SIZE = 2**16
+# Every entry has this clue, so every label is a candidate for it.
+_ALWAYS = "entry"
+
+# Logarithms are added as integers of this unit, so that the order of adding can't change a result.
+_UNIT = 1e-9
 
 
 def _words(cell: str) -> str:
@@ -39,32 +45,63 @@ def with_clues(entries: DataFrame) -> DataFrame:
     return worded.selectExpr(
         "* EXCEPT (_memo, _supplier)",
         f"{present_or_null('codigo_categoria')} AS booked_category",
-        f"array_append({clues}, 'entry') AS clues",
+        f"array_append({clues}, '{_ALWAYS}') AS clues",
     )
 
 
 def fit(training: DataFrame, model: str) -> None:
-    """Learn `booked_category` from `clues`, and store the model at the new path `model`."""
+    """Learn `booked_category` from `clues`, and store the model at the path `model`."""
     if training.isEmpty():
         raise MissingInputError("There is no categorised entry to learn from")
-    stages = [
-        StringIndexer(inputCol="booked_category", outputCol="label"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.1),
-    ]
-    Pipeline(stages=stages).fit(training).save(model)
+    store = Version(training.sparkSession, model)
+    uses = training.selectExpr("booked_category AS label", "explode(clues) AS clue")
+    counts = store.replace("clues", uses.groupBy("clue", "label").count())
+    entries = f"sum(IF(clue = '{_ALWAYS}', count, 0)) AS entries"
+    per_label = exprs("sum(count) AS clue_uses", entries)
+    store.replace("labels", counts.groupBy("label").agg(*per_label))
+    store.notes["vocabulary"] = counts.select("clue").distinct().count()
+    store.commit()
 
 
 def suggest(entries: DataFrame, model: str) -> DataFrame:
-    """Add the stored model's `suggested_category` and its `confidence`. This needs no shuffle."""
-    stored = PipelineModel.load(model)
-    labels = f"array({literals(stored.stages[0].labelsArray[0])})"
-    predicted = PipelineModel(stored.stages[1:]).transform(entries)
-    return predicted.select(
-        *entries.columns,
-        F.expr(f"{labels}[int(prediction)] AS suggested_category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    """Add the stored model's `suggested_category` and its `confidence` to entries with a `row_no`.
+
+    A label's score starts as if it had seen none of the entry's known clues. Only the pairs of clue
+    and label that did occur are joined, and each adds its `lift`. Ties go to the greatest label.
+    """
+    store = Version(entries.sparkSession, model)
+    lift = f"bigint(log1p(count / {SMOOTHING}D) / {_UNIT}) AS lift"
+    clues = (
+        store.read("clues")
+        .groupBy("clue")
+        .agg(*exprs(f"collect_list(struct(label, {lift})) AS lifts", "sum(count) AS uses"))
+    )
+    labels = store.read("labels").selectExpr(
+        "label", "entries", f"-ln(clue_uses / {SMOOTHING}D + {store.notes['vocabulary']}) AS unseen"
+    )
+    own_clues = entries.selectExpr("row_no", "explode(clues) AS clue")
+    lifted = (
+        lookup(own_clues, clues, ["clue"], spread_by="row_no", weight="uses", how="inner")
+        .selectExpr("row_no", "posexplode(lifts) AS (place, pair)")
+        .groupBy("row_no", "pair.label")
+        .agg(*exprs("sum(pair.lift) AS lift", "count_if(place = 0) AS known"))
+    )
+    score = f"ln(c.entries) + known * c.unseen + c.lift * {_UNIT}"
+    scored = f"struct({score} AS score, c.label AS label)"
+    odds = "aggregate(ranked, 0D, (total, c) -> total + exp(c.score - ranked[0].score))"
+    suggestions = (
+        lookup(lifted, labels, ["label"], spread_by="row_no", weight="entries")
+        .groupBy("row_no")
+        .agg(
+            *exprs(
+                "collect_list(struct(label, entries, unseen, lift)) AS rivals",
+                "sum(known) AS known",
+            )
+        )
+        .selectExpr("row_no", f"sort_array(transform(rivals, c -> {scored}), false) AS ranked")
+        .selectExpr("row_no", "ranked[0].label AS suggested_category", f"1 / {odds} AS confidence")
     )
+    return entries.join(suggestions, "row_no")
 
 
 def accuracy(suggestions: DataFrame) -> dict[str, float | None]:

@@ -1,20 +1,18 @@
 """Grouping institutions by the mix of categories that their payments fall under."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import exprs, literals
+from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.text import is_present
 from ledgerloom.operators.entries import payments
 from ledgerloom.operators.joins import lookup, with_group_totals
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.storage.scratch import stage
 
-# K-means gets one axis for each of this many of the commonest codes. Rarer codes share as many
-# again by hash. The reported distances are always over the exact codes.
-_OWN_AXES = 128
-
 _MAX_ITERATIONS = 100
 
 
@@ -39,31 +37,29 @@ def peer_groups(entries: DataFrame, groups: int = 5, min_payments: int = 20) ->
 
 
 def _cluster(shares: DataFrame, groups: int) -> DataFrame:
-    """Each institution's `peer_group` by k-means, and a `mix` id that equal mixes share."""
-    usage = shares.groupBy("code").count().orderBy(F.desc("count"), "code").take(_OWN_AXES)
-    if not usage:
+    """Each institution's `peer_group` by k-means, and a `mix` id that equal mixes share.
+
+    Every code is an axis of its own, and the mixes are sparse vectors.
+    """
+    axes = number_rows(shares.groupBy("code").count(), ["code"], "axis", after=-1)
+    n_axes = axes.count()
+    if not n_axes:
         return shares.selectExpr("instituicao", "0L AS mix", "1 AS peer_group")
-    axes = len(usage) if len(usage) < _OWN_AXES else 2 * _OWN_AXES
-    own_axis = f"nullif(array_position(array({literals(row.code for row in usage)}), code), 0)"
-    axis = f"int(coalesce({own_axis}, {_OWN_AXES} + 1 + pmod(hash(code), {_OWN_AXES})))"
-    mixes = stage(
-        shares.groupBy("instituicao", F.expr(f"{axis} AS axis"))
-        .agg(
-            *exprs(
-                "double(sum(CAST(share AS DECIMAL(18,17)))) AS share",
-                "bit_xor(xxhash64(code, share)) AS mix",
-            )
-        )
+    mixes = (
+        lookup(shares, axes, ["code"], spread_by="instituicao", weight="count")
         .groupBy("instituicao")
         .agg(
             *exprs(
-                "map_from_entries(collect_list(struct(axis, share))) AS shares",
-                "bit_xor(mix) AS mix",
+                "sort_array(collect_list(struct(axis, share))) AS parts",
+                "bit_xor(xxhash64(code, share)) AS mix",
             )
         )
     )
-    point = F.expr(f"transform(sequence(1, {axes}), axis -> coalesce(shares[axis], 0D))")
-    points = mixes.withColumn("features", array_to_vector(point))
+    # No SQL function builds a sparse vector, but one can be read from its JSON form.
+    vector = f"struct(0 AS type, {n_axes} AS size, parts.axis AS indices, parts.share AS values)"
+    schema = StructType().add("features", VectorUDT())
+    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS features))"), schema)
+    points = stage(mixes.select("instituicao", "mix", parsed["features"].alias("features")))
     model = KMeans(k=groups, seed=1, maxIter=_MAX_ITERATIONS, tol=1e-5).fit(points)
     return model.transform(points).selectExpr("instituicao", "mix", "prediction + 1 AS peer_group")
 

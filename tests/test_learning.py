@@ -151,3 +151,26 @@ def test_equal_mixes_share_a_group_and_small_institutions_have_none(spark):
     group = dict(rows(peers.peer_groups(entries, min_payments=2), "instituicao", "peer_group"))
     assert group.keys() == set("ABC") and group["A"] == group["B"] != group["C"]
     assert rows(peers.peer_groups(entries, min_payments=9)) == []
+
+
+def test_a_clue_rarer_than_seventy_thousand_others_decides(spark, tmp_path):
+    common = spark.range(4).selectExpr(
+        "IF(id < 2, 'a', 'b') AS booked_category",
+        "array_append(transform(sequence(1, 70000), n -> string(n)), 'entry') AS clues",
+    )
+    rare = spark.sql("VALUES ('a', array('only a', 'entry')), ('b', array('only b', 'entry'))")
+    categories.fit(common.union(rare), str(tmp_path))
+    asked = rare.selectExpr("ascii(col1) AS row_no", "col2 AS clues")
+    answers = rows(categories.suggest(asked, str(tmp_path)), "row_no", "suggested_category")
+    assert answers == [(ord("a"), "a"), (ord("b"), "b")]
+
+
+def test_rare_codes_separate_the_peer_groups(spark):
+    paid = spark.range(50).selectExpr(
+        "string(id) AS instituicao",
+        "explode(concat(sequence(1, 200), array_repeat(int(1000 + id % 5), 60))) AS code",
+    )
+    entries = paid.selectExpr("*", "string(code) AS codigo_categoria", "-1 AS signed_amount")
+    groups = peers.peer_groups(entries)
+    found = set(rows(groups, "instituicao % 5", "peer_group", "distance < 1e-6"))
+    assert len(found) == len({group for _, group, at_mean in found if at_mean}) == 5
