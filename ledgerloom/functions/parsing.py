@@ -1,18 +1,37 @@
 """Strict readers for ledger cells. Text that doesn't fit gives null and never fails a job."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from ledgerloom.functions.sql import literal
-from ledgerloom.functions.text import fold_upper
+from ledgerloom.functions.text import folded_choice
 
 _YEAR = r"(?:19|20)\d\d"
 _TIME_SHAPE = rf"\A(?:\d\d?/\d\d?/{_YEAR}|{_YEAR}-\d\d-\d\d)(?: \d\d:\d\d(?::\d\d)?)?\z"
 _USUAL_TIME_SHAPE = r"\A\d\d/\d\d/20\d\d(?: \d\d:\d\d:\d\d)?+\z"
 
 
-def parse_time(cell: str) -> str:
+@dataclass(frozen=True)
+class Notation:
+    """How a ledger writes dates (see `parse_time`) and amounts."""
+
+    date_formats: tuple[str, ...] = ()
+    decimal_mark: str = ","
+
+
+def parse_time(cell: str, formats: Sequence[str] | None = None) -> str:
     """`d/M/yyyy` or `yyyy-MM-dd` in 1900 to 2099, with an optional `HH:mm[:ss]`.
 
-    The result is a clock time without a zone, so the session's time zone can't shift it.
+    `formats` are Spark datetime patterns to try in turn instead. The result is a clock time without
+    a zone, so the session's time zone can't shift it.
     """
+    if formats:
+        attempts = " ".join(
+            f"WHEN try_to_timestamp({cell}, {pattern}) IS NOT NULL "
+            f"THEN to_timestamp_ntz({cell}, {pattern})"
+            for pattern in map(literal, formats)
+        )
+        return f"CASE {attempts} END"
     text = f"trim({cell})"
     year_first = rf"regexp_replace({text}, r'\A(\d+)/(\d+)/(\d+)', '$3-$2-$1')"
     # Nine cells in ten have the usual fixed-width shape, which is rearranged far more cheaply.
@@ -53,7 +72,7 @@ def entry_sign(entry_type: str) -> str:
     # Nearly every entry has one of the two usual spellings and is spared the folding.
     return (
         f"CASE {entry_type} WHEN 'Entrada' THEN 1 WHEN 'Saida' THEN -1 "
-        f"ELSE map('ENTRADA', 1, 'SAIDA', -1)[trim({fold_upper(entry_type)})] END"
+        f"ELSE {folded_choice(entry_type, {'ENTRADA': 1, 'SAIDA': -1})} END"
     )
 
 

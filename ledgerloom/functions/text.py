@@ -1,8 +1,12 @@
 """Folding, cleansing and the notion of a missing cell."""
 
 import string
+import unicodedata
+from collections.abc import Mapping
+from functools import cache
+from itertools import chain, groupby
 
-from ledgerloom.functions.sql import literal, literals
+from ledgerloom.functions.sql import Value, literal, literals
 from ledgerloom.ledger import DEFAULT_MEMBERS, NULL_TOKENS
 
 
@@ -31,6 +35,45 @@ def fold_upper(text: str) -> str:
     return f"translate({fold(text)}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
+@cache
+def _ascii_folds() -> dict[str, str]:
+    """What is left of each non-ASCII character that doesn't fold to nothing.
+
+    All such characters lie in Unicode's first two planes.
+    """
+    composed = filter(unicodedata.decomposition, map(chr, range(0x80, 0x20000)))
+    decomposed = {c: unicodedata.normalize("NFKD", c) for c in composed}
+    folds = {c: parts.encode("ascii", "ignore").decode() for c, parts in decomposed.items()}
+    return {character: rest for character, rest in folds.items() if rest}
+
+
+@cache
+def _vanishing_characters() -> str:
+    """A pattern for the characters that fold to nothing."""
+    runs = groupby(enumerate(_ascii_folds()), lambda pair: ord(pair[1]) - pair[0])
+    ranges = ([character for _, character in run] for _, run in runs)
+    return rf"[^\x00-\x7F{''.join(f'{run[0]}-{run[-1]}' for run in ranges)}]+"
+
+
+def folded_choice(text: str, outcomes: Mapping[str, Value]) -> str:
+    """The outcome of the word in capitals that the folded, trimmed text spells; else null.
+
+    Unlike `fold` this is deterministic, so filters can move below it. It stays exact because only
+    the characters that vanish or that could be part of one of the words need to be folded.
+    """
+    folds = {character: rest.upper() for character, rest in _ascii_folds().items()}
+    parts = {c: rest for c, rest in folds.items() if rest.strip(" ") in " ".join(outcomes)}
+    folded = f"regexp_replace({text}, {literal(_vanishing_characters())}, '')"
+    letters = dict(zip(string.ascii_lowercase, string.ascii_uppercase))
+    for character, rest in parts.items():
+        if len(rest) == 1:
+            letters[character] = rest
+        else:
+            folded = f"replace({folded}, '{character}', '{rest}')"
+    folded = f"translate({folded}, '{''.join(letters)}', '{''.join(letters.values())}')"
+    return f"map({literals(chain.from_iterable(outcomes.items()))})[trim({folded})]"
+
+
 def plain_name(text: str) -> str:
     """A name reduced to A-Z and 0-9, so that case, accents and punctuation don't tell it apart."""
     return f"regexp_replace({fold_upper(text)}, '[^A-Z0-9]+', '')"

@@ -1,15 +1,15 @@
 """The cash-flow star: eight dimensions around one fact row per ledger entry."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.parsing import parse_amount
-from ledgerloom.functions.sql import literal
+from ledgerloom.functions.parsing import Notation, entry_sign, parse_amount, parse_time
+from ledgerloom.functions.sql import literal, with_sql_columns
 from ledgerloom.ledger import DEFAULT_MEMBERS
-from ledgerloom.model.dimensions import CATEGORY, STAR_DIMENSIONS, TIME
+from ledgerloom.model.dimensions import CATEGORY, ENTRY_TYPE, STAR_DIMENSIONS, TIME
 from ledgerloom.model.members import Dimension, Members
 from ledgerloom.operators.entries import with_periods_and_signs
 from ledgerloom.storage.layers import require_columns
@@ -66,8 +66,11 @@ class Star:
         They carry the institution, the entry type and the labels of the dimension `tables` named.
         """
         labelled = self.fact.drop("fk_categoria")
-        for table in dict.fromkeys(("dim_tipo_lancamento", "dim_instituicao", *tables)):
-            labelled = labelled.join(self.dimensions[table].drop("data"), key_of(table), "left")
+        for table in dict.fromkeys((ENTRY_TYPE.table, "dim_instituicao", *tables)):
+            labels = self.dimensions[table].drop("data")
+            if table == ENTRY_TYPE.table:
+                labels = with_sql_columns(labels, sinal=entry_sign(labels.columns[1]))
+            labelled = labelled.join(labels, key_of(table), "left")
         parsed = labelled.selectExpr("* EXCEPT (valor)", "CAST(valor AS DECIMAL(18,2)) AS amount")
         return with_periods_and_signs(parsed.withColumnsRenamed(_LEDGER_NAMES))
 
@@ -76,7 +79,7 @@ def build_star(
     silver: DataFrame,
     run_time: datetime,
     dimensions: Sequence[Dimension] = STAR_DIMENSIONS,
-    decimal_mark: str = ",",
+    notation: Notation = Notation(),
 ) -> Star:
     """Model Silver as a star. Repeated entries stay, and amounts keep the export's own sign.
 
@@ -84,7 +87,8 @@ def build_star(
     """
     needed = [*_FACT_CELLS, *(cell for dimension in dimensions for cell in dimension.cells)]
     require_columns(silver, needed, "Silver")
-    members = Members(silver, dimensions)
+    time = replace(TIME, member=parse_time("data_lancamento", notation.date_formats))
+    members = Members(silver, [time if d == TIME else d for d in dimensions])
 
     columns = ["row_no"]
     if TIME in dimensions:
@@ -95,7 +99,7 @@ def build_star(
             columns.append(f"{CATEGORY.member_column} AS fk_categoria")
     fact = members.lookup_keys(silver.select(*needed)).selectExpr(
         *columns,
-        f"{parse_amount('valor', decimal_mark)} AS valor",
+        f"{parse_amount('valor', notation.decimal_mark)} AS valor",
         "historico",
         "numero_documento",
         f"{literal(run_time)} AS data_hora_coleta",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.parsing import parse_date, parse_id, parse_time
-from ledgerloom.functions.sql import literal, with_sql_columns
+from ledgerloom.functions.sql import let, literal, with_sql_columns
 from ledgerloom.functions.text import present_or_null
 from ledgerloom.ledger import BEGINNING, DETAIL_CELLS, LEDGER_CELLS
 from ledgerloom.model import dimensions as dims
@@ -71,9 +71,10 @@ def build_wide_star(silver: DataFrame, rules: RuleBook, run_time: datetime) -> S
         enriched = enrich(tables[dimension.table])
         tables[dimension.table] = enriched.selectExpr("*", *_PRESENT_STATE.get(dimension, ()))
 
-    # Parsing first keeps it out of the generated method that holds the nine joins, which would
-    # otherwise grow too large for the JVM to compile and run at half the speed.
+    # Parsing comes first and holds a lambda, which Spark compiles apart from its neighbours. Fused
+    # with the nine joins it would be too large for the JVM to compile, and run at half the speed.
     readers = _NUMBER_READERS | _DETAIL_READERS
+    readers["historico"] = lambda cell: let(present_or_null("memo"), memo=cell)
     parsed = with_sql_columns(ledger, **{cell: read(cell) for cell, read in readers.items()})
     fact = members.lookup_keys(typed_entries(parsed)).selectExpr(
         "row_no",

@@ -70,16 +70,7 @@ def parse_dates(
     By default the ledger's own day-first and ISO forms are read. `formats` are Spark datetime
     patterns to try in turn instead; the format is never guessed from the data.
     """
-
-    def by_formats(cell: str) -> str:
-        attempts = " ".join(
-            f"WHEN try_to_timestamp({cell}, {pattern}) IS NOT NULL "
-            f"THEN to_timestamp_ntz({cell}, {pattern})"
-            for pattern in map(literal, formats)
-        )
-        return f"CASE {attempts} END"
-
-    return _rewrite(df, columns, by_formats if formats else parse_time)
+    return _rewrite(df, columns, lambda cell: parse_time(cell, formats))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,22 +15,35 @@ def typed_entries(ledger: DataFrame, decimal_mark: str = ",") -> DataFrame:
 
     These are `entry_time`, `entry_date`, `month_start`, `amount` (with the export's own sign),
     `sinal` and `signed_amount`, each null where its cell can't be read. Columns that a job leaves
-    unused are never computed. To have a filter on text cells reach the scan, apply it first.
+    unused are never computed, and filters on the text cells still reach the scan.
     """
     parsed = with_sql_columns(
-        ledger, entry_time=parse_time("data_lancamento"), amount=parse_amount("valor", decimal_mark)
+        ledger,
+        entry_time=parse_time("data_lancamento"),
+        amount=parse_amount("valor", decimal_mark),
+        sinal=entry_sign("tipo"),
     )
     return with_periods_and_signs(parsed)
 
 
 def with_periods_and_signs(parsed: DataFrame) -> DataFrame:
-    """Complete the typed columns of entries that have `entry_time`, `amount` and `tipo`."""
-    dated = with_sql_columns(parsed, entry_date="date(entry_time)", sinal=entry_sign("tipo"))
+    """Complete the typed columns of entries that have `entry_time`, `amount` and `sinal`."""
+    dated = with_sql_columns(parsed, entry_date="date(entry_time)")
     return with_sql_columns(
         dated, month_start="trunc(entry_date, 'month')", signed_amount=apply_sign("amount", "sinal")
     )
 
 
+def where_parsed(entries: DataFrame, column: str, condition: str) -> DataFrame:
+    """Filter by a condition on a parsed column.
+
+    A generator keeps the optimiser from copying the parsing into the filter, and still lets filters
+    on other columns pass.
+    """
+    pinned = entries.selectExpr(f"* EXCEPT ({column})", f"stack(1, {column}) AS {column}")
+    return pinned.where(condition)
+
+
 def with_problem(entries: DataFrame) -> DataFrame:
     """Add `problem`: the first reason why a typed entry can't be booked, null for a sound one."""
     return entries.selectExpr(
@@ -45,14 +58,15 @@ def with_problem(entries: DataFrame) -> DataFrame:
 
 def movements(entries: DataFrame) -> DataFrame:
     """The typed entries that move money, with their `side` ('in' or 'out') and their `size`."""
-    return entries.where("signed_amount <> 0").selectExpr(
+    return where_parsed(entries, "signed_amount", "signed_amount <> 0").selectExpr(
         "*", "IF(signed_amount > 0, 'in', 'out') AS side", "abs(signed_amount) AS size"
     )
 
 
 def payments(entries: DataFrame) -> DataFrame:
     """The typed entries that pay money out, with their `size`."""
-    return entries.where("signed_amount < 0").selectExpr("*", "-signed_amount AS size")
+    paid = where_parsed(entries, "signed_amount", "signed_amount < 0")
+    return paid.selectExpr("*", "-signed_amount AS size")
 
 
 def filter_period(
@@ -60,16 +74,30 @@ def filter_period(
 ) -> DataFrame:
     """The entries dated `start` to `end`, both days included, with their `entry_time`.
 
-    If a table of `institutions` is given, only the entries of those named in it are kept.
+    If a table of `institutions` is given, only the entries of those named in it are kept. A ledger
+    that is typed already is filtered on `entry_date`, which lets stored files be skipped. In a text
+    ledger, only the dates that name one of the period's years are parsed.
     """
-    # A generator keeps the optimiser from copying the parsing into each half of the filter.
-    dated = ledger.selectExpr("*", f"stack(1, {parse_time('data_lancamento')}) AS entry_time")
-    inside = dated.where(f"CAST(entry_time AS DATE) BETWEEN {literal(start)} AND {literal(end)}")
+    period = f"BETWEEN {literal(start)} AND {literal(end)}"
+    if "entry_date" in ledger.columns:
+        inside = ledger.where(f"entry_date {period}")
+    else:
+        years = (f"contains(data_lancamento, '{digits}')" for digits in _year_marks(start, end))
+        likely = ledger.where(" OR ".join(years) or "false")
+        dated = with_sql_columns(likely, entry_time=parse_time("data_lancamento"))
+        inside = where_parsed(dated, "entry_time", f"date(entry_time) {period}")
     if institutions is None:
         return inside
     return inside.join(institutions.select("instituicao"), "instituicao", "left_semi")
 
 
+def _year_marks(start: date, end: date) -> range:
+    """Digits of which every date in a period holds some: its years or, of many, their centuries."""
+    if end.year - start.year < 5:
+        return range(start.year, end.year + 1)
+    return range(max(start.year // 100, 19), min(end.year // 100, 20) + 1)
+
+
 def dedupe_entries(ledger: DataFrame, columns: list[str]) -> DataFrame:
     """Keep `columns` of the first copy of every entry, and say whether its copies disagree.
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.labels import category_level
 from ledgerloom.functions.money import CASH_FLOW, CASH_FLOW_TOTALS, money, total
-from ledgerloom.functions.sql import exprs
+from ledgerloom.functions.sql import exprs, struct_of
+from ledgerloom.functions.text import defaulted
 from ledgerloom.model.dimensions import CATEGORY
-from ledgerloom.model.members import first_entries
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import with_group_totals
 
 _TOTALS = ("sum(entries) AS entries", *CASH_FLOW_TOTALS)
 _LEVELS = ["nivel_1", "nivel_2", "nivel_3"]
@@ -18,21 +18,21 @@ _LEVELS = ["nivel_1", "nivel_2", "nivel_3"]
 def _by_star_category(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Cash flow per group and item, with the category under which the star files that item.
 
-    The entries are reduced first, so the category is looked up once per group and not per entry.
+    The one scan reduces the entries, keeping apart the categories that an item was booked under and
+    where each is first seen. The star's category is then chosen among the reduced rows.
     """
-    flows = entries.groupBy(*exprs(*groups, f"{CATEGORY.member} AS codigo_item")).agg(
-        *exprs("count(*) AS entries", *CASH_FLOW)
-    )
-    categories = first_entries(entries, [CATEGORY]).selectExpr(
-        "entries AS item_entries", *CATEGORY.attributes
-    )
-    return lookup(
-        flows,
-        categories.select("codigo_item", "codigo_categoria", "descricao_categoria", "item_entries"),
-        ["codigo_item"],
-        spread_by=", ".join(flows.columns[: len(groups)]),
-        weight="item_entries",
+    flows = entries.groupBy(
+        *exprs(*groups, f"{CATEGORY.member} AS codigo_item"), "codigo_categoria", "categoria"
+    ).agg(*exprs("count(*) AS entries", *CASH_FLOW, "min(row_no) AS first_row"))
+    booked = struct_of(
+        {
+            "codigo_categoria": defaulted("codigo_categoria"),
+            "descricao_categoria": defaulted("categoria"),
+        }
     )
+    first = f"min_by({booked}, first_row) AS filed"
+    filed = with_group_totals(flows, ["codigo_item"], [first], spread_by="first_row")
+    return filed.selectExpr("* EXCEPT (codigo_categoria, categoria, first_row, filed)", "filed.*")
 
 
 def monthly_cash_flow(entries: DataFrame) -> DataFrame:

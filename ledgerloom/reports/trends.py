@@ -11,6 +11,7 @@ from ledgerloom.functions.money import CASH_FLOW, NET, money, ratio, total
 from ledgerloom.functions.parsing import parse_id
 from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.times import month_number
+from ledgerloom.operators.entries import where_parsed
 
 
 def cash_trend(entries: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def cash_trend(entries: DataFrame) -> DataFrame:
     by_month = "PARTITION BY instituicao ORDER BY month_start"
     month = month_number("month_start")
     active = (
-        entries.where("month_start IS NOT NULL")
+        where_parsed(entries, "month_start", "month_start IS NOT NULL")
         .groupBy("instituicao", "month_start")
         .agg(*exprs(f"{NET} AS net"))
         .selectExpr("*", f"coalesce(lead({month}) OVER ({by_month}) - {month} - 1, 0) AS quiet")
@@ -42,7 +43,7 @@ def daily_account_balances(entries: DataFrame) -> DataFrame:
     """Each account's daily movements, its balance before and after, and the fall from its peak."""
     by_day = "OVER (PARTITION BY instituicao, account_key ORDER BY data)"
     days = (
-        entries.where("entry_date IS NOT NULL")
+        where_parsed(entries, "entry_date", "entry_date IS NOT NULL")
         .groupBy("instituicao", *exprs(f"{account_key()} AS account_key", "entry_date AS data"))
         .agg(*exprs(*CASH_FLOW))
     )

@@ -155,3 +155,18 @@ def test_quoting_survives_hostile_values(spark):
     selected = spark.range(1).selectExpr(*(f"{literal(v)} AS {identifier(name)}" for v in values))
     assert list(selected.first()) == values
     assert selected.columns[0] == name
+
+
+def test_signs_are_exact_for_every_character(spark):
+    def sign(text):
+        folded = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+        return {"ENTRADA": 1, "SAIDA": -1}.get(folded.strip(" ").upper())
+
+    characters = (chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF)
+    notable = [c for c in characters if unicodedata.decomposition(c) or ord(c) % 997 < 2 or c < "Ѐ"]
+    shapes = ["{}Saida", "{}aida", "S{}ida", "Sa{}da", "Sai{}a", "Sai{}", "Ent{}a", "{}ntrada"]
+    shapes += ["E{}trada", "En{}rada", "Ent{}ada"]
+    types = [shape.format(character) for shape in shapes for character in notable]
+    cells = frame(spark, "tipo string", zip(types))
+    signed = cells.selectExpr("*", f"{parsing.entry_sign('tipo')} AS sinal")
+    assert set(rows(signed.dropna())) == {(text, sign(text)) for text in types if sign(text)}
