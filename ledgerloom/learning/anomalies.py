@@ -17,7 +17,7 @@ from ledgerloom.operators.cleansing import fill_defaults
 from ledgerloom.operators.entries import movements
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
-from ledgerloom.storage.layers import replace_table
+from ledgerloom.storage.layers import current_folder, replace_table
 from ledgerloom.storage.scratch import memory_size, stage
 
 # An institution with this many entries gets half the offset that they suggest.
@@ -47,7 +47,8 @@ def sized_entries(entries: DataFrame) -> DataFrame:
 
 
 def _with_part(rows: DataFrame, model: str, part: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{model}/{part}"
+    spark = rows.sparkSession
+    path = current_folder(spark, f"{model}/{part}")
     table = spark.read.schema(_PARTS[part]).parquet(path)
     key, _, weight = table.columns
     size = memory_size(spark, path)

@@ -1,38 +1,31 @@
-"""Classification of labels by a small, hand-kept table of rules."""
+"""Classification of labels by a hand-kept table of rules."""
 
-from collections.abc import Iterable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, Row
-
-from ledgerloom.errors import ConfigurationError
-from ledgerloom.functions.sql import literal
+from ledgerloom.functions.sql import literal, literals, struct_of
 from ledgerloom.functions.text import fold_upper
 from ledgerloom.ledger import OTHER
+from ledgerloom.operators.joins import lookup
+from ledgerloom.storage.scratch import stage
 
-MAX_RULES = 5000
+# Up to so many rules become one CASE expression. More are joined, with the same result.
+_COMPILED_RULES = 200
 
+_OUTCOME = {"class_name": "string", "eh_eletronico": "boolean", "ordem_exibicao": "int"}
 
-def _outcome(class_name: str, electronic: bool | None, display_order: int | None) -> str:
-    return (
-        f"struct({literal(class_name)} AS class_name, "
-        f"CAST({literal(electronic)} AS BOOLEAN) AS eh_eletronico, "
-        f"CAST({literal(display_order)} AS INT) AS ordem_exibicao)"
-    )
 
+def _outcome(*values: str | bool | int | None) -> str:
+    typed = (f"{kind}({literal(value)})" for kind, value in zip(_OUTCOME.values(), values))
+    return struct_of(dict(zip(_OUTCOME, typed)))
 
-class RuleBook:
-    """Rules compiled into a CASE expression: classifying needs no join and never repeats a row."""
 
-    def __init__(self, rules: Iterable[Row] = ()) -> None:
-        self._rules = sorted(rules, key=lambda rule: rule.rule_id)
+class RuleBook:
+    """Any number of rules; without a table, none matches. Classifying never repeats a row."""
 
-    @classmethod
-    def from_table(cls, rules: DataFrame) -> "RuleBook":
-        """Read the rules table, which is configuration and must be of that size."""
-        rows = rules.orderBy("rule_id").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ConfigurationError(f"The rules table may hold at most {MAX_RULES} rules")
-        return cls(rows)
+    def __init__(self, rules: DataFrame | None = None) -> None:
+        self._table = rules
+        self._first = [] if rules is None else rules.orderBy("rule_id").take(_COMPILED_RULES + 1)
 
     def classify(self, df: DataFrame, text: str, rule_set: str, fallback: str = OTHER) -> DataFrame:
         """Add the struct `rule` with `class_name`, `eh_eletronico` and `ordem_exibicao`.
@@ -40,13 +33,38 @@ class RuleBook:
         They come from the lowest rule of the set whose text occurs in the folded, upper-cased
         `text`. Without a match they are `fallback`, false and null.
         """
+        labelled = df.selectExpr("*", f"{fold_upper(text)} AS _label")
+        match = self._by_case if len(self._first) <= _COMPILED_RULES else self._by_join
+        winner = f"coalesce(_winner, {_outcome(fallback, False, None)}) AS rule"
+        return match(labelled, rule_set).selectExpr("* EXCEPT (_label, _winner)", winner)
+
+    def _by_case(self, labelled: DataFrame, rule_set: str) -> DataFrame:
         cases = " ".join(
             f"WHEN contains(_label, {literal(rule.match_text)}) "
-            f"THEN {_outcome(rule.class_name, rule.eh_eletronico, rule.ordem_exibicao)}"
-            for rule in self._rules
+            f"THEN {_outcome(*(rule[name] for name in _OUTCOME))}"
+            for rule in self._first
             if rule.rule_set == rule_set
         )
-        unmatched = _outcome(fallback, False, None)
-        winner = f"CASE {cases} ELSE {unmatched} END" if cases else unmatched
-        labelled = df.selectExpr("*", f"{fold_upper(text)} AS _label")
-        return labelled.selectExpr("* EXCEPT (_label)", f"{winner} AS rule")
+        return labelled.selectExpr("*", f"{f'CASE {cases} END' if cases else 'NULL'} AS _winner")
+
+    def _by_join(self, labelled: DataFrame, rule_set: str) -> DataFrame:
+        """Look up those parts of each distinct label that are as long as some rule's text."""
+        rules = self._table.where(F.col("rule_set") == rule_set)
+        sizes = [size for (size,) in rules.select(F.length("match_text")).distinct().collect()]
+        lowest = F.min_by(F.struct("rule_id", *_OUTCOME), "rule_id").alias("lowest")
+        labelled = stage(labelled)
+        parts = (
+            labelled.select("_label")
+            .distinct()
+            .selectExpr("*", f"explode(CAST(array({literals(sizes)}) AS array<int>)) AS size")
+            .where("size <= length(_label)")
+            .selectExpr("*", "explode(sequence(1, length(_label) - size + 1)) AS start")
+            .selectExpr("_label", "substring(_label, start, size) AS match_text")
+        )
+        by_text = rules.groupBy("match_text").agg(lowest)
+        winners = (
+            lookup(parts, by_text, ["match_text"], spread_by="_label", how="inner")
+            .groupBy("_label")
+            .agg(F.min("lowest").dropFields("rule_id").alias("_winner"))
+        )
+        return lookup(labelled, winners, ["_label"], spread_by="*")

@@ -1,7 +1,8 @@
 """Bronze: an append-only archive of the downloaded files, byte for byte, with their provenance.
 
 The archive is a table clustered by folder rather than one object per file, so that millions of
-small exports don't become millions of small files.
+small exports don't become millions of small files. A listing without the bytes lies beside it. It
+says in which landing each file came, so that a reader can skip the landings it has no use for.
 """
 
 from datetime import datetime
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import exprs, literal
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.exports import IS_UNFINISHED
+from ledgerloom.operators.selection import first_per_key
+from ledgerloom.session import concurrently
+from ledgerloom.sources.exports import FILE_COLUMNS, IS_UNFINISHED, with_bytes
 from ledgerloom.sources.folders import source_partitions
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
@@ -32,27 +35,22 @@ def land_bronze(
     already are not stored again, and one without bytes is counted as failed and stops nothing.
     """
     store = Version(downloads.sparkSession, path)
+    landing = store.number + 1
     offered = stage(_offered_files(downloads, sources))
-    finished = offered.where("NOT unfinished AND NOT failed")
-
-    earlier = store.get(_PATHS)
-    uploads = store.together_with(_PATHS, finished.select("bronze_path", "file_id"))
-    standing = store.replace(
-        _PATHS, uploads.groupBy("bronze_path").agg(*exprs("max(file_id) AS file_id"))
+    finished = offered.where("NOT unfinished AND NOT failed").selectExpr(
+        "* EXCEPT (unfinished, failed)", f"{landing} AS landing"
     )
-    unseen = standing if earlier is None else standing.join(earlier, "file_id", "left_anti")
-    landing = downloads.join(finished.join(unseen, "file_id", "left_semi"), "file_id").selectExpr(
-        "bronze_path",
-        "folder",
-        *downloads.columns,
-        "instituicao",
+    uploads = store.together_with(_PATHS, finished)
+    latest = first_per_key(uploads, ["bronze_path"], ["~file_id", "landing"])
+    standing = store.replace(_PATHS, latest)
+
+    unseen = with_bytes(standing.where(f"landing = {landing}"), downloads).selectExpr(
+        "*",
         "'bronze' AS camada",
         f"{literal(run_time)} AS data_upload",
         f"{literal(UPLOADER)} AS origem",
     )
-    clustered = landing.hint("rebalance", "folder").sortWithinPartitions("folder", "file_name")
-    store.append(_ARCHIVE, clustered)
-
+    clustered = unseen.hint("rebalance", "folder").sortWithinPartitions("folder", "file_name")
     outcomes = offered.join(standing.selectExpr("file_id", "true AS landed"), "file_id", "left")
     report = outcomes.groupBy("instituicao").agg(
         *exprs(
@@ -62,36 +60,47 @@ def land_bronze(
             "count_if(failed) AS failed_files",
         )
     )
-    report = store.replace(_REPORT, report)
+    writes = {
+        _ARCHIVE: lambda: store.append(_ARCHIVE, clustered),
+        _REPORT: lambda: store.replace(_REPORT, report),
+    }
+    written = concurrently(store.spark, writes)
     store.commit()
-    return report
+    return written[_REPORT]
 
 
 def _offered_files(downloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Where each download of a known source would go, and whether it is fit to; without bytes."""
     described = downloads.selectExpr(
-        "file_id",
-        "source_id",
-        "file_name",
+        *FILE_COLUMNS,
+        "content_type",
+        "bigint(length(file_bytes)) AS size_bytes",
         f"{IS_UNFINISHED} AS unfinished",
         "file_bytes IS NULL AS failed",
     )
     return lookup(
         described, source_partitions(sources), ["source_id"], spread_by="file_id", how="inner"
     ).selectExpr(
-        "file_id",
-        "instituicao",
-        "folder",
         "concat('bronze/', folder, '/', file_name) AS bronze_path",
-        "unfinished",
-        "failed",
+        "folder",
+        "instituicao",
+        *described.columns,
     )
 
 
+def list_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The files that stand in Bronze, one per `bronze_path`, with ids, times and sizes."""
+    return Version(spark, path).read(_PATHS)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every file that was ever landed, also those whose path a later one took, with its bytes."""
+    return Version(spark, path).read(_ARCHIVE)
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The files that stand in Bronze: one per `bronze_path`, with ids, times and bytes."""
-    store = Version(spark, path)
-    return store.read(_ARCHIVE).join(store.read(_PATHS), "file_id", "left_semi")
+    """The files of `list_bronze` with their provenance and bytes."""
+    return read_archive(spark, path).join(list_bronze(spark, path), "file_id", "left_semi")
 
 
 def read_landing_report(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Gold: checked stars as Parquet tables, with a manifest that marks the set as complete."""
+"""Gold: checked stars as Parquet tables and a manifest, which are replaced all together."""
 
 import logging
 from collections.abc import Mapping
@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import MissingInputError
+from ledgerloom.functions.parsing import Notation
 from ledgerloom.model.star import FACT, Star, build_star
 from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.rules import RuleBook
@@ -15,7 +16,15 @@ from ledgerloom.quality.validation import validate_wide_star
 from ledgerloom.session import concurrently
 from ledgerloom.sources.inventory import STALE_AFTER_DAYS
 from ledgerloom.storage import files
-from ledgerloom.storage.layers import describe_table, read_layer, replace_table, written_at
+from ledgerloom.storage.layers import (
+    current_folder,
+    describe_table,
+    new_generation,
+    read_layer,
+    replace_table,
+    write_table,
+    written_at,
+)
 
 log = logging.getLogger(__name__)
 
@@ -29,28 +38,47 @@ _MANIFEST_SCHEMA = """
 """
 
 
-def silver_to_gold(spark: SparkSession, silver_path: str, folder: str, run_time: datetime) -> Star:
+def silver_to_gold(
+    spark: SparkSession,
+    silver_path: str,
+    folder: str,
+    run_time: datetime,
+    notation: Notation = Notation(),
+) -> Star:
     """Build the star from the stored Silver table and write it. Old Silver only warns."""
     silver = read_layer(spark, silver_path)
     age = (run_time - written_at(spark, silver_path)).days
     if age > STALE_AFTER_DAYS:
         log.warning("Silver at %s is %d days old", silver_path, age)
-    return write_gold(build_star(silver, run_time), folder, run_time)
+    return write_gold(build_star(silver, run_time, notation=notation), folder, run_time)
 
 
 def write_wide_gold(silver: DataFrame, rules: RuleBook, folder: str, run_time: datetime) -> Star:
     """Build and write the wide star with its validation report. A failed check drops no rows."""
-    stored = write_gold(build_wide_star(silver, rules, run_time), folder, run_time)
-    report = validate_wide_star(silver, stored, run_time)
+    with new_generation(silver.sparkSession, folder) as generation:
+        stored = write_star(build_wide_star(silver, rules, run_time), generation, run_time)
+        write_validation_report(silver, stored, generation, run_time)
+    return stored
+
+
+def write_validation_report(silver: DataFrame, star: Star, folder: str, run_time: datetime) -> str:
+    """Check a wide star and write just the report into a folder; gives the report's path."""
+    report, path = validate_wide_star(silver, star, run_time), f"{folder}/{VALIDATION_REPORT}"
     for name, check in report["checks"].items():
         if check["violations"]:
             log.warning("Check '%s' failed with %d violations", name, check["violations"])
-    files.write_json(silver.sparkSession, f"{folder}/{VALIDATION_REPORT}", report)
-    return stored
+    files.write_json(silver.sparkSession, path, report)
+    return path
 
 
-def write_gold(star: Star, folder: str, run_time: datetime, file_name: str = "{}.parquet") -> Star:
-    """Replace a freshly built star's dimensions, then its fact, and write the manifest last.
+def write_gold(star: Star, folder: str, run_time: datetime) -> Star:
+    """Replace a Gold folder's star. Until all of `write_star` is done, readers see the old one."""
+    with new_generation(star.fact.sparkSession, folder) as generation:
+        return write_star(star, generation, run_time)
+
+
+def write_star(star: Star, folder: str, run_time: datetime, file_name: str = "{}.parquet") -> Star:
+    """Write a freshly built star's dimensions, then its fact, and the manifest last.
 
     An empty fact fails before anything is written; null keys only warn. `file_name` turns a
     table's name into that of its folder, for example to put a time stamp in front. The result
@@ -65,7 +93,7 @@ def write_gold(star: Star, folder: str, run_time: datetime, file_name: str = "{}
 
     def write(name: str) -> DataFrame:
         path = f"{folder}/{file_name.format(name)}"
-        stored = replace_table(star.tables[name], path)
+        stored = write_table(star.tables[name], path)
         describe_table(stored, path, run_time, star.row_counts[name])
         return stored
 
@@ -88,26 +116,18 @@ def write_gold(star: Star, folder: str, run_time: datetime, file_name: str = "{}
     return Star(dimensions, fact, star.row_counts, star.null_keys)
 
 
-def complete_manifest(spark: SparkSession, folder: str) -> dict[str, dict]:
-    """The manifest's entry for each table, after checking that all tables come from its run.
-
-    A run that died halfway leaves new dimensions beside an old fact, whose keys don't fit them.
-    """
-    if not files.exists(spark, f"{folder}/{MANIFEST}"):
-        raise MissingInputError(f"{folder} holds no finished star")
-    manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-    run_time = datetime.fromisoformat(manifest["data_processamento"])
-    listed = {**manifest["dimensoes"], FACT: manifest["fato"]}
-    for table in listed.values():
-        path = f"{folder}/{table['arquivo']}"
-        if not files.exists(spark, path) or written_at(spark, path) != run_time:
-            raise MissingInputError(f"{path} is not from the manifest's run; build Gold again")
-    return listed
+def holds_star(spark: SparkSession, folder: str) -> bool:
+    """Whether a finished star is stored in a Gold folder."""
+    return files.exists(spark, f"{current_folder(spark, folder)}/{MANIFEST}")
 
 
 def read_gold(spark: SparkSession, folder: str) -> Star:
     """The star that a Gold folder's manifest describes."""
-    listed = complete_manifest(spark, folder)
+    if not holds_star(spark, folder):
+        raise MissingInputError(f"{folder} holds no finished star")
+    folder = current_folder(spark, folder)
+    manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
+    listed = {**manifest["dimensoes"], FACT: manifest["fato"]}
     tables = {name: read_layer(spark, f"{folder}/{t['arquivo']}") for name, t in listed.items()}
     fact = tables.pop(FACT)
     return Star(tables, fact, {name: table["num_linhas"] for name, table in listed.items()})
@@ -115,7 +135,8 @@ def read_gold(spark: SparkSession, folder: str) -> Star:
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A Gold folder's manifest as one row per table."""
-    manifest = spark.read.json(f"{folder}/{MANIFEST}", _MANIFEST_SCHEMA, multiLine=True)
+    path = f"{current_folder(spark, folder)}/{MANIFEST}"
+    manifest = spark.read.json(path, _MANIFEST_SCHEMA, multiLine=True)
     tables = manifest.selectExpr(
         "data_processamento",
         "fato.nome AS fact_name",

@@ -18,7 +18,14 @@ from ledgerloom.model.star import FACT, Star
 from ledgerloom.session import concurrently
 from ledgerloom.sources.folders import gold_tables, list_gold
 from ledgerloom.sources.inventory import latest_versions
-from ledgerloom.storage.warehouse import Warehouse, WriteMode, conform_types
+from ledgerloom.storage.layers import current_folder, read_layer
+from ledgerloom.storage.warehouse import (
+    CreateMode,
+    PreparedLoad,
+    Warehouse,
+    WriteMode,
+    conform_types,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,25 +62,29 @@ def _description(name: str) -> str:
     return DESCRIPTIONS.get(name, f"Gold table {name}")
 
 
-def _load(
-    warehouse: Warehouse, folder: str, version: str, name: str, write: WriteMode
-) -> TableLoad:
-    batch = conform_types(warehouse.spark.read.parquet(f"{folder}/{version}"))
-    rows = warehouse.load(batch, name + TABLE_SUFFIX, write, description=_description(name))
-    return TableLoad(name + TABLE_SUFFIX, version, rows)
+def _prepare(
+    warehouse: Warehouse, path: str, name: str, write: WriteMode, create: CreateMode
+) -> PreparedLoad:
+    batch = conform_types(read_layer(warehouse.spark, path))
+    return warehouse.prepare(batch, name + TABLE_SUFFIX, write, create, _description(name))
 
 
 def load_latest(
-    warehouse: Warehouse, folder: str, write: WriteMode = WriteMode.APPEND
+    warehouse: Warehouse,
+    folder: str,
+    write: WriteMode = WriteMode.APPEND,
+    create: CreateMode = CreateMode.IF_NEEDED,
 ) -> list[TableLoad]:
     """Load the newest version of each table in a Gold folder, carrying on past those that fail.
 
     Appending removes no repeats. For whole snapshots use `WriteMode.TRUNCATE` or `full_refresh`.
     """
+    folder = current_folder(warehouse.spark, folder)
 
     def attempt(version: str, name: str) -> TableLoad:
         try:
-            return _load(warehouse, folder, version, name, write)
+            load = _prepare(warehouse, f"{folder}/{version}", name, write, create)
+            return TableLoad(load.table, version, *warehouse.publish([load]))
         except (LedgerError, PySparkException, Py4JJavaError) as error:
             reason = " ".join(str(error).splitlines()[:2])
             log.error("Could not load %s: %s", version, reason)
@@ -89,29 +100,44 @@ def load_latest(
     return list(concurrently(warehouse.spark, attempts).values())
 
 
-def full_refresh(warehouse: Warehouse, folder: str) -> list[TableLoad]:
-    """Replace a warehouse table with each Parquet table of a Gold folder.
+def full_refresh(
+    warehouse: Warehouse,
+    folder: str,
+    write: WriteMode = WriteMode.TRUNCATE,
+    create: CreateMode = CreateMode.IF_NEEDED,
+) -> list[TableLoad]:
+    """Replace the warehouse tables with the Parquet tables of a Gold folder, all or none.
 
-    Tables go one at a time in order of name, dimensions before the fact, and the first failure
-    stops the load.
+    The dimensions are written first and then the fact. A failure stops the load before any table
+    is switched. Only appends can't be taken back: they follow one by one once all have been
+    checked.
     """
-    versions = [entry.name for entry in gold_tables(warehouse.spark, folder)]
-    if not versions:
+    spark = warehouse.spark
+    folder = current_folder(spark, folder)
+    names = [entry.name.removesuffix(".parquet") for entry in gold_tables(spark, folder)]
+    if not names:
         raise MissingInputError(f"There is no Parquet table in {folder}")
-    return [
-        _load(warehouse, folder, version, version.removesuffix(".parquet"), WriteMode.TRUNCATE)
-        for version in versions
-    ]
+    steps = {
+        name: partial(_prepare, warehouse, f"{folder}/{name}.parquet", name, write, create)
+        for name in names
+    }
+    loads = concurrently(spark, {name: step for name, step in steps.items() if name != FACT})
+    if FACT in steps:
+        loads[FACT] = steps[FACT]()
+    counts = warehouse.publish(list(loads.values()))
+    return [TableLoad(loads[name].table, f"{name}.parquet", n) for name, n in zip(loads, counts)]
 
 
 def load_movement_model(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], load_time: datetime
 ) -> None:
-    """Replace the two tables of the movement model, stamping each movement with the load time."""
+    """Replace both tables of the movement model, stamping each movement with the load time."""
+    loads = []
     for name, table in tables.items():
         stamp = [f"{literal(load_time)} AS data_carga"] if name == MOVEMENTS else []
         batch = conform_types(table.selectExpr("*", *stamp))
-        warehouse.load(batch, name, WriteMode.TRUNCATE, description=_description(name))
+        loads.append(warehouse.prepare(batch, name, "truncate", description=_description(name)))
+    warehouse.publish(loads)
 
 
 def published_star(warehouse: Warehouse) -> Star:

@@ -3,21 +3,32 @@
 Without a `target` they write to the shared scratch folder.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.money import NET
-from ledgerloom.functions.sql import exprs
+from ledgerloom.functions.sql import exprs, literal
 from ledgerloom.history.snapshots import snapshot_lines
 from ledgerloom.ledger import DEFAULT_MEMBERS, DETAIL_CELLS, EXPORT_HEADERS, LEDGER_CELLS
 from ledgerloom.model.movements import INSTITUTIONS, MOVEMENTS, build_movement_model
+from ledgerloom.model.star import Star
 from ledgerloom.operators import cleansing, entries
 from ledgerloom.plans import bronze, gold, publish, silver
 from ledgerloom.plans.run import LedgerRun
 from ledgerloom.reports.star import activity_by_type
+from ledgerloom.session import summary_frame
 from ledgerloom.settings import AS_OF
-from ledgerloom.sources.tables import read_ledger, read_rules, read_table, table_path
+from ledgerloom.sources.tables import (
+    read_ledger,
+    read_packed_files,
+    read_rules,
+    read_table,
+    table_path,
+)
+from ledgerloom.storage.layers import replace_table
 from ledgerloom.storage.scratch import scratch_path
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -56,6 +67,22 @@ def bronze_to_silver(
     return stored.select("row_no", "instituicao", *EXPORT_HEADERS)
 
 
+def read_workbook_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Consolidate each source's newest readable workbook or ZIP archive into a Silver table.
+
+    Newer files that can't be opened are listed in `<target>/unreadable`.
+    """
+    target = target or scratch_path(spark, "silver")
+    ledger, unreadable = silver.consolidate_packed(
+        read_packed_files(spark, data_dir), read_table(spark, data_dir, "institutions")
+    )
+    replace_table(unreadable, f"{target}/unreadable")
+    stored = silver.write_silver(ledger, table_path(target, "ledger_entries"), run_time)
+    return stored.select("row_no", "instituicao", *EXPORT_HEADERS)
+
+
 def cleanse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row once, with null tokens blanked and all cells folded to ASCII."""
     return snapshot_lines(read_table(spark, data_dir, "snapshot_rows"), LEDGER_CELLS)
@@ -192,3 +219,49 @@ def full_run(
     )
     run.run("full")
     return activity_by_type(publish.published_star(run.warehouse))
+
+
+def backfill_run_dates(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_dates: Sequence[str] = ("2026-10-31", "2026-11-30", "2026-12-31"),
+    published: str = "2026-11-30",
+) -> DataFrame:
+    """Rebuild the star as it stood on past dates, publish one, and summarise them all."""
+    run = LedgerRun(
+        target or scratch_path(spark, "lake"),
+        Warehouse.in_scratch(spark),
+        AS_OF,
+        sources=read_table(spark, data_dir, "institutions"),
+        export_files=read_table(spark, data_dir, "export_files"),
+    )
+    schema = """run_date date, instituicao string, sk_instituicao bigint, entries bigint,
+                undated bigint, suppliers bigint, total_valor decimal(28,2),
+                warehouse_entries bigint"""
+    summaries = [summary_frame(spark, [], schema)]
+    for day, report in run.backfill(run_dates).items():
+        if report.error:
+            continue
+        dated = replace(run, run_date=day)
+        if day == published:
+            dated.run("etl")
+        summary = _per_institution(gold.read_gold(spark, dated.gold_folder))
+        if day == published:
+            loaded = _per_institution(publish.published_star(run.warehouse))
+            counts = loaded.selectExpr("instituicao", "entries AS warehouse_entries")
+            summary = summary.join(counts, "instituicao", "left")
+        summaries.append(summary.selectExpr("*", f"date({literal(day)}) AS run_date"))
+    return cleansing.union_by_name(summaries)
+
+
+def _per_institution(star: Star) -> DataFrame:
+    totals = star.fact.groupBy("sk_instituicao").agg(
+        *exprs(
+            "count(*) AS entries",
+            "count_if(sk_tempo IS NULL) AS undated",
+            "count(DISTINCT sk_fornecedor) AS suppliers",
+            "sum(valor) AS total_valor",
+        )
+    )
+    return totals.join(star.dimensions["dim_instituicao"], "sk_instituicao")

@@ -2,26 +2,26 @@
 
 import logging
 import time
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.errors import MissingInputError
+from ledgerloom.errors import ConfigurationError, MissingInputError
+from ledgerloom.functions.parsing import Notation
+from ledgerloom.functions.sql import literal
+from ledgerloom.functions.times import FILE_TIME
 from ledgerloom.model.star import FACT
-from ledgerloom.plans.bronze import land_bronze, read_bronze
-from ledgerloom.plans.gold import complete_manifest, silver_to_gold
+from ledgerloom.plans import bronze, silver
+from ledgerloom.plans.gold import holds_star, silver_to_gold
 from ledgerloom.plans.publish import full_refresh
-from ledgerloom.plans.silver import (
-    consolidate,
-    consolidate_folder,
-    sources_without_entries,
-    write_silver,
-)
-from ledgerloom.storage import files
-from ledgerloom.storage.layers import TABLE_NOTE
+from ledgerloom.session import concurrently
+from ledgerloom.sources.exports import list_files
+from ledgerloom.storage.layers import replace_table, table_note
 from ledgerloom.storage.scratch import scratch_scope
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import CreateMode, Warehouse, WriteMode
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,12 @@ class LedgerRun:
         downloads: The table of downloaded files; needed by the Bronze stage.
         export_folder: Exports that are already kept in storage, one subfolder per source. If it
             is given, the Silver stage reads them in place instead of the Bronze archive.
+        export_files: Likewise, a table of files that stands in for the Bronze archive.
+        unpack: Whether workbooks and ZIP archives count as exports too.
+        run_date: A day as yyyy-MM-dd. The run then sees only the files up to that day, and keeps
+            its Silver and Gold beside those of other dates.
+        notation: How the entries write dates and amounts.
+        write, create: How the star is loaded into the warehouse.
     """
 
     lake: str
@@ -67,6 +73,18 @@ class LedgerRun:
     sources: DataFrame | None = None
     downloads: DataFrame | None = None
     export_folder: str | None = None
+    export_files: DataFrame | None = None
+    unpack: bool = False
+    run_date: str | None = None
+    notation: Notation = Notation()
+    write: WriteMode = WriteMode.TRUNCATE
+    create: CreateMode = CreateMode.IF_NEEDED
+
+    def __post_init__(self) -> None:
+        if self.run_date is not None:
+            silver.parse_run_date(self.run_date)
+        if self.export_folder and (self.run_date or self.unpack):
+            raise ConfigurationError("Dated runs and packed exports need the files in Bronze")
 
     @property
     def bronze_path(self) -> str:
@@ -74,11 +92,14 @@ class LedgerRun:
 
     @property
     def silver_path(self) -> str:
-        return f"{self.lake}/silver/ledger_entries.parquet"
+        return f"{self._layer('silver')}/ledger_entries.parquet"
 
     @property
     def gold_folder(self) -> str:
-        return f"{self.lake}/gold"
+        return self._layer("gold")
+
+    def _layer(self, name: str) -> str:
+        return f"{self.lake}/{name}" + (f"/run_date={self.run_date}" if self.run_date else "")
 
     def run(self, mode: str = "full") -> RunReport:
         """Run in one of the `MODES`. A failed stage raises its error."""
@@ -86,11 +107,24 @@ class LedgerRun:
             raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
         return self.resume_from(MODES[mode]).raise_on_failure()
 
-    def resume_from(self, start: str) -> RunReport:
-        """Run from one of the `STAGES` on. The first failure stops the run and is reported."""
-        if start not in STAGES:
-            raise ValueError(f"The stage must be one of {', '.join(STAGES)}, not {start!r}")
-        pending = STAGES[STAGES.index(start) :]
+    def backfill(self, run_dates: Iterable[str]) -> dict[str, RunReport]:
+        """Build Silver and Gold as they stood on each date, without publishing any.
+
+        A date without entries is reported as failed and stores nothing; other failures are raised.
+        """
+        runs = {day: replace(self, run_date=day) for day in run_dates}
+        builds = {day: partial(run.resume_from, "silver", "gold") for day, run in runs.items()}
+        reports = concurrently(self.warehouse.spark, builds)
+        for report in reports.values():
+            if not isinstance(report.error, MissingInputError):
+                report.raise_on_failure()
+        return reports
+
+    def resume_from(self, start: str, last: str = STAGES[-1]) -> RunReport:
+        """Run the `STAGES` from `start` to `last`. A failure stops the run and is reported."""
+        if not {start, last} <= set(STAGES):
+            raise ValueError(f"The stages must be among {', '.join(STAGES)}")
+        pending = STAGES[STAGES.index(start) : STAGES.index(last) + 1]
         report = RunReport({name: "not_run" if name in pending else "skipped" for name in STAGES})
         actions = dict(zip(STAGES, (self.land, self.consolidate, self.model, self.publish)))
         began = time.monotonic()
@@ -112,39 +146,57 @@ class LedgerRun:
         """Store the downloads in Bronze."""
         if self.downloads is None or self.sources is None:
             raise MissingInputError("The Bronze stage needs the downloads and the sources")
-        landed = land_bronze(self.downloads, self.sources, self.bronze_path, self.run_time)
+        landed = bronze.land_bronze(self.downloads, self.sources, self.bronze_path, self.run_time)
         offered = landed.selectExpr(
             "coalesce(sum(offered_files), 0) AS offered_files",
             "coalesce(sum(landed_files), 0) AS landed_files",
         )
-        listed = self.bronze_files().selectExpr(
+        listed = bronze.list_bronze(self.warehouse.spark, self.bronze_path).selectExpr(
             "count(DISTINCT instituicao) AS institutions", "count(*) AS files"
         )
-        return offered.first().asDict() | listed.first().asDict()
+        steps = {"offered": offered.first, "listed": listed.first}
+        totals = concurrently(self.warehouse.spark, steps)
+        return totals["offered"].asDict() | totals["listed"].asDict()
 
-    def bronze_files(self) -> DataFrame:
-        """The files that the Silver stage chooses from."""
-        return read_bronze(self.warehouse.spark, self.bronze_path)
+    def newest_ledgers(self) -> DataFrame:
+        """What the Silver stage writes: the entries of each source's newest export."""
+        if self.sources is None:
+            raise MissingInputError("The Silver stage needs the sources")
+        if self.export_folder is not None:
+            return silver.consolidate_folder(self.export_folder, self.sources)
+
+        files, listing = self.export_files, None
+        if files is None:
+            files = bronze.read_archive(self.warehouse.spark, self.bronze_path)
+            listing = bronze.list_bronze(self.warehouse.spark, self.bronze_path)
+        if self.run_date is not None:
+            day = literal(silver.parse_run_date(self.run_date))
+            listing = list_files(files).where(f"date({FILE_TIME}) <= {day}")
+        if not self.unpack:
+            return silver.consolidate(files, self.sources, listing)
+        ledger, unreadable = silver.consolidate_packed(files, self.sources, listing)
+        if passed_over := replace_table(unreadable, f"{self._layer('silver')}/unreadable").count():
+            log.warning("%d packed exports could not be opened", passed_over)
+        return ledger
 
     def consolidate(self) -> dict[str, int]:
         """Replace Silver with each source's newest export."""
-        if self.sources is None:
-            raise MissingInputError("The Silver stage needs the sources")
-        if self.export_folder is None:
-            ledger = consolidate(self.bronze_files(), self.sources)
-        else:
-            ledger = consolidate_folder(self.export_folder, self.sources)
-        write_silver(ledger, self.silver_path, self.run_time)
-        note = files.read_json(self.warehouse.spark, f"{self.silver_path}/{TABLE_NOTE}")
-        silent = sources_without_entries(self.sources, self.silver_path).count()
+        spark, ledger = self.warehouse.spark, self.newest_ledgers()
+        if self.run_date is not None and ledger.isEmpty():
+            raise MissingInputError(f"No source had an entry on {self.run_date}")
+        silver.write_silver(ledger, self.silver_path, self.run_time)
+        listed = silver.read_institution_list(spark, self.silver_path)
+        silent = self.sources.join(listed, "instituicao", "left_anti").count()
         if silent:
             log.warning("%d sources have no usable export, or an empty one", silent)
-        return {"tables": 1, "rows": note["num_linhas"], "sources_without_entries": silent}
+        rows = table_note(spark, self.silver_path)["num_linhas"]
+        return {"tables": 1, "rows": rows, "sources_without_entries": silent}
 
     def model(self) -> dict[str, int]:
         """Replace Gold with the star of the stored Silver."""
-        spark = self.warehouse.spark
-        star = silver_to_gold(spark, self.silver_path, self.gold_folder, self.run_time)
+        star = silver_to_gold(
+            self.warehouse.spark, self.silver_path, self.gold_folder, self.run_time, self.notation
+        )
         return {
             "tables": len(star.tables),
             "institutions": star.row_counts["dim_instituicao"],
@@ -152,6 +204,8 @@ class LedgerRun:
         }
 
     def publish(self) -> dict[str, int]:
-        """Replace the warehouse tables with the stored Gold, provided that it is whole."""
-        complete_manifest(self.warehouse.spark, self.gold_folder)
-        return {"tables": len(full_refresh(self.warehouse, self.gold_folder))}
+        """Load the stored Gold into the warehouse."""
+        if not holds_star(self.warehouse.spark, self.gold_folder):
+            raise MissingInputError(f"{self.gold_folder} holds no finished star")
+        loads = full_refresh(self.warehouse, self.gold_folder, self.write, self.create)
+        return {"tables": len(loads)}

@@ -1,34 +1,43 @@
 """Silver: the cleansed, all-text ledger, and the typed and dated tables kept beside it."""
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import MissingInputError
-from ledgerloom.functions.sql import exprs, literal, literals
+from ledgerloom.functions.sql import exprs, literal
 from ledgerloom.history.snapshots import SNAPSHOT, snapshot_calendar, snapshot_lines
 from ledgerloom.ledger import EXPORT_HEADERS, LEDGER_CELLS
-from ledgerloom.operators.cleansing import cleanse_cells
+from ledgerloom.operators.cleansing import cleanse_cells, union_by_name
 from ledgerloom.operators.entries import typed_entries, with_problem
 from ledgerloom.operators.joins import lookup
-from ledgerloom.session import concurrently
+from ledgerloom.session import concurrently, counted
+from ledgerloom.sources.downloads import fetch_downloads, list_downloads
 from ledgerloom.sources.exports import (
     ParsedExports,
+    choose_exports,
     column_names,
+    cut_into_blocks,
+    decode_exports,
     latest_file_per_source,
-    newest_per_source,
     pick_cells,
-    tag_source,
 )
-from ledgerloom.sources.folders import list_downloads
 from ledgerloom.sources.large_files import read_in_blocks
-from ledgerloom.storage.layers import describe_table, replace_table
+from ledgerloom.sources.workbooks import newest_readable_exports
+from ledgerloom.storage.files import qualified
+from ledgerloom.storage.layers import (
+    current_folder,
+    describe_table,
+    new_generation,
+    replace_table,
+    write_table,
+)
 from ledgerloom.storage.scratch import stage
 
-# Headers beyond this many share one JSON column, so that the table stays readable.
-MAX_HEADER_COLUMNS = 200
-OVERFLOW_COLUMN = "outras_colunas"
+# An export in storage that is larger than this is split between tasks.
+SPLIT_BYTES = 2**27
 
 # A table inside the Silver folder that lists its institutions in first-seen order.
 INSTITUTION_LIST = "_notes/instituicoes"
@@ -37,58 +46,78 @@ INSTITUTION_LIST = "_notes/instituicoes"
 _PART_LINES = 50_000
 
 _SOURCE = ["source_id", "instituicao"]
-_RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", OVERFLOW_COLUMN, *EXPORT_HEADERS)
+_RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", *EXPORT_HEADERS)
 
 
 def consolidate(
-    files: DataFrame, sources: DataFrame, max_columns: int = MAX_HEADER_COLUMNS
+    files: DataFrame, sources: DataFrame, listing: DataFrame | None = None
 ) -> DataFrame:
     """Stack each source's newest CSV export into one cleansed table, aligned by header name.
 
     `row_no` runs 1..n by source, then by position in the file. Cells stay text, so that '007' and
-    '1.10' survive. Headers that the ledger doesn't know become further columns.
+    '1.10' survive. Every header that the ledger doesn't know becomes a further column. With a
+    `listing`, only the files in it compete.
     """
-    chosen = latest_file_per_source(files, sources)
-    return _as_silver(ParsedExports.of_files(chosen, _SOURCE), max_columns)
+    chosen = latest_file_per_source(files, sources, listing)
+    return _as_silver(ParsedExports.of_files(chosen, _SOURCE))
 
 
-def consolidate_folder(
-    root: str, sources: DataFrame, max_columns: int = MAX_HEADER_COLUMNS
-) -> DataFrame:
+def consolidate_packed(
+    files: DataFrame, sources: DataFrame, listing: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Like `consolidate`, where workbooks and ZIP archives compete too.
+
+    Also gives the files that would have won but could not be opened.
+    """
+    readable, unreadable = newest_readable_exports(files, sources, listing)
+    return _as_silver(ParsedExports.of_files(readable, _SOURCE)), unreadable
+
+
+def consolidate_folder(root: str, sources: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Like `consolidate`, for exports of any size that lie in storage at `<root>/<folder>/...`.
 
-    The choice is made from the listing, so older exports are never opened.
+    The choice is made from the listing, so older exports are never opened. A chosen file that can't
+    be read fails the job. So does one of over 2 GB with a stray quote, which can't be split.
     """
     spark = sources.sparkSession
-    listed = list_downloads(spark, root, sources).where("endswith(file_name, '.csv')")
-    chosen = stage(tag_source(newest_per_source(listed), sources))
-    # One path per source; Spark's file readers plan their splits from such a list in any case.
-    paths = [file.path for file in chosen.select("path").toLocalIterator()]
-    if not paths:
-        raise MissingInputError(f"No source has a non-empty '.csv' export under {root}")
-    owners = chosen.selectExpr("uri AS file_id", *_SOURCE)
-    blocks = lookup(read_in_blocks(spark, paths), owners, ["file_id"], spread_by="block_no")
-    return _as_silver(ParsedExports(blocks, _SOURCE), max_columns)
-
-
-def _as_silver(parsed: ParsedExports, max_columns: int) -> DataFrame:
-    found = parsed.commonest_headers(max_columns + 1)
-    if not found and parsed.blocks.isEmpty():
-        raise MissingInputError("No source has a non-empty '.csv' export")
+    prefix = literal(qualified(spark, root).rstrip("/"))
+    chosen = stage(
+        choose_exports(list_downloads(root, sources), sources).selectExpr(
+            "* EXCEPT (file_id)", f"concat_ws('/', {prefix}, folder, file_name) AS file_id"
+        )
+    )
+    # Each of these files is at least one split, and Spark keeps a list of those in any case.
+    large = chosen.where(f"size_bytes > {split_bytes}").select("file_id").collect()
+    blocks, whole = [], chosen
+    if large:
+        split = read_in_blocks(spark, [file.file_id for file in large])
+        owners = chosen.select("file_id", *_SOURCE)
+        blocks.append(lookup(split, owners, ["file_id"], spread_by="block_no"))
+        whole = chosen.join(split.where("block_no = 0"), "file_id", "left_anti")
+    fetched = fetch_downloads(root, whole).selectExpr(
+        "file_id",
+        *_SOURCE,
+        "coalesce(file_bytes, raise_error('Could not read ' || file_id)) AS file_bytes",
+    )
+    blocks.append(cut_into_blocks(decode_exports(fetched), _SOURCE))
+    return _as_silver(ParsedExports(union_by_name(blocks), _SOURCE))
+
 
-    further = set(found[:max_columns]) - set(EXPORT_HEADERS.values())
-    headers = EXPORT_HEADERS | column_names(further, _RESERVED_COLUMNS)
-    records = parsed.numbered_across(["source_id"], "row_no").drop("file_id", "source_id")
-    if len(found) > max_columns:
-        records = records.selectExpr("*", f"{_other_cells(headers)} AS {OVERFLOW_COLUMN}")
-    return cleanse_cells(pick_cells(records, headers), headers)
+def further_columns(header_names: Iterable[str]) -> dict[str, str]:
+    """The Silver column of each header that the ledger doesn't know, as column to header name."""
+    return column_names(set(header_names) - set(EXPORT_HEADERS.values()), _RESERVED_COLUMNS)
 
 
-def _other_cells(headers: dict[str, str]) -> str:
-    """SQL for a JSON object of the raw cells whose header has no column of its own."""
-    names = f"array_except(header, array({literals(headers.values())}))"
-    cells = f"transform({names}, name -> get(fields, int(array_position(header, name)) - 1))"
-    return f"to_json(map_from_arrays({names}, {cells}))"
+def _as_silver(parsed: ParsedExports) -> DataFrame:
+    steps = {
+        "names": parsed.header_names,
+        "records": lambda: parsed.numbered_across(["source_id"], "row_no"),
+    }
+    found, records = concurrently(parsed.blocks.sparkSession, steps).values()
+    if not found and parsed.blocks.isEmpty():
+        raise MissingInputError("No source has a usable export")
+    headers = EXPORT_HEADERS | further_columns(found)
+    return cleanse_cells(pick_cells(records.drop("file_id", "source_id"), headers), headers)
 
 
 def institution_stats(silver: DataFrame) -> DataFrame:
@@ -100,18 +129,27 @@ def institution_stats(silver: DataFrame) -> DataFrame:
 
 def write_silver(silver: DataFrame, path: str, run_time: datetime) -> DataFrame:
     """Replace the Silver table, record what it holds, and return a reader of it."""
-    stored = replace_table(silver, path)
-    # The institutions grow with the data, so they are listed in a table and not in the note.
-    listing = institution_stats(stored).orderBy("first_row_no")
-    listing.write.parquet(f"{path}/{INSTITUTION_LIST}")
-    describe_table(stored, path, run_time, stored.count(), instituicoes=INSTITUTION_LIST)
+    observed, rows = counted(silver)
+    with new_generation(silver.sparkSession, path) as folder:
+        stored = write_table(observed, folder)
+        # The institutions grow with the data, so they are listed in a table and not in the note.
+        listing = institution_stats(stored).orderBy("first_row_no")
+        listing.write.parquet(f"{folder}/{INSTITUTION_LIST}")
+        describe_table(stored, folder, run_time, rows(), instituicoes=INSTITUTION_LIST)
     return stored
 
 
-def sources_without_entries(sources: DataFrame, path: str) -> DataFrame:
-    """The sources whose institution is absent from the Silver table at `path`."""
-    reader = sources.sparkSession.read.schema("instituicao string")
-    return sources.join(reader.parquet(f"{path}/{INSTITUTION_LIST}"), "instituicao", "left_anti")
+def read_institution_list(spark: SparkSession, path: str) -> DataFrame:
+    """The `institution_stats` that are recorded with the Silver table at `path`."""
+    reader = spark.read.schema("instituicao string, first_row_no bigint, num_linhas bigint")
+    return reader.parquet(f"{current_folder(spark, path)}/{INSTITUTION_LIST}")
+
+
+def write_by_date(ledger: DataFrame, path: str) -> DataFrame:
+    """Store the typed ledger in order of date, so that `filter_period` reads only its period."""
+    order = ["entry_date", "instituicao", "row_no"]
+    entries = typed_entries(ledger).repartitionByRange(*order).sortWithinPartitions(*order)
+    return replace_table(entries, path)
 
 
 def write_typed(ledger: DataFrame, path: str, quarantine: str) -> DataFrame:

@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.model.dimensions import TIME
-from ledgerloom.model.star import build_star
+from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.rules import RuleBook
-from ledgerloom.plans.gold import VALIDATION_REPORT, write_wide_gold
+from ledgerloom.plans import gold
 from ledgerloom.quality import ledger_checks, star_checks
 from ledgerloom.quality.validation import read_validation_report
 from ledgerloom.settings import AS_OF
 from ledgerloom.sources.tables import read_entries, read_ledger, read_table
+from ledgerloom.storage.layers import current_folder
 from ledgerloom.storage.scratch import scratch_path
 
 
@@ -35,23 +35,23 @@ def check_export_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_checks.check_export_window(read_table(spark, data_dir, "snapshot_rows"))
 
 
-def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the dates that the fact's time keys stand for lie within those of the ledger."""
-    star = build_star(read_ledger(spark, data_dir), AS_OF, [TIME])
-    dated = star.fact.select(TIME.key).join(star.dimensions[TIME.table], TIME.key)
-    return star_checks.check_date_range(
-        read_entries(spark, data_dir), dated.selectExpr("date(data) AS entry_date")
-    )
-
-
 def validation_report(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = AS_OF
 ) -> DataFrame:
-    """The wide star's report: row counts, PASS or FAIL per check, and amount statistics."""
-    target = target or scratch_path(spark, "wide_gold")
-    # Rules only fill descriptive attributes, which no check looks at.
-    write_wide_gold(read_ledger(spark, data_dir), RuleBook(), target, run_time)
-    return read_validation_report(spark, f"{target}/{VALIDATION_REPORT}")
+    """The wide star's report: row counts, PASS or FAIL per check, and amount statistics.
+
+    The star stored at `target` is checked and left as it is; only the report is written there. If
+    there is none, one is built in the scratch folder.
+    """
+    target, ledger = target or scratch_path(spark, "validation"), read_ledger(spark, data_dir)
+    if gold.holds_star(spark, target):
+        star = gold.read_gold(spark, target)
+    else:
+        # Rules only fill descriptive attributes, which no check looks at.
+        built = build_wide_star(ledger, RuleBook(), run_time)
+        star = gold.write_star(built, scratch_path(spark, "wide_gold"), run_time)
+    report = gold.write_validation_report(ledger, star, current_folder(spark, target), run_time)
+    return read_validation_report(spark, report)
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerloom.functions.money import INFLOW, OUTFLOW, money
 from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.text import is_present
 from ledgerloom.ledger import DEFAULT_MEMBERS
-from ledgerloom.model.dimensions import CATEGORY, STAR_DIMENSIONS
+from ledgerloom.model.dimensions import CATEGORY, STAR_DIMENSIONS, TIME
 from ledgerloom.model.members import Dimension, Members
 from ledgerloom.model.star import Star, key_of
 from ledgerloom.operators.cleansing import union_by_name
@@ -133,3 +133,9 @@ def check_date_range(ledger_entries: DataFrame, fact_entries: DataFrame) -> Data
         f"coalesce(sum(IF({inside}, 0, count)), 0) AS outside_rows",
     )
     return found.selectExpr("*", status("outside_rows = 0"))
+
+
+def check_time_keys(ledger_entries: DataFrame, star: Star) -> DataFrame:
+    """`check_date_range` for the dates that the time keys of a stored star stand for."""
+    dated = star.fact.select(TIME.key).join(star.dimensions[TIME.table], TIME.key)
+    return check_date_range(ledger_entries, dated.selectExpr("date(data) AS entry_date"))

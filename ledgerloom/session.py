@@ -1,4 +1,4 @@
-"""Session set-up, and two helpers for the small amount of work that steers a job."""
+"""Session set-up, and helpers for the small amount of work that steers a job."""
 
 import json
 from collections.abc import Callable, Iterable, Mapping
@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -48,6 +48,12 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
         return {name: future.result() for name, future in pending.items()}
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells their number once they have been written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get["rows"]
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a job's short summary into a DataFrame without starting Python workers."""
     document = F.lit(json.dumps(list(rows), default=str))

@@ -11,11 +11,11 @@ import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import exprs, identifier, literal, literals
 from ledgerloom.functions.times import FILE_TIME, newest_first
 from ledgerloom.ledger import REQUIRED_HEADERS
+from ledgerloom.operators.joins import fetch
 from ledgerloom.operators.ordering import running_offsets, running_totals, with_previous
 from ledgerloom.operators.selection import first_per_key
 from ledgerloom.sources import csv_text
@@ -25,7 +25,8 @@ RECORDS_PER_BLOCK = 200
 
 FILE_COLUMNS = ("file_id", "source_id", "file_name", "created_at", "updated_at")
 
-IS_CSV_EXPORT = "endswith(file_name, '.csv') AND length(file_bytes) > 0"
+IS_CSV = "endswith(file_name, '.csv')"
+IS_CSV_EXPORT = f"{IS_CSV} AND length(file_bytes) > 0"
 IS_UNFINISHED = "(endswith(file_name, '.tmp') OR endswith(file_name, '.crdownload'))"
 
 _BLOCK = ["file_id", "block_no"]
@@ -41,10 +42,35 @@ def tag_source(files: DataFrame, sources: DataFrame) -> DataFrame:
     return files.drop("instituicao").join(sources.select("source_id", "instituicao"), "source_id")
 
 
-def latest_file_per_source(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """The one file to read for each source, as an export is a whole ledger and never a delta."""
-    exports = files.where(IS_CSV_EXPORT).select(*FILE_COLUMNS, "file_bytes")
-    return tag_source(newest_per_source(exports), sources)
+def list_files(files: DataFrame) -> DataFrame:
+    """The files' names, times and `size_bytes`. The bytes are read only if no size is stored."""
+    size = "size_bytes" if "size_bytes" in files.columns else "bigint(length(file_bytes))"
+    landing = ["landing"] if "landing" in files.columns else []
+    return files.selectExpr(*FILE_COLUMNS, f"{size} AS size_bytes", *landing)
+
+
+def choose_exports(listing: DataFrame, sources: DataFrame, kind: str = IS_CSV) -> DataFrame:
+    """Each source's newest non-empty file of a `kind`, as an export is a whole ledger."""
+    return tag_source(newest_per_source(listing.where(f"({kind}) AND size_bytes > 0")), sources)
+
+
+def with_bytes(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `file_bytes` to chosen files. Of an archive, only the landings that hold one are read."""
+    if "landing" in chosen.columns and "landing" in files.columns:
+        landings = [row.landing for row in chosen.select("landing").distinct().collect()]
+        files = files.where(files["landing"].isin(landings))
+    return fetch(files.select("file_id", "file_bytes"), chosen, "file_id")
+
+
+def latest_file_per_source(
+    files: DataFrame, sources: DataFrame, listing: DataFrame | None = None
+) -> DataFrame:
+    """The one CSV file to read for each source, chosen from the `listing` or else from all files.
+
+    The choice is made from names, times and sizes, so the other files' bytes are never moved.
+    """
+    listing = list_files(files if listing is None else listing)
+    return with_bytes(choose_exports(listing, sources), files)
 
 
 def detect_encoding(files: DataFrame) -> DataFrame:
@@ -93,13 +119,10 @@ class ParsedExports:
         """Parse the files of a table that holds their bytes."""
         return cls(cut_into_blocks(decode_exports(files), carried), carried)
 
-    def commonest_headers(self, count: int) -> list[str]:
-        """Up to `count` header names, those that most files have first."""
-        names = self.blocks.where("coalesce(block_no, 0) = 0").selectExpr(
-            "explode(array_distinct(header)) AS name"
-        )
-        ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-        return [header.name for header in ranked.take(count)]
+    def header_names(self) -> list[str]:
+        """Every name that some file's header has."""
+        firsts = self.blocks.where("coalesce(block_no, 0) = 0")
+        return [name for (name,) in firsts.selectExpr("explode(header)").distinct().collect()]
 
     def numbered_across(self, file_order: Sequence[str], name: str) -> DataFrame:
         """All records with `header` and `fields`, numbered 1..n by `file_order`, then position."""

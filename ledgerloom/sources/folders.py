@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.labels import folder_name, normalized_name
 from ledgerloom.session import summary_frame
-from ledgerloom.sources.exports import FILE_COLUMNS
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage import files
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A file that vanishes or can't be read is skipped and doesn't stop the others.
-_READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "ignoreMissingFiles": "true",
-    "ignoreCorruptFiles": "true",
-}
-
 
 def source_partitions(sources: DataFrame) -> DataFrame:
     """Give every source the `folder` that its files go to, and its normalised name."""
@@ -33,56 +23,15 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's listing knows no creation times, and omits empty files and names that start with '_'.
     """
-    found = _located(spark.read.load(root, "binaryFile", **_READ_OPTIONS), root)
-    return found.select("object_path", "size_bytes", "created_at", "updated_at", "content_type")
-
-
-def list_downloads(spark: SparkSession, root: str, sources: DataFrame) -> DataFrame:
-    """The files in the sources' folders below `root`, with `path` and `uri` in place of bytes."""
-    found = _located(spark.read.load(root, "binaryFile", **_READ_OPTIONS), root)
-    return _of_sources(found, sources).select(*FILE_COLUMNS, "path", "uri")
-
-
-def read_downloads(spark: SparkSession, root: str, sources: DataFrame) -> DataFrame:
-    """The files in the sources' folders below `root` with their bytes, up to 2 GB each."""
-    found = _located(spark.read.load(root, "binaryFile", **_READ_OPTIONS), root)
-    return _of_sources(found, sources).select(*FILE_COLUMNS, "content_type", "file_bytes")
-
-
-def watch_downloads(spark: SparkSession, root: str, sources: DataFrame) -> DataFrame:
-    """Like `read_downloads`, as a stream of the paths not seen before."""
-    arriving = spark.readStream.load(root, "binaryFile", _BINARY_FILES, **_READ_OPTIONS)
-    found = _located(arriving, root)
-    return _of_sources(found, sources).select(*FILE_COLUMNS, "content_type", "file_bytes")
-
-
-def _located(found: DataFrame, root: str) -> DataFrame:
-    prefix = files.qualified(found.sparkSession, root).rstrip("/") + "/"
-    return found.selectExpr(
-        # Ids must be the same on every read, grow when a name is uploaded again, and differ
-        # between paths. A hash of the path plus the modification time is all three.
-        "shiftrightunsigned(xxhash64(path), 2) + unix_millis(modificationTime) AS file_id",
-        "path",
-        "_metadata.file_path AS uri",
+    prefix = files.qualified(spark, root).rstrip("/") + "/"
+    return spark.read.load(root, "binaryFile", recursiveFileLookup="true").selectExpr(
         f"substring(path, {len(prefix) + 1}) AS object_path",
         "length AS size_bytes",
         "CAST(NULL AS TIMESTAMP_NTZ) AS created_at",
         "TIMESTAMP_NTZ '1970-01-01 00:00:00' "
         "+ INTERVAL '0.001' SECOND * unix_millis(modificationTime) AS updated_at",
         "string(NULL) AS content_type",
-        "content AS file_bytes",
-    )
-
-
-def _of_sources(located: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add `source_id` and `file_name`. A folder that several sources name belongs to the first."""
-    owners = source_partitions(sources).groupBy("folder").min("source_id")
-    in_folders = located.where("contains(object_path, '/')").selectExpr(
-        "*",
-        "substring_index(object_path, '/', 1) AS folder",
-        "substring(object_path, instr(object_path, '/') + 1) AS file_name",
     )
-    return in_folders.join(owners.toDF("folder", "source_id"), "folder")
 
 
 def gold_tables(spark: SparkSession, folder: str) -> list[files.FolderEntry]:

@@ -3,8 +3,9 @@
 Spark splits a text file between tasks at line ends, but a quoted field may hold line ends too,
 which is why its own multi-line CSV reader gives each file to one task. Here the tasks read their
 splits in chunks of lines. The number of quotes before a chunk tells whether it starts inside a
-field, and if so its first lines are handed to the chunk before. That takes balanced quotes; files
-with stray ones are a case for `ledgerloom.sources.damaged`.
+field, and if so its first lines are handed to the chunk before. That is only right if every quote
+opens a field, closes one or is doubled, so each chunk is checked. A file with a stray quote is left
+to the reader of whole files, and both ways give the same records.
 """
 
 import re
@@ -30,8 +31,13 @@ _REST_OF_RECORD = r"""r'(?s)\A(?:[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n|.*)'"""
 def read_in_blocks(
     spark: SparkSession, paths: Sequence[str], lines_per_chunk: int = RECORDS_PER_BLOCK
 ) -> DataFrame:
-    """The files as blocks of whole records, like `cut_into_blocks`; `file_id` is the file's URI."""
-    pieces = stage(_cut_at_records(_read_chunks(spark, paths, lines_per_chunk)))
+    """The files as blocks of whole records, like `cut_into_blocks`; `file_id` is the full path.
+
+    Files with a stray quote or without a header are left out.
+    """
+    checked = stage(_cut_at_records(_read_chunks(spark, paths, lines_per_chunk)))
+    unsound = checked.where("NOT sound").select("file_id").distinct()
+    pieces = checked.join(unsound, "file_id", "left_anti")
     starts = pieces.selectExpr(*_CHUNK, "bigint(body <> '') AS starts")
     numbers = running_totals(starts, ["file_id"], _PLACE, "starts", "started", "blocks")
     in_order = "sort_array(collect_list(struct(split_start, chunk_no, text)))"
@@ -49,7 +55,7 @@ def _read_chunks(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int
     """Runs of consecutive lines as raw bytes, each with its number of quotes and its encoding."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_id",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS line_no",
         r"concat(value, '\n') AS line",
@@ -68,7 +74,7 @@ def _read_chunks(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int
 
 
 def _cut_at_records(chunks: DataFrame) -> DataFrame:
-    """Decode each chunk, and part what is `handed` to the record before from its own `body`."""
+    """Check that each chunk is `sound`, and part what is `handed` back from its own `body`."""
     quotes = running_totals(
         chunks.select(*_CHUNK, "quotes"), ["file_id"], _PLACE, "quotes", "quotes_before", "in_file"
     )
@@ -76,6 +82,8 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
     encodings = chunks.groupBy("file_id").agg(
         *exprs("min(encoding) AS file_encoding", "count(*) AS chunks")
     )
+    opened, closed = (f"""repeat('"', int({n} % 2))""" for n in ("quotes_before", "quotes_after"))
+    sound = csv_text.is_well_quoted(f"concat({opened}, text, {closed})")
     placed = chunks.join(quotes.select(*_CHUNK, "quotes_before"), _CHUNK, "left")
     return (
         lookup(placed, encodings, ["file_id"], spread_by="chunk_no", weight="chunks")
@@ -83,8 +91,11 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"IF(quotes_before % 2 = 1, regexp_extract(text, {_REST_OF_RECORD}, 0), '') AS handed",
+            "quotes_before + quotes AS quotes_after",
+        )
+        .selectExpr(
+            *_CHUNK, "handed", "substring(text, length(handed) + 1) AS body", f"{sound} AS sound"
         )
-        .selectExpr(*_CHUNK, "handed", "substring(text, length(handed) + 1) AS body")
     )
 
 

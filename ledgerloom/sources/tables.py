@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.ledger import DETAIL_CELLS, LEDGER_CELLS
 from ledgerloom.operators.entries import typed_entries
 from ledgerloom.operators.rules import RuleBook
+from ledgerloom.storage.layers import current_folder
 
 
 def _text(cells: Iterable[str]) -> str:
@@ -49,7 +50,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    folder = current_folder(spark, table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(folder)
+
+
+def read_packed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that came as workbooks or archives, in the columns of `export_files`."""
+    return spark.read.schema(SCHEMAS["export_files"]).parquet(table_path(data_dir, "packed_files"))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +71,4 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     """The classification rules."""
-    return RuleBook.from_table(read_table(spark, data_dir, "classification_rules"))
+    return RuleBook(read_table(spark, data_dir, "classification_rules"))

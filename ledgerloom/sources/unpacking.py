@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,8 +22,9 @@ UNPACKED = pa.schema(
     }
 )
 
-# The number formats that the spreadsheet standard (ECMA-376) reserves for dates and times.
-_BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
+# The number formats that the spreadsheet standard (ECMA-376) reserves for dates.
+_BUILT_IN_DATE_FORMATS = {str(number) for number in (14, 15, 16, 17, 22)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*\]|\\.')
 
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -51,17 +53,16 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def tables(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """The worksheets of a workbook, or the CSV files and workbooks of an archive, by name."""
+    """The first sheet of a workbook, or the CSV files and workbooks of an archive, by name."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     if "xl/workbook.xml" in archive.namelist():
-        yield from _Workbook(archive).sheets()
+        yield "", _Workbook(archive).first_sheet()
         return
     for name in sorted(set(archive.namelist())):
         if name.lower().endswith(".csv"):
             yield name, archive.read(name)
         elif name.lower().endswith(".xlsx"):
-            for sheet, data in _Workbook(zipfile.ZipFile(io.BytesIO(archive.read(name)))).sheets():
-                yield f"{name}/{sheet}", data
+            yield name, _Workbook(zipfile.ZipFile(io.BytesIO(archive.read(name)))).first_sheet()
 
 
 class _Workbook:
@@ -73,7 +74,7 @@ class _Workbook:
         date_formats = _BUILT_IN_DATE_FORMATS | {
             item.get("numFmtId")
             for item in self._find("xl/styles.xml", "{*}numFmts/{*}numFmt")
-            if "yy" in item.get("formatCode", "").lower()
+            if re.search("[dDyY]", _FORMAT_LITERALS.sub("", item.get("formatCode", "")))
         }
         styles = enumerate(self._find("xl/styles.xml", "{*}cellXfs/{*}xf"))
         self.date_styles = {str(n) for n, style in styles if style.get("numFmtId") in date_formats}
@@ -81,12 +82,16 @@ class _Workbook:
         from_1904 = any(item.get("date1904") in ("1", "true") for item in settings)
         self.day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def sheets(self) -> Iterator[tuple[str, bytes]]:
-        for name in sorted(self.archive.namelist()):
-            if sheet := re.fullmatch(r"xl/worksheets/([^/]+)\.xml", name):
-                text = io.StringIO()
-                csv.writer(text, delimiter=";").writerows(self._rows(name))
-                yield sheet[1], text.getvalue().encode()
+    def first_sheet(self) -> bytes:
+        tab = self._find("xl/workbook.xml", "{*}sheets/{*}sheet")[0]
+        (link,) = (value for name, value in tab.items() if name.endswith("}id"))
+        links = self._find("xl/_rels/workbook.xml.rels", "{*}Relationship")
+        target = {item.get("Id"): item.attrib["Target"] for item in links}[link]
+        rows = filter(None, self._rows(target[1:] if target.startswith("/") else f"xl/{target}"))
+        header, text = next(rows, []), io.StringIO()
+        records = (row[: len(header)] for row in chain([header], rows))
+        csv.writer(text, delimiter=";").writerows(records)
+        return text.getvalue().encode()
 
     def _find(self, part: str, path: str) -> list[ElementTree.Element]:
         if part not in self.archive.namelist():
@@ -107,6 +112,8 @@ class _Workbook:
             return _text(cell)
         if kind == "s":
             return self.strings[int(value)]
+        if kind == "b" and value:
+            return "TRUE" if value == "1" else "FALSE"
         if kind != "n" or not value:
             return value
         if cell.get("s") in self.date_styles:

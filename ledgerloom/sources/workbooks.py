@@ -1,43 +1,56 @@
 """Exports that are delivered as spreadsheets or ZIP archives."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from ledgerloom.ledger import EXPORT_HEADERS
-from ledgerloom.operators.cleansing import cleanse_cells
-from ledgerloom.sources import unpacking
-from ledgerloom.sources.exports import ParsedExports, pick_cells
+from ledgerloom.operators.cleansing import union_by_name
+from ledgerloom.shipping import ship_library
+from ledgerloom.sources.exports import IS_CSV, choose_exports, list_files, with_bytes
+from ledgerloom.sources.unpacking import unpack
 from ledgerloom.storage.scratch import stage
 
-# The helper travels with the task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(unpacking)
+IS_PACKED = r"file_name RLIKE r'(?i)\.(xlsx|zip)\z'"
+
+_SOURCE = ["source_id", "instituicao"]
 
 
 def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """One row per `member` of each '.xlsx' or '.zip' file (`archive_id`), as CSV `file_bytes`.
+    """One row per `member` of each workbook or archive (`archive_id`), as CSV `file_bytes`.
 
     A file that can't be opened gives one row with a `problem` and doesn't stop the others.
     """
-    packed = files.where(r"file_name RLIKE r'(?i)\.(xlsx|zip)\z'").select("file_id", "file_bytes")
-    return packed.repartition("file_id").mapInArrow(
-        unpacking.unpack, "archive_id bigint, member string, file_bytes binary, problem string"
+    ship_library(files.sparkSession)
+    return files.select("file_id", "file_bytes").repartition("file_id").mapInArrow(
+        unpack, "archive_id bigint, member string, file_bytes binary, problem string"
     )
 
 
-def workbook_entries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cleansed entries of all packed exports, and the files that could not be opened.
+def newest_readable_exports(
+    files: DataFrame, sources: DataFrame, listing: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each source's newest export, packed or not, as CSV files; and the files passed over.
 
-    Once unpacked, the tables are read exactly like CSV exports.
+    Only the winners are opened. A source whose winner can't be opened falls back to its next
+    newest.
     """
-    owners = files.selectExpr("file_id AS archive_id", "source_id")
-    members = stage(unpack_workbooks(files)).join(owners, "archive_id")
-    tables = members.where("problem IS NULL").selectExpr(
-        "*", "concat(archive_id, '/', member) AS file_id"
-    )
-    parsed = ParsedExports.of_files(tables, ["archive_id", "source_id", "member"])
-    cells = pick_cells(parsed.numbered_per_file("record_no"), EXPORT_HEADERS)
-    entries = cleanse_cells(cells, EXPORT_HEADERS).selectExpr(
-        "archive_id AS file_id", "source_id", "member", "record_no", *EXPORT_HEADERS
-    )
-    unopened = members.where("problem IS NOT NULL")
-    return entries, unopened.selectExpr("archive_id AS file_id", "source_id", "problem")
+    remaining = list_files(files) if listing is None else listing
+    readable, unreadable = [], []
+    while True:
+        chosen = stage(choose_exports(remaining, sources, f"{IS_CSV} OR {IS_PACKED}"))
+        plain = with_bytes(chosen.where(IS_CSV), files)
+        members = stage(
+            unpack_workbooks(with_bytes(chosen.where(IS_PACKED), files))
+            .withColumnRenamed("archive_id", "file_id")
+            .join(chosen, "file_id")
+        )
+        readable += [
+            plain.selectExpr("string(file_id) AS file_id", *_SOURCE, "file_bytes"),
+            members.where("problem IS NULL").selectExpr(
+                "concat(file_id, '/', member) AS file_id", *_SOURCE, "file_bytes"
+            ),
+        ]
+        failed = members.where("problem IS NOT NULL")
+        unreadable.append(failed.select("file_id", *_SOURCE, "file_name", "problem"))
+        if failed.isEmpty():
+            return union_by_name(readable), union_by_name(unreadable)
+        rivals = remaining.join(failed, "source_id", "left_semi")
+        remaining = stage(rivals.join(failed, "file_id", "left_anti"))

@@ -1,16 +1,25 @@
-"""Silver and Gold tables: Parquet folders, each with a note that describes the run."""
+"""Tables, and sets of tables, that are replaced as a whole.
 
-from collections.abc import Iterable
+Each run writes a new generation, a folder of plain Parquet below the path, and switches to it last.
+A run that fails therefore leaves the previous one readable, and nobody sees its rows.
+"""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.errors import ConfigurationError, MissingInputError
 from ledgerloom.storage import files
+from ledgerloom.storage.versions import Version
 
 # Parquet readers skip names that start with an underscore.
 TABLE_NOTE = "_table.json"
+_SCHEMA = "_schema.json"
+_GENERATIONS = "_generations"
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
@@ -21,31 +30,56 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
         raise MissingInputError(f"{table} lacks the columns {', '.join(lacking)}")
 
 
+@contextmanager
+def new_generation(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder that becomes the path's `current_folder` if the block ends without an error."""
+    version = Version(spark, path)
+    folder = version.new_folder(_GENERATIONS)
+    yield folder
+    version.adopt(_GENERATIONS, [folder])
+    version.commit()
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a path's contents lie now: its newest generation or, without any, the path."""
+    version = Version(spark, path)
+    return version.folders(_GENERATIONS)[0] if _GENERATIONS in version else path
+
+
 def read_layer(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a stored table, failing clearly if it or a required column is absent."""
-    if not files.exists(spark, path):
-        raise MissingInputError(f"There is no table at {path}; run the stage that writes it first")
-    table = spark.read.parquet(path)
+    folder, reader = current_folder(spark, path), spark.read
+    if not files.exists(spark, folder) or files.exists(spark, f"{folder}/{_GENERATIONS}"):
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            raise MissingInputError(f"There is no table at {path}; run the stage that writes it")
+    if files.exists(spark, f"{folder}/{_SCHEMA}"):
+        reader = reader.schema(StructType.fromJson(files.read_json(spark, f"{folder}/{_SCHEMA}")))
+    table = reader.parquet(folder)
     require_columns(table, required, path)
     return table
 
 
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table to a new folder, with its schema so that readers needn't infer it."""
+    df.write.parquet(folder)
+    files.write_json(df.sparkSession, f"{folder}/{_SCHEMA}", df.schema.jsonValue())
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at a path and return a reader of what was written.
+    """Replace the table that `read_layer` finds at a path, and return a reader of it.
 
     A path that holds anything but a table's own files is refused, in case it was mistyped.
     """
-    spark = df.sparkSession
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        names = (entry.name for entry in files.list_folder(spark, path))
-        if not all(name.startswith(("part-", "_")) for name in names):
-            raise ConfigurationError(f"{path} holds something other than a table")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    names = (entry.name for entry in files.list_folder(df.sparkSession, path))
+    if not all(name.startswith(("part-", "_")) for name in names):
+        raise ConfigurationError(f"{path} holds something other than a table")
+    with new_generation(df.sparkSession, path) as folder:
+        return write_table(df, folder)
 
 
 def describe_table(
-    table: DataFrame, path: str, run_time: datetime, rows: int, **details: Any
+    table: DataFrame, folder: str, run_time: datetime, rows: int, **details: Any
 ) -> None:
     """Record the run time, row count and column count beside a table's data."""
     note = {
@@ -54,12 +88,17 @@ def describe_table(
         "num_colunas": len(table.columns),
         **details,
     }
-    files.write_json(table.sparkSession, f"{path}/{TABLE_NOTE}", note)
+    files.write_json(table.sparkSession, f"{folder}/{TABLE_NOTE}", note)
+
+
+def table_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What `describe_table` recorded for the table at a path, if anything."""
+    note = f"{current_folder(spark, path)}/{TABLE_NOTE}"
+    return files.read_json(spark, note) if files.exists(spark, note) else None
 
 
 def written_at(spark: SparkSession, path: str) -> datetime:
     """The run time recorded with a table or, for a table from elsewhere, its storage time."""
-    note = f"{path}/{TABLE_NOTE}"
-    if files.exists(spark, note):
-        return datetime.fromisoformat(files.read_json(spark, note)["data_processamento"])
+    if note := table_note(spark, path):
+        return datetime.fromisoformat(note["data_processamento"])
     return files.modified_at(spark, path)

@@ -1,4 +1,4 @@
-"""Tables that are merged into again and again, on plain Parquet.
+"""Tables that are replaced or merged into again and again, on plain Parquet.
 
 Parquet can't be rewritten while it is read, and a job may die halfway. A change therefore goes to
 new folders, and one small commit file, written last, names the folders that make up each table.
@@ -7,15 +7,22 @@ Until then readers see the previous version. Nothing is overwritten or removed.
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import ConcurrentUpdateError, MissingInputError
 from ledgerloom.storage import files
 
+# Appended folders under this size are gathered into one whenever there are more than so many.
+SMALL_FOLDER_BYTES = 2**30
+MAX_SMALL_FOLDERS = 8
+
 _DATA_FOLDER = re.compile(r"\d{8}-[0-9a-f]{32}")
+_BUCKET = "bucket"
 
 
 class Version:
@@ -36,13 +43,20 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands, with the changes prepared so far."""
+    @property
+    def names(self) -> list[str]:
+        """The names of all tables."""
+        return list(self._tables)
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table."""
         if name not in self:
             raise MissingInputError(f"No table {name} has been stored under {self.root}")
-        table = self._tables[name]
-        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it stands, with the changes prepared so far."""
+        return self._read(name, self.folders(name))
 
     def get(self, name: str) -> DataFrame | None:
         """Like `read`, but None before the table's first write."""
@@ -52,16 +66,65 @@ class Version:
         """New rows plus those stored so far, in the columns of the new rows."""
         return rows.unionByName(self.read(name).select(rows.columns)) if name in self else rows
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for contents that the caller writes itself and then has adopted."""
+        return f"{self.root}/{name}/{self.number + 1:08d}-{uuid.uuid4().hex}"
+
+    def adopt(self, name: str, folders: Iterable[str], schema: StructType | None = None) -> None:
+        """Prepare to let written folders be a table."""
+        relative = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        self._tables[name] = {"schema": schema and schema.jsonValue(), "folders": relative}
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Prepare new contents for a table, and return a reader of them."""
-        return self._write(name, rows, kept=[])
+        self.adopt(name, [self._write(name, rows)], rows.schema)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Prepare further rows for a table, and return a reader of just those.
 
-        Replacing a table by itself gathers its folders in one.
+        Small folders are gathered, so their number follows the table's size and not its age.
         """
-        return self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []))
+        folders = self.folders(name) if name in self else []
+        settled = self._tables.get(name, {}).get("settled", 0)
+        added = self._write(name, rows)
+        large, small = folders[:settled], []
+        for folder in [*folders[settled:], added]:
+            is_small = files.size_of(self.spark, folder) < SMALL_FOLDER_BYTES
+            (small if is_small else large).append(folder)
+        if len(small) > MAX_SMALL_FOLDERS:
+            gathered = self.spark.read.schema(rows.schema).parquet(*small)
+            small = [self._write(name, gathered)]
+        self.adopt(name, large + small, rows.schema)
+        self._tables[name]["settled"] = len(large)
+        return self._read(name, [added])
+
+    def merge_buckets(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        buckets: int,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Prepare to `merge` rows with the stored ones, in a table that is bucketed by `key`.
+
+        Only the buckets in which the new rows fall are read and rewritten. The number of buckets
+        is fixed by the table's first write.
+        """
+        buckets = self.notes.setdefault(f"{name}_buckets", buckets)
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        touched = {f"{_BUCKET}={n}" for (n,) in rows.select(bucket).distinct().collect()}
+        folders = self.folders(name) if name in self else []
+        outdated = {folder for folder in folders if folder.rpartition("/")[2] in touched}
+
+        stored = self.spark.read.schema(rows.schema).parquet(*outdated)
+        merged, target = merge(rows.unionByName(stored)), self.new_folder(name)
+        dealt = merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        dealt.write.parquet(target, partitionBy=_BUCKET)
+        entries = files.list_folder(self.spark, target)
+        written = (f"{target}/{entry.name}" for entry in entries if entry.is_folder)
+        self.adopt(name, sorted({*folders, *written} - outdated), merged.schema)
 
     def drop(self, name: str) -> None:
         """Leave a table out of the next version. Its folders stay for readers of older ones."""
@@ -80,21 +143,28 @@ class Version:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only older versions use, for a retention job to expire."""
-        in_use = {folder for table in self._tables.values() for folder in table["folders"]}
+        in_use = {
+            tuple(folder.split("/")[:2])
+            for table in self._tables.values()
+            for folder in table["folders"]
+        }
         return [
             f"{self.root}/{table.name}/{entry.name}"
             for table in files.list_folder(self.spark, self.root)
             for entry in files.list_folder(self.spark, f"{self.root}/{table.name}")
             if _DATA_FOLDER.fullmatch(entry.name)
-            and f"{table.name}/{entry.name}" not in in_use
+            and (table.name, entry.name) not in in_use
             and int(entry.name.partition("-")[0]) <= self.number
         ]
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        return folder
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:08d}.json"

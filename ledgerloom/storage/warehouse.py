@@ -1,15 +1,24 @@
-"""The warehouse: described tables of five plain types in a namespace of the Spark catalog."""
+"""The warehouse: described tables of five plain types in a namespace of the Spark catalog.
+
+New contents are written to new folders first. One commit then records them all, and the catalog is
+pointed at them, so a load that fails leaves every table as it was.
+"""
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerloom.errors import LoadRefusedError
 from ledgerloom.functions.sql import identifier, literal
+from ledgerloom.session import counted
 from ledgerloom.storage import files
 from ledgerloom.storage.scratch import scratch_path
+from ledgerloom.storage.versions import Version
 
 
 class WriteMode(StrEnum):
@@ -52,14 +61,28 @@ def conform_types(df: DataFrame) -> DataFrame:
     return df.selectExpr(*map(_conformed, df.schema.fields))
 
 
+@dataclass(frozen=True)
+class PreparedLoad:
+    """A checked batch that no reader sees yet.
+
+    New contents lie in `folder` and have so many `rows`. An append has neither.
+    """
+
+    table: str
+    batch: DataFrame
+    description: str | None
+    folder: str | None = None
+    rows: int | None = None
+
+
 class Warehouse:
     """A namespace of the session's catalog, created if it is absent."""
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
         self.namespace = namespace
-        self.location = location and files.qualified(spark, location)
-        self._open()
+        self._publishing = Lock()
+        self._open(location)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -92,54 +115,104 @@ class Warehouse:
         left null, but a type is never changed. All checks come before the first write, so a
         load that raises `LoadRefusedError` has changed nothing.
         """
+        return self.publish([self.prepare(batch, table, write, create, description)])[0]
+
+    def prepare(
+        self,
+        batch: DataFrame,
+        table: str,
+        write: WriteMode | str = WriteMode.APPEND,
+        create: CreateMode | str = CreateMode.IF_NEEDED,
+        description: str | None = None,
+    ) -> PreparedLoad:
+        """The first half of `load`, which changes nothing for readers."""
         write, create = WriteMode(write), CreateMode(create)
-        target = self._qualified(table)
         if self.has(table):
             if write is WriteMode.IF_EMPTY and not self.read(table).isEmpty():
-                raise LoadRefusedError(f"{target} already holds rows")
-            self._fit_columns(batch, table).write.insertInto(target, write is WriteMode.TRUNCATE)
+                raise LoadRefusedError(f"{self._qualified(table)} already holds rows")
+            batch = self._fit_columns(batch, table)
+            if write is WriteMode.APPEND:
+                return PreparedLoad(table, batch, description)
         elif create is CreateMode.NEVER:
-            raise LoadRefusedError(f"{target} does not exist and may not be created")
-        else:
-            batch.write.saveAsTable(target, format="parquet")
-        if description:
-            self.spark.sql(f"COMMENT ON TABLE {target} IS {literal(description)}")
-        return self.read(table).count()
-
-    def _open(self) -> None:
-        """Create the namespace if the catalog lacks it, with the tables found at its location.
+            raise LoadRefusedError(f"{self._qualified(table)} is absent and may not be created")
+        folder = Version(self.spark, self.location).new_folder(table.lower())
+        observed, rows = counted(batch)
+        observed.write.parquet(folder)
+        return PreparedLoad(table, batch, description, folder, rows())
+
+    def publish(self, loads: Sequence[PreparedLoad]) -> list[int]:
+        """Switch to all prepared contents, then do the appends; gives each table's row count."""
+        with self._publishing:
+            version = Version(self.spark, self.location)
+            for load in loads:
+                if load.folder:
+                    version.adopt(load.table.lower(), [load.folder])
+            version.commit()
+        for load in loads:
+            self._update_catalog(load)
+        return [load.rows if load.folder else self._append(load) for load in loads]
+
+    def _open(self, location: str | None) -> None:
+        """Create the namespace if the catalog lacks it, and bring it in line with the last commit.
 
         A catalog without a metastore forgets its tables with the session, but their files stay.
         """
-        if self.spark.catalog.databaseExists(identifier(self.namespace)):
-            return
-        location = f" LOCATION {literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespace)}{location}")
-        for entry in files.list_folder(self.spark, self.location) if self.location else ():
-            path = f"{self.location}/{entry.name}"
-            if files.exists(self.spark, f"{path}/_SUCCESS"):
-                table = self._qualified(entry.name)
-                self.spark.catalog.createTable(table, path, "parquet", mergeSchema="true")
+        catalog, namespace = self.spark.catalog, identifier(self.namespace)
+        is_new = not catalog.databaseExists(namespace)
+        if is_new:
+            folder = location and files.qualified(self.spark, location)
+            where = f" LOCATION {literal(folder)}" if folder else ""
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
+        self.location = catalog.getDatabase(namespace).locationUri
+        version = Version(self.spark, self.location)
+        for table in version.names:
+            (folder,) = version.folders(table)
+            if is_new:
+                catalog.createTable(self._qualified(table), folder, "parquet", mergeSchema="true")
+            elif self.has(table):
+                self._alter(table, f"SET LOCATION {literal(folder)}")
 
     def _fit_columns(self, batch: DataFrame, table: str) -> DataFrame:
-        """Widen the table by the batch's new columns and put the batch in the table's order."""
-        target, stored = self._qualified(table), self.read(table).dtypes
+        """The batch in the table's columns, followed by its new ones."""
+        stored = self.read(table).dtypes
         offered = {name.lower(): kind for name, kind in batch.dtypes}
         retyped = [name for name, kind in stored if offered.get(name.lower(), kind) != kind]
         if retyped:
-            raise LoadRefusedError(f"{target} has another type for {', '.join(retyped)}")
-
-        known = {name.lower() for name, _ in stored}
-        added = [(name, kind) for name, kind in batch.dtypes if name.lower() not in known]
-        if added:
-            definitions = ", ".join(f"{identifier(name)} {kind}" for name, kind in added)
-            self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({definitions})")
-        return batch.selectExpr(
-            *(
-                identifier(name) if name.lower() in offered else f"CAST(NULL AS {kind})"
-                for name, kind in stored + added
-            )
+            listed = ", ".join(retyped)
+            raise LoadRefusedError(f"{self._qualified(table)} has another type for {listed}")
+        columns = (
+            f"{identifier(name) if name.lower() in offered else f'CAST(NULL AS {kind})'} "
+            f"AS {identifier(name)}"
+            for name, kind in stored + self._new_columns(batch, table)
         )
+        return batch.selectExpr(*columns)
+
+    def _new_columns(self, batch: DataFrame, table: str) -> list[tuple[str, str]]:
+        known = {name.lower() for name in self.read(table).columns}
+        return [(name, kind) for name, kind in batch.dtypes if name.lower() not in known]
+
+    def _update_catalog(self, load: PreparedLoad) -> None:
+        def definitions(columns: list[tuple[str, str]]) -> str:
+            return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns)
+
+        target = self._qualified(load.table)
+        if not self.has(load.table):
+            columns, folder = definitions(load.batch.dtypes), literal(load.folder)
+            self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION {folder}")
+        else:
+            if added := self._new_columns(load.batch, load.table):
+                self._alter(load.table, f"ADD COLUMNS ({definitions(added)})")
+            if load.folder:
+                self._alter(load.table, f"SET LOCATION {literal(load.folder)}")
+        if load.description:
+            self.spark.sql(f"COMMENT ON TABLE {target} IS {literal(load.description)}")
+
+    def _append(self, load: PreparedLoad) -> int:
+        load.batch.write.insertInto(self._qualified(load.table))
+        return self.read(load.table).count()
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} {change}")
 
     def _qualified(self, table: str) -> str:
         return f"{identifier(self.namespace)}.{identifier(table)}"

@@ -2,20 +2,24 @@
 
 import csv
 import io
-import json
 import os
 import random
 import zipfile
+from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.errors import MissingInputError
+from ledgerloom.operators.entries import typed_entries
+from ledgerloom.plans import queries as plans
 from ledgerloom.plans import silver
 from ledgerloom.sources import exports, folders, inventory, queries
 from ledgerloom.sources.damaged import salvage_entries
 from ledgerloom.sources.large_files import read_in_blocks
-from ledgerloom.sources.workbooks import workbook_entries
+from ledgerloom.sources.unpacking import tables
+from ledgerloom.storage.layers import read_layer
 from tests.support import export_files, frame, rows, session_settings
 
 
@@ -75,12 +79,37 @@ def test_further_headers_become_distinct_columns(spark):
     assert rows(table, "row_no", *columns) == [(1, *"1234567"), (2, *[""] * 7)]
 
 
-def test_headers_beyond_the_column_limit_are_kept_as_json(spark):
-    files = export_files(spark, b"Valor;Comum;Rara\n1;2;3", b"Comum\n4")
-    table = silver.consolidate(files, sources(spark), max_columns=1)
-    first, second = rows(table, "row_no", "valor", "comum", silver.OVERFLOW_COLUMN)
-    assert first[:3] == (1, "1", "2") and json.loads(first[3]) == {"Rara": "3"}
-    assert second == (2, "", "4", "{}")
+def test_every_one_of_very_many_headers_gets_a_cleansed_column(spark):
+    names = [f"extra_{n}" for n in range(300)]
+    files = export_files(spark, as_csv([names, ["Saída"] * 300]), "Id Lançamento\n7".encode())
+    table = silver.consolidate(files, sources(spark))
+    assert rows(table, "row_no", "id_lancamento", *names) == [
+        (1, "", *["Saida"] * 300),
+        (2, "7", *[""] * 300),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [0, silver.SPLIT_BYTES], ids=["split", "whole"])
+def test_stray_quotes_read_the_same_from_a_table_and_in_place(spark, tmp_path, split_bytes):
+    lines = "".join(f'{n};"first\nsecond ""{n}"""\n' for n in range(500))
+    memos = ['tubo de 5" novo', 'de 5" a 7"', '"sem fim', "sound"]
+    contents = [f"Valor;Histórico\n1;{memo}\n{lines}".encode() for memo in memos]
+    for n, content in enumerate(contents, 1):
+        (tmp_path / f"f{n}").mkdir()
+        (tmp_path / f"f{n}" / "a+b 100%.csv").write_bytes(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        in_place = rows(silver.consolidate_folder(str(tmp_path), sources(spark, 4), split_bytes))
+    assert in_place == rows(silver.consolidate(export_files(spark, *contents), sources(spark, 4)))
+    assert len(in_place) == 4 * 501
+
+
+def test_a_stray_quote_never_gathers_the_rest_of_a_file_in_one_block(spark, tmp_path):
+    for name, memo in (("stray.csv", 'tubo de 5" novo'), ("sound +1%.csv", '"tubo"')):
+        (tmp_path / name).write_text(f"a;b\n1;{memo}\n" + "2;x\n" * 2000)
+    blocks = read_in_blocks(spark, [str(path) for path in tmp_path.iterdir()])
+    assert set(rows(blocks, "file_id", "length(block) < 1000")) == {
+        (f"file:{tmp_path}/sound +1%.csv", True)
+    }
 
 
 def test_consolidating_fails_without_a_usable_file(spark):
@@ -172,29 +201,66 @@ def test_workbooks_and_archives_are_read_like_csv(spark):
     space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     workbook = zipped(
         {
-            "xl/workbook.xml": f"<workbook {space}/>",
+            "xl/workbook.xml": f"""<workbook {space} xmlns:r="links">
+                <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+            "xl/_rels/workbook.xml.rels": """<Relationships>
+                <Relationship Id="a" Target="worksheets/sheet1.xml"/>
+                <Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
             "xl/sharedStrings.xml": f"""<sst {space}><si><t>Data</t></si><si><t>Tipo</t></si>
                 <si><r><t>Va</t></r><r><t>lor</t></r></si></sst>""",
             "xl/styles.xml": f"""<styleSheet {space}>
                 <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>""",
-            "xl/worksheets/sheet1.xml": f"""<worksheet {space}><sheetData>
+            "xl/worksheets/sheet2.xml": f"""<worksheet {space}><sheetData>
                 <row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c></row>
                 <row><c r="A2" s="1"><v>45658</v></c><c r="C2"><v>-1234.5599999999999</v></c></row>
                 <row/>
+                <row><c r="B3" t="b"><v>1</v></c><c r="F3" t="str"><v>side note</v></c></row>
                 <row><c r="B4" t="inlineStr"><is><t>Saída</t></is></c><c r="C4"><v>100</v></c></row>
                 </sheetData></worksheet>""",
         }
     )
     archive = zipped({"a.csv": "Tipo;Valor\nSaída;5".encode("latin-1"), "b.xlsx": workbook})
-    files = export_files(
-        spark, workbook, archive, b"PK\x03\x04 not really", zipped({"x.txt": ""}), file_name="a.zip"
-    )
-    entries, unopened = workbook_entries(files)
-    assert rows(entries, "file_id", "member", "record_no", "data_lancamento", "tipo", "valor") == [
-        (1, "sheet1", 1, "01/01/2025", "", "-1234,56"),
-        (1, "sheet1", 2, "", "Saida", "100"),
-        (2, "a.csv", 1, "", "Saida", "5"),
-        (2, "b.xlsx/sheet1", 1, "01/01/2025", "", "-1234,56"),
-        (2, "b.xlsx/sheet1", 2, "", "Saida", "100"),
+    deliveries = [
+        (1, "a.csv", b"Valor\nreplaced"),
+        (1, "a.XLSX", workbook),
+        (2, "a.zip", archive),
+        (3, "a.csv", b"Valor\n9"),
+        (3, "a.zip", b"PK\x03\x04 not really"),
+        (3, "a.zip", zipped({"x.txt": ""})),
+    ]
+    files = [
+        {"source_id": source, "file_name": name, "file_bytes": content}
+        | {"created_at": datetime(2026, 1, day)}
+        for day, (source, name, content) in enumerate(deliveries, 1)
+    ]
+    entries, unopened = silver.consolidate_packed(export_files(spark, *files), sources(spark, 3))
+    sheet = [("01/01/2025", "", "-1234,56"), ("", "TRUE", ""), ("", "Saida", "100")]
+    ledgers = {"Fé 1": sheet, "Fé 2": [("", "Saida", "5"), *sheet], "Fé 3": [("", "", "9")]}
+    expected = [(name, *cells) for name, own in ledgers.items() for cells in own]
+    assert rows(entries, "row_no", "instituicao", "data_lancamento", "tipo", "valor") == [
+        (row_no, *entry) for row_no, entry in enumerate(expected, 1)
     ]
-    assert rows(unopened, "file_id") == [(3,), (4,)]
+    assert rows(unopened, "file_id") == [(5,), (6,)]
+
+
+def test_the_packed_sample_downloads_give_one_ledger_per_source(spark, sample_dir, tmp_path):
+    stored = plans.read_workbook_exports(spark, sample_dir, str(tmp_path))
+    unopened = {n for (n,) in rows(read_layer(spark, str(tmp_path / "unreadable")), "file_id")}
+    names = {
+        row["source_id"]: row["instituicao"]
+        for row in pq.read_table(f"{sample_dir}/institutions.parquet").to_pylist()
+    }
+    files = pq.read_table(f"{sample_dir}/packed_files.parquet").to_pylist()
+    files.sort(key=lambda file: (file["file_name"], -file["file_id"]))
+    files.sort(key=lambda file: file["created_at"] or file["updated_at"], reverse=True)
+    expected = Counter()
+    for file in files:
+        if file["source_id"] in names and file["file_bytes"] and file["file_id"] not in unopened:
+            name = names.pop(file["source_id"])
+            for _, content in tables(file["file_bytes"]):
+                text = io.StringIO(content.decode("latin-1").removeprefix("ï»¿"), newline="")
+                records = [record for record in csv.reader(text, delimiter=";") if record]
+                expected[name] += sum(len(record) <= len(records[0]) for record in records[1:])
+    assert Counter(name for (name,) in rows(stored, "instituicao")) == expected
+    typed = typed_entries(stored).selectExpr("least(count(entry_date), count(amount)) / count(*)")
+    assert typed.first()[0] > 0.9

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import settings
-from ledgerloom.errors import ConfigurationError
 from ledgerloom.operators import ordering, rules
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.hierarchy import node_levels, subtree_sums
@@ -132,9 +131,21 @@ def test_fingerprints_tell_nulls_blanks_and_shifted_cells_apart(spark):
     assert len(set(rows(table, fingerprint(["a", "b"])))) == len(cells) ** 2
 
 
-def test_an_oversized_rules_table_is_rejected(spark):
-    with pytest.raises(ConfigurationError):
-        rules.RuleBook.from_table(spark.range(rules.MAX_RULES + 1).toDF("rule_id"))
+@pytest.mark.parametrize("fillers", [0, 5001])
+def test_any_number_of_rules_classifies_alike(spark, any_size, fillers):
+    table = [(n, "s", f"NEVER {n}", "filler", True, 0) for n in range(fillers)]
+    table += [(6000, "s", "CARTAO", "card", None, 2), (6001, "s", "A", "letter", True, None)]
+    table += [(6002, "s", "CARTAO", "shadowed", True, 3), (-1, "other", "", "foreign", True, 4)]
+    labels = frame(spark, "label string", zip(["um cartão", "a", "a", "pix", "", None]))
+    book = rules.RuleBook(frame(spark, "classification_rules", table))
+    assert rows(book.classify(labels, "label", "s"), "label", "rule.*") == [
+        ("", "Outros", False, None),
+        *[("a", "letter", True, None)] * 2,
+        ("pix", "Outros", False, None),
+        ("um cartão", "card", None, 2),
+        (None, "Outros", False, None),
+    ]
+    assert set(rows(book.classify(labels, "label", "unused"), "rule.class_name")) == {("Outros",)}
 
 
 # A long chain under an unknown parent, a cycle of eleven with a tail, a loop, and a wide tree.

@@ -9,11 +9,13 @@ from ledgerloom.model.star import Star, build_star
 from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.entries import filter_period
 from ledgerloom.operators.rules import RuleBook
+from ledgerloom.plans import bronze, gold, silver
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
 from ledgerloom.sources import queries as sources
-from ledgerloom.sources.tables import read_ledger
-from tests.support import RUN_TIME, plan_of, session_settings
+from ledgerloom.sources.exports import latest_file_per_source
+from ledgerloom.sources.tables import read_entries, read_ledger, read_table
+from tests.support import RUN_TIME, plan_of, rows, session_settings, sql_rows
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -26,6 +28,50 @@ def operators(df):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
 
 
+def pushed_filters(df):
+    with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return " ".join(re.findall(r"PushedFilters: (.*)", plan_of(df)))
+
+
+def test_filters_on_typed_entries_reach_the_scan(spark, sample_dir):
+    own = read_entries(spark, sample_dir).where("instituicao = 'A'")
+    net = own.selectExpr("sum(signed_amount)")
+    assert "EqualTo(instituicao,A)" in pushed_filters(net)
+    period = plans.filter_period(spark, sample_dir)
+    assert "StringContains(data_lancamento,2025)" in pushed_filters(period)
+
+
+def test_date_filters_reach_a_stored_star_and_a_ledger_stored_by_date(spark, sample_dir, tmp_path):
+    ledger, june = read_ledger(spark, sample_dir), (date(2025, 6, 1), date(2025, 6, 30))
+    star = gold.write_gold(build_star(ledger, RUN_TIME), str(tmp_path / "gold"), RUN_TIME)
+    recent = star.entries().where("entry_date >= DATE '2026-01-01'").select("signed_amount")
+    assert "GreaterThanOrEqual(data,2026-01-01" in pushed_filters(recent)
+
+    period = filter_period(silver.write_by_date(ledger, str(tmp_path / "typed")), *june)
+    assert "LessThanOrEqual(entry_date,2025-06-30)" in pushed_filters(period)
+    assert rows(period, "row_no") == rows(filter_period(ledger, *june), "row_no")
+
+
+def test_files_are_chosen_without_moving_their_bytes(spark, sample_dir, any_size, tmp_path):
+    files = read_table(spark, sample_dir, "export_files")
+    known = read_table(spark, sample_dir, "institutions")
+    chosen = latest_file_per_source(files, known)
+    ordering = re.findall(r"(?m)^\(\d+\) \w*(?:Sort|Aggregate).*(?:\n.+)*", plan_of(chosen))
+    assert "file_bytes" not in "".join(ordering)
+    expected = sql_rows(sample_dir, sources.latest_file_per_source)
+    assert rows(chosen, "source_id", "file_id") == [(row[0], row[2]) for row in expected]
+
+    path = str(tmp_path)
+    bronze.land_bronze(files, known, path, RUN_TIME)
+    archive, listing = bronze.read_archive(spark, path), bronze.list_bronze(spark, path)
+    assert "EqualTo(landing,1)" in pushed_filters(latest_file_per_source(archive, known, listing))
+
+
+def test_a_category_report_does_not_scan_the_ledger_again(spark, sample_dir):
+    still_read = reports.statement_direct(spark, sample_dir).inputFiles()
+    assert not any("ledger_entries" in file for file in still_read)
+
+
 def test_a_report_reads_only_its_columns_and_shuffles_once(spark, sample_dir):
     report = reports.by_payment_method(spark, sample_dir)
     assert "ReadSchema: struct<tipo:string,forma_pagamento:string,valor:string>" in plan_of(report)

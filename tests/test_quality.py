@@ -11,7 +11,9 @@ from ledgerloom.model.star import Star, build_star
 from ledgerloom.model.wide import build_wide_star
 from ledgerloom.operators.entries import typed_entries
 from ledgerloom.operators.rules import RuleBook
-from ledgerloom.quality import star_checks
+from ledgerloom.plans import queries as plans
+from ledgerloom.plans.gold import read_gold
+from ledgerloom.quality import queries, star_checks
 from ledgerloom.quality.validation import validate_wide_star
 from ledgerloom.reports.breakdowns import by_cost_center
 from ledgerloom.reports.statements import monthly_cash_flow
@@ -77,3 +79,21 @@ def test_every_validation_catches_its_fault(spark):
 def test_profiling_an_empty_fact_fails(spark):
     with pytest.raises(MissingInputError):
         star_checks.key_null_profile(ledger(spark), [dims.TIME])
+
+
+def test_time_keys_that_stand_for_other_dates_fail(silver, star):
+    entries, times = typed_entries(silver), star.dimensions[dims.TIME.table]
+    shifted = times.selectExpr(dims.TIME.key, "data + INTERVAL 1 DAY AS data")
+    misdated = replace(star, dimensions={dims.TIME.table: shifted})
+    assert rows(star_checks.check_time_keys(entries, star), "status") == [("PASS",)]
+    assert rows(star_checks.check_time_keys(entries, misdated), "status") == [("FAIL",)]
+
+
+def test_the_report_leaves_the_star_that_it_checks_unchanged(spark, awkward_dir, tmp_path):
+    plans.extended_star_build(spark, awkward_dir, str(tmp_path))
+    institutions = read_gold(spark, str(tmp_path)).tables["dim_instituicao"]
+    before = set(tmp_path.rglob("*")), rows(institutions)
+    report = queries.validation_report(spark, awkward_dir, str(tmp_path))
+    assert rows(report.where("metric = 'references'"), "status") == [("PASS",)]
+    assert set(tmp_path.rglob("*")) == before[0]
+    assert rows(read_gold(spark, str(tmp_path)).tables["dim_instituicao"]) == before[1]

@@ -12,12 +12,16 @@ from pyspark.errors import PySparkException
 
 from ledgerloom import cli
 from ledgerloom.errors import LoadRefusedError, MissingInputError
+from ledgerloom.functions.parsing import Notation
 from ledgerloom.model.dimensions import SUPPLIER
 from ledgerloom.model.star import build_star
 from ledgerloom.plans import bronze, gold, publish, silver
 from ledgerloom.plans.run import LedgerRun
 from ledgerloom.reports import star as star_reports
-from ledgerloom.sources.folders import read_downloads
+from ledgerloom.sources.downloads import fetch_downloads, list_downloads, read_downloads
+from ledgerloom.sources.tables import read_ledger
+from ledgerloom.storage.layers import current_folder, read_layer, table_note
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support import RUN_TIME, export_files, frame, ledger, rows
 
@@ -46,7 +50,7 @@ def finished(spark, tmp_path_factory):
         (home / "downloads" / folder / "export.csv").write_bytes(content)
     configured = [(2, "IGREJA DA FÉ", None), (1, "JUNTA", "junta"), (3, "SEM ARQUIVOS", None)]
     sources = frame(spark, "institutions", configured)
-    downloads = read_downloads(spark, str(home / "downloads"), sources)
+    downloads = read_downloads(str(home / "downloads"), sources)
     run = LedgerRun(str(home / "lake"), Warehouse.in_scratch(spark), RUN_TIME, sources, downloads)
     return run, run.run("full")
 
@@ -76,9 +80,10 @@ def test_every_layer_describes_itself(spark, finished):
         "gold": {"tables": 9, "institutions": 2, "rows": 5},
         "load": {"tables": 9},
     }
-    listed = spark.read.parquet(f"{run.silver_path}/{silver.INSTITUTION_LIST}")
+    listed = silver.read_institution_list(spark, run.silver_path)
     assert rows(listed, "first_row_no", "instituicao") == [(1, "JUNTA"), (5, "IGREJA DA FÉ")]
-    note = json.loads(Path(run.gold_folder, "dim_conta.parquet", "_table.json").read_text())
+    assert read_ledger(spark, f"{run.lake}/silver").count() == 5
+    note = table_note(spark, f"{current_folder(spark, run.gold_folder)}/dim_conta.parquet")
     assert note == {"data_processamento": "2027-01-01T00:00:00", "num_linhas": 3, "num_colunas": 2}
     stored = gold.read_gold(spark, run.gold_folder)
     assert stored.dimensions["dim_tempo"].count() == stored.row_counts["dim_tempo"] == 2
@@ -135,18 +140,68 @@ def test_old_silver_and_null_keys_only_warn(spark, finished, tmp_path, caplog):
         gold.silver_to_gold(spark, finished[0].silver_path, str(tmp_path), later)
     assert "is 8 days old" in caplog.text
     assert "sk_tempo is null in 1 fact rows (20.0%)" in caplog.text
-    newest = max(tmp_path.glob("[!.]*"), key=lambda path: path.stat().st_mtime_ns)
+    written = Path(current_folder(spark, str(tmp_path))).glob("[!.]*")
+    newest = max(written, key=lambda path: path.stat().st_mtime_ns)
     assert newest.name == gold.MANIFEST
 
 
-def test_a_star_whose_rebuild_died_halfway_is_not_read(spark, tmp_path):
-    star = build_star(ledger(spark, {}), RUN_TIME, [SUPPLIER])
-    gold.write_gold(star, str(tmp_path), RUN_TIME)
-    doomed = replace(star, fact=star.fact.selectExpr("string(raise_error('lost')) AS row_no"))
+def test_a_star_whose_rebuild_died_halfway_stays_as_it_was(spark, tmp_path):
+    def stored():
+        star = gold.read_gold(spark, str(tmp_path))
+        return list(map(rows, [*star.tables.values(), gold.read_manifest(spark, str(tmp_path))]))
+
+    old, new = (build_star(ledger(spark, {"fornecedor": n}), RUN_TIME, [SUPPLIER]) for n in "ab")
+    gold.write_gold(old, str(tmp_path), RUN_TIME)
+    before = stored()
+    doomed = replace(new, fact=new.fact.selectExpr("string(raise_error('lost')) AS row_no"))
     with pytest.raises(PySparkException):
         gold.write_gold(doomed, str(tmp_path), RUN_TIME + timedelta(days=1))
-    with pytest.raises(MissingInputError, match="build Gold again"):
-        gold.read_gold(spark, str(tmp_path))
+    assert stored() == before
+    gold.write_gold(new, str(tmp_path), RUN_TIME)
+    assert stored()[0] == [(1, "b")]
+
+
+def test_every_file_of_a_folder_is_landed_or_reported(spark, tmp_path):
+    root, sources = tmp_path / "downloads", frame(spark, "institutions", [(1, "A", "a")])
+    (root / "a").mkdir(parents=True)
+    contents = {"_u.csv": b"x", "a.csv.gz": b"not gzip", "empty.csv": b"", "gone.csv": b"y"}
+    for name, content in contents.items():
+        (root / "a" / name).write_bytes(content)
+    listed = stage(list_downloads(str(root), sources))
+    (root / "a" / "gone.csv").unlink()
+
+    path = str(tmp_path / "bronze")
+    report = bronze.land_bronze(fetch_downloads(str(root), listed), sources, path, RUN_TIME)
+    assert rows(report) == [("A", 4, 3, 0, 1)]
+    landed = rows(bronze.read_bronze(spark, path), "file_name", "file_bytes")
+    assert landed == list(contents.items())[:3]
+
+
+def test_a_dated_run_takes_its_own_notation_and_load_modes(spark, tmp_path):
+    def export(month, *amounts):
+        lines = ["Data;Valor", *(f"12/31/2025;{amount}" for amount in amounts)]
+        return {"created_at": datetime(2026, month, 1, 23), "file_bytes": "\n".join(lines).encode()}
+
+    sources = frame(spark, "institutions", [(1, "A", "a")])
+    notation = Notation(("MM/dd/yyyy",), decimal_mark=".")
+    warehouse = Warehouse.in_scratch(spark)
+    run = LedgerRun(str(tmp_path), warehouse, RUN_TIME, sources, notation=notation)
+    files = [export(2, "1,000.50"), export(3, "1", "2")]
+    for delivered in (files[:1], files):
+        replace(run, downloads=export_files(spark, *delivered, source_id=1)).land()
+    reports = run.backfill(["2026-01-31", "2026-02-01", "2026-03-01"])
+    assert [report.statuses["gold"] for report in reports.values()] == ["not_run", "done", "done"]
+    assert not list(tmp_path.rglob("*2026-01-31*"))
+
+    february = replace(run, run_date="2026-02-01", write="append")
+    with pytest.raises(LoadRefusedError):
+        replace(february, create="never").run("load")
+    february.run("load")
+    february.run("load")
+    fact = publish.published_star(run.warehouse).fact
+    assert rows(fact, "data", "valor") == [(datetime(2025, 12, 31), Decimal("1000.50"))] * 2
+    with pytest.raises(ValueError):
+        replace(run, run_date="01/02/2026")
 
 
 def test_the_newest_finished_version_is_loaded_and_failures_are_passed(spark, tmp_path):
@@ -160,14 +215,15 @@ def test_the_newest_finished_version_is_loaded_and_failures_are_passed(spark, tm
     assert publish.load_latest(Warehouse.in_scratch(spark), str(tmp_path / "absent")) == []
 
 
-def test_a_refresh_stops_at_the_first_failing_table(spark, tmp_path):
+def test_a_refresh_with_a_failing_table_switches_none(spark, tmp_path):
     warehouse = Warehouse.in_scratch(spark)
     for name in "abc":
         spark.range(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    warehouse.load(spark.range(7, 8), "a_rpa")
     warehouse.load(frame(spark, "id string", []), "b_rpa")
     with pytest.raises(LoadRefusedError):
         publish.full_refresh(warehouse, str(tmp_path))
-    assert warehouse.has("a_rpa") and not warehouse.has("c_rpa")
+    assert rows(warehouse.read("a_rpa")) == [(7,)] and not warehouse.has("c_rpa")
 
 
 def test_entries_with_a_problem_are_quarantined_with_their_cells(spark, tmp_path):
@@ -175,7 +231,7 @@ def test_entries_with_a_problem_are_quarantined_with_their_cells(spark, tmp_path
     entries = ledger(spark, sound, sound | {"valor": "R$ 5"})
     typed = silver.write_typed(entries, str(tmp_path / "typed"), str(tmp_path / "aside"))
     assert rows(typed, "signed_amount") == [(Decimal("-1234.57"),), (None,)]
-    aside = spark.read.parquet(str(tmp_path / "aside"))
+    aside = read_layer(spark, str(tmp_path / "aside"))
     assert rows(aside, "row_no", "problem", "valor") == [(2, "bad_amount", "R$ 5")]
 
 

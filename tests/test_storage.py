@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerloom.errors import (
     ConcurrentUpdateError,
@@ -12,8 +13,8 @@ from ledgerloom.errors import (
 )
 from ledgerloom.session import concurrently
 from ledgerloom.storage import files, scratch
-from ledgerloom.storage.layers import replace_table
-from ledgerloom.storage.versions import Version
+from ledgerloom.storage.layers import read_layer, replace_table
+from ledgerloom.storage.versions import MAX_SMALL_FOLDERS, Version
 from ledgerloom.storage.warehouse import Warehouse, conform_types
 from tests.support import frame, rows
 
@@ -131,4 +132,33 @@ def test_only_tables_are_replaced(spark, tmp_path):
     assert rows(replace_table(spark.range(1), table)) == [(0,)]
     with pytest.raises(ConfigurationError):
         replace_table(spark.range(1), str(tmp_path))
-    assert rows(spark.read.parquet(table)) == [(0,)]
+    assert rows(read_layer(spark, table)) == [(0,)]
+
+
+def test_a_write_that_fails_midway_leaves_the_previous_table(spark, warehouse, tmp_path):
+    numbers = spark.range(99, numPartitions=3)
+    doomed = numbers.selectExpr("IF(id = 98, raise_error('lost'), id) AS id", "1 AS added")
+    path = str(tmp_path)
+    with pytest.raises(PySparkException):
+        replace_table(doomed, path)
+    with pytest.raises(MissingInputError):
+        read_layer(spark, path)
+
+    replace_table(spark.range(2), path)
+    warehouse.load(spark.range(2), "t")
+    with pytest.raises(PySparkException):
+        replace_table(doomed, path)
+    with pytest.raises(PySparkException):
+        warehouse.load(doomed, "t", "truncate")
+    assert rows(read_layer(spark, path)) == rows(warehouse.read("t")) == [(0,), (1,)]
+    warehouse.load(warehouse.read("t").where("id = 1"), "t", "truncate")
+    assert rows(warehouse.read("t")) == [(1,)]
+
+
+def test_folders_stay_few_over_many_appends(spark, tmp_path):
+    for number in range(50):
+        version = Version(spark, str(tmp_path))
+        version.append("t", spark.range(number, number + 1, 1, 1))
+        version.commit()
+        assert len(version.folders("t")) <= MAX_SMALL_FOLDERS
+    assert rows(Version(spark, str(tmp_path)).read("t")) == rows(spark.range(50))
