@@ -3,8 +3,10 @@
 import argparse
 import importlib
 import inspect
+import itertools
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -12,14 +14,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import LedgerError
+from ledgerloom.functions.parsing import Notation
 from ledgerloom.plans.publish import load_latest
 from ledgerloom.plans.run import MODES, STAGES, LedgerRun
+from ledgerloom.plans.silver import parse_run_date
 from ledgerloom.session import build_session
-from ledgerloom.sources.folders import read_downloads, watch_downloads
+from ledgerloom.sources.downloads import read_downloads
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage.scratch import scratch_scope
-from ledgerloom.storage.warehouse import Warehouse, WriteMode
-from ledgerloom.streaming.exports import ingest_new_exports
+from ledgerloom.storage.warehouse import CreateMode, Warehouse, WriteMode
+from ledgerloom.streaming.downloads import (
+    POLLS_TO_SETTLE,
+    poll_downloads,
+    read_unreadable_downloads,
+)
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +68,11 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--sources", help="CSV or Parquet table: source_id, instituicao, folder")
     run.add_argument("--downloads", help="folder with one subfolder of exports per source")
     run.add_argument("--exports", help="like --downloads, but read in place; use with --mode etl")
-    run.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to load")
+    run.add_argument("--unpack", action="store_true", help="also read .xlsx and .zip exports")
+    run.add_argument("--date", type=parse_run_date, help="rebuild the layers as of this yyyy-MM-dd")
+    run.add_argument("--date-format", action="append", default=[], help="such as MM/dd/yyyy")
+    run.add_argument("--decimal-mark", choices=[",", "."], default=",")
+    _add_load_options(run)
     start = run.add_mutually_exclusive_group()
     start.add_argument("--mode", choices=MODES, default="full")
     start.add_argument("--from-stage", choices=STAGES, help="resume a stopped run at this stage")
@@ -68,16 +80,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load the newest version of each table of a folder")
     load.add_argument("--gold", required=True, help="folder of [<time stamp>_]<table>.parquet")
-    load.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to load")
     load.add_argument("--location", help="where the namespace keeps its tables")
-    load.add_argument("--write", type=WriteMode, choices=WriteMode, default=WriteMode.TRUNCATE)
+    _add_load_options(load)
     load.set_defaults(action=_load)
 
     watch = commands.add_parser("watch", help="keep Silver current as exports arrive in a folder")
     watch.add_argument("--downloads", required=True)
     watch.add_argument("--sources", required=True)
-    watch.add_argument("--silver", required=True, help="folder for the table and the checkpoint")
-    watch.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    watch.add_argument("--silver", required=True, help="folder for the downloads and the table")
+    watch.add_argument("--every", type=float, default=60, help="seconds between two polls")
+    watch.add_argument("--once", action="store_true", help="take what has settled, and stop")
     watch.set_defaults(action=_watch)
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
@@ -88,6 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_load_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to load")
+    command.add_argument("--write", type=WriteMode, choices=WriteMode, default="truncate")
+    command.add_argument("--create", type=CreateMode, choices=CreateMode, default="if_needed")
+
+
 def _read_sources(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS["institutions"])
     return reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path)
@@ -96,19 +114,30 @@ def _read_sources(spark: SparkSession, path: str) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.namespace, f"{options.lake}/warehouse")
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    run = LedgerRun(options.lake, warehouse, now, export_folder=options.exports)
+    run = LedgerRun(
+        options.lake,
+        warehouse,
+        now,
+        export_folder=options.exports,
+        unpack=options.unpack,
+        run_date=options.date and options.date.isoformat(),
+        notation=Notation(tuple(options.date_format), options.decimal_mark),
+        write=options.write,
+        create=options.create,
+    )
+    start = options.from_stage or MODES[options.mode]
     if options.sources:
         run.sources = _read_sources(spark, options.sources)
-        if options.downloads:
-            run.downloads = read_downloads(spark, options.downloads, run.sources)
-    report = run.resume_from(options.from_stage or MODES[options.mode])
+        if options.downloads and start == "bronze":
+            run.downloads = read_downloads(options.downloads, run.sources)
+    report = run.resume_from(start)
     print(json.dumps({"stages": report.statuses, "stored": report.summaries}, indent=2))
     report.raise_on_failure()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.namespace, options.location)
-    loads = load_latest(warehouse, options.gold, options.write)
+    loads = load_latest(warehouse, options.gold, options.write, options.create)
     print(json.dumps([asdict(load) for load in loads], indent=2))
     if failed := [load.table for load in loads if load.error]:
         raise LedgerError(f"Could not load {', '.join(failed)}")
@@ -116,8 +145,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = _read_sources(spark, options.sources)
-    arrivals = watch_downloads(spark, options.downloads, sources)
-    ingest_new_exports(arrivals, sources, options.silver, options.every).awaitTermination()
+    for poll in itertools.count(1):
+        poll_downloads(options.downloads, sources, options.silver)
+        if unreadable := read_unreadable_downloads(spark, options.silver).count():
+            log.warning("%d downloads could not be read and will be tried again", unreadable)
+        if options.once and poll == POLLS_TO_SETTLE:
+            return
+        time.sleep(options.every)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -14,12 +14,14 @@ from ledgerloom.ledger import BEGINNING
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.selection import first_per_key
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
 
 ACCOUNT = ["instituicao", "account_key"]
 
 _LABELS = "daily_labels"
 _VERSIONS = "versions"
+_LAST_KEY = "last_account_key"
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
@@ -69,27 +71,48 @@ def scd2_merge(rows: DataFrame, path: str) -> DataFrame:
     """Merge snapshot rows into the account history stored at `path`, and return the history.
 
     The label of each account and day is stored too, so an export that arrives late is fitted in
-    where it belongs. A version keeps its key for as long as its label and `valido_de` stand.
+    where it belongs. A version keeps its key when that only moves its start or its end.
     """
     store = Version(rows.sparkSession, path)
-    labels = store.replace(_LABELS, _daily_labels(store.together_with(_LABELS, _sightings(rows))))
-    versions = _versions(labels)
-    if _VERSIONS in store:
-        identity = [*ACCOUNT, "nome_conta", "valido_de"]
-        known = store.read(_VERSIONS).select(*identity, "sk_conta")
-        (greatest_key,) = known.selectExpr("coalesce(max(sk_conta), 0)").first()
-        matched = versions.join(known, identity, "left")
-        numbered = number_rows(matched, ["sk_conta", "seen_on", *ACCOUNT], "free", greatest_key)
-        keyed = numbered.selectExpr(*versions.columns, "coalesce(sk_conta, free) AS sk_conta")
-    else:
-        keyed = number_rows(versions, ["seen_on", *ACCOUNT], "sk_conta")
-    history = store.replace(_VERSIONS, keyed)
+    history = merge_versions(store, rows)
     store.commit()
-    return _as_dimension(history)
+    return history
+
+
+def merge_versions(store: Version, rows: DataFrame) -> DataFrame:
+    """Prepare `scd2_merge` in a store. Only the new versions are sorted."""
+    labels = store.replace(_LABELS, _daily_labels(store.together_with(_LABELS, _sightings(rows))))
+    versions, order = _versions(labels), ["seen_on", *ACCOUNT]
+    if _VERSIONS not in store:
+        return _as_dimension(store.replace(_VERSIONS, number_rows(versions, order, "sk_conta")))
+
+    known = store.read(_VERSIONS)
+    # The key of a version that a correction has wiped out is not given again.
+    (greatest_key,) = known.selectExpr("coalesce(max(sk_conta), 0)").first()
+    store.notes[_LAST_KEY] = max(greatest_key, store.notes.get(_LAST_KEY, 0))
+    matched = stage(versions.join(_lasting_keys(known, versions), order, "left"))
+    new = matched.where("sk_conta IS NULL").select(versions.columns)
+    numbered = number_rows(new, order, "sk_conta", store.notes[_LAST_KEY])
+    keyed = numbered.unionByName(matched.where("sk_conta IS NOT NULL"))
+    return _as_dimension(store.replace(_VERSIONS, keyed))
+
+
+def _lasting_keys(known: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each known key goes to the first version with its label that shares a day with it."""
+    before = known.selectExpr(
+        *ACCOUNT, "nome_conta", "sk_conta", "seen_on AS old_start", "valido_ate AS old_end"
+    )
+    overlapping = before.join(versions, [*ACCOUNT, "nome_conta"]).where(
+        "(seen_on >= old_end OR valido_ate <= old_start) IS NOT TRUE"
+    )
+    heirs = overlapping.groupBy(*ACCOUNT, "sk_conta").agg(*exprs("min(seen_on) AS seen_on"))
+    return heirs.groupBy(*ACCOUNT, "seen_on").agg(*exprs("min(sk_conta) AS sk_conta"))
 
 
-def lookup_as_of(entries: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `account_key` and the `sk_conta`, `nome_conta` and `banco` valid on each entry's date.
+def lookup_as_of(
+    entries: DataFrame, history: DataFrame, day: str = "entry_date", spread_by: str = "row_no"
+) -> DataFrame:
+    """Add `account_key` and the `sk_conta`, `nome_conta` and `banco` valid on each entry's `day`.
 
     An account's versions travel as one array, so the join is many-to-one and can't repeat a row.
     """
@@ -97,9 +120,9 @@ def lookup_as_of(entries: DataFrame, history: DataFrame) -> DataFrame:
         *exprs("collect_list(struct(valido_de, valido_ate, sk_conta, nome_conta, banco)) AS _all")
     )
     keyed = entries.selectExpr("*", f"{account_key()} AS account_key")
-    valid = "v.valido_de <= entry_date AND (v.valido_ate IS NULL OR entry_date < v.valido_ate)"
+    valid = f"v.valido_de <= {day} AND (v.valido_ate IS NULL OR {day} < v.valido_ate)"
     return (
-        lookup(keyed, versions, ACCOUNT, spread_by="row_no")
+        lookup(keyed, versions, ACCOUNT, spread_by=spread_by)
         .selectExpr("* EXCEPT (_all)", f"get(filter(_all, v -> {valid}), 0) AS _valid")
         .selectExpr("* EXCEPT (_valid)", "_valid.sk_conta", "_valid.nome_conta", "_valid.banco")
     )

@@ -11,9 +11,11 @@ from ledgerloom.history.snapshots import SNAPSHOT, cleansed_rows, track_newest
 from ledgerloom.model.dimensions import id_or_name
 from ledgerloom.operators.cleansing import union_by_name
 from ledgerloom.operators.ordering import number_rows
+from ledgerloom.session import concurrently
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
 
-_MEMBERS = "members"
+MEMBERS = "members"
 _IN_USE = "members_in_use"
 
 
@@ -70,42 +72,56 @@ def scd1_merge(rows: DataFrame, dimension: CurrentDimension, path: str) -> DataF
     or late run can't overwrite newer values.
     """
     store = Version(rows.sparkSession, path)
-    line = "~line_no" if dimension.first_line_wins else "line_no"
-    sightings = cleansed_rows(rows, dimension.cells).selectExpr(
-        *SNAPSHOT,
-        f"{dimension.member} AS member",
-        "struct(exported_at, instituicao, line_no) AS first_seen",
-        f"struct(exported_at, instituicao, {line} AS line, {', '.join(dimension.attributes)}) "
-        "AS latest",
-    )
+    members = merge_members(store, "", rows, dimension, track_newest(store, rows))
+    store.commit()
+    return as_dimension(members)
+
 
-    seen = store.together_with(_IN_USE, sightings.select(*SNAPSHOT, "member"))
-    in_use = store.replace(
-        _IN_USE, seen.distinct().join(track_newest(store, rows), SNAPSHOT, "left_semi")
+def merge_members(
+    store: Version, prefix: str, rows: DataFrame, dimension: CurrentDimension, newest: DataFrame
+) -> DataFrame:
+    """Prepare the merge in the store's tables that begin with `prefix`, and return the members.
+
+    `newest` has each institution's newest snapshot. Only the new members are sorted.
+    """
+    line = "~line_no" if dimension.first_line_wins else "line_no"
+    attributes = ", ".join(dimension.attributes)
+    described = f"struct(exported_at, instituicao, {line} AS line, {attributes})"
+    sightings = stage(
+        cleansed_rows(rows, dimension.cells)
+        .groupBy(*SNAPSHOT, *exprs(f"{dimension.member} AS member"))
+        .agg(*exprs("min(line_no) AS line_no", f"max({described}) AS latest"))
     )
+    stored = store.get(prefix + MEMBERS)
 
-    evidence = [sightings, in_use.selectExpr("member", "true AS ativo", "bigint(NULL) AS sk")]
-    greatest_key = 0
-    if _MEMBERS in store:
-        evidence.append(store.read(_MEMBERS).drop("ativo"))
-        (greatest_key,) = store.read(_MEMBERS).selectExpr("coalesce(max(sk), 0)").first()
+    def number_new_members() -> DataFrame:
+        new = sightings.groupBy("member").agg(
+            *exprs("min(struct(exported_at, instituicao, line_no)) AS first_seen")
+        )
+        if stored is None:
+            return number_rows(new, ["first_seen"], "sk")
+        # Keys are dense, so the greatest is the number of members, which Parquet's footers tell.
+        unseen = new.join(stored, "member", "left_anti")
+        return number_rows(unseen, ["first_seen"], "sk", after=stored.count())
+
+    def note_members_in_use() -> DataFrame:
+        seen = store.together_with(prefix + _IN_USE, sightings.select(*SNAPSHOT, "member"))
+        return store.replace(prefix + _IN_USE, seen.join(newest, SNAPSHOT, "left_semi").distinct())
+
+    steps = {"new": number_new_members, "in_use": note_members_in_use}
+    new, in_use = concurrently(store.spark, steps).values()
+    evidence = [sightings, new, in_use.selectExpr("member", "true AS ativo")]
+    if stored is not None:
+        evidence.append(stored.drop("ativo"))
     merged = (
         union_by_name(evidence)
         .groupBy("member")
-        .agg(
-            *exprs(
-                "max(sk) AS sk",
-                "min(first_seen) AS first_seen",
-                "max(latest) AS latest",
-                "count(ativo) > 0 AS ativo",
-            )
-        )
-    )
-    # Null sorts first, so the members without a key get the numbers right after the greatest one.
-    numbered = number_rows(merged, ["sk", "first_seen"], "free_key", after=greatest_key)
-    members = store.replace(
-        _MEMBERS, numbered.selectExpr("member", "coalesce(sk, free_key) AS sk", "latest", "ativo")
+        .agg(*exprs("max(sk) AS sk", "max(latest) AS latest", "count(ativo) > 0 AS ativo"))
     )
-    store.commit()
+    return store.replace(prefix + MEMBERS, merged)
+
+
+def as_dimension(members: DataFrame) -> DataFrame:
+    """The stored members as `sk`, the attributes, `last_exported_at` and `ativo`."""
     flat = members.selectExpr("sk", "latest.*", "latest.exported_at AS last_exported_at", "ativo")
     return flat.drop(*SNAPSHOT, "line")

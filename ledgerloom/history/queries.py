@@ -12,11 +12,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import literal
-from ledgerloom.history import accounts, changes, current, upsert
+from ledgerloom.history import accounts, changes, current, star, upsert
+from ledgerloom.model.dimensions import WIDE_DIMENSIONS
 from ledgerloom.operators.cleansing import union_by_name
 from ledgerloom.session import concurrently
-from ledgerloom.sources.tables import read_entries, read_table
-from ledgerloom.storage.scratch import scratch_path
+from ledgerloom.settings import AS_OF
+from ledgerloom.sources.tables import read_entries, read_rules, read_table
+from ledgerloom.storage.scratch import scratch_path, stage
 
 CUTOFFS = (datetime(2026, 7, 1),)
 
@@ -102,6 +104,34 @@ def entry_upsert(
     return upsert.read_entries(spark, target)
 
 
+def historical_star_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+) -> DataFrame:
+    """Keep the wide star current across exports, and list its entries with keys and names."""
+    target, rules = target or scratch_path(spark, "star"), read_rules(spark, data_dir)
+    levels = stage(star.cost_center_levels(read_table(spark, data_dir, "cost_centers")))
+    for run in _runs(read_table(spark, data_dir, "snapshot_rows"), "exported_at", cutoffs):
+        star.load_star(run, levels, rules, target, AS_OF)
+    named = ("dim_categoria", "dim_conta", "dim_pessoa", "dim_fornecedor", "dim_centro_custo")
+    return (
+        star.read_star(spark, target)
+        .entries(*named)
+        .selectExpr(
+            "instituicao",
+            "line_no",
+            "exported_at",
+            *(dimension.key for dimension in WIDE_DIMENSIONS),
+            "entry_date AS data",
+            "amount AS valor",
+            *(f"{label} AS nome_{label}" for label in ("item", "conta", "pessoa", "fornecedor")),
+            "nivel",
+        )
+    )
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive full exports as a log of inserted, updated and deleted entries."""
     return changes.change_log(read_table(spark, data_dir, "snapshot_rows"))

@@ -18,6 +18,9 @@ LINE = [*SNAPSHOT, "line_no"]
 # The cells from which an entry's date and signed amount follow.
 AMOUNT_CELLS = ("data_lancamento", "tipo", "valor")
 
+# Tables of entries are bucketed by institution, so that one export rewrites a small part of them.
+BUCKETS = 32
+
 _NEWEST = "newest_snapshots"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.sql import exprs
 from ledgerloom.history.snapshots import (
     AMOUNT_CELLS,
+    BUCKETS,
     identified_rows,
     newest_snapshots,
     track_newest,
@@ -17,11 +18,12 @@ from ledgerloom.storage.versions import Version
 _ENTRIES = "entries"
 
 
-def upsert_entries(rows: DataFrame, path: str) -> None:
+def upsert_entries(rows: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Merge snapshot rows into the entry table at `path`.
 
     The merge only takes minima and maxima, so neither the order of arrival nor a repeated
-    delivery can change the outcome, and a snapshot may be split over several runs.
+    delivery can change the outcome, and a snapshot may be split over several runs. Only the
+    `buckets` of the rows' institutions are rewritten; choose their number for the table's size.
     """
     store = Version(rows.sparkSession, path)
     arrived = identified_rows(rows, [*AMOUNT_CELLS, "codigo_item", "fornecedor"])
@@ -32,12 +34,13 @@ def upsert_entries(rows: DataFrame, path: str) -> None:
         """struct(exported_at AS last_exported_at, ~line_no AS precedence,
                   entry_date AS data, codigo_item, fornecedor, signed_amount) AS latest""",
     )
-    merged = (
-        store.together_with(_ENTRIES, candidates)
-        .groupBy("instituicao", "id_lancamento")
-        .agg(*exprs("min(first_exported_at) AS first_exported_at", "max(latest) AS latest"))
-    )
-    store.replace(_ENTRIES, merged)
+
+    def merge(both: DataFrame) -> DataFrame:
+        return both.groupBy("instituicao", "id_lancamento").agg(
+            *exprs("min(first_exported_at) AS first_exported_at", "max(latest) AS latest")
+        )
+
+    store.merge_buckets(_ENTRIES, candidates, "instituicao", buckets, merge)
     track_newest(store, rows)
     store.commit()
 

@@ -1,16 +1,23 @@
 """Silver kept current from a stream of export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.sql import exprs, identifier, literal, literals
 from ledgerloom.ledger import EXPORT_HEADERS
 from ledgerloom.operators.cleansing import cleanse_cells, union_by_name
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import running_offsets
+from ledgerloom.plans.silver import further_columns
 from ledgerloom.sources.exports import (
     FILE_COLUMNS,
     ParsedExports,
-    latest_file_per_source,
+    choose_exports,
+    list_files,
     newest_per_source,
     pick_cells,
+    with_bytes,
 )
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming.sink import start_updates
@@ -19,46 +26,70 @@ _IN_FORCE = "files_in_force"
 _RECORDS = "records"
 _COLUMNS = ["source_id", "record_no", "file_id", "instituicao", *EXPORT_HEADERS]
 
+# The raw cells under the headers that the ledger doesn't know, by header.
+_FURTHER = (
+    f"map_from_entries(transform(array_except(header, array({literals(EXPORT_HEADERS.values())})), "
+    "name -> (name, get(fields, int(array_position(header, name)) - 1)))) AS further"
+)
+
 
 def ingest_new_exports(
     files: DataFrame, sources: DataFrame, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Let each arriving CSV export replace its source's share of Silver, if it is the newest.
+    """Apply `update_silver` to each batch of a stream of files."""
+    return start_updates(files, path, lambda new, store: update_silver(new, sources, store), every)
+
+
+def update_silver(files: DataFrame, sources: DataFrame, store: Version) -> None:
+    """Let each CSV export among `files` replace its source's share of Silver, if it is the newest.
 
     Only the winning files are parsed and written. Replacing is a switch in the small table of
     files in force, so it is atomic, leaves the other sources' data untouched, and also works for
-    an export without entries.
+    an export without entries. Once most stored records are replaced ones, the rest is rewritten.
     """
+    # The files in force compete without an institution; where they win there is nothing to parse.
+    winners = choose_exports(list_files(files), sources)
+    if _IN_FORCE in store:
+        in_force = store.read(_IN_FORCE).select(*FILE_COLUMNS)
+        unseen = winners.join(in_force, ["source_id", "file_id"], "left_anti")
+        winners = newest_per_source(union_by_name([unseen, in_force]))
+    carried = ["instituicao", *(name for name in FILE_COLUMNS if name != "file_id")]
+    parsed = ParsedExports.of_files(
+        with_bytes(winners.where("instituicao IS NOT NULL"), files).dropDuplicates(["file_id"]),
+        carried,
+    )
 
-    def update(batch: DataFrame, store: Version) -> None:
-        # A file in force competes without its bytes; where it wins there is nothing to parse.
-        contenders = latest_file_per_source(batch, sources)
-        if _IN_FORCE in store:
-            in_force = store.read(_IN_FORCE)
-            unseen = contenders.join(in_force, ["source_id", "file_id"], "left_anti")
-            contenders = newest_per_source(union_by_name([unseen, in_force]))
-        carried = ["instituicao", *(name for name in FILE_COLUMNS if name != "file_id")]
-        parsed = ParsedExports.of_files(contenders.where("file_bytes IS NOT NULL"), carried)
+    records = parsed.numbered_per_file("record_no").selectExpr("*", _FURTHER)
+    cells = pick_cells(records, EXPORT_HEADERS)
+    store.append(_RECORDS, cleanse_cells(cells, EXPORT_HEADERS).select(*_COLUMNS, "further"))
+    arrived = parsed.blocks.groupBy(*FILE_COLUMNS, "header").agg(*exprs("sum(kept) AS records"))
+    in_force = store.replace(_IN_FORCE, newest_per_source(store.together_with(_IN_FORCE, arrived)))
+    if store.read(_RECORDS).count() > 2 * (in_force.agg(F.sum("records")).first()[0] or 0):
+        store.replace(_RECORDS, _records_of(store, in_force).select(*_COLUMNS, "further"))
 
-        records = pick_cells(parsed.numbered_per_file("record_no"), EXPORT_HEADERS)
-        store.append(_RECORDS, cleanse_cells(records, EXPORT_HEADERS).select(_COLUMNS))
-        known = store.together_with(_IN_FORCE, parsed.blocks.select(*FILE_COLUMNS))
-        store.replace(_IN_FORCE, newest_per_source(known))
 
-    return start_updates(files, path, update, every)
-
-
-def _current_records(store: Version) -> DataFrame:
-    return store.read(_RECORDS).join(store.read(_IN_FORCE), "file_id", "left_semi").select(_COLUMNS)
+def _records_of(store: Version, files: DataFrame, *added: str) -> DataFrame:
+    stored, table = store.read(_RECORDS), files.select("file_id", "records", *added)
+    return lookup(stored, table, ["file_id"], spread_by="record_no", weight="records", how="inner")
 
 
 def read_streamed_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of each source's file in force."""
-    return _current_records(Version(spark, path))
+    """The entries of each source's file in force, numbered within that file."""
+    store = Version(spark, path)
+    return _records_of(store, store.read(_IN_FORCE)).select(_COLUMNS)
 
 
-def compact_streamed_silver(spark: SparkSession, path: str) -> None:
-    """Rewrite Silver without the records of replaced files, so that readers stop scanning them."""
+def read_streamed_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `consolidate` gives for all files so far, from which Gold can be built."""
     store = Version(spark, path)
-    store.replace(_RECORDS, _current_records(store))
-    store.commit()
+    in_force = store.read(_IN_FORCE)
+    names = in_force.selectExpr("explode(header)").distinct().collect()
+    further = further_columns(name for (name,) in names)
+    placed = running_offsets(in_force, ["source_id"], "records", "skip")
+    entries = _records_of(store, placed, "skip").selectExpr(
+        "skip + record_no AS row_no",
+        "instituicao",
+        *EXPORT_HEADERS,
+        *(f"further[{literal(name)}] AS {identifier(column)}" for column, name in further.items()),
+    )
+    return cleanse_cells(entries, further)

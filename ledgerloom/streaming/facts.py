@@ -16,6 +16,8 @@ from ledgerloom.streaming.sink import start_updates
 SUPPLIERS = "dim_fornecedor"
 FACT = "fato_fluxo_caixa"
 
+_LAST_KEY = "last_supplier_key"
+
 
 def append_facts(ledger: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append arriving entries to the fact, first giving unseen suppliers the next free keys."""
@@ -29,15 +31,18 @@ def append_facts(ledger: DataFrame, path: str, every: str | None = None) -> Stre
     )
 
     def update(batch: DataFrame, store: Version) -> None:
-        named = stage(batch.groupBy("fornecedor").agg(*exprs("count(*) AS entries")))
-        unseen, keys_given = named.select("fornecedor"), 0
+        named = batch.groupBy("fornecedor").agg(*exprs("count(*) AS entries"))
         if SUPPLIERS in store:
-            unseen = unseen.join(store.read(SUPPLIERS), "fornecedor", "left_anti")
-            keys_given = store.read(SUPPLIERS).count()
+            # An inner join lets the batch be the side that is hashed, so the dimension isn't moved.
+            known = stage(store.read(SUPPLIERS).join(named, "fornecedor"))
+            keys_given = store.notes.get(_LAST_KEY) or store.read(SUPPLIERS).count()
+        else:
+            known, keys_given = named.limit(0).selectExpr("*", "0L AS sk_fornecedor"), 0
+        unseen = named.join(known, "fornecedor", "left_anti")
         added = number_rows(unseen, ["fornecedor"], "sk_fornecedor", after=keys_given)
-        store.append(SUPPLIERS, added)
+        store.notes[_LAST_KEY] = keys_given + store.append(SUPPLIERS, added.drop("entries")).count()
 
-        keys = named.join(store.read(SUPPLIERS), "fornecedor")
+        keys = known.unionByName(added)
         keyed = lookup(batch, keys, ["fornecedor"], spread_by="row_no", weight="entries")
         facts = typed_entries(keyed).selectExpr(
             "row_no", "instituicao", "sk_fornecedor", "entry_date AS data", "signed_amount"

@@ -22,29 +22,26 @@ _ENTRIES = "entries"
 _MONTHS = "months"
 _COUNTED_LINES = "counted_lines"
 
+_PART_LINES = 50_000
+
 
 def emit_new_entries(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append each entry to a table once, in the first batch that holds its id.
 
-    The state is kept by an aggregate rather than by `dropDuplicates`, because an aggregate is
-    reduced before the shuffle and an id with very many rows doesn't flood one task. An entry is
-    new while all its rows bear the time of one batch.
+    Repeats are dropped in two steps. The first tells the parts of a long export apart, so that an
+    id on very many lines doesn't flood one task.
     """
+    entry = ["instituicao", "id_lancamento"]
     sightings = typed_entries(identified_rows(rows, AMOUNT_CELLS)).selectExpr(
-        "instituicao",
-        "id_lancamento",
-        "struct(exported_at, line_no, entry_date AS data, signed_amount) AS entry",
-        "current_timestamp() AS batch_time",
-    )
-    entries = sightings.groupBy("instituicao", "id_lancamento").agg(
-        *exprs("min(entry) AS entry", "min(batch_time) = max(batch_time) AS is_new")
+        *entry,
+        "exported_at",
+        "line_no",
+        "entry_date AS data",
+        "signed_amount",
+        f"line_no DIV {_PART_LINES} AS part",
     )
-
-    def update(batch: DataFrame, store: Version) -> None:
-        new = batch.where("is_new").select("instituicao", "id_lancamento", "entry.*")
-        store.append(_ENTRIES, new)
-
-    return start_updates(entries, path, update, every)
+    new = sightings.dropDuplicates([*entry, "part"]).drop("part").dropDuplicates(entry)
+    return start_updates(new, path, lambda batch, store: store.append(_ENTRIES, batch), every)
 
 
 def read_new_entries(spark: SparkSession, path: str) -> DataFrame:

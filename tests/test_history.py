@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerloom.history import accounts, current, upsert
+from ledgerloom.history import accounts, current, star, upsert
+from ledgerloom.operators import ordering
 from ledgerloom.operators.entries import typed_entries
+from ledgerloom.operators.rules import RuleBook
 from ledgerloom.storage.versions import Version
-from tests.support import frame, ledger, rows
+from tests.support import RUN_TIME, frame, ledger, rows
 
 
 def snapshot(spark, month, *lines):
@@ -80,3 +82,61 @@ def test_upserts_ignore_arrival_order_and_survive_a_failed_run(spark, tmp_path,
     with pytest.raises(OSError):
         upsert.upsert_entries(snapshot(spark, 3, entry("3", 3)), path)
     assert stored() == expected
+
+
+def test_a_late_export_that_moves_a_start_changes_no_key(spark, tmp_path):
+    for month, bank in ((2, "ALFA"), (4, "BETA"), (3, "BETA"), (1, "GAMA")):
+        rows_ = snapshot(spark, month, {"conta": f"{bank} CC 100.000-1"})
+        history = accounts.scd2_merge(rows_, str(tmp_path))
+    assert rows(history, "sk_conta", "banco", "string(valido_de)") == [
+        (1, "ALFA", "2025-02-01"),
+        (2, "BETA", "2025-03-01"),
+        (3, "GAMA", "1900-01-01"),
+    ]
+
+
+def test_only_new_members_are_sorted(spark, tmp_path, monkeypatch):
+    def number_rows(new, *arguments, **options):
+        sorted_rows.append(new.count())
+        return ordering.number_rows(new, *arguments, **options)
+
+    sorted_rows, known = [], [supplier(str(n), "Known") for n in range(5)]
+    monkeypatch.setattr(current, "number_rows", number_rows)
+    for month, lines in ((1, known), (2, [*known, supplier("9", "New")])):
+        current.scd1_merge(snapshot(spark, month, *lines), current.SUPPLIERS, str(tmp_path))
+    assert sorted_rows == [5, 1]
+
+
+def test_one_export_leaves_the_files_of_the_other_buckets_in_place(spark, tmp_path):
+    def upsert_and_list(month, names):
+        lines = ({"instituicao": name, "id_lancamento": "1"} for name in names)
+        upsert.upsert_entries(snapshot(spark, month, *lines), str(tmp_path))
+        return set(Version(spark, str(tmp_path)).read("entries").inputFiles())
+
+    before, after = upsert_and_list(1, "ABCDEFGH"), upsert_and_list(2, "A")
+    assert len(before) > 4 and len(before - after) == len(after - before) == 1
+    assert upsert.read_entries(spark, str(tmp_path)).count() == 8
+
+
+def test_the_kept_star_follows_new_exports_and_survives_repeats_and_failures(
+    spark, tmp_path, monkeypatch
+):
+    def load(month, *lines):
+        star.load_star(snapshot(spark, month, *lines), levels, RuleBook(), str(tmp_path), RUN_TIME)
+        return stored()
+
+    def stored():
+        entries = star.read_star(spark, str(tmp_path)).entries("dim_fornecedor")
+        return rows(entries, "instituicao", "month(exported_at)", "sk_fornecedor", "fornecedor")
+
+    def crash(self):
+        raise OSError("the run dies just before its commit")
+
+    levels = frame(spark, "instituicao_centro string, centro_custo string, nivel int", [])
+    load(1, supplier("1", "Gone"), supplier("2", "Old name") | {"instituicao": "B"})
+    expected = [("A", 2, 2, "New name"), ("B", 1, 2, "New name")]
+    assert load(2, supplier("2", "New name")) == load(2, supplier("2", "New name")) == expected
+    monkeypatch.setattr(Version, "commit", crash)
+    with pytest.raises(OSError):
+        load(3, supplier("2", "Never seen"))
+    assert stored() == expected

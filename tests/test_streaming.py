@@ -7,13 +7,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom import settings
-from ledgerloom.sources.folders import watch_downloads
+from ledgerloom import cli, settings
+from ledgerloom.model.star import build_star
+from ledgerloom.plans.silver import consolidate
 from ledgerloom.storage.versions import Version
-from ledgerloom.streaming import exports, facts, monitors, queries, snapshots
+from ledgerloom.streaming import downloads, exports, facts, monitors, queries, snapshots
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_updates
-from tests.support import frame, ledger, rows, session_settings, sql_rows
+from tests.support import RUN_TIME, export_files, frame, ledger, rows, session_settings, sql_rows
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -116,30 +117,73 @@ def test_a_late_file_joins_two_periods(spark, path, deliver):
     assert arrive(5) == [(3, None)]
 
 
-def test_a_watched_folder_replaces_only_the_affected_source(spark, tmp_path, path):
-    sources = frame(spark, "institutions", [(1, "A", "a"), (2, "B", "b"), (3, "C", "c")])
+def test_a_watched_folder_loses_no_export_and_takes_none_half_written(spark, tmp_path, path):
+    sources = frame(spark, "institutions", [(n, name, name) for n, name in enumerate("abcde")])
+    now = 100 * 86400
 
-    def arrive(files):
+    def poll(files):
         for name, (seconds, content) in files.items():
             file = tmp_path / "downloads" / name
             file.parent.mkdir(parents=True, exist_ok=True)
             file.write_text(content)
             os.utime(file, (seconds, seconds))
-        stream = watch_downloads(spark, str(tmp_path / "downloads"), sources)
-        exports.ingest_new_exports(stream, sources, path).awaitTermination()
-
-    def stored():
+        downloads.poll_downloads(str(tmp_path / "downloads"), sources, path)
         return rows(exports.read_streamed_silver(spark, path), "instituicao", "valor")
 
-    arrive({f"{folder}/1.csv": (200, "Valor\nfirst") for folder in "abc"})
-    arrive(
-        {
-            "a/newer.csv": (300, "Valor\nsecond"),
-            "b/older.csv": (100, "Valor\nlate"),
-            "b/newer.csv.crdownload": (300, "Valor\ntorn"),
-            "c/emptied.csv": (300, "Valor\n"),
-        }
-    )
-    assert stored() == [("A", "second"), ("B", "first")]
-    exports.compact_streamed_silver(spark, path)
-    assert stored() == [("A", "second"), ("B", "first")]
+    assert poll({f"{folder}/1.csv": (now, "Valor\nfirst") for folder in "abc"}) == []
+    first = [(name, "first") for name in "abc"]
+    assert poll({"e/growing.csv": (now, "Valor\n1")}) == first
+    later = {
+        "a/1.csv": (now + 1, "Valor\nagain"),
+        "b/older.csv": (now - 1, "Valor\nlate"),
+        "b/newer.csv.crdownload": (now + 1, "Valor\ntorn"),
+        "b/not_begun.csv": (now + 1, ""),
+        "c/emptied.csv": (now + 1, "Valor\n"),
+        "d/old.csv": (now - 40 * 86400, "Valor\nonly"),
+        "e/growing.csv": (now, "Valor\n1.250,00"),
+    }
+    assert poll(later) == first
+    assert poll({}) == [("a", "again"), ("b", "first"), ("d", "only"), ("e", "1.250,00")]
+    reused = downloads.read_landed_downloads(spark, path).where("folder = 'a'")
+    assert rows(reused, "version_no", "file_bytes") == [(1, b"Valor\nfirst"), (2, b"Valor\nagain")]
+
+
+def test_an_unreadable_download_is_reported_and_an_empty_one_waits(spark, path, deliver):
+    def show(polls, locked):
+        def fetch(asked):
+            content = f"IF(file_name = '{locked}', NULL, binary(repeat('x', int(size_bytes))))"
+            return asked.selectExpr("*", f"{content} AS file_bytes")
+
+        sizes = {"empty": 0, "locked": 1, "sound": 2}
+        seen = [(poll, 1, name, size, RUN_TIME) for poll in polls for name, size in sizes.items()]
+        schema = "poll_no bigint, source_id bigint, file_name string, size_bytes bigint"
+        sightings = frame(spark, f"{schema}, updated_at timestamp_ntz", seen)
+        deliver(lambda stream, to: downloads.land_settled_downloads(stream, fetch, to), sightings)
+        readers = (downloads.read_landed_downloads, downloads.read_unreadable_downloads)
+        return [[name for (name,) in rows(read(spark, path), "file_name")] for read in readers]
+
+    assert show(range(1, 10), locked="locked") == [["sound"], ["locked"]]
+    assert show([10], locked=None) == [["empty", "locked", "sound"], []]
+
+
+def test_the_command_line_watches_a_folder(spark, tmp_path, path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "export.csv").write_text("Valor\n5")
+    (tmp_path / "sources.csv").write_text("source_id,instituicao,folder\n1,A,a")
+    folders = ["--downloads", str(tmp_path), "--sources", str(tmp_path / "sources.csv")]
+    assert cli.main(["watch", *folders, "--silver", path, "--once", "--every", "0"]) == 0
+    assert rows(exports.read_streamed_silver(spark, path), "valor") == [("5",)]
+
+
+def test_streamed_silver_is_the_batch_silver_and_sheds_replaced_ledgers(spark, path, deliver):
+    sources = frame(spark, "institutions", [(1, "A", "a"), (2, "B", "b")])
+    newer = {"source_id": 1, "file_bytes": "Obs;Valor\nSaída;2\nN/A;3".encode()}
+    files = export_files(spark, b"Valor;Gone" + b"\n1" * 50, b"Tipo\nEntrada", newer)
+    for delivered in ("file_id < 3", "file_id >= 2"):
+        delivery = files.where(delivered)
+        deliver(lambda new, to: exports.ingest_new_exports(new, sources, to), delivery)
+    streamed, batch = exports.read_streamed_ledger(spark, path), consolidate(files, sources)
+    assert streamed.columns == batch.columns and rows(streamed) == rows(batch)
+    assert build_star(streamed, RUN_TIME).fact.count() == 3
+    assert Version(spark, path).read("records").count() == 3
