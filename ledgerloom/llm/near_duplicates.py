@@ -6,9 +6,9 @@ to it: a sparse region is one leaf, while a crowded one is sorted by its deeper
 overlapping leaves. A task confirms the links inside a leaf on the full shingle sets and returns a
 spanning forest, so pairs are never listed and the work per document is bounded.
 
-Cutting a crowded region loses no link. Its documents that end up outside its largest group are
-afterwards compared with the whole region, in tiles, unless too many of their shingles are theirs
-alone.
+Cutting a crowded region loses no link. Documents with too many shingles of their own to be linked
+in it, such as those that only share a passage, leave it first. Those of the rest that end up
+outside its largest group are afterwards compared with the whole region, in tiles.
 """
 
 from collections.abc import Iterator
@@ -71,6 +71,11 @@ class Forest:
         least, most = self.leaf_shingles // self.leaf_documents, self.leaf_shingles // 8
         return f"greatest(least(n_shingles, {most}), {least})"
 
+    @property
+    def block_weight(self) -> int:
+        """A leaf of a crowded region is two blocks."""
+        return self.leaf_shingles // 2
+
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id`, `kept` and `group_size` for every row.
@@ -116,7 +121,7 @@ def _group_rows(docs: DataFrame, forest: Forest) -> DataFrame:
         )
         .select("digest", "first_id", "copies", "first.*")
     )
-    components = _Search(docs, nodes, forest).components()
+    components = _components(docs, nodes, forest)
     labelled = nodes.join(components, "node", "left").selectExpr(
         "digest", "first_id", "copies", "coalesce(component, node) AS component"
     )
@@ -149,144 +154,134 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
     return map_texts(keyed_texts(docs), sign_texts, schema)
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The search for links between `nodes`, the distinct shingle sets of `docs`."""
-
-    docs: DataFrame
-    nodes: DataFrame
-    forest: Forest
-
-    def components(self) -> DataFrame:
-        """Each linked `node` and its `component`."""
-        members = self._shared_regions()
-        leaves = members.where("NOT crowded").selectExpr("region AS leaf", "node")
-        if members.where("crowded").isEmpty():
-            return connected_components(self._confirm(leaves))
-
-        crowd = self._descend(members.where("crowded"))
-        deep_leaves = crowd.selectExpr(
-            "explode(array(xxhash64(region, block), xxhash64(region, block + 1))) AS leaf", "node"
-        )
-        links = stage(self._confirm(leaves.union(deep_leaves)))
-        tiles = self._tiles(crowd, connected_components(links))
-        return connected_components(links.union(self._confirm(tiles)))
-
-    def _shared_regions(self) -> DataFrame:
-        """The `node`, `tree` and `weight` of the members of every `region` that has several."""
-        forest, width = self.forest, self.forest.min_depth * _HASH_BYTES
-        members = self.nodes.selectExpr(
-            "*", f"explode(sequence(0, {forest.trees - 1})) AS tree"
-        ).selectExpr(
-            f"xxhash64(tree, substring(signature, tree * {width} + 1, {width})) AS region",
-            f"{forest.weight} AS weight",
-            "tree",
-            "node",
-        )
-        regions = members.groupBy("region").agg(
-            *exprs("count(*) AS size", f"sum(weight) > {forest.leaf_shingles} AS crowded")
-        )
-        shared = regions.where("size > 1")
-        return stage(
-            lookup(members, shared, ["region"], spread_by="node", weight="size", how="inner")
-        )
+def _components(docs: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Each linked `node` and its `component`. Only the texts that have a neighbour are fetched."""
+    members = _shared_regions(nodes, forest)
+    wanted = members.groupBy("node").agg(F.expr("any(crowded) AS crowded")).join(nodes, "node")
+    requests = wanted.select(*ROW_KEY, "node", "crowded")
+    texts = stage(fetch_texts(docs, requests).select("node", "crowded", "text"))
+    leaves = members.where("NOT crowded").selectExpr("region AS leaf", "node")
+    if members.where("crowded").isEmpty():
+        return connected_components(_confirm(leaves, texts, forest))
+
+    linkable = _linkable(nodes, texts.where("crowded"), forest)
+    crowd = _descend(members.where("crowded").join(linkable, "node"), forest)
+    deep_leaves = crowd.selectExpr(
+        "explode(array(xxhash64(region, block), xxhash64(region, block + 1))) AS leaf", "node"
+    )
+    links = stage(_confirm(leaves.union(deep_leaves), texts, forest))
+    groups = stage(connected_components(links))
+    further_links = _confirm(_tiles(crowd, groups, forest), texts, forest)
+    return connected_components(further_links.union(groups))
+
+
+def _shared_regions(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """The `node`, `tree` and `weight` of the members of every `region` that has several."""
+    width = forest.min_depth * _HASH_BYTES
+    in_trees = nodes.selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
+    members = in_trees.selectExpr(
+        f"xxhash64(tree, substring(signature, tree * {width} + 1, {width})) AS region",
+        f"{forest.weight} AS weight",
+        "tree",
+        "node",
+    )
+    regions = members.groupBy("region").agg(
+        *exprs("count(*) AS size", f"sum(weight) > {forest.leaf_shingles} AS crowded")
+    )
+    shared = regions.where("size > 1")
+    return stage(lookup(members, shared, ["region"], spread_by="node", weight="size", how="inner"))
 
-    def _descend(self, members: DataFrame) -> DataFrame:
-        """Sort regions by the rest of their tree's rotation, and cut them into blocks."""
-        first = f"tree * {self.forest.min_depth * _HASH_BYTES} + 1"
-        path = f"substring(concat(signature, signature), {first}, {_MAX_DEPTH * _HASH_BYTES})"
-        signed = members.join(self.nodes.select("node", "signature"), "node")
-        paths = signed.selectExpr("region", "node", "weight", f"{path} AS path")
-        return self._in_blocks(paths, ["path", "node"])
-
-    def _in_blocks(self, members: DataFrame, order: list[str]) -> DataFrame:
-        """Add each member's `block`, which is half a leaf, and its region's `last_block`."""
-        half = self.forest.leaf_shingles // 2
-        placed = running_totals(members, ["region"], order, "weight", "before", "total")
-        blocks = (f"before DIV {half} AS block", f"(total - 1) DIV {half} AS last_block")
-        return stage(placed.selectExpr("region", "node", "weight", *blocks))
-
-    def _tiles(self, crowd: DataFrame, components: DataFrame) -> DataFrame:
-        """Leaves that bring each block of a region's outsiders together with each of its blocks."""
-        labelled = crowd.join(components, "node", "left")
-        labelled = stage(labelled.withColumn("component", F.coalesce("component", "node")))
-        largest = (
-            labelled.groupBy("region", "component")
-            .count()
-            .groupBy("region")
-            .agg(*exprs("max_by(component, count) AS largest", "sum(count) AS size"))
-        )
-        outsiders = (
-            lookup(labelled, largest, ["region"], spread_by="node", weight="size")
-            .where("component <> largest")
-            .join(self._too_individual(crowd), "node", "left_anti")
-        )
-        outsiders = self._in_blocks(outsiders.select("region", "node", "weight"), ["node"])
-
-        def meet(own: DataFrame, others: DataFrame, tile: str) -> DataFrame:
-            counts = others.selectExpr("region", "last_block AS last_other").distinct()
-            met = lookup(own, counts, ["region"], spread_by="node", how="inner")
-            met = met.withColumn("other", F.expr("explode(sequence(0L, last_other))"))
-            return met.selectExpr(f"xxhash64(region, {tile}) AS leaf", "node")
-
-        return meet(outsiders, crowd, "block, other").union(meet(crowd, outsiders, "other, block"))
-
-    def _too_individual(self, crowd: DataFrame) -> DataFrame:
-        """The nodes that share too few shingles with the whole crowd to be linked in it."""
-        words = self.forest.shingle_words
-
-        def list_shingles(batch: pa.RecordBatch) -> Columns:
-            sets = shingle_sets(batch["text"], words)
-            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
-            return {"node": nodes, "shingle": np.concatenate(sets).view(np.int64)}
-
-        wanted = self.nodes.join(crowd, "node", "left_semi").select("node", *ROW_KEY)
-        texts = fetch_texts(self.docs, wanted).select("node", "text")
-        return (
-            map_texts(texts, list_shingles, "node bigint, shingle bigint")
-            .groupBy("shingle")
-            .agg(*exprs("min(node) AS node", "count(*) AS holders"))
-            .where("holders = 1")
-            .groupBy("node")
-            .count()
-            .join(self.nodes, "node")
-            .where(f"100 * (n_shingles - count) < {self.forest.percent} * n_shingles")
-        )
 
-    def _confirm(self, leaves: DataFrame) -> DataFrame:
-        """Links `a`, `b` that connect whatever the full sets connect inside each `leaf`.
-
-        The same few nodes usually meet in many trees, and are compared only once.
-        """
-        words, percent = self.forest.shingle_words, self.forest.percent
-
-        def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in rebatch(batches):
-                sets = shingle_sets(batch["text"], words)
-                yield from zip(batch["leaf"].to_pylist(), batch["node"].to_pylist(), sets)
-
-        def link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            links = {"a": [], "b": []}
-            for _, members in groupby(members_of(batches), itemgetter(0)):
-                _, nodes, sets = zip(*members)
-                links["a"] += nodes
-                links["b"] += [nodes[root] for root in similar_groups(sets, percent)]
-                if len(links["a"]) >= _LINKS_PER_BATCH:
-                    yield links
-                    links = {"a": [], "b": []}
-            yield links
-
-        requests = (
-            leaves.groupBy("leaf")
-            .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
-            .where("size(nodes) > 1")
-            .selectExpr("xxhash64(nodes) AS leaf", "nodes")
-            .selectExpr("leaf", "explode(nodes) AS node")
-            .groupBy("node")
-            .agg(F.collect_set("leaf").alias("leaves"))
-            .join(self.nodes.select("node", *ROW_KEY), "node")
+def _linkable(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes' `signature`, but for those with too many shingles that no other of `texts` has."""
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(batch["text"], forest.shingle_words)
+        owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        return {"node": owners, "shingle": np.concatenate(sets).view(np.int64)}
+
+    own_shingles = (
+        map_texts(texts, list_shingles, "node bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS own"))
+    )
+    shares_enough = f"100 * (n_shingles - coalesce(own, 0)) >= {forest.percent} * n_shingles"
+    return nodes.join(own_shingles, "node", "left").where(shares_enough).select("node", "signature")
+
+
+def _descend(members: DataFrame, forest: Forest) -> DataFrame:
+    """Sort regions by the rest of their tree's rotation, and cut them into blocks."""
+    first = f"tree * {forest.min_depth * _HASH_BYTES} + 1"
+    path = f"substring(concat(signature, signature), {first}, {_MAX_DEPTH * _HASH_BYTES})"
+    paths = members.selectExpr("region", "node", "weight", f"{path} AS path")
+    placed = running_totals(paths, ["region"], ["path", "node"], "weight", "before", "total")
+    block = f"before DIV {forest.block_weight} AS block"
+    return stage(placed.selectExpr("region", "node", "weight", block))
+
+
+def _tiles(crowd: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
+    """Leaves that bring each block of a region's outsiders together with each of its blocks."""
+    joined = crowd.join(groups, "node", "left")
+    labelled = stage(joined.withColumn("component", F.coalesce("component", "node")))
+    regions = (
+        labelled.groupBy("region", "component")
+        .agg(*exprs("sum(weight) AS weight", "count(*) AS size"))
+        .groupBy("region")
+        .agg(
+            *exprs(
+                "max_by(component, weight) AS largest",
+                "sum(size) AS size",
+                f"ceil(sum(weight) / {forest.block_weight}) AS n_columns",
+                f"ceil((sum(weight) - max(weight)) / {forest.block_weight}) AS n_rows",
+            )
         )
-        fetched = fetch_texts(self.docs, requests)
-        texts = fetched.selectExpr("explode(leaves) AS leaf", "node", "text")
-        by_leaf = texts.repartition("leaf").sortWithinPartitions("leaf", "node")
-        return map_partitions(by_leaf, link_members, "a bigint, b bigint").where("a <> b")
+        .where("n_rows > 0")
+    )
+    row, column = "pmod(xxhash64(node), n_rows)", "pmod(xxhash64(node), n_columns)"
+    down = f"transform(sequence(0L, n_rows - 1), n -> xxhash64(region, n, {column}))"
+    across = f"transform(sequence(0L, n_columns - 1), n -> xxhash64(region, {row}, n))"
+    tiles = f"explode(concat({down}, IF(component = largest, array(), {across}))) AS leaf"
+    divided = lookup(labelled, regions, ["region"], spread_by="node", weight="size", how="inner")
+    return divided.selectExpr(tiles, "node")
+
+
+def _confirm(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Links `a`, `b` that connect whatever the full sets connect inside each `leaf`.
+
+    The same few nodes usually meet in many trees, and are compared only once.
+    """
+
+    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in rebatch(batches):
+            sets = shingle_sets(batch["text"], forest.shingle_words)
+            yield from zip(batch["leaf"].to_pylist(), batch["node"].to_pylist(), sets)
+
+    def link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        links = {"a": [], "b": []}
+        for _, members in groupby(members_of(batches), itemgetter(0)):
+            _, nodes, sets = zip(*members)
+            links["a"] += nodes
+            links["b"] += [nodes[root] for root in similar_groups(sets, forest.percent)]
+            if len(links["a"]) >= _LINKS_PER_BATCH:
+                yield links
+                links = {"a": [], "b": []}
+        yield links
+
+    by_leaf = (
+        leaves.groupBy("leaf")
+        .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
+        .where("size(nodes) > 1")
+        .selectExpr("xxhash64(nodes) AS leaf", "nodes")
+        .selectExpr("leaf", "explode(nodes) AS node")
+        .groupBy("node")
+        .agg(F.collect_set("leaf").alias("leaves"))
+        .hint("shuffle_hash")
+        .join(texts, "node")
+        .selectExpr("explode(leaves) AS leaf", "node", "text")
+        .repartition("leaf")
+        .sortWithinPartitions("leaf", "node")
+    )
+    return map_partitions(by_leaf, link_members, "a bigint, b bigint").where("a <> b")
