@@ -4,13 +4,15 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
+import duckdb
 import pytest
 
 from ledgerloom.llm import queries
+from ledgerloom.plain_sql import plain_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import crc32, token_ids
 from tests.llm.corpora import read_records
-from tests.support import in_order
+from tests.support import in_order, rows
 
 COLUMNS = {
     "token_store": "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
@@ -83,6 +85,15 @@ def test_benchmark_overlap_matches_brute_force(result_of, records, corpus_dir):
     assert_rows_begin_like(result_of("benchmark_overlap"), expected)
 
 
+@pytest.mark.parametrize("query", [queries.shared_lines, queries.benchmark_overlap])
+def test_query_matches_its_sql(spark, sample_dir, query):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        expected = in_order(connection.sql(plain_sql(query)).fetchall())
+    assert rows(query(spark, sample_dir)) == expected
+
+
 def test_documents_that_fail_outright_are_never_kept(result_of):
     assert not any(row.kept and row.base_failed for row in result_of("quality_verdicts"))
 
