@@ -104,7 +104,8 @@ def read_star(spark: SparkSession, path: str) -> Star:
     """The star that `load_star` keeps."""
     store = Version(spark, path)
     dimensions = {name: store.read(name) for name in (*_TYPE_1, _ACCOUNTS)}
-    return Star(dimensions, store.read(FACT).drop("instituicao"))
+    sizes = {name: memory_size(spark, *store.folders(name)) for name in dimensions}
+    return Star(dimensions, store.read(FACT).drop("instituicao"), sizes=sizes)
 
 
 def _facts(lines: DataFrame, members: dict[str, DataFrame], store: Version) -> DataFrame:

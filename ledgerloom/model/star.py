@@ -12,6 +12,7 @@ from ledgerloom.ledger import DEFAULT_MEMBERS
 from ledgerloom.model.dimensions import CATEGORY, ENTRY_TYPE, STAR_DIMENSIONS, TIME
 from ledgerloom.model.members import Dimension, Members
 from ledgerloom.operators.entries import with_periods_and_signs
+from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.layers import require_columns
 
 FACT = "fato_fluxo_caixa"
@@ -40,13 +41,15 @@ class Star:
     """A fact and its dimensions by table name.
 
     A star that was just built also knows its `row_counts` by table and its `null_keys` by key
-    column, so that it can be checked before the fact is computed.
+    column, so that it can be checked before the fact is computed. A stored star knows the `sizes`
+    of its dimensions in memory.
     """
 
     dimensions: Mapping[str, DataFrame]
     fact: DataFrame
     row_counts: Mapping[str, int] = field(default_factory=dict)
     null_keys: Mapping[str, int] = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, members: Members, dimensions: Mapping[str, DataFrame], fact: DataFrame) -> "Star":
@@ -70,7 +73,14 @@ class Star:
             labels = self.dimensions[table].drop("data")
             if table == ENTRY_TYPE.table:
                 labels = with_sql_columns(labels, sinal=entry_sign(labels.columns[1]))
-            labelled = labelled.join(labels, key_of(table), "left")
+            labelled = lookup(
+                labelled,
+                labels,
+                [key_of(table)],
+                spread_by="data, valor",
+                counted_in=self.fact,
+                size=self.sizes.get(table),
+            )
         parsed = labelled.selectExpr("* EXCEPT (valor)", "CAST(valor AS DECIMAL(18,2)) AS amount")
         return with_periods_and_signs(parsed.withColumnsRenamed(_LEDGER_NAMES))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.parsing import apply_sign, entry_sign, parse_amount, parse_time
 from ledgerloom.functions.sql import literal, with_sql_columns
 from ledgerloom.functions.text import is_present, present_or_null
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.selection import fingerprint, first_per_key
 
 
@@ -88,7 +89,8 @@ def filter_period(
         inside = where_parsed(dated, "entry_time", f"date(entry_time) {period}")
     if institutions is None:
         return inside
-    return inside.join(institutions.select("instituicao"), "instituicao", "left_semi")
+    names = institutions.select("instituicao").distinct()
+    return lookup(inside, names, names.columns, spread_by="row_no", counted_in=ledger, how="inner")
 
 
 def _year_marks(start: date, end: date) -> range:

@@ -25,6 +25,7 @@ from ledgerloom.storage.layers import (
     write_table,
     written_at,
 )
+from ledgerloom.storage.scratch import memory_size
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +114,8 @@ def write_star(star: Star, folder: str, run_time: datetime, file_name: str = "{}
         "fato": {"nome": FACT, **summary(FACT)},
     }
     files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
-    return Star(dimensions, fact, star.row_counts, star.null_keys)
+    sizes = {name: memory_size(spark, f"{folder}/{file_name.format(name)}") for name in dimensions}
+    return Star(dimensions, fact, star.row_counts, star.null_keys, sizes)
 
 
 def holds_star(spark: SparkSession, folder: str) -> bool:
@@ -128,9 +130,12 @@ def read_gold(spark: SparkSession, folder: str) -> Star:
     folder = current_folder(spark, folder)
     manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
     listed = {**manifest["dimensoes"], FACT: manifest["fato"]}
-    tables = {name: read_layer(spark, f"{folder}/{t['arquivo']}") for name, t in listed.items()}
+    paths = {name: f"{folder}/{table['arquivo']}" for name, table in listed.items()}
+    tables = {name: read_layer(spark, path) for name, path in paths.items()}
     fact = tables.pop(FACT)
-    return Star(tables, fact, {name: table["num_linhas"] for name, table in listed.items()})
+    row_counts = {name: table["num_linhas"] for name, table in listed.items()}
+    sizes = {name: memory_size(spark, paths[name]) for name in tables}
+    return Star(tables, fact, row_counts, sizes=sizes)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

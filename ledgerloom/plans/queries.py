@@ -16,18 +16,13 @@ from ledgerloom.ledger import DEFAULT_MEMBERS, DETAIL_CELLS, EXPORT_HEADERS, LED
 from ledgerloom.model.movements import INSTITUTIONS, MOVEMENTS, build_movement_model
 from ledgerloom.model.star import Star
 from ledgerloom.operators import cleansing, entries
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import bronze, gold, publish, silver
 from ledgerloom.plans.run import LedgerRun
 from ledgerloom.reports.star import activity_by_type
 from ledgerloom.session import summary_frame
 from ledgerloom.settings import AS_OF
-from ledgerloom.sources.tables import (
-    read_ledger,
-    read_packed_files,
-    read_rules,
-    read_table,
-    table_path,
-)
+from ledgerloom.sources.tables import read_ledger, read_rules, read_table, table_path
 from ledgerloom.storage.layers import replace_table
 from ledgerloom.storage.scratch import scratch_path
 from ledgerloom.storage.warehouse import Warehouse
@@ -76,7 +71,7 @@ def read_workbook_exports(
     """
     target = target or scratch_path(spark, "silver")
     ledger, unreadable = silver.consolidate_packed(
-        read_packed_files(spark, data_dir), read_table(spark, data_dir, "institutions")
+        read_table(spark, data_dir, "packed_files"), read_table(spark, data_dir, "institutions")
     )
     replace_table(unreadable, f"{target}/unreadable")
     stored = silver.write_silver(ledger, table_path(target, "ledger_entries"), run_time)
@@ -192,8 +187,8 @@ def movement_model_build(
     stored = gold.write_dated_tables(tables, target or scratch_path(spark, "gold"), run_time)
     warehouse = Warehouse.in_scratch(spark)
     publish.load_movement_model(warehouse, stored, load_time)
-    movements = warehouse.read(MOVEMENTS).join(warehouse.read(INSTITUTIONS), "id_instituicao")
-    return movements.selectExpr(
+    movements, institutions = warehouse.read(MOVEMENTS), warehouse.read(INSTITUTIONS)
+    return lookup(movements, institutions, ["id_instituicao"], spread_by="row_no").selectExpr(
         "id_movimento",
         "row_no",
         "id_instituicao",

@@ -195,7 +195,7 @@ def write_dated(snapshots: DataFrame, path: str, only_date: str | None = None) -
         lookup(lines, superseded, SNAPSHOT, spread_by="line_no", counted_in=snapshots)
         .where("superseded IS NULL")
         .selectExpr("*", "date(exported_at) AS export_date", f"line_no DIV {_PART_LINES} AS part")
-        .hint("rebalance", "export_date", "part")
+        .hint("rebalance", "export_date", "instituicao", "part")
         .drop("superseded", "part")
         .sortWithinPartitions("export_date", "instituicao", "line_no")
         .write.option("partitionOverwriteMode", "dynamic")

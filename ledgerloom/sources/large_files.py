@@ -56,16 +56,18 @@ def _read_chunks(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
+        "_metadata.file_size",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS line_no",
         r"concat(value, '\n') AS line",
     )
     chunks = lines.groupBy(
-        "file_id", "split_start", *exprs(f"line_no DIV {lines_per_chunk} AS chunk_no")
+        "file_id", "file_size", "split_start", *exprs(f"line_no DIV {lines_per_chunk} AS chunk_no")
     ).agg(*exprs("array_join(sort_array(collect_list(struct(line_no, line))).line, '') AS text"))
     return stage(
         chunks.selectExpr(
             *_CHUNK,
+            "file_size",
             "binary(text) AS content",
             """octet_length(text) - octet_length(replace(text, '"', '')) AS quotes""",
             f"{csv_text.encoding('text')} AS encoding",
@@ -80,14 +82,22 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
     )
     # 'ISO-8859-1' sorts before 'UTF-8', so one chunk that isn't UTF-8 decides for its file.
     encodings = chunks.groupBy("file_id").agg(
-        *exprs("min(encoding) AS file_encoding", "count(*) AS chunks")
+        *exprs(
+            "min(encoding) AS file_encoding",
+            "count(*) AS chunks",
+            "max(struct(split_start, chunk_no)) AS last_chunk",
+            "int(sum(length(content)) - max(file_size)) AS surplus",
+        )
     )
+    # Every line was given a line feed, also a last one that had none.
+    surplus = "IF(struct(split_start, chunk_no) = last_chunk, surplus, 0)"
+    content = f"substring(content, 1, length(content) - {surplus})"
     opened, closed = (f"""repeat('"', int({n} % 2))""" for n in ("quotes_before", "quotes_after"))
     sound = csv_text.is_well_quoted(f"concat({opened}, text, {closed})")
     placed = chunks.join(quotes.select(*_CHUNK, "quotes_before"), _CHUNK, "left")
     return (
         lookup(placed, encodings, ["file_id"], spread_by="chunk_no", weight="chunks")
-        .selectExpr("*", f"{csv_text.decoded('content', 'file_encoding')} AS text")
+        .selectExpr("*", f"{csv_text.decoded(content, 'file_encoding')} AS text")
         .selectExpr(
             "*",
             f"IF(quotes_before % 2 = 1, regexp_extract(text, {_REST_OF_RECORD}, 0), '') AS handed",

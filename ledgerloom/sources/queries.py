@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.cleansing import union_by_name
 from ledgerloom.settings import AS_OF
 from ledgerloom.sources import damaged, exports, folders, inventory
 from ledgerloom.sources.tables import read_table
@@ -86,5 +87,13 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_damaged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that can be saved from torn downloads and from exports with broken quoting."""
-    return damaged.salvage_entries(read_table(spark, data_dir, "export_files"))
+    """The entries that can be saved from torn downloads and from exports with broken quoting.
+
+    `file_table` says whether the file is one of `export_files` or of `suspect_files`.
+    """
+    return union_by_name(
+        damaged.salvage_entries(read_table(spark, data_dir, table)).selectExpr(
+            f"'{table}' AS file_table", "*"
+        )
+        for table in ("export_files", "suspect_files")
+    )

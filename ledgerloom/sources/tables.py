@@ -42,6 +42,9 @@ SCHEMAS = {
     ),
 }
 
+# Further downloads: workbooks and archives, and CSV files from unreliable writers.
+_SAME_COLUMNS = {"packed_files": "export_files", "suspect_files": "export_files"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -51,12 +54,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a job to infer it."""
     folder = current_folder(spark, table_path(data_dir, name))
-    return spark.read.schema(SCHEMAS[name]).parquet(folder)
-
-
-def read_packed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads that came as workbooks or archives, in the columns of `export_files`."""
-    return spark.read.schema(SCHEMAS["export_files"]).parquet(table_path(data_dir, "packed_files"))
+    return spark.read.schema(SCHEMAS[_SAME_COLUMNS.get(name, name)]).parquet(folder)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from ledgerloom.sources.unpacking import tables
 from ledgerloom.storage.layers import read_layer
 from tests.support import export_files, frame, rows, session_settings
 
+READABLE_SHARE = "least(count(entry_date), count(amount)) / count(*)"
+
 
 def sources(spark, count=2):
     return frame(spark, "institutions", [(n, f"Fé {n}", f"f{n}") for n in range(1, count + 1)])
@@ -194,7 +196,21 @@ def test_every_record_of_the_torn_sample_downloads_is_salvaged(spark, sample_dir
             text = file["file_bytes"].removeprefix(b"\xef\xbb\xbf").decode("latin-1")
             records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
             expected += [(file["file_id"], number) for number in range(1, len(records))]
-    assert rows(queries.read_damaged_exports(spark, sample_dir), "file_id", "record_no") == expected
+    salvaged = queries.read_damaged_exports(spark, sample_dir)
+    assert rows(salvaged.where("file_table = 'export_files'"), "file_id", "record_no") == expected
+
+    requoted = typed_entries(salvaged.where("file_table = 'suspect_files' AND damage = 'quotes'"))
+    assert requoted.selectExpr(READABLE_SHARE).first()[0] > 0.9
+
+
+def test_unreliable_sample_downloads_read_the_same_split_and_whole(spark, sample_dir, tmp_path):
+    contents = pq.read_table(f"{sample_dir}/suspect_files.parquet")["file_bytes"].to_pylist()
+    for n, content in enumerate(contents, 1):
+        (tmp_path / f"f{n}").mkdir()
+        (tmp_path / f"f{n}" / "export.csv").write_bytes(content)
+    known = sources(spark, len(contents))
+    split = silver.consolidate_folder(str(tmp_path), known, split_bytes=0)
+    assert rows(split) == rows(silver.consolidate(export_files(spark, *contents), known))
 
 
 def test_workbooks_and_archives_are_read_like_csv(spark):
@@ -262,5 +278,4 @@ def test_the_packed_sample_downloads_give_one_ledger_per_source(spark, sample_di
                 records = [record for record in csv.reader(text, delimiter=";") if record]
                 expected[name] += sum(len(record) <= len(records[0]) for record in records[1:])
     assert Counter(name for (name,) in rows(stored, "instituicao")) == expected
-    typed = typed_entries(stored).selectExpr("least(count(entry_date), count(amount)) / count(*)")
-    assert typed.first()[0] > 0.9
+    assert typed_entries(stored).selectExpr(READABLE_SHARE).first()[0] > 0.9

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -17,12 +18,6 @@ from ledgerloom.sources.exports import latest_file_per_source
 from ledgerloom.sources.tables import read_entries, read_ledger, read_table
 from tests.support import RUN_TIME, plan_of, rows, session_settings, sql_rows
 
-EAGER_SKEW_HANDLING = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 def operators(df):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
@@ -110,7 +105,7 @@ def test_the_wide_fact_generates_no_method_too_large_to_compile(spark, sample_di
 
 
 @pytest.mark.parametrize("join", ["period_filter", "star_labels"])
-def test_adaptive_execution_can_split_the_hot_key_of_a_plain_join(spark, as_if_large, join):
+def test_the_largest_institution_is_spread_over_the_tasks_of_a_join(spark, as_if_large, join):
     entries = spark.range(0, 40_000, numPartitions=8).selectExpr(
         "id AS row_no",
         "IF(id % 10 = 0, id % 100, 0) AS sk_instituicao",
@@ -123,10 +118,9 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_plain_join(spark, as_if_l
     else:
         types = spark.range(100).selectExpr("id AS sk_tipo_lancamento", "'' AS tipo_lancamento")
         fact = entries.selectExpr(
-            "row_no", "sk_instituicao", "row_no % 100 sk_tipo_lancamento", "now() data", "1 valor"
+            "sk_instituicao", "row_no % 100 sk_tipo_lancamento", "now() data", "row_no valor"
         )
         star = Star({"dim_instituicao": institutions, "dim_tipo_lancamento": types}, fact)
         joined = star.entries()
-    with session_settings(spark, EAGER_SKEW_HANDLING):
-        assert len(joined.collect()) == 40_000
-    assert "skew=true" in plan_of(joined)
+    per_task = Counter(rows(joined, "spark_partition_id()", "instituicao"))
+    assert per_task.total() == 40_000 and max(per_task.values()) < 15_000
