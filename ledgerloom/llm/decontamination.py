@@ -14,7 +14,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import exprs, let, literal
+from ledgerloom.functions.sql import exprs, let, literals
 from ledgerloom.llm.corpus import ROW_KEY, attach, keyed_texts
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import stage
@@ -29,9 +29,10 @@ _FINGERPRINT = f"shiftrightunsigned(mark, {_POSITION_BITS})"
 _BITMAP_ROW = f"shiftright(fingerprint & {2**BITMAP_BITS - 1}, 6)"
 _BITMAP_BIT = "shiftleft(1L, int(fingerprint & 63))"
 
-_WORD = literal(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER_CASED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_LOWER_CASED}, {_WORD}, 0) AS words"
+# Turning the separators into spaces and splitting there is far cheaper than matching each word.
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+_REPLACED = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+_WORDS = f"array_remove(split(translate(text, {literals(_REPLACED)}), ' '), '') AS words"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

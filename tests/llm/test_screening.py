@@ -53,7 +53,7 @@ def test_texts_are_winnowed_once_where_they_lie(spark, monkeypatch):
     assert rows(find_contamination(corpus(spark, [(1, "a b")]), empty)) == [(1, 2, 0, [], [])]
     plan = plan_of(staged[-1])
     assert "Arrow" not in plan and "Python" not in plan
-    assert "hashpartitioning(row_id" not in plan and plan.count("regexp_extract_all") == 1
+    assert "hashpartitioning(row_id" not in plan and plan.count("translate(") == 1
 
 
 def test_context_and_format_decide_what_is_redacted(spark):
