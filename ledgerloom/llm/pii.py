@@ -5,74 +5,16 @@ threshold per kind selects them. The trees are compiled into the query, so the w
 projection in Spark SQL: no Python runs on the executors and nothing is shuffled.
 """
 
-from dataclasses import dataclass
-from functools import lru_cache
+from pyspark.sql import DataFrame
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.sql import let, literal, literals, with_sql_columns
-from ledgerloom.llm.additive_model import sigmoid
-from ledgerloom.llm.boosted_trees import BoostedTrees, fit_boosted_trees, fit_platt_scaling
-from ledgerloom.llm.corpus import bounded_sample
-from ledgerloom.llm.pii_candidates import FIXED_RULES, KINDS, PROPOSERS, feature_array, matches
-from ledgerloom.llm.pii_examples import generated_examples
-from ledgerloom.storage.scratch import scratch_scope, stage
+from ledgerloom.llm.pii_candidates import FIXED_RULES, PROPOSERS, feature_array, matches
+from ledgerloom.llm.pii_model import SpanModel, default_span_model
 
 # A span is checked for overlap with so many neighbours on each side, in order of start.
 _NEIGHBOURS = 8
 
 
-@dataclass(frozen=True)
-class SpanModel:
-    """Trees, the `slope` and `shift` that calibrate them, and each kind's least probability."""
-
-    trees: BoostedTrees
-    slope: float
-    shift: float
-    thresholds: dict[str, float]
-
-
-def fit_span_model(
-    examples: DataFrame, precision: float = 0.98, training_spans: int = 50_000
-) -> SpanModel:
-    """Learn from rows of `text` and their true `spans` (`kind`, `start`, `end`).
-
-    Of at most `training_spans` candidates, two thirds grow the trees. The rest calibrate them and
-    set each kind's threshold: the lowest, but not under one half, that reaches `precision` on them.
-    """
-    is_true = "t.kind = span.kind AND t.start = span.start AND t.end = span.end"
-    candidates = examples.selectExpr("spans", f"explode({matches(PROPOSERS)}) AS span").selectExpr(
-        "xxhash64(span) AS identity",
-        "span.kind",
-        f"{feature_array()} AS features",
-        f"coalesce(exists(spans, t -> {is_true}), false) AS label",
-    )
-    with scratch_scope(examples.sparkSession):
-        sample = bounded_sample(stage(candidates), training_spans).collect()
-    if not sample:
-        raise MissingInputError("The examples hold no candidate span to learn from")
-    identities, kinds, rows, labels = map(np.array, zip(*sample))
-    held_out = identities % 3 == 0
-
-    trees = fit_boosted_trees(rows[~held_out], labels[~held_out])
-    kinds, labels, log_odds = kinds[held_out], labels[held_out], trees.log_odds(rows[held_out])
-    slope, shift = fit_platt_scaling(log_odds, labels)
-    scores = sigmoid(slope * log_odds + shift)
-    thresholds = {
-        kind: _threshold(scores[kinds == kind], labels[kinds == kind], precision) for kind in KINDS
-    }
-    return SpanModel(trees, slope, shift, thresholds)
-
-
-@lru_cache(maxsize=1)
-def default_span_model(spark: SparkSession) -> SpanModel:
-    """A model of common formats. One fitted to annotated text of the corpus will do better."""
-    return fit_span_model(spark.createDataFrame(pa.Table.from_pylist(list(generated_examples()))))
-
-
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add to each row its `spans` and its `redacted` text, with `<kind>` in place of each span.
 
@@ -98,14 +40,6 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     return with_sql_columns(spanned, redacted=f"IF(size(spans) = 0, text, {_redacted()})")
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    for threshold in [0.5, *np.unique(scores[scores > 0.5])]:
-        chosen = labels[scores >= threshold]
-        if chosen.sum() >= precision * len(chosen):
-            return float(threshold)
-    return 1.0
-
-
 def _as_span(by_rule: bool, score: str) -> str:
     place = "span.start AS start, span.end AS end, span.kind AS kind"
     return f"struct({place}, {by_rule} AS by_rule, {score} AS score)"

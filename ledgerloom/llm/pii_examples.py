@@ -8,7 +8,7 @@ import string
 from collections.abc import Iterator
 
 # In a format, # is a digit, N one from 2 to 9, H a hex digit, O an octet, Y a year, M a month
-# and W a word. Each kind has its formats and the phrases that may lead up to them.
+# or day and W a word. Each kind has its formats and the phrases that may lead up to them.
 _PERSONAL = {
     "email": (
         ["W [at] W [dot] com", "W.W(at)W.org", "W at W dot net", "W @ W.com", "W##[at]W.W.de"],

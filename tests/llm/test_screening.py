@@ -6,8 +6,9 @@ import pytest
 
 from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import find_contamination
-from ledgerloom.llm.pii import find_personal_data, fit_span_model
+from ledgerloom.llm.pii import find_personal_data
 from ledgerloom.llm.pii_examples import generated_examples
+from ledgerloom.llm.pii_model import fit_span_model
 from ledgerloom.llm.queries import benchmark_overlap, personal_data
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, write_tables
