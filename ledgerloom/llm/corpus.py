@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,12 +77,19 @@ def fetch_texts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.dropDuplicates([*ROW_KEY, "doc_id"])
 
 
+def _draw(rows: DataFrame) -> Column:
+    return F.xxhash64(*map(identifier, rows.columns))
+
+
+def thinned(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` rows, chosen where they lie by a hash of their content."""
+    return rows.where(F.pmod(_draw(rows), F.lit(max(rows.count(), 1))) < size)
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows, chosen by a hash of their content, so always the same ones."""
-    draw = F.xxhash64(*map(identifier, rows.columns))
+    """At most `size` rows, and always the same ones."""
     # Thinning first keeps the final selection from gathering `size` rows of every partition.
-    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
-    return thinned.orderBy(draw).limit(size)
+    return thinned(rows, 2 * size).orderBy(_draw(rows)).limit(size)
 
 
 def rebatch(

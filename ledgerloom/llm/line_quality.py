@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import identifier
 from ledgerloom.llm.arrays import CAPITALS, DIGITS, SYMBOLS, Lines, Words, binaries, segment_sums
-from ledgerloom.llm.corpus import Columns, bounded_sample, map_texts, with_text_columns
+from ledgerloom.llm.corpus import Columns, bounded_sample, map_texts, thinned, with_text_columns
 from ledgerloom.llm.crf import UNKNOWN, ChainCrf, fit_crf
 from ledgerloom.storage.scratch import scratch_scope, stage
 
@@ -97,7 +97,7 @@ def judge_documents(
 def fit_line_model(
     docs: DataFrame, sample_size: int = 4000, labels_column: str | None = None
 ) -> ChainCrf:
-    """Train on at most `sample_size` runs of up to 32 lines, from at most as many documents.
+    """Train on at most `sample_size` runs of up to 32 lines, from about as many documents.
 
     Args:
         labels_column: An array with each line's label: 1 for content, 0 for boilerplate, null for
@@ -121,7 +121,7 @@ def fit_line_model(
 
     with scratch_scope(docs.sparkSession):
         texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text", f"{given} AS given")
-        sampled = bounded_sample(texts, sample_size)
+        sampled = thinned(texts, sample_size)
         chains = stage(map_texts(sampled, labelled_chains, "features binary, labels binary"))
         rows = bounded_sample(chains, sample_size).collect()
     width = len(PRIOR_WEIGHTS)
