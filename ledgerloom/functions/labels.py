@@ -1,6 +1,6 @@
 """The structure inside labels: account names, category codes, tax numbers and folder names."""
 
-from ledgerloom.functions.text import defaulted
+from ledgerloom.functions.text import defaulted, lower_case
 
 _ACCOUNT_SHAPE = r"(?s)\A(.+) ([A-Z]{2}) (\d[\d.-]*)\z"
 _ACCOUNT_PARTS = {"bank": 1, "code": 2, "number": 3}
@@ -46,9 +46,9 @@ def tax_number_kind(text: str) -> str:
 
 def normalized_name(name: str) -> str:
     """An institution's name in lower case with '_' for spaces and hyphens; accents stay."""
-    return f"translate(lower({name}), ' -', '__')"
+    return f"translate({lower_case(name)}, ' -', '__')"
 
 
 def folder_name(name: str, configured: str) -> str:
     """An institution's configured folder or, without one, a folder derived from its name."""
-    return f"coalesce(nullif({configured}, ''), translate(lower({name}), ' ãáé', '_aae'))"
+    return f"coalesce(nullif({configured}, ''), translate({lower_case(name)}, ' ãáé', '_aae'))"

@@ -74,6 +74,13 @@ def folded_choice(text: str, outcomes: Mapping[str, Value]) -> str:
     return f"map({literals(chain.from_iterable(outcomes.items()))})[trim({folded})]"
 
 
+def lower_case(text: str) -> str:
+    """The same as `lower`, whose Unicode tables take a JVM seconds to load; Latin-1 needs none."""
+    capitals = "".join(sign for sign in map(chr, range(256)) if sign != sign.lower())
+    by_table = f"translate({text}, '{capitals}', '{capitals.lower()}')"
+    return rf"IF({text} RLIKE r'[^\x00-\xFF]', lower({text}), {by_table})"
+
+
 def plain_name(text: str) -> str:
     """A name reduced to A-Z and 0-9, so that case, accents and punctuation don't tell it apart."""
     return f"regexp_replace({fold_upper(text)}, '[^A-Z0-9]+', '')"
