@@ -62,7 +62,7 @@ class Forest:
     percent: int = 75
     trees: int = 32
     min_depth: int = 4
-    leaf_documents: int = 2048
+    leaf_documents: int = 512
     leaf_shingles: int = 2**21
 
     @property
