@@ -11,15 +11,16 @@ centres AS (
 ),
 sighted AS (
     SELECT *, coalesce($account(conta).number, nullif(conta, ''), 'Não Informado') AS account_key,
+        coalesce(nullif(codigo_item, ''), 'NAO_ALOCADO') AS code,
         min(position) OVER (PARTITION BY instituicao) AS institution_at,
         min(position) OVER (PARTITION BY tipo) AS type_at,
-        min(position) OVER (PARTITION BY codigo_item) AS item_at,
+        min(position) OVER (PARTITION BY code) AS item_at,
         min(position) OVER (PARTITION BY forma_pagamento) AS method_at,
         min(position) OVER (PARTITION BY origem) AS origin_at,
         min(position) OVER person AS person_at,
         min(position) OVER supplier AS supplier_at,
         min(position) OVER (PARTITION BY instituicao, centro_custo) AS centre_at,
-        first(item) OVER (PARTITION BY codigo_item ORDER BY exported_at DESC, instituicao DESC, line_no)
+        first(item) OVER (PARTITION BY code ORDER BY exported_at DESC, instituicao DESC, line_no)
             AS last_item,
         arg_max(pessoa, position) OVER person AS last_person,
         arg_max(fornecedor, position) OVER supplier AS last_supplier

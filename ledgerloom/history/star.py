@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.functions.labels import format_cnpj, format_cpf, tax_number_kind
-from ledgerloom.functions.text import defaulted, is_present
+from ledgerloom.functions.sql import literal
+from ledgerloom.functions.text import defaulted
 from ledgerloom.history import accounts, current
 from ledgerloom.history.current import CurrentDimension
 from ledgerloom.history.snapshots import BUCKETS, SNAPSHOT, snapshot_lines, track_newest
-from ledgerloom.ledger import LEDGER_CELLS
+from ledgerloom.ledger import LEDGER_CELLS, UNALLOCATED
 from ledgerloom.model import enrichment
 from ledgerloom.model.star import FACT, Star, key_of
 from ledgerloom.operators.entries import typed_entries
@@ -54,7 +55,8 @@ _TYPE_1 = {
 def cost_center_levels(register: DataFrame) -> DataFrame:
     """The `nivel` of each institution's named cost centres; of namesakes the least id counts."""
     levels = node_levels(register.selectExpr("cost_center_id AS id", "parent_id AS parent"))
-    named = register.where(is_present("centro_custo")).selectExpr(
+    # The default member stands for entries without a centre, even if one is registered by its name.
+    named = register.where(f"{defaulted('centro_custo')} <> {literal(UNALLOCATED)}").selectExpr(
         "instituicao AS instituicao_centro", "centro_custo", "cost_center_id AS id"
     )
     centres = first_per_key(named, ["instituicao_centro", "centro_custo"], ["id"])

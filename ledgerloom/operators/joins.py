@@ -81,7 +81,7 @@ def _salts_per_key(usage: DataFrame, keys: list[str]) -> str:
     return f"IF({mark} IN ({literals(key.mark for key in hot)}), {salts}, 1)"
 
 
-def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def fetch(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Join heavy rows with the small share of their unique keys that is `wanted`.
 
     Rows that are not wanted don't move. If `wanted` is too large to broadcast, a bitmap of its keys
@@ -89,12 +89,13 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     wanted, size = stage_with_size(wanted)
     if size <= settings.broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(wanted), key)
+        return rows.join(F.broadcast(wanted), keys)
+    key = ", ".join(keys)
     place, bit = f"pmod(xxhash64({key}), {_BITMAP_ROWS})", f"shiftleft(1L, hash({key}) & 63)"
     bitmap = wanted.groupBy(F.expr(f"{place} AS _place")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_marked = F.expr(f"_place = {place} AND _bits & {bit} <> 0")
     likely = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return likely.join(wanted.hint("shuffle_hash"), key)
+    return likely.join(wanted.hint("shuffle_hash"), keys)
 
 
 def with_group_totals(

@@ -44,7 +44,8 @@ def land_bronze(
     latest = first_per_key(uploads, ["bronze_path"], ["~file_id", "landing"])
     standing = store.replace(_PATHS, latest)
 
-    unseen = with_bytes(standing.where(f"landing = {landing}"), downloads).selectExpr(
+    contents = downloads.select("file_id", "file_bytes")
+    unseen = with_bytes(standing.where(f"landing = {landing}"), contents).selectExpr(
         "*",
         "'bronze' AS camada",
         f"{literal(run_time)} AS data_upload",

@@ -56,10 +56,12 @@ def choose_exports(listing: DataFrame, sources: DataFrame, kind: str = IS_CSV) -
 
 def with_bytes(chosen: DataFrame, files: DataFrame) -> DataFrame:
     """Add `file_bytes` to chosen files. Of an archive, only the landings that hold one are read."""
+    keys = ["file_id"]
     if "landing" in chosen.columns and "landing" in files.columns:
         landings = [row.landing for row in chosen.select("landing").distinct().collect()]
         files = files.where(files["landing"].isin(landings))
-    return fetch(files.select("file_id", "file_bytes"), chosen, "file_id")
+        keys.append("landing")
+    return fetch(files.select(*keys, "file_bytes"), chosen, keys)
 
 
 def latest_file_per_source(

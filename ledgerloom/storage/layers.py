@@ -49,9 +49,9 @@ def current_folder(spark: SparkSession, path: str) -> str:
 def read_layer(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a stored table, failing clearly if it or a required column is absent."""
     folder, reader = current_folder(spark, path), spark.read
-    if not files.exists(spark, folder) or files.exists(spark, f"{folder}/{_GENERATIONS}"):
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            raise MissingInputError(f"There is no table at {path}; run the stage that writes it")
+    was_attempted = files.exists(spark, f"{folder}/{_GENERATIONS}")
+    if not files.exists(spark, f"{folder}/_SUCCESS" if was_attempted else folder):
+        raise MissingInputError(f"There is no table at {path}; run the stage that writes it first")
     if files.exists(spark, f"{folder}/{_SCHEMA}"):
         reader = reader.schema(StructType.fromJson(files.read_json(spark, f"{folder}/{_SCHEMA}")))
     table = reader.parquet(folder)

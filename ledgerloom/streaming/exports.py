@@ -19,6 +19,7 @@ from ledgerloom.sources.exports import (
     pick_cells,
     with_bytes,
 )
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.versions import Version
 from ledgerloom.streaming.sink import start_updates
 
@@ -47,17 +48,19 @@ def update_silver(files: DataFrame, sources: DataFrame, store: Version) -> None:
     files in force, so it is atomic, leaves the other sources' data untouched, and also works for
     an export without entries. Once most stored records are replaced ones, the rest is rewritten.
     """
+    listing = stage(list_files(files))
     # The files in force compete without an institution; where they win there is nothing to parse.
-    winners = choose_exports(list_files(files), sources)
+    winners = choose_exports(listing, sources)
     if _IN_FORCE in store:
         in_force = store.read(_IN_FORCE).select(*FILE_COLUMNS)
         unseen = winners.join(in_force, ["source_id", "file_id"], "left_anti")
         winners = newest_per_source(union_by_name([unseen, in_force]))
+    chosen = with_bytes(winners.where("instituicao IS NOT NULL"), files)
+    (delivered_twice,) = listing.selectExpr("count(*) > count(DISTINCT file_id)").first()
+    if delivered_twice:
+        chosen = chosen.dropDuplicates(["file_id"])
     carried = ["instituicao", *(name for name in FILE_COLUMNS if name != "file_id")]
-    parsed = ParsedExports.of_files(
-        with_bytes(winners.where("instituicao IS NOT NULL"), files).dropDuplicates(["file_id"]),
-        carried,
-    )
+    parsed = ParsedExports.of_files(chosen, carried)
 
     records = parsed.numbered_per_file("record_no").selectExpr("*", _FURTHER)
     cells = pick_cells(records, EXPORT_HEADERS)

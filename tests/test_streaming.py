@@ -181,7 +181,7 @@ def test_streamed_silver_is_the_batch_silver_and_sheds_replaced_ledgers(spark, p
     newer = {"source_id": 1, "file_bytes": "Obs;Valor\nSaída;2\nN/A;3".encode()}
     files = export_files(spark, b"Valor;Gone" + b"\n1" * 50, b"Tipo\nEntrada", newer)
     for delivered in ("file_id < 3", "file_id >= 2"):
-        delivery = files.where(delivered)
+        delivery = files.union(files.where("file_id = 3")).where(delivered)
         deliver(lambda new, to: exports.ingest_new_exports(new, sources, to), delivery)
     streamed, batch = exports.read_streamed_ledger(spark, path), consolidate(files, sources)
     assert streamed.columns == batch.columns and rows(streamed) == rows(batch)
