@@ -89,11 +89,10 @@ def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def hash_values(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each binary value, computed once per distinct value."""
-    encoded = values.dictionary_encode()
-    hashes = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
-    return np.fromiter(hashes, np.uint64)[encoded.indices.to_numpy()]
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    hashes = map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(values))
 
 
 def occurs_again(values: np.ndarray) -> np.ndarray:
@@ -129,7 +128,9 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each word that is the same in every batch."""
-        return hash_values(binaries(self.data[self.in_word], offsets_of(self.ends - self.starts)))
+        words = binaries(self.data[self.in_word], offsets_of(self.ends - self.starts))
+        encoded = words.dictionary_encode()
+        return hash_each(encoded.dictionary)[encoded.indices.to_numpy()]
 
     def count_characters(self) -> np.ndarray:
         """How many code points each text's words have."""

@@ -12,10 +12,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from ledgerloom.llm.arrays import binaries, byte_set, flatten, offsets_of
+from ledgerloom.llm.arrays import binaries, byte_set, flatten, hash_each, offsets_of
 from ledgerloom.llm.corpus import rebatch
 
 ID_TYPE = "<u4"
@@ -51,7 +52,9 @@ class _WordMemo:
         self._bytes_of_id = np.array(
             [len(special.get(n) or library.id_to_token(n)) for n in range(library.get_vocab_size())]
         )
-        self._known: dict[bytes, bytes] = {}
+        # A table and a sorted index of its words' hashes take a quarter of a dictionary's memory.
+        self._known = pa.record_batch({"word": [b""], "ids": [b""]})
+        self._hashes, self._rows = hash_each(self._known["word"]), np.zeros(1, dtype=np.int32)
 
     @staticmethod
     def suits(library: tokenizers.Tokenizer) -> bool:
@@ -73,7 +76,7 @@ class _WordMemo:
         data, byte_offsets = flatten(texts)
         cuts = self._word_borders(data, byte_offsets)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._recall(words.dictionary)
         ids, offsets = flatten(encoded.take(words.indices), ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, byte_offsets)]
 
@@ -93,34 +96,40 @@ class _WordMemo:
         border[byte_offsets] = True
         return np.flatnonzero(border)
 
-    def _recall(self, words: np.ndarray) -> pa.Array:
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as one binary value each."""
-        found = list(map(self._known.get, words))
-        learned = self._learn([word for word, ids in zip(words, found) if ids is None])
+        hashes = hash_each(words)
+        order, places = np.argsort(hashes), np.empty(len(words), dtype=int)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        found = self._known.take(self._rows.take(places, mode="clip"))
+        unknown = pc.not_equal(found["word"], words)
+        new = words.filter(unknown)
+        learned = pa.record_batch({"word": new, "ids": self._learn(new)})
+        self._remember(learned, hashes[np.asarray(unknown, dtype=bool)])
+        return pc.replace_with_mask(found["ids"], unknown, learned["ids"])
+
+    def _remember(self, learned: pa.RecordBatch, hashes: np.ndarray) -> None:
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words came early, so the latest are the ones to forget.
-            for _ in range(min(len(learned), len(self._known))):
-                self._known.popitem()
-        self._known.update(learned)
-        encoded = [ids or learned[word] for word, ids in zip(words, found)]
-        return pa.array(encoded, pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Words with a border in front of their space are encoded many to a text, to save calls."""
-        spaced, others = [], []
-        begins_word = self._begins_word.tolist()
-        for word in words:
-            has_border = len(word) > 1 and word[0] == 32 and begins_word[word[1]]
-            (spaced if has_border else others).append(word)
-        texts = [
-            b"".join(spaced[first : first + _WORDS_PER_TEXT]).decode()
-            for first in range(0, len(spaced), _WORDS_PER_TEXT)
-        ]
-        ids, _ = _encode_each(self._library, texts + [word.decode() for word in others])
-        words = spaced + others
-        word_offsets = offsets_of(list(map(len, words)))
-        offsets = np.searchsorted(offsets_of(self._bytes_of_id[ids]), word_offsets)
-        return dict(zip(words, binaries(ids, offsets).to_numpy(zero_copy_only=False)))
+            self._known = self._known.slice(0, _REMEMBERED_WORDS * 3 // 4)
+            stays = self._rows < len(self._known)
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._known) + order)
+        self._known = pa.concat_batches([self._known, learned])
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Ask the library. A word with a border in front of its space shares the previous call."""
+        data, offsets = flatten(words)
+        starts = offsets[:-1]
+        follows = (data[starts] == 32) & (np.diff(offsets) > 1)
+        follows &= self._begins_word[data.take(starts + 1, mode="clip")]
+        follows[::_WORDS_PER_TEXT] = False
+        texts = binaries(data, np.append(starts[~follows], len(data))).cast(pa.string())
+        ids, _ = _encode_each(self._library, texts.to_pylist())
+        return binaries(ids, np.searchsorted(offsets_of(self._bytes_of_id[ids]), offsets))
 
 
 class JsonTokenizer:

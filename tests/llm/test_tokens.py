@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ledgerloom.errors import MissingInputError
+from ledgerloom.llm import tokenizing
 from ledgerloom.llm.packing import assemble_sequences, choose_cuts, pack_documents
 from ledgerloom.llm.queries import TOKENIZER
 from ledgerloom.llm.rans import CorruptBlockError, FrequencyTable, decode_block, encode_block
@@ -43,6 +44,13 @@ def test_remembering_words_gives_the_ids_of_the_library(texts):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(token_ids, texts))
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    tokenizer = tokenizing.JsonTokenizer(tokenizer_file(TOKENIZER))
+    for _, text in shuffled_prose(20) * 2:
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == token_ids(text)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_spliced_chunks_count_like_the_whole_text(spark, name):
     path, chance = tokenizer_file(name), random.Random(1)
