@@ -155,7 +155,8 @@ def _line_features(lines: Lines) -> dict[str, np.ndarray]:
         "capitals": np.maximum(words.count_bytes(CAPITALS) - 1, 0) / n_characters,
         "exclamations": words.count_bytes(b"!") / n_words,
         "digits": words.count_bytes(DIGITS) / n_characters,
-        "echoes": words.count_echoes() / n_words,
+        # No running text doubles every word, so the scale ends there.
+        "echoes": 2 * words.count_echoes() / n_words,
         "repeated": lines.repeated,
         "notice": notice,
     }
@@ -163,7 +164,7 @@ def _line_features(lines: Lines) -> dict[str, np.ndarray]:
 
 def _label_by_rule(line: dict[str, np.ndarray]) -> np.ndarray:
     """1 for lines of plain running text, 0 for plain boilerplate, `UNKNOWN` for those between."""
-    oddities = [1.5 * line["symbols"], line["capitals"], line["digits"], line["echoes"]]
+    oddities = [1.5 * line["symbols"], line["capitals"], line["digits"], line["echoes"] / 2]
     oddity = np.max(oddities, axis=0)
     boilerplate = (oddity >= 0.55) | line["repeated"] | line["notice"] | line["fragment"]
     content = (oddity <= 0.2) & (line["length"] >= 0.4)

@@ -85,11 +85,12 @@ def test_the_share_of_content_decides(spark):
         f"{prose(chance, 1)}\n{junk}",
         " ".join(f"{word.upper()}!!" for word in words(chance, 60)),
         " | ".join(words(chance, 40)),
+        f"{sentence(chance)}\n" + " ".join(word for word in words(chance, 20) for _ in range(4)),
     ]
     judged = judge_documents(corpus(spark, enumerate(texts)))
     _, failed, kept, labels = zip(*rows(judged, "doc_id", "base_failed", "kept", "line_is_content"))
     assert not any(failed)
-    assert kept == (True, True, True, False, False, False)
+    assert kept == (True,) * 3 + (False,) * 4
     assert labels[0] == [False] * 3 + [True] * 4 + [False] * 2
 
 
