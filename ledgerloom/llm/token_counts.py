@@ -95,7 +95,9 @@ def _encode_chunks(texts: DataFrame, tokenizer: str, step: int, overlap: int) ->
 
     schema = "row bigint, chunk int, text string"
     chunks = map_texts(texts.select("row", "text"), cut_chunks, schema)
-    return map_texts(chunks.repartition("row", "chunk"), encode_chunks, _ENCODED_CHUNKS)
+    # Encoding with offsets is slow for its bytes, so adaptive execution must not merge the tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_texts(chunks.repartition(tasks, "row", "chunk"), encode_chunks, _ENCODED_CHUNKS)
 
 
 @cache
