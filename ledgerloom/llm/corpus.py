@@ -93,15 +93,15 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def rebatch(
-    batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, column: str = "text"
+    batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches that end with the row at which `column` reaches `size` bytes.
+    """Regroup rows into batches that end with the row at which `text` reaches `size` bytes.
 
     The groups depend only on the order of the rows, not on the batches in which they came.
     """
     held, held_bytes = [], 0
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1, dtype=int)
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1, dtype=int)
         first, used = 0, 0
         while (last := int(np.searchsorted(ends, used + size - held_bytes))) < len(ends):
             yield pa.concat_batches([*held, batch.slice(first, last + 1 - first)])
