@@ -36,13 +36,14 @@ def key_of(table: str) -> str:
     return table.replace("dim_", "sk_", 1)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Star:
     """A fact and its dimensions by table name.
 
     A star that was just built also knows its `row_counts` by table and its `null_keys` by key
     column, so that it can be checked before the fact is computed. A stored star knows the `sizes`
-    of its dimensions in memory.
+    of its dimensions in memory, and has `fact_by_day`: the fact with a stored `entry_date`, by
+    which a scan can skip data.
     """
 
     dimensions: Mapping[str, DataFrame]
@@ -50,6 +51,7 @@ class Star:
     row_counts: Mapping[str, int] = field(default_factory=dict)
     null_keys: Mapping[str, int] = field(default_factory=dict)
     sizes: Mapping[str, int] = field(default_factory=dict)
+    fact_by_day: DataFrame | None = field(default=None, init=False)
 
     @classmethod
     def of(cls, members: Members, dimensions: Mapping[str, DataFrame], fact: DataFrame) -> "Star":
@@ -68,7 +70,8 @@ class Star:
 
         They carry the institution, the entry type and the labels of the dimension `tables` named.
         """
-        labelled = self.fact.drop("fk_categoria")
+        dated = self.fact_by_day or with_sql_columns(self.fact, entry_date="date(data)")
+        labelled = dated.drop("fk_categoria")
         for table in dict.fromkeys((ENTRY_TYPE.table, "dim_instituicao", *tables)):
             labels = self.dimensions[table].drop("data")
             if table == ENTRY_TYPE.table:

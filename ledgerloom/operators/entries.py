@@ -24,12 +24,11 @@ def typed_entries(ledger: DataFrame, decimal_mark: str = ",") -> DataFrame:
         amount=parse_amount("valor", decimal_mark),
         sinal=entry_sign("tipo"),
     )
-    return with_periods_and_signs(parsed)
+    return with_periods_and_signs(with_sql_columns(parsed, entry_date="date(entry_time)"))
 
 
-def with_periods_and_signs(parsed: DataFrame) -> DataFrame:
-    """Complete the typed columns of entries that have `entry_time`, `amount` and `sinal`."""
-    dated = with_sql_columns(parsed, entry_date="date(entry_time)")
+def with_periods_and_signs(dated: DataFrame) -> DataFrame:
+    """Complete the typed columns of entries that have `entry_date`, `amount` and `sinal`."""
     return with_sql_columns(
         dated, month_start="trunc(entry_date, 'month')", signed_amount=apply_sign("amount", "sinal")
     )

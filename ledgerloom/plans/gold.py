@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 MANIFEST = "metadata.json"
 VALIDATION_REPORT = "validation.json"
 
+_DAY = "entry_date"
+
 _MANIFEST_SCHEMA = """
     data_processamento timestamp_ntz,
     dimensoes map<string, struct<num_linhas bigint, colunas array<string>>>,
@@ -94,7 +96,8 @@ def write_star(star: Star, folder: str, run_time: datetime, file_name: str = "{}
 
     def write(name: str) -> DataFrame:
         path = f"{folder}/{file_name.format(name)}"
-        stored = write_table(star.tables[name], path)
+        table = _in_date_order(star.fact) if name == FACT else star.dimensions[name]
+        stored = write_table(table, path, hidden=[_DAY])
         describe_table(stored, path, run_time, star.row_counts[name])
         return stored
 
@@ -111,11 +114,27 @@ def write_star(star: Star, folder: str, run_time: datetime, file_name: str = "{}
         "data_processamento": run_time.isoformat(),
         "caminho_base": folder,
         "dimensoes": {name: summary(name) for name in dimensions},
-        "fato": {"nome": FACT, **summary(FACT)},
+        "fato": {"nome": FACT, **summary(FACT), "ordenado_por_dia": "data" in fact.columns},
     }
     files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
     sizes = {name: memory_size(spark, f"{folder}/{file_name.format(name)}") for name in dimensions}
-    return Star(dimensions, fact, star.row_counts, star.null_keys, sizes)
+    written = Star(dimensions, fact, star.row_counts, star.null_keys, sizes)
+    return _stored(written, f"{folder}/{file_name.format(FACT)}", manifest)
+
+
+def _in_date_order(fact: DataFrame) -> DataFrame:
+    """Sort each file by a hidden day, as Spark skips Parquet pages by dates but not clock times."""
+    if "data" not in fact.columns:
+        return fact
+    return fact.selectExpr("*", f"date(data) AS {_DAY}").sortWithinPartitions(_DAY)
+
+
+def _stored(star: Star, fact_path: str, manifest: dict) -> Star:
+    """Let the star's entries read the hidden day, if its fact was written with one."""
+    if manifest["fato"].get("ordenado_por_dia"):
+        reader = star.fact.sparkSession.read.schema(f"{star.fact.schema.toDDL()}, {_DAY} date")
+        star.fact_by_day = reader.parquet(fact_path)
+    return star
 
 
 def holds_star(spark: SparkSession, folder: str) -> bool:
@@ -135,7 +154,7 @@ def read_gold(spark: SparkSession, folder: str) -> Star:
     fact = tables.pop(FACT)
     row_counts = {name: table["num_linhas"] for name, table in listed.items()}
     sizes = {name: memory_size(spark, paths[name]) for name in tables}
-    return Star(tables, fact, row_counts, sizes=sizes)
+    return _stored(Star(tables, fact, row_counts, sizes=sizes), paths[FACT], manifest)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each run writes a new generation, a folder of plain Parquet below the path, and
 A run that fails therefore leaves the previous one readable, and nobody sees its rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
@@ -59,11 +59,15 @@ def read_layer(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     return table
 
 
-def write_table(df: DataFrame, folder: str) -> DataFrame:
-    """Write a table to a new folder, with its schema so that readers needn't infer it."""
+def write_table(df: DataFrame, folder: str, hidden: Container[str] = ()) -> DataFrame:
+    """Write a table to a new folder, with its schema so that readers needn't infer it.
+
+    `hidden` columns only serve to skip data: they are in the files but not in that schema.
+    """
     df.write.parquet(folder)
-    files.write_json(df.sparkSession, f"{folder}/{_SCHEMA}", df.schema.jsonValue())
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    schema = StructType([field for field in df.schema if field.name not in hidden])
+    files.write_json(df.sparkSession, f"{folder}/{_SCHEMA}", schema.jsonValue())
+    return df.sparkSession.read.schema(schema).parquet(folder)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -38,13 +38,12 @@ def test_filters_on_typed_entries_reach_the_scan(spark, sample_dir):
 
 def test_date_filters_reach_a_stored_star_and_a_ledger_stored_by_date(spark, sample_dir, tmp_path):
     ledger, june = read_ledger(spark, sample_dir), (date(2025, 6, 1), date(2025, 6, 30))
-    star = gold.write_gold(build_star(ledger, RUN_TIME), str(tmp_path / "gold"), RUN_TIME)
-    recent = star.entries().where("entry_date >= DATE '2026-01-01'").select("signed_amount")
-    assert "GreaterThanOrEqual(data,2026-01-01" in pushed_filters(recent)
-
-    period = filter_period(silver.write_by_date(ledger, str(tmp_path / "typed")), *june)
-    assert "LessThanOrEqual(entry_date,2025-06-30)" in pushed_filters(period)
-    assert rows(period, "row_no") == rows(filter_period(ledger, *june), "row_no")
+    gold.write_gold(build_star(ledger, RUN_TIME), str(tmp_path / "gold"), RUN_TIME)
+    from_star = gold.read_gold(spark, str(tmp_path / "gold")).entries()
+    for stored in (from_star, silver.write_by_date(ledger, str(tmp_path / "typed"))):
+        period = filter_period(stored, *june)
+        assert "LessThanOrEqual(entry_date,2025-06-30)" in pushed_filters(period)
+        assert rows(period, "row_no") == rows(filter_period(ledger, *june), "row_no")
 
 
 def test_files_are_chosen_without_moving_their_bytes(spark, sample_dir, any_size, tmp_path):
