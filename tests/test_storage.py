@@ -13,10 +13,11 @@ from ledgerloom.errors import (
 )
 from ledgerloom.session import concurrently
 from ledgerloom.storage import files, scratch
+from ledgerloom.storage.buckets import read_bucketed, write_bucketed
 from ledgerloom.storage.layers import read_layer, replace_table
 from ledgerloom.storage.versions import MAX_SMALL_FOLDERS, Version
 from ledgerloom.storage.warehouse import Warehouse, conform_types
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 
 @pytest.fixture
@@ -162,3 +163,15 @@ def test_folders_stay_few_over_many_appends(spark, tmp_path):
         version.commit()
         assert len(version.folders("t")) <= MAX_SMALL_FOLDERS
     assert rows(Version(spark, str(tmp_path)).read("t")) == rows(spark.range(50))
+
+
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_bucketed_folder_joins_without_moving(spark, as_if_large, tmp_path, size):
+    stored, folder = spark.range(size).selectExpr("id", "-id AS other"), str(tmp_path / "a b")
+    tables_before = spark.catalog.listTables()
+    write_bucketed(stored, folder, ["id"], 5)
+    opened = read_bucketed(spark, folder, stored.schema, ["id"], 5)
+    joined = opened.join(spark.range(50, 150), "id")
+    assert plan_of(joined).count("hashpartitioning(") == 1
+    assert rows(joined) == [(n, -n) for n in range(50, size)]
+    assert spark.catalog.listTables() == tables_before
