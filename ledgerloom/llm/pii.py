@@ -11,16 +11,13 @@ from ledgerloom.functions.sql import let, literal, literals, with_sql_columns
 from ledgerloom.llm.pii_candidates import FIXED_RULES, PROPOSERS, feature_array, matches
 from ledgerloom.llm.pii_model import SpanModel, default_span_model
 
-# A span is checked for overlap with so many neighbours on each side, in order of start.
-_NEIGHBOURS = 8
-
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add to each row its `spans` and its `redacted` text, with `<kind>` in place of each span.
 
     A span has `start` and `end` in code points (`end` exclusive), `kind`, `by_rule` and `score`,
     and spans are in order of `start`. Those of the fixed rules all stay, even if they overlap.
-    Another gives way to an overlapping neighbour that is by rule or scores higher.
+    Another gives way to any overlapping span that is by rule, scores higher, or ties and is first.
 
     Rows are searched one by one, so null and repeated ids don't matter. A null text has no spans
     and stays null, and an empty table gives no rows. Further columns pass through, unless they are
@@ -28,15 +25,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     """
     model = model or default_span_model(docs.sparkSession)
     found = f"sort_array(concat({_spans_by_rule()}, {_spans_by_model(model)}))"
-    nearby = f"slice(found, greatest(place - {_NEIGHBOURS}, 0) + 1, {2 * _NEIGHBOURS + 1})"
-    outranks = (
-        "other.start < own.end AND own.start < other.end AND (other.by_rule OR "
-        "other.score > own.score OR other.score = own.score AND other < own)"
-    )
-    winners = (
-        f"filter(found, (own, place) -> own.by_rule OR NOT exists({nearby}, other -> {outranks}))"
-    )
-    spanned = with_sql_columns(docs, spans=let(winners, found=found))
+    spanned = with_sql_columns(docs, spans=let(_winners(), found=found))
     return with_sql_columns(spanned, redacted=f"IF(size(spans) = 0, text, {_redacted()})")
 
 
@@ -59,6 +48,32 @@ def _spans_by_model(model: SpanModel) -> str:
     return f"filter({scored}, span -> span.score >= map({thresholds})[span.kind])"
 
 
+def _winners() -> str:
+    """SQL for those of the sorted spans `found` that give way to none.
+
+    A sweep over starts and ends tells how many spans start before each one ends: those after it are
+    its rivals. No generator overlaps itself, so there are fewer contests per span than generators.
+    """
+    borders = (
+        "sort_array(flatten(transform(found, (span, n) -> array("
+        "struct(span.start AS place, true AS opens, n AS n), "
+        "struct(span.end AS place, false AS opens, n AS n)))))"
+    )
+    ranked = f"transform({borders}, (border, rank) -> struct(border AS border, rank AS rank))"
+    strength = "IF(found[{0}].by_rule, 2D, found[{0}].score)".format
+    contests = let(
+        "transform(array_remove(sequence(own, ending.rank - earlier_ends - 1), own), "
+        f"rival -> IF({strength('own')} >= {strength('rival')}, rival, own))",
+        own="ending.border.n",
+    )
+    return let(
+        "transform(array_except(transform(found, (span, n) -> n), dropped), n -> found[n])",
+        endings=f"filter({ranked}, step -> NOT step.border.opens)",
+        losers=f"flatten(transform(endings, (ending, earlier_ends) -> {contests}))",
+        dropped="filter(losers, n -> NOT found[n].by_rule)",
+    )
+
+
 def _redacted() -> str:
     """SQL for `text` without `spans`; overlapping ones go together, under the first's kind.
 

@@ -1,14 +1,17 @@
 """Benchmark passages and personal data. Every address and number here is made up for the test."""
 
 import random
+from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
 from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.pii import find_personal_data
+from ledgerloom.llm.pii_candidates import KINDS
 from ledgerloom.llm.pii_examples import generated_examples
-from ledgerloom.llm.pii_model import fit_span_model
+from ledgerloom.llm.pii_model import default_span_model, fit_span_model
 from ledgerloom.llm.queries import benchmark_overlap, personal_data
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, write_tables
@@ -87,6 +90,20 @@ def test_a_model_follows_its_own_examples(spark):
     assert rows(found, "redacted") == [("order <phone>",), ("phone 7654321",)]
 
 
+def test_overlaps_are_settled_however_many_spans_lie_between(spark):
+    chance = random.Random(12)
+    parts = ["2125550147", "4111 1111", "192.0.2.1", "000-12-3456", "+1", "a@b.c", *"  .-_x"]
+    texts = ["".join(chance.choices(parts, k=80)) for _ in range(50)]
+    long_address = "tel.2125550147_" * 30 + "@example.org"
+    takes_all = replace(default_span_model(spark), thresholds=dict.fromkeys(KINDS, 0.0))
+    docs = corpus(spark, enumerate([f"{long_address} or 2125550199", *texts]))
+    found = [spans for _, spans in rows(find_personal_data(docs, takes_all), "doc_id", "spans")]
+
+    assert [(span.start, span.end) for span in found[0]] == [(0, 462), (466, 476)]
+    for first, second in (pair for spans in found for pair in combinations(spans, 2)):
+        assert first.end <= second.start or first.by_rule and second.by_rule
+
+
 def test_fixed_rules_match_their_plain_patterns(spark, tmp_path):
     chance = random.Random(9)
     parts = [*"@@..+- ()_aé😀", "0", "25", "256", "007", "1.2.", "a@b.c", "4111 1111 1111 1111"]
