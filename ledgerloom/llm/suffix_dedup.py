@@ -1,10 +1,9 @@
 """Removes long repeated passages, with a family of suffix arrays that grows batch by batch.
 
-Each batch gets a sparse suffix array (see `suffixes`), a table in order of the suffixes' first
-eight bytes and then of a fingerprint of their first `depth`, so that long matches are neighbours.
-It is merge-scanned against the existing levels, and then merges with any level of its own size
-class, as in Bentley and Saxe's logarithmic method. So n suffixes lie in at most log2(n) + 1 levels,
-and each is rewritten at most that often.
+Each batch gets a sparse suffix array (see `suffixes`). Its buckets are in order of the suffixes'
+first eight bytes and then of a fingerprint of their first `depth`, so that long matches are
+neighbours. It is merge-scanned against the existing levels, which are read in place and not
+shuffled, and then merges with any level of its own size class (see `levels`).
 
 Suffixes with the same context, as in copies of a document, are settled by its hash. Text is fetched
 only for matches whose contexts differ, to find the byte at which they part.
@@ -31,6 +30,7 @@ from ledgerloom.llm.corpus import (
     rebatch,
     whole_groups,
 )
+from ledgerloom.llm.levels import LevelFamily
 from ledgerloom.llm.suffixes import (
     WindowShape,
     eight_bytes,
@@ -38,7 +38,7 @@ from ledgerloom.llm.suffixes import (
     merge_ranges,
     sample_suffixes,
 )
-from ledgerloom.operators.joins import with_group_totals
+from ledgerloom.operators.joins import lookup, with_group_totals
 from ledgerloom.storage.scratch import scratch_path, scratch_scope, stage
 from ledgerloom.storage.versions import Version
 
@@ -55,7 +55,8 @@ class SuffixIndex:
     Args:
         min_bytes: The shortest repeat. An existing index keeps its own.
         contexts_per_task: The most contexts of one prefix that a task compares. The windows of a
-            prefix with more are counted one by one across the cluster.
+            prefix with more are counted one by one across the cluster. Where one batch has more
+            suffixes of a prefix, they are kept beside the levels, so that no bucket swells.
     """
 
     def __init__(
@@ -67,25 +68,25 @@ class SuffixIndex:
     @property
     def level_sizes(self) -> list[int]:
         """The suffixes in each level, ascending."""
-        return sorted(Version(self._spark, self._root).notes.get("levels", {}).values())
+        return LevelFamily(Version(self._spark, self._root), _PREFIX).sizes
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch, and record its matches with itself and with all earlier batches."""
         version = Version(self._spark, self._root)
-        sizes = version.notes.setdefault("levels", {})
+        family = LevelFamily(version, _PREFIX)
         with scratch_scope(self._spark):
             sampled = stage(_sample(docs, self._shape))
             version.append("repeats", sampled.where("fingerprint IS NULL").select(_RUN))
-            level = sampled.where("fingerprint IS NOT NULL")
-            version.append("matches", _merge_scan(level, [version.read(name) for name in sizes]))
-
-            size = level.count()
-            while (name := f"level{size.bit_length()}") in sizes:
-                level, size = level.unionByName(version.read(name)), size + sizes.pop(name)
-                version.drop(name)
-            order = [*_PREFIX, "context"]
-            version.replace(name, level.repartitionByRange(*order).sortWithinPartitions(*order))
-            sizes[name] = size
+            suffixes = sampled.where("fingerprint IS NOT NULL")
+            prefixes = stage(suffixes.groupBy(_PREFIX).agg(F.expr("count(*) AS copies")))
+            version.append("matches", _merge_scan(prefixes, family.read()))
+
+            frequent = prefixes.where(f"copies > {self._contexts_per_task}")
+            if not frequent.isEmpty():
+                marked = lookup(suffixes, frequent, _PREFIX, spread_by="row_id", weight="copies")
+                version.append("frequent", marked.where("copies IS NOT NULL").drop("copies"))
+                suffixes = marked.where("copies IS NULL").drop("copies")
+            family.add(suffixes)
         version.notes["min_bytes"] = self._shape.length
         version.commit()
 
@@ -97,9 +98,7 @@ class SuffixIndex:
         character).
         """
         version = Version(self._spark, self._root)
-        matches = version.read("matches").distinct()
-        suffixes = reduce(DataFrame.unionByName, map(version.read, version.notes["levels"]))
-        matched = stage(suffixes.drop("head").join(matches, "fingerprint", "left_semi"))
+        matched = stage(_matched_suffixes(version))
         suspect = matched.select(_RUN).union(version.read("repeats"))
         runs = (
             suspect.withColumn("lone", F.lit(False))
@@ -188,14 +187,21 @@ def _as_runs(
     return {**keys, "start": starts - offsets[rows], "windows": windows}
 
 
-def _merge_scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The fingerprints of the prefixes that the new suffixes have twice or share with a level."""
-    prefixes = new.groupBy(_PREFIX).agg(F.expr("count(*) > 1 AS twice"))
-    if not levels:
-        return prefixes.where("twice").select("fingerprint")
-    known = reduce(DataFrame.union, (level.select(_PREFIX) for level in levels)).distinct()
-    scanned = prefixes.join(known.withColumn("known", F.lit(True)).hint("merge"), _PREFIX, "left")
-    return scanned.where("twice OR known").select("fingerprint")
+def _merge_scan(prefixes: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Those of a batch's prefixes that have several `copies` in it or are in a level."""
+    single = prefixes.where("copies = 1")
+    known = (single.join(level.hint("merge"), _PREFIX, "left_semi") for level in levels)
+    return reduce(DataFrame.unionByName, known, prefixes.where("copies > 1")).select(_PREFIX)
+
+
+def _matched_suffixes(version: Version) -> DataFrame:
+    """Every indexed suffix that shares its prefix with another."""
+    matches = version.read("matches").hint("merge")
+    levels = LevelFamily(version, _PREFIX).read()
+    parts = [level.join(matches, _PREFIX, "left_semi") for level in levels]
+    if "frequent" in version:
+        parts.append(version.read("frequent"))
+    return reduce(DataFrame.unionByName, parts).drop("head")
 
 
 def _with_bytes(docs: DataFrame, contexts: DataFrame, shape: WindowShape) -> DataFrame:
