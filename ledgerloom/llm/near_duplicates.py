@@ -1,22 +1,15 @@
-"""Groups near copies with a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
+"""Groups near copies: documents whose sets of word shingles are similar, directly or in a chain.
 
-Each tree is the documents sorted by another rotation of their signature, so neighbours share the
-longest prefix. A region is the subtree under a prefix of `min_depth` hashes, and the depth adapts
-to it: a sparse region is one leaf, while a crowded one is sorted by its deeper hashes and cut into
-overlapping leaves. A task confirms the links inside a leaf on the full shingle sets and returns a
-spanning forest, so pairs are never listed and the work per document is bounded.
-
-Cutting a crowded region loses no link. Documents with too many shingles of their own to be linked
-in it, such as those that only share a passage, leave it first. Those of the rest that end up
-outside its largest group are afterwards compared with the whole region, in tiles.
+An LSH forest (`lsh_forest`) deals the documents out to leaves of bounded size. A task confirms the
+links inside a leaf on the full shingle sets and returns a spanning forest, so pairs are never
+listed. Where a region of the forest is cut into several leaves, a second pass (`crowded_regions`)
+finds the links across the cuts.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -33,50 +26,16 @@ from ledgerloom.llm.corpus import (
     map_texts,
     rebatch,
 )
+from ledgerloom.llm.crowded_regions import linkable, remaining_leaves
+from ledgerloom.llm.lsh_forest import Forest, descend, shared_regions
 from ledgerloom.llm.shingles import min_hashes, shingle_sets, similar_groups
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup, with_group_totals
-from ledgerloom.operators.ordering import running_totals
 from ledgerloom.storage.scratch import stage
 
-_HASH_BYTES = 4
-_MAX_DEPTH = 32
 _LINKS_PER_BATCH = 2**16
 
 
-@dataclass(frozen=True)
-class Forest:
-    """What counts as a near copy, and the shape of the search.
-
-    A pair of similarity s shares no region with probability (1 - s ** min_depth) ** trees, which by
-    default is 5 in a million at the threshold and under 1 in 10 ** 10 at 0.85.
-
-    Attributes:
-        shingle_words: The words in a shingle.
-        percent: The least Jaccard similarity of a link.
-        leaf_documents, leaf_shingles: How much one task compares at a time. Even the longest
-            documents come eight to a leaf.
-    """
-
-    shingle_words: int = 5
-    percent: int = 75
-    trees: int = 32
-    min_depth: int = 4
-    leaf_documents: int = 512
-    leaf_shingles: int = 2**21
-
-    @property
-    def weight(self) -> str:
-        """SQL for how much of a leaf's `leaf_shingles` a document takes."""
-        least, most = self.leaf_shingles // self.leaf_documents, self.leaf_shingles // 8
-        return f"greatest(least(n_shingles, {most}), {least})"
-
-    @property
-    def block_weight(self) -> int:
-        """A leaf of a crowded region is two blocks."""
-        return self.leaf_shingles // 2
-
-
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id`, `kept` and `group_size` for every row.
 
@@ -156,98 +115,25 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
 
 def _components(docs: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     """Each linked `node` and its `component`. Only the texts that have a neighbour are fetched."""
-    members = _shared_regions(nodes, forest)
+    members = shared_regions(nodes, forest)
     wanted = members.groupBy("node").agg(F.expr("any(crowded) AS crowded")).join(nodes, "node")
-    requests = wanted.select(*ROW_KEY, "node", "crowded")
-    texts = stage(fetch_texts(docs, requests).select("node", "crowded", "text"))
+    requests = wanted.select(*ROW_KEY, "node", "n_shingles", "crowded")
+    texts = stage(fetch_texts(docs, requests).select("node", "n_shingles", "crowded", "text"))
     leaves = members.where("NOT crowded").selectExpr("region AS leaf", "node")
     if members.where("crowded").isEmpty():
         return connected_components(_confirm(leaves, texts, forest))
 
-    linkable = _linkable(nodes, texts.where("crowded"), forest)
-    crowd = _descend(members.where("crowded").join(linkable, "node"), forest)
+    signatures = linkable(nodes, texts.where("crowded"), forest).select("node", "signature")
+    crowd = descend(members.where("crowded").join(signatures, "node"), forest)
     deep_leaves = crowd.selectExpr(
         "explode(array(xxhash64(region, block), xxhash64(region, block + 1))) AS leaf", "node"
     )
     links = stage(_confirm(leaves.union(deep_leaves), texts, forest))
     groups = stage(connected_components(links))
-    further_links = _confirm(_tiles(crowd, groups, forest), texts, forest)
+    further_links = _confirm(remaining_leaves(crowd, groups, texts, forest), texts, forest)
     return connected_components(further_links.union(groups))
 
 
-def _shared_regions(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """The `node`, `tree` and `weight` of the members of every `region` that has several."""
-    width = forest.min_depth * _HASH_BYTES
-    in_trees = nodes.selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
-    members = in_trees.selectExpr(
-        f"xxhash64(tree, substring(signature, tree * {width} + 1, {width})) AS region",
-        f"{forest.weight} AS weight",
-        "tree",
-        "node",
-    )
-    regions = members.groupBy("region").agg(
-        *exprs("count(*) AS size", f"sum(weight) > {forest.leaf_shingles} AS crowded")
-    )
-    shared = regions.where("size > 1")
-    return stage(lookup(members, shared, ["region"], spread_by="node", weight="size", how="inner"))
-
-
-def _linkable(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes' `signature`, but for those with too many shingles that no other of `texts` has."""
-
-    def list_shingles(batch: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(batch["text"], forest.shingle_words)
-        owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
-        return {"node": owners, "shingle": np.concatenate(sets).view(np.int64)}
-
-    own_shingles = (
-        map_texts(texts, list_shingles, "node bigint, shingle bigint")
-        .groupBy("shingle")
-        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS own"))
-    )
-    shares_enough = f"100 * (n_shingles - coalesce(own, 0)) >= {forest.percent} * n_shingles"
-    return nodes.join(own_shingles, "node", "left").where(shares_enough).select("node", "signature")
-
-
-def _descend(members: DataFrame, forest: Forest) -> DataFrame:
-    """Sort regions by the rest of their tree's rotation, and cut them into blocks."""
-    first = f"tree * {forest.min_depth * _HASH_BYTES} + 1"
-    path = f"substring(concat(signature, signature), {first}, {_MAX_DEPTH * _HASH_BYTES})"
-    paths = members.selectExpr("region", "node", "weight", f"{path} AS path")
-    placed = running_totals(paths, ["region"], ["path", "node"], "weight", "before", "total")
-    block = f"before DIV {forest.block_weight} AS block"
-    return stage(placed.selectExpr("region", "node", "weight", block))
-
-
-def _tiles(crowd: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
-    """Leaves that bring each block of a region's outsiders together with each of its blocks."""
-    joined = crowd.join(groups, "node", "left")
-    labelled = stage(joined.withColumn("component", F.coalesce("component", "node")))
-    regions = (
-        labelled.groupBy("region", "component")
-        .agg(*exprs("sum(weight) AS weight", "count(*) AS size"))
-        .groupBy("region")
-        .agg(
-            *exprs(
-                "max_by(component, weight) AS largest",
-                "sum(size) AS size",
-                f"ceil(sum(weight) / {forest.block_weight}) AS n_columns",
-                f"ceil((sum(weight) - max(weight)) / {forest.block_weight}) AS n_rows",
-            )
-        )
-        .where("n_rows > 0")
-    )
-    row, column = "pmod(xxhash64(node), n_rows)", "pmod(xxhash64(node), n_columns)"
-    down = f"transform(sequence(0L, n_rows - 1), n -> xxhash64(region, n, {column}))"
-    across = f"transform(sequence(0L, n_columns - 1), n -> xxhash64(region, {row}, n))"
-    tiles = f"explode(concat({down}, IF(component = largest, array(), {across}))) AS leaf"
-    divided = lookup(labelled, regions, ["region"], spread_by="node", weight="size", how="inner")
-    return divided.selectExpr(tiles, "node")
-
-
 def _confirm(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Links `a`, `b` that connect whatever the full sets connect inside each `leaf`.
 

@@ -5,15 +5,17 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm import cuckoo
+from ledgerloom.llm import cuckoo, near_duplicates, suffix_dedup
+from ledgerloom.llm.crowded_regions import remaining_leaves
 from ledgerloom.llm.cuckoo import CuckooFilter
 from ledgerloom.llm.line_dedup import LineIndex
-from ledgerloom.llm.near_duplicates import Forest, near_duplicate_groups
+from ledgerloom.llm.lsh_forest import Forest
+from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.shingles import intersection_sizes, min_hashes
 from ledgerloom.llm.suffix_dedup import SuffixIndex
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, edited, prose, sentence, words
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, plan_of, rows
 
 
 def test_signatures_agree_as_often_as_sets_are_similar():
@@ -54,6 +56,43 @@ def test_crowded_regions_lose_no_link(spark, as_if_large):
     assert rows(found) == in_order(brute_force.near_duplicates(records))
 
 
+def test_large_groups_just_apart_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance = random.Random(5)
+    body = " ".join(words(chance, 250))
+    originals = [f"{body} {' '.join(words(chance, 46))}" for _ in range(3)]
+    texts = [f"{original} copy{n}" for original in originals for n in range(120)]
+    texts += [edited(chance, original, 11) for original in originals for _ in range(3)]
+    records, compared, confirm = list(enumerate(texts)), [], near_duplicates._confirm
+
+    def count_and_confirm(leaves, *rest):
+        compared.append(leaves.count())
+        return confirm(leaves, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", count_and_confirm)
+    forest = Forest(leaf_documents=16)
+    found = near_duplicate_groups(corpus(spark, records), forest)
+    assert rows(found) == in_order(brute_force.near_duplicates(records))
+    assert sum(compared) < 6 * forest.trees * len(records)
+
+
+def test_an_outsider_at_the_threshold_still_meets_the_large_group(spark):
+    unique = [f"w{n}" for n in range(200)]
+    at_threshold, just_below = 40, 41
+    texts = [unique[:74]] * 40 + [unique[10:84], unique[11:85]] + [unique[100:174]] * 20
+    nodes = [(n, len(text) - 4, " ".join(text), 7, 1) for n, text in enumerate(texts)]
+    schema = "node bigint, n_shingles bigint, text string, region bigint, weight bigint"
+    crowd = frame(spark, schema, nodes)
+    groups = frame(spark, "node bigint, component bigint", [(n, 0) for n in range(40)])
+    leaves = remaining_leaves(crowd, groups, crowd, Forest(leaf_shingles=8))
+    members = [set(row[1]) for row in leaves.groupBy("leaf").agg({"node": "collect_set"}).collect()]
+
+    def met_by(node):
+        return set().union(*(leaf for leaf in members if node in leaf))
+
+    assert met_by(at_threshold) == set(range(62))
+    assert met_by(just_below) <= set(range(40, 62)) and at_threshold in met_by(just_below)
+
+
 @pytest.mark.parametrize("room", [20_000, 50])
 def test_a_cuckoo_filter_forgets_only_what_is_deleted(room):
     items = np.random.default_rng(0).integers(-(2**63), 2**63, 40_000)
@@ -122,3 +161,18 @@ def test_levels_merge_and_find_every_repeat(spark, tmp_path, contexts_per_task):
     for (_, spans, rest), (content, gone) in zip(found, brute_force.removed_bytes(records, 40)):
         assert [n for span in spans for n in range(*span)] == np.flatnonzero(gone).tolist()
         assert rest == bytes(byte for byte, cut in zip(content, gone) if not cut)
+
+
+def test_a_merge_scan_shuffles_the_batch_but_no_level(spark, as_if_large, tmp_path, monkeypatch):
+    plans, scan = [], suffix_dedup._merge_scan
+
+    def record_plan(prefixes, levels):
+        plans.append(plan_of(scan(prefixes, levels)))
+        return scan(prefixes, levels)
+
+    monkeypatch.setattr(suffix_dedup, "_merge_scan", record_plan)
+    index, text = SuffixIndex(spark, str(tmp_path / "index")), prose(random.Random(6))
+    for doc_id in (1, 2):
+        index.add(corpus(spark, [(doc_id, text)]))
+    assert "SortMergeJoin" in plans[1] and "Bucketed: true" in plans[1]
+    assert plans[1].count("hashpartitioning(") == 1
