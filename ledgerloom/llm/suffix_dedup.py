@@ -44,6 +44,10 @@ from ledgerloom.storage.versions import Version
 
 _PREFIX = ["head", "fingerprint"]
 
+# Where a batch has more suffixes of one prefix, they are kept beside the levels, so that no bucket
+# swells. They are known to match, so no later scan needs to find them.
+FREQUENT_COPIES = 128
+
 # Consecutive windows of one document, from the one at byte `start`.
 _RUN = [*ROW_KEY, "start", "windows"]
 _RUN_SCHEMA = "row_id bigint, row_variant int, start int, windows int"
@@ -55,8 +59,7 @@ class SuffixIndex:
     Args:
         min_bytes: The shortest repeat. An existing index keeps its own.
         contexts_per_task: The most contexts of one prefix that a task compares. The windows of a
-            prefix with more are counted one by one across the cluster. Where one batch has more
-            suffixes of a prefix, they are kept beside the levels, so that no bucket swells.
+            prefix with more are counted one by one across the cluster.
     """
 
     def __init__(
@@ -81,7 +84,7 @@ class SuffixIndex:
             prefixes = stage(suffixes.groupBy(_PREFIX).agg(F.expr("count(*) AS copies")))
             version.append("matches", _merge_scan(prefixes, family.read()))
 
-            frequent = prefixes.where(f"copies > {self._contexts_per_task}")
+            frequent = prefixes.where(f"copies > {FREQUENT_COPIES}")
             if not frequent.isEmpty():
                 marked = lookup(suffixes, frequent, _PREFIX, spread_by="row_id", weight="copies")
                 version.append("frequent", marked.where("copies IS NOT NULL").drop("copies"))

@@ -140,7 +140,8 @@ def test_deleting_documents_gives_their_lines_back(spark, as_if_large, tmp_path,
 
 
 @pytest.mark.parametrize("contexts_per_task", [2**15, 3])
-def test_levels_merge_and_find_every_repeat(spark, tmp_path, contexts_per_task):
+def test_levels_merge_and_find_every_repeat(spark, tmp_path, monkeypatch, contexts_per_task):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT_COPIES", contexts_per_task)
     chance = random.Random(4)
     passages = [prose(chance, 1)[:size] for size in (30, 39, 40, 41, 90, 150)] + ["ab" * 60]
     passages += ["".join(chance.choices("ab", k=size)) for size in (39, 40, 41, 300)]
