@@ -39,7 +39,7 @@ def read_bucketed(
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """A table name for one block. The table has its own location, so dropping it keeps the files."""
+    """A table name for one block. The table is external, so dropping it keeps the files."""
     name = f"ledgerloom_buckets_{uuid.uuid4().hex}"
     try:
         yield name
