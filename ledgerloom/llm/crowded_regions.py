@@ -71,7 +71,7 @@ def _list_shingles(texts: DataFrame, carried: list[str], forest: Forest) -> Data
 
 
 def _divided_regions(members: DataFrame, forest: Forest) -> DataFrame:
-    """The regions of several groups: their `largest`, and the blocks of all and of its outsiders."""
+    """Regions of several groups: the `largest`, and the blocks of all members and of outsiders."""
     return (
         members.groupBy("region", "component")
         .agg(*exprs("sum(weight) AS weight", "count(*) AS size"))

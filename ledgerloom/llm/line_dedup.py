@@ -163,7 +163,8 @@ def _rebuild(version: Version) -> None:
 
 def _update(version: Version, history: DataFrame, changes: DataFrame) -> None:
     """Recount the keys that changed. Those that the filters deny are new and have no history."""
-    earlier = history.join(_probe(version, changes, _HELD), "key", "left_semi")
+    affirmed = _probe(version, changes, _HELD).select("key")
+    earlier = lookup(history, affirmed, ["key"], spread_by="doc_id", how="inner")
     counts = stage(
         earlier.withColumn("earlier_uses", F.col("uses"))
         .unionByName(changes, allowMissingColumns=True)
