@@ -4,12 +4,17 @@ The model is two tables of counts, per clue and label and per label. Entries are
 them, so there is no limit on the number of clues or labels.
 """
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom import settings
 from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.text import fold_upper, present_or_null
 from ledgerloom.operators.joins import lookup
+from ledgerloom.storage.scratch import stage, stage_with_size
 from ledgerloom.storage.versions import Version
 
 SMOOTHING = 0.1
@@ -20,6 +25,9 @@ _ALWAYS = "entry"
 # Logarithms are added as integers of this unit, so that the order of adding can't change a result.
 _UNIT = 1e-9
 
+# A score is only a few numbers, so a task takes on so many for each row that it is allowed.
+_SCORES_PER_ROW = 4
+
 
 def _words(cell: str) -> str:
     return f"regexp_extract_all(coalesce({fold_upper(cell)}, ''), '[A-Z]{{2,}}', 0)"
@@ -79,9 +87,8 @@ def suggest(entries: DataFrame, model: str) -> DataFrame:
     labels = store.read("labels").selectExpr(
         "label", "entries", f"-ln(clue_uses / {SMOOTHING}D + {store.notes['vocabulary']}) AS unseen"
     )
-    own_clues = entries.selectExpr("row_no", "explode(clues) AS clue")
     lifted = (
-        lookup(own_clues, clues, ["clue"], spread_by="row_no", weight="uses", how="inner")
+        _lifts_by_entry(entries, clues, max(labels.count(), 1))
         .selectExpr("row_no", "posexplode(lifts) AS (place, pair)")
         .groupBy("row_no", "pair.label")
         .agg(*exprs("sum(pair.lift) AS lift", "count_if(place = 0) AS known"))
@@ -104,6 +111,44 @@ def suggest(entries: DataFrame, model: str) -> DataFrame:
     return entries.join(suggestions, "row_no")
 
 
+def _lifts_by_entry(entries: DataFrame, clues: DataFrame, n_labels: int) -> DataFrame:
+    """The `lifts` of each entry's known clues, among rows with none, partitioned by `row_no`.
+
+    A task adds up a score per entry and label, so the number of tasks follows the number of scores
+    and not the size of the entries' files. The commonest clues have lifts for most labels, too many
+    to shuffle with each entry: a bounded table of them is joined after the entries have moved. The
+    lifts of all other clues are looked up first and move with the entries.
+    """
+    spark = entries.sparkSession
+    per_task = settings.rows_per_task(spark)
+    needed = math.ceil(entries.count() * n_labels / (per_task * _SCORES_PER_ROW))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+
+    clues, size = stage_with_size(clues)
+    commonest = clues.orderBy(F.desc("uses"), "clue").limit(per_task // n_labels)
+    common = F.broadcast(stage(commonest.selectExpr("clue", "lifts AS common_lifts")))
+    own_clues = entries.selectExpr("row_no", "explode(clues) AS clue")
+    own_rare, rare = (side.join(common, "clue", "left_anti") for side in (own_clues, clues))
+    rare_lifts = lookup(
+        own_rare,
+        rare,
+        ["clue"],
+        spread_by="row_no",
+        weight="uses",
+        size=size,
+        tasks=tasks,
+        how="inner",
+    )
+    return (
+        entries.select("row_no", "clues")
+        .unionByName(rare_lifts.select("row_no", "lifts"), allowMissingColumns=True)
+        .repartition(tasks, "row_no")
+        .selectExpr("row_no", "lifts", "explode_outer(clues) AS clue")
+        .join(common, "clue", "left")
+        .selectExpr("row_no", "coalesce(lifts, common_lifts) AS lifts")
+    )
+
+
 def accuracy(suggestions: DataFrame) -> dict[str, float | None]:
     """How many suggestions could be checked against a booked category, and the share that agree."""
     agreed = "avg(int(booked_category = suggested_category)) AS accuracy"

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
@@ -9,10 +10,11 @@ from fractions import Fraction
 
 import pytest
 
+from ledgerloom import settings
 from ledgerloom.errors import MissingInputError
 from ledgerloom.learning import anomalies, categories, forecast, peers, queries
 from ledgerloom.operators.entries import typed_entries
-from tests.support import frame, ledger, rows, sql_rows
+from tests.support import frame, ledger, plan_of, rows, sql_rows
 
 
 def test_the_flagged_hundredth_holds_the_extreme_entries(spark, sample_dir):
@@ -165,6 +167,48 @@ def test_a_clue_rarer_than_seventy_thousand_others_decides(spark, tmp_path):
     assert answers == [(ord("a"), "a"), (ord("b"), "b")]
 
 
+def test_more_entries_are_scored_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, any_size):
+    n_labels, clues = 100, "array(string(id % 7), 'entry') AS clues"
+    training = spark.range(n_labels).selectExpr("string(id) AS booked_category", clues)
+    categories.fit(training, str(tmp_path))
+    per_task = settings.rows_per_task(spark)
+    for n_entries in (per_task, 10 * per_task):
+        asked = spark.range(n_entries).selectExpr("id AS row_no", clues)
+        plan = plan_of(categories.suggest(asked, str(tmp_path)))
+        assert not re.search(r"hashpartitioning\(row_no#\w+, \D", plan), "scores are shuffled"
+        looking_up, adding = map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan))
+        assert n_entries * n_labels / min(looking_up, adding) <= 4 * per_task
+
+
+def test_common_rare_and_unknown_clues_score_as_in_plain_naive_bayes(spark, tmp_path, any_size):
+    def clues_of(n):
+        return [f"common {n % 2}", f"middling {n % 11}", f"rare {n}", "entry"]
+
+    taught = [("abc"[n % 7 % 3], clues_of(n)) for n in range(60)]
+    asked = [(n, clues_of(n)) for n in range(40, 80)]
+    vocabulary = {clue for _, clues in taught for clue in clues}
+    uses = defaultdict(Counter)
+    for label, clues in taught:
+        uses[label].update(clues)
+
+    def expected(row_no, clues):
+        odds = {}
+        for label, seen in uses.items():
+            total = seen.total() + categories.SMOOTHING * len(vocabulary)
+            shares = ((seen[c] + categories.SMOOTHING) / total for c in clues if c in vocabulary)
+            odds[label] = seen["entry"] * math.prod(shares)
+        best = max(odds, key=odds.get)
+        return row_no, best, pytest.approx(odds[best] / sum(odds.values()))
+
+    training = spark.createDataFrame(taught, "booked_category string, clues array<string>")
+    categories.fit(training, str(tmp_path))
+    entries = spark.createDataFrame(asked, "row_no bigint, clues array<string>")
+    found = categories.suggest(entries, str(tmp_path))
+    assert rows(found, "row_no", "suggested_category", "confidence") == [
+        expected(*entry) for entry in asked
+    ]
+
+
 def test_rare_codes_separate_the_peer_groups(spark):
     paid = spark.range(50).selectExpr(
         "string(id) AS instituicao",
