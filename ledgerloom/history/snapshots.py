Shuffle the rows of silver_dated_layout once

Symptom: silver_dated_layout wrote and read 241 MB of shuffle for 17 MB of snapshot rows.
Evidence: All twenty cells moved twice, 114 MB to drop repeated deliveries and 107 MB to lay out the files, and again for the reprocessed date.
Fix: Drop superseded snapshots first, shuffle the rest once by date, institution and run of lines, and let the writer's sort find the repeats. Runs are 256 lines instead of 50,000, since Spark can't split this shuffle's partitions and a large snapshot must still spread evenly.
Effect: at 1 GB of input CPU 469 -> 414 s, shuffle 2.60 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 252 -> 176 MB; at 6 GB of input CPU 1766 -> 1524 s, shuffle 15.83 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.74 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 738 -> 176 MB; with hot keys, at 1 GB of input CPU 431 -> 467 s, shuffle 2.61 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.45 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 252 -> 176 MB.

@@ -5,7 +5,8 @@ Rows that agree in `instituicao`, `exported_at` and `line_no` are repeated deliv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import exprs
 from ledgerloom.operators.cleansing import cleanse_cells
@@ -29,9 +30,19 @@ def cleansed_rows(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     return cleanse_cells(rows.select(*LINE, *cells), cells)
 
 
-def snapshot_lines(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Like `cleansed_rows`, with each line once."""
-    return cleanse_cells(rows.select(*LINE, *cells).distinct(), cells)
+def snapshot_lines(rows: DataFrame, cells: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Like `cleansed_rows`, with each line once.
+
+    With `sort_by`, repeats are found by a sort that starts with those columns, which are kept and
+    must follow from a line's position. Rows that are already partitioned by some of them need no
+    further shuffle, and come out in that order.
+    """
+    lines = rows.select(*dict.fromkeys([*LINE, *cells, *sort_by]))
+    if not sort_by:
+        return cleanse_cells(lines.distinct(), cells)
+    repeats = Window.partitionBy(*sort_by, *lines.drop(*sort_by).columns).orderBy("line_no")
+    numbered = lines.withColumn("delivery", F.row_number().over(repeats))
+    return cleanse_cells(numbered.where("delivery = 1").drop("delivery"), cells)
 
 
 def identified_rows(rows: DataFrame, cells: Sequence[str]) -> DataFrame:

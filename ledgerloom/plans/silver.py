@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.sql import exprs, literal
-from ledgerloom.history.snapshots import SNAPSHOT, snapshot_calendar, snapshot_lines
+from ledgerloom.history.snapshots import LINE, SNAPSHOT, snapshot_calendar, snapshot_lines
 from ledgerloom.ledger import EXPORT_HEADERS, LEDGER_CELLS
 from ledgerloom.operators.cleansing import cleanse_cells, union_by_name
 from ledgerloom.operators.entries import typed_entries, with_problem
@@ -42,8 +42,9 @@ SPLIT_BYTES = 2**27
 # A table inside the Silver folder that lists its institutions in first-seen order.
 INSTITUTION_LIST = "_notes/instituicoes"
 
-# A longer snapshot is written by several tasks.
-_PART_LINES = 50_000
+# Snapshots are dealt out in runs of so many lines: long enough for neighbours to compress together,
+# and far shorter than a task, so that a very large snapshot spreads evenly.
+_PART_LINES = 256
 
 _SOURCE = ["source_id", "instituicao"]
 _RESERVED_COLUMNS = ("row_no", "instituicao", "header", "fields", *EXPORT_HEADERS)
@@ -190,14 +191,23 @@ def write_dated(snapshots: DataFrame, path: str, only_date: str | None = None) -
         .where("date(next_exported_at) = date(exported_at)")
         .selectExpr(*SNAPSHOT, "true AS superseded")
     )
-    lines = snapshot_lines(snapshots, LEDGER_CELLS)
-    (
-        lookup(lines, superseded, SNAPSHOT, spread_by="line_no", counted_in=snapshots)
+    dealt = (
+        lookup(snapshots, superseded, SNAPSHOT, spread_by="line_no")
         .where("superseded IS NULL")
-        .selectExpr("*", "date(exported_at) AS export_date", f"line_no DIV {_PART_LINES} AS part")
-        .hint("rebalance", "export_date", "instituicao", "part")
-        .drop("superseded", "part")
-        .sortWithinPartitions("export_date", "instituicao", "line_no")
+        .selectExpr(
+            *LINE,
+            *LEDGER_CELLS,
+            "date(exported_at) AS export_date",
+            f"line_no DIV {_PART_LINES} AS part",
+        )
+        .repartition("export_date", "instituicao", "part")
+    )
+    # The deliveries of a line meet in the task that writes it, so its sort also finds the repeats.
+    order = ["export_date", "instituicao", "line_no"]
+    (
+        snapshot_lines(dealt, LEDGER_CELLS, sort_by=[*order, "part"])
+        .drop("part")
+        .sortWithinPartitions(*order)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy="export_date")
     )

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.model.star import Star, build_star
 from ledgerloom.model.wide import build_wide_star
@@ -23,6 +24,12 @@ def operators(df):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
 
 
+def steps_holding(df, operator, column):
+    """How many steps of one kind get a column as their input."""
+    inputs = re.findall(rf"(?m)^\(\d+\) {operator}\b.*\n(Input.*)", plan_of(df))
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
 def pushed_filters(df):
     with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         return " ".join(re.findall(r"PushedFilters: (.*)", plan_of(df)))
@@ -61,6 +68,21 @@ def test_files_are_chosen_without_moving_their_bytes(spark, sample_dir, any_size
     assert "EqualTo(landing,1)" in pushed_filters(latest_file_per_source(archive, known, listing))
 
 
+def test_dated_silver_shuffles_and_sorts_its_cells_once(spark, sample_dir, tmp_path, monkeypatch):
+    written, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        written[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    silver.write_dated(read_table(spark, sample_dir, "snapshot_rows"), str(tmp_path))
+    stored = written[str(tmp_path)]
+    assert steps_holding(stored, "Exchange", "historico") == 1
+    assert steps_holding(stored, "Sort", "historico") == 1
+    assert steps_holding(stored, "HashAggregate", "historico") == 0
+
+
 def test_a_category_report_does_not_scan_the_ledger_again(spark, sample_dir):
     still_read = reports.statement_direct(spark, sample_dir).inputFiles()
     assert not any("ledger_entries" in file for file in still_read)

@@ -249,6 +249,40 @@ def test_reprocessing_a_date_touches_no_other(spark, tmp_path):
     assert rows(stored, "day(export_date)", "valor") == [(1, "old"), (2, "new")]
 
 
+def test_dated_silver_drops_only_exact_repeats_and_superseded_snapshots(spark, tmp_path, any_size):
+    def line(instituicao, hour, line_no, valor, **more):
+        position = {"exported_at": hour and datetime(2026, 1, 1, hour), "line_no": line_no}
+        return {"instituicao": instituicao, "valor": valor, "id_lancamento": "7"} | position | more
+
+    lines = [
+        line("A", 8, 1, "superseded"),
+        line("A", 9, 1, "1"),
+        line("A", 9, 1, "1", received_at=RUN_TIME),
+        line("A", 9, 2, "Fé"),
+        line("A", 9, 2, "Fe"),
+        line("A", 9, 10**6, None),
+        line("A", 9, None, "NULL"),
+        line("A", None, 1, "untimed"),
+        line(None, 8, 1, "early"),
+        line(None, 9, 1, "late"),
+    ]
+    twice = frame(spark, "snapshot_rows", lines * 2).repartition(3)
+    twice = twice.withColumn("exported_at", twice.exported_at.cast("timestamp_ntz"))
+    silver.write_dated(twice, str(tmp_path))
+    silver.write_dated(twice.limit(0), str(tmp_path))
+    stored = silver.read_dated(spark, str(tmp_path))
+    assert rows(stored, "instituicao", "hour(exported_at)", "line_no", "valor") == [
+        ("A", 9, 1, "1"),
+        ("A", 9, 2, "Fe"),
+        ("A", 9, 2, "Fe"),
+        ("A", 9, 10**6, ""),
+        ("A", 9, None, ""),
+        ("A", None, 1, "untimed"),
+        (None, 8, 1, "early"),
+        (None, 9, 1, "late"),
+    ]
+
+
 @pytest.mark.parametrize("text", ["20260102", "2026-1-2", "02/01/2026", "2026-02-30", ""])
 def test_run_dates_have_one_form(text):
     with pytest.raises(ValueError):
