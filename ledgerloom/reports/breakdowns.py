Build dashboard_cube with two shuffles instead of five

Symptom: dashboard_cube wrote and read 201 MB of shuffle for 48 MB of ledger.
Evidence: The amounts moved three times: 16 MB to total the finest groups, 54 MB to roll them up, and 52 MB to meet the supplier counts, which took two shuffles of their own.
Fix: Put each entry in its eight groups at the scan, and total the amounts and count the distinct suppliers in one aggregation. Both remaining shuffles combine rows first, and nothing is broadcast.
Effect: at 1 GB of input CPU 440 -> 352 s, shuffle 2.42 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1650 -> 1405 s, shuffle 15.10 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.50 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 420 -> 362 s, shuffle 2.42 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.money import CASH_FLOW, CASH_FLOW_TOTALS, NET, money, ratio, total
+from ledgerloom.functions.money import CASH_FLOW, NET, money, ratio, total
 from ledgerloom.functions.sql import exprs, with_sql_columns
 from ledgerloom.functions.text import defaulted, is_present
 from ledgerloom.operators.cleansing import fill_defaults
@@ -10,6 +10,9 @@ from ledgerloom.operators.entries import payments
 from ledgerloom.operators.hierarchy import subtree_sums
 from ledgerloom.operators.joins import with_group_totals
 
+# The axes of the dashboard cube, and what leaving each one out adds to `rolled_up`.
+_CUBE_AXES = {"instituicao": 4, "month_start": 2, "forma_pagamento": 1}
+
 
 def by_cost_center(entries: DataFrame) -> DataFrame:
     """Each cost centre's cash flow and its share of the institution's outflow."""
@@ -93,29 +96,26 @@ def supplier_spend(entries: DataFrame, top: int = 10) -> DataFrame:
     ).where("spend_rank > 0")
 
 
+def _in_every_group(entries: DataFrame, column: str) -> DataFrame:
+    """One column of the entries, repeated for each of the eight cube groups that an entry is in."""
+    levels = entries.selectExpr(*_CUBE_AXES, column, "explode(sequence(0, 7)) AS rolled_up")
+    axes = {axis: f"IF(rolled_up & {step} = 0, {axis}, NULL)" for axis, step in _CUBE_AXES.items()}
+    return with_sql_columns(levels, **axes)
+
+
 def dashboard_cube(entries: DataFrame) -> DataFrame:
     """Cash flow and exact supplier counts for every subset of institution, month and method.
 
     `rolled_up` adds 4 if the institution is left out, 2 for the month and 1 for the method.
     """
-    axes = ["instituicao", "month_start", "forma_pagamento"]
-    rolled_up = "int(grouping_id()) AS rolled_up"
     labelled = with_sql_columns(entries, forma_pagamento=defaulted("forma_pagamento"))
-    # Two cubes: in one, the distinct count would drag the amounts along once per supplier.
-    flows = (
-        labelled.groupBy(axes)
-        .agg(*exprs("count(*) AS entries", *CASH_FLOW))
-        .cube(*axes)
-        .agg(*exprs(rolled_up, "sum(entries) AS entries", *CASH_FLOW_TOTALS))
-    )
-    suppliers = (
-        labelled.where(is_present("fornecedor"))
-        .cube(*axes)
-        .agg(*exprs(rolled_up, "count(DISTINCT fornecedor) AS suppliers"))
-    )
-    both = flows.unionByName(suppliers, allowMissingColumns=True)
-    return both.groupBy("rolled_up", *axes).agg(
+    # One `cube` would drag the amounts along once per supplier, and two would need a further
+    # shuffle to meet. So amounts and distinct suppliers go into one aggregation as separate rows.
+    amounts = _in_every_group(labelled, "signed_amount")
+    suppliers = _in_every_group(labelled.where(is_present("fornecedor")), "fornecedor").distinct()
+    both = amounts.unionByName(suppliers, allowMissingColumns=True)
+    return both.groupBy("rolled_up", *_CUBE_AXES).agg(
         *exprs(
-            "sum(entries) AS entries", *CASH_FLOW_TOTALS, "coalesce(sum(suppliers), 0) AS suppliers"
+            "count_if(fornecedor IS NULL) AS entries", *CASH_FLOW, "count(fornecedor) AS suppliers"
         )
     )

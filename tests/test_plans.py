@@ -14,6 +14,7 @@ from ledgerloom.operators.rules import RuleBook
 from ledgerloom.plans import bronze, gold, silver
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
+from ledgerloom.reports.breakdowns import dashboard_cube
 from ledgerloom.sources import queries as sources
 from ledgerloom.sources.exports import latest_file_per_source
 from ledgerloom.sources.tables import read_entries, read_ledger, read_table
@@ -94,6 +95,13 @@ def test_a_report_reads_only_its_columns_and_shuffles_once(spark, sample_dir):
     assert operators(report).count("Exchange") == 1
 
 
+def test_the_dashboard_cube_shuffles_amounts_once_and_suppliers_once(spark, sample_dir):
+    cube = dashboard_cube(read_entries(spark, sample_dir))
+    assert operators(cube).count("Exchange") == 2
+    assert steps_holding(cube, "Exchange", "sum") == 1
+    assert steps_holding(cube, "Exchange", "fornecedor") == 1
+
+
 def test_listing_filters_reach_the_scan(spark, sample_dir):
     plan = plan_of(sources.bronze_selection_audit(spark, sample_dir))
     assert "StringStartsWith(object_path,bronze/)" in plan and "GreaterThan(size_bytes,0)" in plan
