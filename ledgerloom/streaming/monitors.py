@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.money import INFLOW, OUTFLOW
+from ledgerloom.functions.money import total
 from ledgerloom.functions.sql import exprs
 from ledgerloom.functions.times import whole_days
 from ledgerloom.operators.entries import typed_entries
@@ -20,6 +20,15 @@ OUTFLOW_LIMIT = Decimal("10000.00")
 _PERIODS = "periods"
 _ALERTS = "alerts"
 _WINDOW = ["instituicao", "window_start"]
+_WEEK = 7
+
+# What is kept of a window, as aggregates of the signed amounts inside it.
+_MEASURES = {
+    "inflow": total("greatest({amount}, 0)"),
+    "outflow": total("greatest(-{amount}, 0)"),
+    "payments": "count_if({amount} < 0)",
+    "largest_payment": "max(-{amount})",
+}
 
 
 def _spans(parts: DataFrame, *keys: str) -> DataFrame:
@@ -73,6 +82,36 @@ def read_delivery_periods(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _sliding_totals(moved: DataFrame, days: int) -> DataFrame:
+    """Each institution's totals in the windows of `days` days, one starting on every day.
+
+    The windows that start in one week are totalled side by side in one row and unstacked after the
+    shuffle. With seven-day windows an entry thus adds to at most two rows, and not to seven.
+    """
+    reach = F.window("entry_time", f"{days + _WEEK - 1} days", f"{_WEEK} days")
+    placed = moved.select("instituicao", "entry_date", "signed_amount", reach).selectExpr(
+        "*", "date(window.start) AS week", "datediff(entry_date, window.start) AS day"
+    )
+    starts = range(_WEEK)
+    amounts = [f"IF(day BETWEEN {n} AND {n + days - 1}, signed_amount, NULL)" for n in starts]
+    totals = [
+        f"{aggregate.format(amount=amounts[n])} AS {name}_{n}"
+        for name, aggregate in _MEASURES.items()
+        for n in starts
+    ]
+    windows = ", ".join(
+        f"week + {n}, week + {n + days}, " + ", ".join(f"{name}_{n}" for name in _MEASURES)
+        for n in starts
+    )
+    columns = ", ".join(["window_start", "window_end", *_MEASURES])
+    return (
+        placed.groupBy("instituicao", "week")
+        .agg(*exprs(*totals))
+        .selectExpr("instituicao", f"stack({_WEEK}, {windows}) AS ({columns})")
+        .where("inflow > 0 OR outflow > 0")
+    )
+
+
 def track_outflow_alerts(
     ledger: DataFrame,
     path: str,
@@ -82,35 +121,26 @@ def track_outflow_alerts(
 ) -> StreamingQuery:
     """Keep the sliding windows in which an institution paid out over `limit` more than it received.
 
-    Spark's state holds the totals of every window. Each batch emits the windows that it changed,
-    and these raise, update or withdraw their alerts.
+    Spark's state holds the totals of every window. Each batch emits the windows of the weeks that
+    it changed, and these raise, update or withdraw their alerts.
     """
     moved = typed_entries(ledger).where("signed_amount <> 0 AND entry_time IS NOT NULL")
-    windows = (
-        moved.groupBy("instituicao", F.window("entry_time", f"{days} days", "1 day"))
-        .agg(
-            *exprs(
-                f"{INFLOW} AS inflow",
-                f"{OUTFLOW} AS outflow",
-                "count_if(signed_amount < 0) AS payments",
-                "max(-signed_amount) AS largest_payment",
-            )
-        )
-        .selectExpr(
-            "instituicao",
-            "date(window.start) AS window_start",
-            "date(window.end) AS window_end",
-            "* EXCEPT (instituicao, window)",
-        )
-    )
+    # Outflow only grows, so a window that has paid out no more than the limit has never alerted.
+    windows = _sliding_totals(moved, days).where(f"outflow > {limit}")
     alerting = f"outflow - inflow > {limit}"
+    # An alert without an institution is never updated, but is not repeated if it comes unchanged.
+    replaced = F.expr(
+        "old.instituicao <=> new.instituicao AND old.window_start = new.window_start AND "
+        "(old.instituicao IS NOT NULL OR (old.inflow = new.inflow AND old.outflow = new.outflow))"
+    )
 
     def update(changed: DataFrame, store: Version) -> None:
         if _ALERTS in store:
             standing = store.read(_ALERTS)
             known = changed.join(standing.selectExpr(*_WINDOW, "true AS stood"), _WINDOW, "left")
             news = stage(known.where(f"stood OR {alerting}").drop("stood"))
-            changed = standing.join(news, _WINDOW, "left_anti").unionByName(news)
+            kept = standing.alias("old").join(news.alias("new"), replaced, "left_anti")
+            changed = kept.unionByName(news)
         store.replace(_ALERTS, changed.where(alerting))
 
     return start_updates(windows, path, update, every)

@@ -1,7 +1,8 @@
 """The streams under restarts, crashes, late data and any order of arrival."""
 
 import os
-from datetime import datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -14,7 +15,16 @@ from ledgerloom.storage.versions import Version
 from ledgerloom.streaming import downloads, exports, facts, monitors, queries, snapshots
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_updates
-from tests.support import RUN_TIME, export_files, frame, ledger, rows, session_settings, sql_rows
+from tests.support import (
+    RUN_TIME,
+    export_files,
+    frame,
+    in_order,
+    ledger,
+    rows,
+    session_settings,
+    sql_rows,
+)
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,7 +41,9 @@ def deliver(spark, tmp_path, path):
     def run(job, delivery):
         inbox = str(tmp_path / "inbox")
         delivery.coalesce(1).write.parquet(inbox, mode="append")
-        job(spark.readStream.schema(delivery.schema).parquet(inbox), path).awaitTermination()
+        query = job(spark.readStream.schema(delivery.schema).parquet(inbox), path)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -107,6 +119,66 @@ def test_a_late_receipt_withdraws_an_alert(spark, path, deliver):
     assert alerted_days() == [9, 10]
 
 
+def test_outflow_state_has_one_row_for_a_week_of_windows(spark, deliver):
+    four_weeks = [{"data_lancamento": f"{day}/2/2025", "valor": "-1"} for day in range(1, 29)]
+    query = deliver(monitors.track_outflow_alerts, ledger(spark, *four_weeks))
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 6
+
+
+def test_only_windows_that_paid_out_over_the_limit_meet_the_stored_alerts(spark, path, monkeypatch):
+    monkeypatch.setattr(monitors, "start_updates", lambda windows, *_: windows)
+    entries = ledger(
+        spark,
+        {"data_lancamento": "10/01/2025", "valor": "-100"},
+        {"data_lancamento": "10/02/2025", "valor": "-101"},
+        {"data_lancamento": "10/02/2025", "valor": "500"},
+    )
+    windows = monitors.track_outflow_alerts(entries, path, limit=100)
+    assert rows(windows, "inflow", "outflow") == [(500, 101)] * 7
+
+
+@pytest.mark.parametrize("days, limit", [(7, 100), (1, 100), (10, 100), (7, -50)])
+def test_alerts_equal_a_count_of_every_window(spark, path, deliver, as_if_large, days, limit):
+    # Made up for the test, with a missing name, repeats, and dates and amounts that can't be read.
+    entries = [
+        *(("A", date(2024, 12, 20) + timedelta(n * 5 % 23), n * 53 % 200 - 130) for n in range(30)),
+        *[("B", date(1969, 12, 31), -60)] * 2,
+        (None, date(2025, 1, 1), -120),
+        ("B", date(2018, 11, 4), -(10**14)),
+        ("B", date(2024, 2, 29), 20),
+        ("B", date(2024, 6, 1), 0),
+        ("B", date(2024, 7, 1), None),
+        ("B", None, -500),
+    ]
+    cells = [
+        {"row_no": 1, "instituicao": name, "data_lancamento": f"{day} 23:59", "valor": str(amount)}
+        for name, day, amount in entries
+    ]
+    job = partial(monitors.track_outflow_alerts, limit=limit, days=days)
+    for delivery in (cells[::2], [], [*cells[1::2], {}]):
+        deliver(job, ledger(spark, *delivery))
+
+    windows = defaultdict(list)
+    for name, day, amount in entries:
+        for back in range(days if day and amount else 0):
+            windows[name, day - timedelta(back), day + timedelta(days - back)].append(amount)
+    expected = []
+    for window, amounts in windows.items():
+        received = sum(amount for amount in amounts if amount > 0)
+        paid = [-amount for amount in amounts if amount < 0]
+        if sum(paid) - received > limit:
+            expected.append((*window, received, sum(paid), len(paid), -min(amounts)))
+    assert rows(monitors.read_outflow_alerts(spark, path)) == in_order(expected)
+
+
+def test_an_alert_without_an_institution_is_stored_once_for_each_change(spark, path, deliver):
+    job = partial(monitors.track_outflow_alerts, limit=100)
+    for day, valor in (("10/01/2025", "-150"), ("11/01/2025", "-10")):
+        deliver(job, ledger(spark, {"instituicao": None, "data_lancamento": day, "valor": valor}))
+    alerts = rows(monitors.read_outflow_alerts(spark, path), "outflow", "day(window_start)")
+    assert alerts == [(150, day) for day in range(4, 11)] + [(160, day) for day in range(5, 11)]
+
+
 def test_a_late_file_joins_two_periods(spark, path, deliver):
     def arrive(*days):
         objects = [(f"bronze/a/{day}.csv", 1, None, datetime(2026, 1, day)) for day in days]
